@@ -91,8 +91,9 @@ def table_weights(basis: Basis, catalog: DataFrame, year: int = TRAIN_YEAR) -> D
 
 
 def reconstruction_errors(matrix: FeatureMatrix, basis: Basis) -> DataFrame:
-    """How much of each district's feature vector the components leave out."""
-    measured = matrix.rows.withColumn("lengths", basis.lengths(F.col("features")))
+    """How much of each district's feature vector the components leave out, if there are any."""
+    rows = matrix.rows.where(F.lit(basis.rank > 0))
+    measured = rows.withColumn("lengths", basis.lengths(F.col("features")))
     norm, residual = F.col("lengths")[0], F.col("lengths")[1]
     return measured.select(
         "year",
