@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -19,14 +20,12 @@ def typed_fields(payload: Column, keys: Sequence[str]) -> Column:
     """The given keys as a struct of variants, or null unless the text is one whole JSON object.
 
     ``from_json`` ignores whatever follows the first value, so the payload is parsed as the first
-    element of an array that must then reach its closing marker.
+    element of an array whose second must then be a marker that no payload can foresee.
     """
-    framed = F.concat(F.lit("["), payload, F.lit(",null]"))
-    parsed = F.from_json(framed, ArrayType(_struct(keys, VariantType())), STRICT_JSON)
-    return _bind(
-        parsed,
-        lambda items: F.when((F.size(items) == 2) & F.get(items, 1).isNull(), F.get(items, 0)),
-    )
+    marker = f"end_{uuid.uuid4().hex}"
+    framed = F.concat(F.lit("["), payload, F.lit(f',{{"{marker}":1}}]'))
+    parsed = F.from_json(framed, ArrayType(_struct([*keys, marker], VariantType())), STRICT_JSON)
+    return _bind(parsed, lambda items: F.when(F.get(items, 1)[marker].isNotNull(), F.get(items, 0)))
 
 
 def text_of(field: Column) -> Column:

@@ -66,7 +66,7 @@ def reduce_matrix(
     def merge_group(key, partials):
         return _partial(key[0].as_py(), merge_partials(partials))
 
-    partials = vectors.mapInArrow(fold_partition, PARTIAL_SCHEMA)
+    partials = vectors.toDF("vector").mapInArrow(fold_partition, PARTIAL_SCHEMA)
     remaining = vectors.rdd.getNumPartitions()
     while remaining > fan_in:
         grouped = partials.withColumn("group", F.floor(F.col("part") / fan_in)).groupBy("group")

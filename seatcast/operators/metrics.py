@@ -94,6 +94,16 @@ def log_loss(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
     )
 
 
+def calibration(rows: DataFrame, groups: Sequence[str], n_bins: int = 10) -> DataFrame:
+    """Per equally wide range of probability, the mean probability and how often label 1 came."""
+    position = F.least(F.floor(F.col("probability") * n_bins), F.lit(n_bins - 1))
+    return rows.groupBy(*groups, position.cast("int").alias("bin")).agg(
+        F.count("*").alias("n_rows"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg("label").alias("observed_rate"),
+    )
+
+
 def _as_fraction(name: str) -> tuple[Column, Column]:
     """Whole numerator and denominator, as decimals because products of counts outgrow a bigint."""
     tp, fp, fn, tn = (F.col(count).cast("decimal(15,0)") for count in COUNTS)

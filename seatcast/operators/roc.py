@@ -66,6 +66,13 @@ def roc_curve(rows: DataFrame, groups: Sequence[str], score: str = "probability"
     )
 
 
+def most_accurate_threshold(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Per group, the lowest probability from which predicting 1 gets the most rows right."""
+    merit = F.struct(F.col("tp") - F.col("fp"), -F.col("threshold"))
+    points = roc_curve(rows, groups)
+    return points.groupBy(*groups).agg(F.max_by("threshold", merit).alias("threshold"))
+
+
 def _class_counts() -> list[Column]:
     return [
         F.count_if(F.col("label") == 1).alias("n_positive"),

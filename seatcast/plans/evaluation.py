@@ -8,10 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from seatcast.functions.numbers import flag
 from seatcast.models.search import Halving
-from seatcast.operators.metrics import COUNTS, displayed_rate, rate
+from seatcast.operators.joins import join_skewed
+from seatcast.operators.metrics import COUNTS, displayed_rate, prediction, rate
 from seatcast.operators.ranking import running_totals
-from seatcast.operators.roc import exact_auc
+from seatcast.operators.roc import exact_auc, most_accurate_threshold
+from seatcast.sources.storage import replacing_writer
 
 REPORT_FIELD = "binary_classification_metrics"
 COUNTS_FIELD = "confusion_counts"
@@ -68,6 +71,24 @@ def rank_candidates(log: DataFrame, factor: int = Halving.factor) -> DataFrame:
     )
 
 
+def tuned_thresholds(log: DataFrame) -> DataFrame:
+    """Choose each model's threshold on its validation rows, and see what it gains on test."""
+    validation, test = (
+        scorable(log.where(F.col("split") == split), "model_id") for split in ("validation", "test")
+    )
+    thresholds = most_accurate_threshold(validation, ["model_id"])
+    label, tuned = F.col("label"), flag(F.col("probability") >= F.col("threshold"))
+    return (
+        join_skewed(test, thresholds, ["model_id"], counts_from=log)
+        .groupBy("model_id", "threshold")
+        .agg(
+            F.count("*").alias("n_test"),
+            F.avg(flag(prediction() == label)).alias("default_accuracy"),
+            F.avg(flag(tuned == label)).alias("tuned_accuracy"),
+        )
+    )
+
+
 def write_reports(counts: DataFrame, folder: str, groups: Sequence[str] = ()) -> None:
     """Write one nested JSON report per row of confusion counts, with the counts beside it."""
     entries = (
@@ -77,7 +98,7 @@ def write_reports(counts: DataFrame, folder: str, groups: Sequence[str] = ()) ->
     reports = counts.select(
         *groups, F.struct(*entries).alias(REPORT_FIELD), F.struct(*COUNTS).alias(COUNTS_FIELD)
     )
-    reports.write.json(folder, mode="overwrite", ignoreNullFields=False)
+    replacing_writer(reports, folder).json(folder, ignoreNullFields=False)
 
 
 def read_reports(spark: SparkSession, folder: str, group_schema: str = "") -> DataFrame:

@@ -45,6 +45,28 @@ def bin_counts(
     return _named(counted, features)
 
 
+def drift(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Each feature's population stability index from the training year to the test year.
+
+    It is 0 if both years fill the bins alike; above about 0.25 a feature is commonly held to have
+    shifted. Half a row is added to every bin, so that an empty one stays finite.
+    """
+    # This window holds one row per bin.
+    whole = Window.partitionBy("feature")
+    padded = {name: F.col(f"n_{name}") + 0.5 for name in ("train", "test")}
+    shares = {name: count / F.sum(count).over(whole) for name, count in padded.items()}
+    train, test = F.col("train"), F.col("test")
+    return (
+        bin_counts(rows, features)
+        .withColumns(shares)
+        .groupBy("feature")
+        .agg(
+            F.count("*").cast("int").alias("n_bins"),
+            F.sum((test - train) * F.log(test / train)).alias("stability_index"),
+        )
+    )
+
+
 def sketched_cuts(
     rows: DataFrame, features: Sequence[str], max_bins: int = ForestSettings.max_bins
 ) -> DataFrame:

@@ -7,17 +7,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seatcast.functions.columns import double_array
+from seatcast.functions.numbers import nan_to_null
 from seatcast.models.basis import Basis
 from seatcast.models.classifier import Classifier
 from seatcast.models.settings import ForestSettings
+from seatcast.operators.frames import require_columns
 from seatcast.operators.joins import broadcast_if_small
 from seatcast.plans import components, preparation, records, screening, training
-from seatcast.plans.districts import TEST_YEAR, TRAIN_YEAR, district_number, in_years
+from seatcast.plans.districts import TEST_YEAR, TRAIN_YEAR, covered, district_number, in_years
 from seatcast.plans.feature_sets import LABEL, POLL_FEATURES, score_columns
 from seatcast.sources import storage
 from seatcast.sources.tables import Tables
 
 FORECAST_YEAR = 2024
+ANSWER_COLUMNS = ("probability", "prediction")
 
 
 @dataclass(frozen=True)
@@ -60,7 +64,7 @@ def backtest(
     model = ElectionModel.fit(in_years(prepared.rows, TRAIN_YEAR), prepared.basis, settings)
     model.save(inputs.spark, f"{output_dir}/model")
     predicted = model.predict(in_years(prepared.rows, TEST_YEAR))
-    shown = predicted.select("geo_id", LABEL, *POLL_FEATURES, "probability", "prediction")
+    shown = predicted.select("geo_id", LABEL, *POLL_FEATURES, *ANSWER_COLUMNS)
     return storage.write_table(shown, f"{output_dir}/predictions")
 
 
@@ -75,25 +79,32 @@ def forecast(
     Features are screened over the training year and that year. Writes the year's snapshot,
     ``model`` and ``forecast``.
     """
-    ingested = records.ingest(inputs, output_dir, [year])[year]
-    matrix = screening.align({TRAIN_YEAR: inputs.snapshot(TRAIN_YEAR), year: ingested.wide()})
-    basis = components.fit(matrix).explaining()
-    scores = components.project(matrix.rows, basis)
-    shares = storage.checkpoint(preparation.poll_shares(inputs, TRAIN_YEAR, year))
-
-    labelled = preparation.label_districts(
-        preparation.stored_winners(inputs, TRAIN_YEAR),
-        in_years(scores, TRAIN_YEAR).drop("state"),
-        shares,
-    )
-    model = ElectionModel.fit(storage.checkpoint(labelled), basis, settings)
+    snapshot = records.ingest(inputs, output_dir, [year])[year].wide()
+    matrix = screening.align({TRAIN_YEAR: inputs.snapshot(TRAIN_YEAR), year: snapshot})
+    prepared = preparation.reduce_and_label(inputs, matrix, [TRAIN_YEAR])
+    model = ElectionModel.fit(prepared.rows, prepared.basis, settings)
     model.save(inputs.spark, f"{output_dir}/model")
+    predicted = predict_year(inputs, model, snapshot, year)
+    return storage.write_table(predicted, f"{output_dir}/forecast")
+
 
-    races = _with_race(in_years(scores, year), inputs["state_codes"])
-    shown = model.predict(preparation.with_polls(races, shares)).select(
-        "geo_id", F.col("state").cast("int"), *POLL_FEATURES, "probability", "prediction"
+def predict_year(inputs: Tables, model: ElectionModel, snapshot: DataFrame, year: int) -> DataFrame:
+    """Predict every covered district of a snapshot, with that year's latest polls.
+
+    A district with a missing or negative value in one of the model's variables keeps its row,
+    with a null ``probability`` and ``prediction``.
+    """
+    require_columns(snapshot, model.basis.features, f"The {year} snapshot")
+    vector = double_array(model.basis.features).alias("features")
+    is_sound = F.forall("features", lambda value: nan_to_null(value) >= 0)
+    districts = covered(snapshot).select(F.lit(year).alias("year"), "geo_id", "state", vector)
+    scores = components.project(districts.withColumn("is_sound", is_sound), model.basis)
+    races = _with_race(scores, inputs["state_codes"])
+    polled = preparation.with_polls(races, preparation.poll_shares(inputs, year))
+    answers = (F.when(F.col("is_sound"), F.col(name)).alias(name) for name in ANSWER_COLUMNS)
+    return model.predict(polled).select(
+        "geo_id", F.col("state").cast("int"), *POLL_FEATURES, *answers
     )
-    return storage.write_table(shown, f"{output_dir}/forecast")
 
 
 def _with_race(districts: DataFrame, state_codes: DataFrame) -> DataFrame:

@@ -52,6 +52,19 @@ def share_auc(outcomes: DataFrame, polls: DataFrame, state_codes: DataFrame) ->
 
 def pollster_errors(outcomes: DataFrame, polls: DataFrame, state_codes: DataFrame) -> DataFrame:
     """Per pollster and party, the mean signed and absolute miss of the actual vote share."""
+    return _errors_by("pollster", major_party_answers(polls, state_codes), outcomes)
+
+
+def lead_time_errors(outcomes: DataFrame, polls: DataFrame, state_codes: DataFrame) -> DataFrame:
+    """The same misses by the full weeks from a poll's last day to the election that followed."""
+    # Election day is the Tuesday after the first of November.
+    election_day = F.next_day(F.make_date("cycle", F.lit(11), F.lit(1)), "Tuesday")
+    weeks_before = F.floor(F.date_diff(election_day, "end_date") / 7).cast("int")
+    answers = dated_answers(polls, state_codes).withColumn("weeks_before", weeks_before)
+    return _errors_by("weeks_before", answers.where(F.col("weeks_before") >= 0), outcomes)
+
+
+def _errors_by(group: str, answers: DataFrame, outcomes: DataFrame) -> DataFrame:
     party_votes = (
         F.sum(F.when(party_code() == party, F.col("candidatevotes"))).alias(party)
         for party in MAJOR_PARTIES
@@ -62,13 +75,13 @@ def pollster_errors(outcomes: DataFrame, polls: DataFrame, state_codes: DataFram
         .agg(F.max("totalvotes").alias("totalvotes"), *party_votes)
         .where(has_votes())
     )
-    answers = major_party_answers(polls, state_codes).where(F.col("pct").between(0, 100))
+    shares = answers.where(F.col("pct").between(0, 100)).select(*RACE, group, "party", "pct")
     votes = F.coalesce(*(F.when(F.col("party") == party, F.col(party)) for party in MAJOR_PARTIES))
     miss = F.col("pct") - 100.0 * votes / F.col("totalvotes")
     return (
-        join_skewed(answers.select(*RACE, "pollster", "party", "pct"), results, RACE)
+        join_skewed(shares, results, RACE)
         .where(votes.isNotNull())
-        .groupBy("pollster", "party")
+        .groupBy(group, "party")
         .agg(
             F.count("*").alias("n_answers"),
             F.avg(miss).alias("bias"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,7 @@ from seatcast.operators.joins import join_skewed
 from seatcast.plans import components, outcomes, polls, screening
 from seatcast.plans.districts import DATASET_YEARS, covered, geo_id, in_years, is_covered
 from seatcast.plans.feature_sets import LABEL, score_columns
+from seatcast.plans.screening import FeatureMatrix
 from seatcast.sources.csv_files import read_csv, write_csv
 from seatcast.sources.storage import checkpoint
 from seatcast.sources.tables import Tables
@@ -72,13 +74,16 @@ def district_table(inputs: Tables) -> DataFrame:
 
 
 def prepare(inputs: Tables) -> Prepared:
-    """Screen and align both snapshots, reduce them on the training year's basis, and label them."""
-    years = DATASET_YEARS.values()
-    snapshots, shares = inputs.snapshots(*years), poll_shares(inputs, *years)
-    winners = stored_winners(inputs, *years)
-    matrix = screening.align(snapshots)
+    """Screen and align both years' snapshots, then reduce and label them."""
+    years = list(DATASET_YEARS.values())
+    return reduce_and_label(inputs, screening.align(inputs.snapshots(*years)), years)
+
+
+def reduce_and_label(inputs: Tables, matrix: FeatureMatrix, years: Sequence[int]) -> Prepared:
+    """Project the decided ``years`` on the training year's basis and join labels and polls."""
+    shares, winners = poll_shares(inputs, *years), stored_winners(inputs, *years)
     basis = components.fit(matrix).explaining()
-    scores = components.project(matrix.rows.drop("state"), basis)
+    scores = components.project(in_years(matrix.rows, *years).drop("state"), basis)
     return Prepared(checkpoint(label_districts(winners, scores, shares)), basis, winners)
 
 

@@ -16,7 +16,7 @@ from seatcast.plans.catalog import requested_variables
 from seatcast.session import map_concurrently
 from seatcast.sources import storage
 from seatcast.sources.snapshots import PackedSnapshot
-from seatcast.sources.tables import Tables
+from seatcast.sources.tables import Tables, snapshot_name
 
 DISTRICT_YEAR = ("year", "geo_id")
 IDENTITY_KEYS = ("GEO_ID", "state", "congressional district")
@@ -115,7 +115,7 @@ def ingest(
     if years is None:
         found = collect_bounded(records.select("year").distinct(), MAX_YEARS, "survey years")
         years = sorted(found["year"].to_pylist())
-    folders = {year: Tables(spark, output_dir).location(f"snapshot_{year}") for year in years}
+    folders = {year: Tables(spark, output_dir).location(snapshot_name(year)) for year in years}
 
     if missing := [year for year in years if not PackedSnapshot.is_stored(spark, folders[year])]:
         requested = requested_variables(*inputs.read("survey_variables", "wanted_tables"))

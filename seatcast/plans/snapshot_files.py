@@ -14,7 +14,7 @@ from seatcast.operators.encoding import missing_flag
 from seatcast.operators.frames import local_frame, union_tagged
 from seatcast.sources import csv_files, storage
 from seatcast.sources.snapshots import variables_of
-from seatcast.sources.tables import Tables
+from seatcast.sources.tables import Tables, snapshot_name
 
 BIGINT_DIGITS = 18
 
@@ -26,7 +26,7 @@ def store_snapshots(source: Tables, store: Tables, years: Sequence[int]) -> Data
     """
     reports = {}
     for year in years:
-        folder = store.location(f"snapshot_{year}")
+        folder = store.location(snapshot_name(year))
         built = storage.materialize_once(store.spark, folder, lambda: source.snapshot(year))
         stored = store.snapshot(year)
         variables = variables_of(stored)

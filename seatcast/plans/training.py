@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from seatcast.models.boosting import Fit, fit_forest, fit_forests
 from seatcast.models.classifier import Classifier
 from seatcast.models.cross_validation import Candidate, CrossValidation, mean_area
-from seatcast.models.forest import loss_curves
+from seatcast.models.forest import Forest, loss_curves
 from seatcast.models.search import Grid, HalvingSearch
 from seatcast.models.settings import ForestSettings
 from seatcast.models.training_set import TrainingSet
@@ -22,17 +22,18 @@ from seatcast.operators.metrics import COUNTS, RATES, classification_summary
 from seatcast.plans.districts import TRAIN_YEAR
 from seatcast.plans.feature_sets import (
     LABEL,
+    POLL_FEATURES,
     SURVEY_ONLY,
-    WITH_POLLS,
     examples,
     in_splits,
     read_sets,
+    score_columns,
     with_split,
 )
 from seatcast.session import map_concurrently
 from seatcast.sources import storage
 
-COMPARED_SETS = {"survey_only": SURVEY_ONLY, "with_polls": WITH_POLLS}
+COMPARED_RANK = len(SURVEY_ONLY)
 
 # A corner of the full grid that one machine searches in seconds.
 SMALL_GRID = Grid(max_depth=(2, 3), gamma=(0.0,), learning_rate=(0.25, 0.5))
@@ -66,18 +67,24 @@ def save_winner(tuned: HalvingSearch, folder: str) -> Classifier:
     return classifier
 
 
+def compared_sets(rank: int = COMPARED_RANK) -> dict[str, tuple[str, ...]]:
+    """The first ``rank`` scores, without the poll features and with them."""
+    return {"survey_only": score_columns(rank), "with_polls": score_columns(rank) + POLL_FEATURES}
+
+
 def compare_feature_sets(
     spark: SparkSession,
     input_dir: str,
     output_dir: str,
     grid: Grid = Grid(),
-    feature_sets: Mapping[str, Sequence[str]] = COMPARED_SETS,
+    feature_sets: Mapping[str, Sequence[str]] | None = None,
     settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """Tune and refit a forest per feature set on the same split, and score it on every split.
 
     Reads ``train_set`` and ``test_set``. Writes each set's search and model, and ``metrics``.
     """
+    feature_sets = feature_sets or compared_sets()
     rows = with_split(read_sets(spark, input_dir, chain(*feature_sets.values())), TRAIN_YEAR)
 
     def evaluate(name: str) -> DataFrame:
@@ -134,6 +141,15 @@ def learning_curve(
     )
 
 
+def feature_importance(spark: SparkSession, forest: Forest) -> DataFrame:
+    """How often the forest splits on each of its features, and their shares of all gain."""
+    splits = forest.to_frame(spark).where(F.col("left_node") != LEAF)
+    used = splits.groupBy("feature").agg(F.count("*").alias("n_splits"), F.sum("gain").alias("gain"))
+    listed = local_frame(spark, zip(forest.features), "feature string")
+    share = F.try_divide("gain", splits.agg(F.sum("gain")).scalar())
+    return listed.join(used, "feature", "left").fillna(0).withColumn("gain_share", share)
+
+
 def stump_trace(rows: DataFrame, features: Sequence[str], settings: ForestSettings) -> DataFrame:
     """Boost single-split trees, one at a time, and list each split with the loss it leaves."""
     if (settings.trees_per_round, settings.max_depth) != (1, 1):

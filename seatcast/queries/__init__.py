@@ -5,3 +5,49 @@ something also take an ``output_dir``; without one they use a new folder under t
 ``spark.checkpoint.dir``. Beside each module, a ``*_sql`` module restates in plain DuckDB SQL the
 queries that SQL can express, and the tests compare the two.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from seatcast.queries import (
+    components,
+    evaluation,
+    features,
+    outcomes,
+    polls,
+    scoring,
+    snapshots,
+    streams,
+    survey,
+    training,
+    workflows,
+)
+
+# In the order in which the workflow meets them.
+TOPICS = (
+    survey,
+    snapshots,
+    components,
+    outcomes,
+    polls,
+    features,
+    training,
+    scoring,
+    evaluation,
+    workflows,
+    streams,
+)
+
+
+def by_name() -> dict[str, Callable[..., DataFrame]]:
+    """Every query, under the name of its function."""
+    return {
+        name: member
+        for topic in TOPICS
+        for name, member in vars(topic).items()
+        if inspect.isfunction(member) and member.__module__ == topic.__name__ and name[0] != "_"
+    }

@@ -46,6 +46,16 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return roc.roc_curve(_test_predictions(spark, data_dir), MODEL)
 
 
+def calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each model's test probabilities come true as often as they say, in ten ranges."""
+    return metrics.calibration(_test_predictions(spark, data_dir), MODEL)
+
+
+def decision_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's best threshold on validation, and its test accuracy beside that of 0.5."""
+    return evaluation.tuned_thresholds(_log(spark, data_dir))
+
+
 def rank_candidates_by_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged models by mean cross-validated area, with the best third marked to advance."""
     return evaluation.rank_candidates(_log(spark, data_dir))

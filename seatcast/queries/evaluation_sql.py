@@ -91,3 +91,23 @@ SELECT model_id, metric, above / below AS value, '' AS standard_deviation,
        if(metric = 'accuracy', printf('%.1f%%', units / 10), printf('%.2f', units / 100)) AS display
 FROM rounded
 """
+
+CALIBRATION_BINS = f"""
+SELECT model_id, least(floor(probability * 10), 9)::INT AS bin, count(*) AS n_rows,
+       avg(probability) AS mean_probability, avg(label) AS observed_rate
+FROM ({SCORABLE}) WHERE split = 'test' GROUP BY ALL
+"""
+
+DECISION_THRESHOLDS = f"""
+WITH tried AS (
+    SELECT model_id, probability AS threshold,
+           sum(2 * label - 1) OVER (PARTITION BY model_id ORDER BY probability DESC) AS gained
+    FROM ({SCORABLE}) WHERE split = 'validation'
+), chosen AS (
+    SELECT model_id, first(threshold ORDER BY gained DESC, threshold) AS threshold
+    FROM tried GROUP BY ALL
+)
+SELECT model_id, threshold, count(*) AS n_test, avg((prediction = label)::INT) AS default_accuracy,
+       avg(((probability >= threshold)::INT = label)::INT) AS tuned_accuracy
+FROM ({SCORABLE}) JOIN chosen USING (model_id) WHERE split = 'test' GROUP BY ALL
+"""

@@ -40,6 +40,11 @@ def quantile_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_analysis.bin_counts(_prepared(spark, data_dir), WITH_POLLS)
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature's distribution moved between the years, across the redrawing."""
+    return feature_analysis.drift(_prepared(spark, data_dir), WITH_POLLS)
+
+
 def quantile_cuts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature's bin cuts, estimated in a single pass over the training year."""
     rows = in_years(_prepared(spark, data_dir), TRAIN_YEAR)

@@ -62,6 +62,15 @@ SELECT feature, bin, lower_cut, count(*) FILTER (year = 2020) AS n_train,
 FROM binned WHERE year IN (2020, 2022) GROUP BY ALL
 """
 
+FEATURE_DRIFT = f"""
+WITH padded AS (
+    SELECT feature, n_train + 0.5::DOUBLE AS a, n_test + 0.5::DOUBLE AS b FROM ({QUANTILE_BINS})
+), totals AS (SELECT feature, sum(a) AS all_a, sum(b) AS all_b FROM padded GROUP BY ALL)
+SELECT feature, count(*)::INT AS n_bins,
+       sum((b / all_b - a / all_a) * (ln(b / all_b) - ln(a / all_a))) AS stability_index
+FROM padded JOIN totals USING (feature) GROUP BY ALL
+"""
+
 BEST_SPLIT_PER_FEATURE = f"""
 WITH sides AS (
     SELECT feature, cut AS threshold, count(*) FILTER (value < cut) AS n_left,

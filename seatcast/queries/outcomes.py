@@ -70,3 +70,8 @@ def poll_share_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def pollster_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pollster's bias and mean absolute error against the vote, per party."""
     return poll_accuracy.pollster_errors(*Tables(spark, data_dir).read(*RESULTS_AND_POLLS))
+
+
+def poll_error_by_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether polls miss by less as the election nears: the case for using only the latest."""
+    return poll_accuracy.lead_time_errors(*Tables(spark, data_dir).read(*RESULTS_AND_POLLS))

@@ -1,7 +1,7 @@
 """The outcome queries restated in DuckDB SQL."""
 
 from seatcast.queries.evaluation_sql import CONFUSION_COUNTS, area_by_ranks
-from seatcast.queries.polls_sql import PARTY_SHARES
+from seatcast.queries.polls_sql import ANSWERS, PARTY_SHARES
 from seatcast.queries.snapshots_sql import IS_COVERED
 
 GEO_ID = """
@@ -136,17 +136,33 @@ FROM ({RACE_ANSWERS}) JOIN races USING (year, state_po, district) WHERE party =
 
 POLL_SHARE_AUC = area_by_ranks(LABELLED_SHARES, "cycle", "pct")
 
-POLLSTER_ERROR = f"""
+VOTE_SHARES = """
 WITH lines AS (
     SELECT year, state_po, district, left(party, 3) AS party, candidatevotes,
            max(totalvotes) OVER (PARTITION BY year, state_po, district) AS total
     FROM house_outcomes
-), shares AS (
-    SELECT year, state_po, district, party, 100 * sum(candidatevotes) / max(total) AS actual
-    FROM lines WHERE total > 0 AND candidatevotes IS NOT NULL GROUP BY ALL
 )
-SELECT pollster, party, count(*) AS n_answers, avg(pct - actual) AS bias,
-       avg(abs(pct - actual)) AS mean_abs_error
-FROM ({RACE_ANSWERS}) JOIN shares USING (year, state_po, district, party)
+SELECT year, state_po, district, party, 100 * sum(candidatevotes) / max(total) AS actual
+FROM lines WHERE total > 0 AND candidatevotes IS NOT NULL GROUP BY ALL
+"""
+
+MISSES = """
+count(*) AS n_answers, avg(pct - actual) AS bias, avg(abs(pct - actual)) AS mean_abs_error
+"""
+
+POLLSTER_ERROR = f"""
+SELECT pollster, party, {MISSES}
+FROM ({RACE_ANSWERS}) JOIN ({VOTE_SHARES}) USING (year, state_po, district, party)
 WHERE party IN ('REP', 'DEM') AND pct BETWEEN 0 AND 100 GROUP BY ALL
 """
+
+POLL_ERROR_BY_LEAD_TIME = f"""
+WITH timed AS (
+    SELECT *, cycle AS year, make_date(cycle, 11, 2) AS earliest,
+           earliest + ((9 - isodow(earliest)) % 7)::INT - end_day AS days_before
+    FROM ({ANSWERS})
+)
+SELECT (days_before // 7)::INT AS weeks_before, party, {MISSES}
+FROM timed JOIN ({VOTE_SHARES}) USING (year, state_po, district, party)
+WHERE days_before >= 0 AND pct BETWEEN 0 AND 100 GROUP BY ALL
+"""

@@ -1,57 +1,71 @@
-"""Backfills of the streaming jobs: each replays a whole table and gives the final result."""
+"""Backfills of the streaming jobs: each replays a whole table and gives the final result.
+
+Given the ``output_dir`` of a backfill that was stopped, they go on where it left off.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seatcast.models.classifier import Classifier
-from seatcast.plans.districts import TEST_YEAR
 from seatcast.sources.storage import scratch_dir
 from seatcast.sources.tables import Tables
+from seatcast.streaming.job import StreamingJob
 from seatcast.streaming.outcomes import ContestLeaders
 from seatcast.streaming.polls import LatestPollAverages, WeeklyPollMeans
 from seatcast.streaming.predictions import DailyMetrics, DistrictScores
 from seatcast.streaming.survey import FeatureScreen, NewestRecords
 
 
-def stream_latest_poll_average(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_poll_average(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every race's latest poll averages, kept current as answers arrive."""
-    polls, state_codes = Tables(spark, data_dir).read("house_polls", "state_codes")
-    return LatestPollAverages(spark, scratch_dir(spark, "stream"), state_codes).replay(polls)
+    return _backfill(LatestPollAverages, spark, data_dir, output_dir)
 
 
-def stream_weekly_poll_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weekly_poll_means(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each major party's mean share per state and week, revised when late answers arrive."""
-    polls, state_codes = Tables(spark, data_dir).read("house_polls", "state_codes")
-    return WeeklyPollMeans(spark, scratch_dir(spark, "stream"), state_codes).replay(polls)
+    return _backfill(WeeklyPollMeans, spark, data_dir, output_dir)
 
 
-def stream_contest_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_contest_leaders(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each contest's leading lines, kept current as results arrive."""
-    outcomes = Tables(spark, data_dir)["house_outcomes"]
-    return ContestLeaders(spark, scratch_dir(spark, "stream")).replay(outcomes)
+    return _backfill(ContestLeaders, spark, data_dir, output_dir)
 
 
-def stream_survey_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_survey_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The newest survey record per district and year, as fetches and refetches arrive."""
-    records = Tables(spark, data_dir)["survey_records"]
-    return NewestRecords(spark, scratch_dir(spark, "stream")).replay(records)
+    return _backfill(NewestRecords, spark, data_dir, output_dir)
 
 
-def stream_feature_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feature_screen(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Which variables still pass the screen, as the later snapshot's districts arrive."""
-    snapshot = Tables(spark, data_dir).snapshot(TEST_YEAR)
-    return FeatureScreen(spark, scratch_dir(spark, "stream")).replay(snapshot)
+    return _backfill(FeatureScreen, spark, data_dir, output_dir)
 
 
-def stream_score_districts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_districts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """A stored classifier's prediction for each prepared row, made as the rows arrive."""
-    rows, nodes = Tables(spark, data_dir).read("model_inputs", "forest_nodes")
-    classifier = Classifier.from_node_table(nodes, "with_polls")
-    return DistrictScores(spark, scratch_dir(spark, "stream"), classifier).replay(rows)
+    return _backfill(DistrictScores, spark, data_dir, output_dir)
 
 
-def stream_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_metrics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each model's daily confusion counts, over a log with late and redelivered rows."""
-    log = Tables(spark, data_dir)["prediction_log"]
-    return DailyMetrics(spark, scratch_dir(spark, "stream")).replay(log)
+    return _backfill(DailyMetrics, spark, data_dir, output_dir)
+
+
+def _backfill(
+    job: type[StreamingJob], spark: SparkSession, data_dir: str, output_dir: str | None
+) -> DataFrame:
+    return job.backfill(Tables(spark, data_dir), output_dir or scratch_dir(spark, "stream"))

@@ -31,6 +31,12 @@ def boosted_forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return classifier.predict(rows).select("row_id", "year", label, "probability", "prediction")
 
 
+def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which scores and poll features the default forest relies on, by splits and by gain."""
+    classifier = training.fit_classifier(_prepared(spark, data_dir, TRAIN_YEAR), WITH_POLLS)
+    return training.feature_importance(spark, classifier.forest)
+
+
 def boosted_stumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten boosted single splits without sampling: a model small enough to read."""
     return training.stump_trace(_prepared(spark, data_dir, TRAIN_YEAR), WITH_POLLS, STUMPS)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seatcast.functions.columns import quoted
+from seatcast.sources.storage import replacing_writer
 
 DIALECT = {
     "header": True,
@@ -31,8 +32,8 @@ def write_csv(
     rows: DataFrame, folder: str, partition_by: Sequence[str] = (), encoding: str = "UTF-8"
 ) -> None:
     """Write CSV with a header, in place of any earlier output. Nulls become empty fields."""
-    writer = rows.write.mode("overwrite").partitionBy(*partition_by)
-    writer.options(**DIALECT, encoding=encoding, partitionOverwriteMode="static").csv(folder)
+    writer = replacing_writer(rows, folder).partitionBy(*partition_by)
+    writer.options(**DIALECT, encoding=encoding).csv(folder)
 
 
 def read_csv(

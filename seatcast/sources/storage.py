@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import json
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SUCCESS = "_SUCCESS"
 MANIFEST = "_manifest.json"
+# What a write leaves in its folder: data files, partition folders, markers and work in progress.
+OUTPUT_ENTRY = re.compile(r"part-.*|\w+=.*|_.*|\.spark-staging-.*|\..*\.crc")
 
 
 class IncompleteOutputError(RuntimeError):
@@ -45,10 +48,28 @@ class RollingCheckpoint:
         system.delete(path, True)
 
 
-def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def replacing_writer(rows: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer whose output takes the place of an earlier or half-written one in ``folder``.
+
+    A location that is neither, and not empty, is refused, so that a mistaken argument cannot cost
+    other data.
+    """
+    system, path = _locate(rows.sparkSession, folder)
+    if system.exists(path) and not is_complete(rows.sparkSession, folder):
+        for entry in system.listStatus(path):
+            if not OUTPUT_ENTRY.fullmatch(name := entry.getPath().getName()):
+                raise FileExistsError(f"{folder} holds {name}, which is no earlier output")
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
+def write_table(
+    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), rows_per_file: int = 0
+) -> DataFrame:
     """Store rows as Parquet in place of any earlier output, and return the stored copy."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(folder)
+    writer = replacing_writer(rows, folder).partitionBy(*partition_by)
+    if rows_per_file:
+        writer = writer.option("maxRecordsPerFile", rows_per_file)
+    writer.parquet(folder)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     return stored.select(*rows.columns) if partition_by else stored
 

@@ -34,6 +34,11 @@ SCHEMAS = {
         prediction_id bigint, model_id bigint, split string, fold int, label int,
         probability double, scored_at timestamp""",
 }
+SNAPSHOT_PREFIX = "snapshot_"
+
+
+def snapshot_name(year: int) -> str:
+    return f"{SNAPSHOT_PREFIX}{year}"
 
 
 @dataclass(frozen=True)
@@ -45,7 +50,9 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         """Read a table with its declared types. Further columns pass through."""
-        declared = StructType.fromDDL(SCHEMAS[name])
+        if name.startswith(SNAPSHOT_PREFIX):
+            return self._read_snapshot(name)
+        declared = self.schema(name)
         if self._is_csv(name):
             found = self._read_text(name)
             require_columns(found, declared.names, name)
@@ -58,9 +65,27 @@ class Tables:
     def read(self, *names: str) -> list[DataFrame]:
         return [self[name] for name in names]
 
+    def schema(self, name: str) -> StructType:
+        """A table's declared columns. A snapshot's are the variables that it was stored with."""
+        if name.startswith(SNAPSHOT_PREFIX):
+            return self._read_snapshot(name).schema
+        return StructType.fromDDL(SCHEMAS[name])
+
     def snapshot(self, year: int) -> DataFrame:
         """A year's survey snapshot in wide form, however it is stored."""
-        name = f"snapshot_{year}"
+        return self[snapshot_name(year)]
+
+    def snapshots(self, *years: int) -> dict[int, DataFrame]:
+        return {year: self.snapshot(year) for year in years}
+
+    def location(self, name: str, extension: str = "parquet") -> str:
+        return f"{self.folder}/{name}.{extension}"
+
+    def is_plain_parquet(self, name: str) -> bool:
+        """Whether a table's files hold its columns just as they are read."""
+        return not (self._is_csv(name) or PackedSnapshot.is_stored(self.spark, self.location(name)))
+
+    def _read_snapshot(self, name: str) -> DataFrame:
         is_csv = self._is_csv(name)
         if is_csv:
             found = self._read_text(name)
@@ -73,12 +98,6 @@ class Tables:
             return _typed(found, {"state": "bigint"} | dict.fromkeys(variables_of(found), "double"))
         return found
 
-    def snapshots(self, *years: int) -> dict[int, DataFrame]:
-        return {year: self.snapshot(year) for year in years}
-
-    def location(self, name: str, extension: str = "parquet") -> str:
-        return f"{self.folder}/{name}.{extension}"
-
     def _is_csv(self, name: str) -> bool:
         for extension in ("parquet", "csv"):
             if storage.exists(self.spark, self.location(name, extension)):

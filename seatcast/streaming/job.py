@@ -1,4 +1,4 @@
-"""What all streaming jobs share: a folder of arriving files in, a stored table out."""
+"""What all streaming jobs share: a stream of rows in, a stored table out."""
 
 from __future__ import annotations
 
@@ -6,16 +6,9 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
-MAX_BATCH_BYTES = 16 << 30
-REPLAY_DELIVERIES = 3
-
-
-def read_arrivals(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """A stream of the Parquet files that land in a folder, in batches of bounded size."""
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-    return reader.parquet(folder)
+from seatcast.sources.arrivals import replay
+from seatcast.sources.tables import Tables
 
 
 class StreamingJob(ABC):
@@ -26,10 +19,18 @@ class StreamingJob(ABC):
     late poll or result counts however late it comes.
     """
 
+    # The input table whose rows the job takes.
+    source: str
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
         self.table_dir = f"{folder}/table"
 
+    @classmethod
+    def over(cls, inputs: Tables, folder: str) -> StreamingJob:
+        """The job, with any lookup table or model that it needs taken from ``inputs``."""
+        return cls(inputs.spark, folder)
+
     @abstractmethod
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """The job's transformations and sink."""
@@ -43,14 +44,12 @@ class StreamingJob(ABC):
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/progress")
         return writer.trigger(**trigger).start()
 
-    def catch_up(self, stream: DataFrame) -> None:
-        """Process all that has arrived since the last run, then stop."""
+    def catch_up(self, stream: DataFrame) -> DataFrame:
+        """Process all that has arrived since the last run, then stop and give the result."""
         self.start(stream, availableNow=True).awaitTermination()
-
-    def replay(self, table: DataFrame, deliveries: int = REPLAY_DELIVERIES) -> DataFrame:
-        """Backfill from a stored table: land all its rows in parts, resuming after each one."""
-        inbox = f"{self.folder}/inbox"
-        for part in table.randomSplit([1.0] * deliveries, seed=0):
-            part.write.mode("append").parquet(inbox)
-            self.catch_up(read_arrivals(self.spark, inbox, table.schema))
         return self.result()
+
+    @classmethod
+    def backfill(cls, inputs: Tables, folder: str) -> DataFrame:
+        """Feed the whole stored source table through the job, in several batches."""
+        return cls.over(inputs, folder).catch_up(replay(inputs, cls.source, f"{folder}/inbox"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from seatcast.plans.outcomes import CONTEST, LEADER_COUNTS, combine_leaders, leaders
@@ -13,9 +13,11 @@ from seatcast.streaming.job import StreamingJob
 class ContestLeaders(StreamingJob):
     """Each contest's most votes, and how many lines and REP lines have them."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.table = KeyedTable(spark, self.table_dir, CONTEST)
+    source = "house_outcomes"
+
+    @property
+    def table(self) -> KeyedTable:
+        return KeyedTable(self.spark, self.table_dir, CONTEST)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         needed = stream.select(*CONTEST, "party", "candidatevotes")

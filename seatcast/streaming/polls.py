@@ -7,16 +7,30 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from seatcast.plans import polls
 from seatcast.sources.keyed_table import KeyedTable
+from seatcast.sources.tables import Tables
 from seatcast.streaming.job import StreamingJob
 
 
-class LatestPollAverages(StreamingJob):
-    """Each race's latest averages. The stored table is the only state, one row per average."""
+class PollJob(StreamingJob):
+    """A job on poll answers, which name their states in full."""
+
+    source = "house_polls"
 
     def __init__(self, spark: SparkSession, folder: str, state_codes: DataFrame):
         super().__init__(spark, folder)
         self.state_codes = state_codes
-        self.table = polls.PollAverageTable(spark, self.table_dir)
+
+    @classmethod
+    def over(cls, inputs: Tables, folder: str) -> PollJob:
+        return cls(inputs.spark, folder, inputs["state_codes"])
+
+
+class LatestPollAverages(PollJob):
+    """Each race's latest averages. The stored table is the only state, one row per average."""
+
+    @property
+    def table(self) -> polls.PollAverageTable:
+        return polls.PollAverageTable(self.spark, self.table_dir)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         answers = polls.dated_answers(stream, self.state_codes)
@@ -27,13 +41,12 @@ class LatestPollAverages(StreamingJob):
         return self.table.averages().drop("last_delivery")
 
 
-class WeeklyPollMeans(StreamingJob):
+class WeeklyPollMeans(PollJob):
     """Mean shares per state and week. State grows with the weeks, not with the answers."""
 
-    def __init__(self, spark: SparkSession, folder: str, state_codes: DataFrame):
-        super().__init__(spark, folder)
-        self.state_codes = state_codes
-        self.table = KeyedTable(spark, self.table_dir, ["cycle", "week_start", "state_po", "party"])
+    @property
+    def table(self) -> KeyedTable:
+        return KeyedTable(self.spark, self.table_dir, ["cycle", "week_start", "state_po", "party"])
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         means = polls.weekly_means(stream, self.state_codes)

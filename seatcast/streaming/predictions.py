@@ -5,28 +5,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from seatcast.functions.dates import utc_date
 from seatcast.models.classifier import Classifier
 from seatcast.operators.metrics import confusion_counts, rate
 from seatcast.plans.evaluation import is_scorable
 from seatcast.sources.keyed_table import KeyedTable
+from seatcast.sources.tables import Tables
 from seatcast.streaming.job import StreamingJob
 
+SCORE_SCHEMA = "row_id bigint, year int, probability double, prediction int"
+
 
 class DistrictScores(StreamingJob):
     """Appends a prediction for every prepared row. It keeps no state and shuffles nothing."""
 
+    source = "model_inputs"
+
     def __init__(self, spark: SparkSession, folder: str, classifier: Classifier):
         super().__init__(spark, folder)
         self.classifier = classifier
 
+    @classmethod
+    def over(cls, inputs: Tables, folder: str, model: str = "with_polls") -> DistrictScores:
+        return cls(inputs.spark, folder, Classifier.from_node_table(inputs["forest_nodes"], model))
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        scored = self.classifier.predict(stream).select("row_id", "year", "probability", "prediction")
+        scored = self.classifier.predict(stream).to(StructType.fromDDL(SCORE_SCHEMA))
         return scored.writeStream.format("parquet").option("path", self.table_dir)
 
     def result(self) -> DataFrame:
-        return self.spark.read.parquet(self.table_dir)
+        return self.spark.read.schema(SCORE_SCHEMA).parquet(self.table_dir)
 
 
 class DailyMetrics(StreamingJob):
@@ -36,14 +46,17 @@ class DailyMetrics(StreamingJob):
     For a long log, let the session use the RocksDB state store, which keeps that on disk.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.table = KeyedTable(spark, self.table_dir, ["model_id", "scored_on"])
+    source = "prediction_log"
+
+    @property
+    def table(self) -> KeyedTable:
+        return KeyedTable(self.spark, self.table_dir, ["model_id", "scored_on"])
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         first_seen = stream.where(is_scorable()).dropDuplicates(["prediction_id"])
         day = utc_date(F.col("scored_at")).alias("scored_on")
-        days = confusion_counts(first_seen, ["model_id", day]).withColumn("accuracy", rate("accuracy"))
+        counts = confusion_counts(first_seen, ["model_id", day])
+        days = counts.withColumn("accuracy", rate("accuracy"))
         return days.writeStream.outputMode("update").foreachBatch(self.table.upsert)
 
     def result(self) -> DataFrame:

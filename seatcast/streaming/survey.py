@@ -4,27 +4,33 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from seatcast.functions.payloads import numeric_entries
 from seatcast.operators import wide
 from seatcast.plans import records
-from seatcast.plans.districts import covered
+from seatcast.plans.districts import TEST_YEAR, covered
 from seatcast.sources import storage
 from seatcast.sources.keyed_table import KeyedTable
 from seatcast.sources.snapshots import variables_of
+from seatcast.sources.tables import snapshot_name
 from seatcast.streaming.job import StreamingJob
 
 
 class NewestRecords(StreamingJob):
     """The newest usable record per district and year, with its numbers as a map."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.table = KeyedTable(spark, self.table_dir, records.DISTRICT_YEAR)
-        self.quarantine_dir = f"{folder}/quarantine"
+    source = "survey_records"
+
+    @property
+    def table(self) -> KeyedTable:
+        return KeyedTable(self.spark, self.table_dir, records.DISTRICT_YEAR)
+
+    @property
+    def quarantine_dir(self) -> str:
+        return f"{self.folder}/quarantine"
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return records.identify(stream).writeStream.foreachBatch(self._absorb)
@@ -45,9 +51,11 @@ class NewestRecords(StreamingJob):
 class FeatureScreen(StreamingJob):
     """Which variables still have no missing or negative cell in a covered district."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.table = KeyedTable(spark, self.table_dir, ["variable"])
+    source = snapshot_name(TEST_YEAR)
+
+    @property
+    def table(self) -> KeyedTable:
+        return KeyedTable(self.spark, self.table_dir, ["variable"])
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return covered(stream).writeStream.foreachBatch(self._absorb)

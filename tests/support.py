@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 import os
 from pathlib import Path
@@ -61,6 +63,19 @@ def file_times(folder: Path | str) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def leave_cut_off_write(folder: Path) -> None:
+    """What a write leaves when it is stopped. The broken file is made up for the tests."""
+    folder.mkdir(parents=True, exist_ok=True)
+    (folder / "part-00000.snappy.parquet").write_text("PAR1")
+
+
+def plan_text(rows: DataFrame) -> str:
+    """A frame's physical plan, as ``explain`` prints it."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     inexact_last = sorted(table.columns, key=lambda column: pa.types.is_floating(column.type))
     rows = zip(*(column.to_pylist() for column in inexact_last), strict=True)
