@@ -34,7 +34,7 @@ def text_of(field: Column) -> Column:
 
 
 def raw_fields(payload: Column, keys: Sequence[str]) -> Column:
-    """The values under ``keys`` as a struct of text fields ``v0``, ``v1``, ... for ``number_of``.
+    """The values under ``keys`` as a struct of text fields ``v0``, ``v1``, ... for ``numbers_of``.
 
     Keys match exactly, and a repeated key's last value counts.
     """
@@ -42,17 +42,27 @@ def raw_fields(payload: Column, keys: Sequence[str]) -> Column:
     return parsed.cast(_struct([f"v{index}" for index in range(len(keys))], StringType()))
 
 
-def number_of(raw: Column) -> Column:
-    """A raw field as a double if it was a JSON number or plain decimal text, otherwise null."""
-    return F.when(matches(raw, f"{PLAIN_DECIMAL}(?:{EXPONENT})?"), raw.cast("double"))
+def numbers_of(raw: Column) -> Column:
+    """An array of raw fields as doubles: null but for JSON numbers and plain decimal text."""
+
+    def checked(field: Column) -> Column:
+        return F.when(matches(field, f"{PLAIN_DECIMAL}(?:{EXPONENT})?"), field.cast("double"))
+
+    # Most records hold nothing else, which one match shows faster than a match per field.
+    all_plain = matches(F.array_join(raw, ";"), f"{PLAIN_DECIMAL}(?:;{PLAIN_DECIMAL})*+")
+    return F.when(all_plain, raw.try_cast("array<double>")).otherwise(F.transform(raw, checked))
 
 
 def numeric_entries(payload: Column, ignored: Sequence[str]) -> Column:
     """A map of every key that holds a number, apart from the ``ignored`` ones."""
+
+    def numeric(entries: Column) -> Column:
+        numbers = F.map_from_arrays(entries["key"], _bind(entries["value"], numbers_of))
+        return F.map_filter(numbers, lambda _, value: value.isNotNull())
+
     parsed = F.from_json(_without_quoted_exponents(payload), "map<string,string>")
-    distinct = F.map_from_entries(_bind(F.map_entries(parsed), _last_per_key))
-    numbers = F.transform_values(distinct, lambda _, raw: number_of(raw))
-    return F.map_filter(numbers, lambda key, value: value.isNotNull() & ~key.isin(*ignored))
+    wanted = F.filter(F.map_entries(parsed), lambda entry: ~entry["key"].isin(*ignored))
+    return _bind(_bind(wanted, _last_per_key), numeric)
 
 
 def _last_per_key(entries: Column) -> Column:

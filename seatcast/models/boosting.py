@@ -8,6 +8,7 @@ and part into separate *branches* only when that pruning first makes a differenc
 
 from __future__ import annotations
 
+import logging
 import math
 from collections import Counter, defaultdict
 from collections.abc import Sequence
@@ -15,20 +16,21 @@ from contextlib import closing
 from dataclasses import dataclass, replace
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from seatcast.models.early_stopping import LossCurve
 from seatcast.models.forest import MAX_NODES, Forest, loss_curves
 from seatcast.models.growth import Growth
-from seatcast.models.histograms import Margins, bin_columns, current_margins, find_splits
+from seatcast.models.histograms import find_splits
 from seatcast.models.settings import ForestSettings
+from seatcast.models.slices import SLICE_SCHEMA, Margins, read_slices
 from seatcast.models.training_set import Subset, TrainingSet
 from seatcast.models.trees import LEAF, Trees, pruned, weakest_gain_above
 from seatcast.operators.frames import TooLargeError
-from seatcast.operators.matrices import as_vectors
 from seatcast.sources.storage import RollingCheckpoint
 
+logger = logging.getLogger(__name__)
+
 # Storing margins costs a pass. Until replaying the newer trees costs a task about as much, in
 # steps of one row down one level, they are replayed instead. Large data stores every time.
 MAX_REPLAYED_STEPS = 2_500_000
@@ -96,12 +98,12 @@ class _Branch:
     members: list[int]
     rounds: tuple[Trees, ...]
     loss: LossCurve
-    column: int = 0
+    line: int = 0
     stored_rounds: int = 0
 
     @property
     def margins(self) -> Margins:
-        return Margins(self.family, self.column, self.rounds[self.stored_rounds :])
+        return Margins(self.family, self.line, self.rounds[self.stored_rounds :])
 
 
 class _Training:
@@ -126,17 +128,19 @@ class _Training:
         ]
 
     def run(self) -> list[Fitted]:
-        rows = self.data.binned(
+        slices = self.data.sliced(
             [family.subset for family in self.families],
             [_base_margin(family.settings) for family in self.families],
             self.n_slices,
         )
-        with closing(RollingCheckpoint(rows)) as state:
+        with closing(RollingCheckpoint(slices)) as state:
             self._retire_finished()
             while self.branches:
                 if self._replay_is_costly():
                     self._store_margins(state)
                 self._add_round(state.rows)
+                longest = max(len(branch.rounds) for branch in self.branches)
+                logger.info("Boosting round %d grown for %d models", longest, len(self.branches))
                 self._retire_finished()
         return [self.results[index] for index in range(len(self.fits))]
 
@@ -146,7 +150,7 @@ class _Training:
     def _subset(self, branch: _Branch) -> Subset:
         return self.data.subsets[self.families[branch.family].subset]
 
-    def _add_round(self, rows: DataFrame) -> None:
+    def _add_round(self, slices: DataFrame) -> None:
         growths = {branch: self._start_growth(branch) for branch in self.branches}
         while growing := [pair for pair in growths.items() if not pair[1].is_done]:
             for branch, growth in growing:
@@ -159,7 +163,7 @@ class _Training:
                 growth.request(branch.margins, self._subset(branch).n_rows)
                 for branch, growth in growing
             ]
-            answers = find_splits(rows, requests, self.n_slices)
+            answers = find_splits(slices, requests, self.n_slices)
             for (_, growth), splits in zip(growing, answers, strict=True):
                 growth.apply(splits)
         self.branches = [
@@ -237,23 +241,20 @@ class _Training:
         by_family = defaultdict(list)
         for branch in self.branches:
             by_family[branch.family].append(branch.margins)
-            branch.column = len(by_family[branch.family]) - 1
+            branch.line = len(by_family[branch.family]) - 1
             branch.stored_rounds = len(branch.rounds)
         state.advance(_with_current_margins(state.rows, dict(by_family)))
 
 
-def _with_current_margins(rows: DataFrame, by_family: dict[int, list[Margins]]) -> DataFrame:
-    """One margin per live branch of each row's family. Finished families lose their rows."""
+def _with_current_margins(slices: DataFrame, by_family: dict[int, list[Margins]]) -> DataFrame:
+    """A line of margins per live branch of each family. Finished families lose their slices."""
 
     def update(batches):
-        for batch in batches:
-            if live := by_family.get(batch["family"][0].as_py()):
-                columns = bin_columns(batch["bins"])
-                margins = [current_margins(branch, batch["margins"], columns) for branch in live]
-                fields = dict(zip(batch.schema.names, batch.columns, strict=True))
-                yield pa.record_batch(fields | {"margins": as_vectors(np.column_stack(margins))})
-
-    return rows.mapInArrow(update, rows.schema.toNullable())
+        for rows in read_slices(batches):
+            if live := by_family.get(rows.family):
+                yield rows._replace(margins=np.stack([rows.current(m) for m in live])).to_batch()
+
+    return slices.mapInArrow(update, SLICE_SCHEMA)
 
 
 def _base_margin(settings: ForestSettings) -> float:

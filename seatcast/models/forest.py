@@ -84,7 +84,7 @@ def margins(forests: Sequence[Forest], vectors: Column) -> Column:
                 add_leaf_values(trees, columns, total)
         return totals.T
 
-    return map_vectors(_padded(vectors), _shared_width(forests) + 1, score)
+    return map_vectors(vectors, _shared_width(forests), score)
 
 
 def probabilities(forests: Sequence[Forest], vectors: Column) -> Column:
@@ -102,7 +102,7 @@ def loss_curves(forests: Sequence[Forest], examples: DataFrame) -> list[tuple[fl
     The curves are empty if there are no examples.
     """
     models = [list(forest.rounds.values()) for forest in forests]
-    width = _shared_width(forests) + 1
+    width = _shared_width(forests)
     steps = np.arange(sum(map(len, models)))
 
     def summed_losses(batches):
@@ -114,7 +114,7 @@ def loss_curves(forests: Sequence[Forest], examples: DataFrame) -> list[tuple[fl
             yield pa.record_batch({"step": steps, "loss": losses, "n_rows": counts})
 
     means = (
-        examples.select("label", _padded(F.col("features")).alias("features"))
+        examples.select("label", "features")
         .mapInArrow(summed_losses, "step bigint, loss double, n_rows bigint")
         .groupBy("step")
         .agg(F.sum("loss") / F.sum("n_rows"))
@@ -132,11 +132,6 @@ def _losses(rounds: Sequence[Trees], columns: np.ndarray, is_one: np.ndarray) ->
         yield -np.log(np.maximum(given_to_label, LEAST_PROBABILITY)).sum()
 
 
-def _padded(vectors: Column) -> Column:
-    """A spare entry lets a forest of bare leaves, which reads no feature, be walked too."""
-    return F.array_append(vectors, 0.0)
-
-
 def _shared_width(forests: Sequence[Forest]) -> int:
     if len({forest.features for forest in forests}) != 1:
         raise ValueError("Forests that are scored together must share their features")
@@ -171,7 +166,8 @@ def _linked(nodes: pd.DataFrame, features: Sequence[str]) -> Trees:
     levels, placed = [], 0
     while len(rows):
         column = {name: rows[name].to_numpy() for name in rows}
-        level = leaf_level(placed, column["tree"], len(levels), column["leaf_value"], column["cover"])
+        depth = len(levels)
+        level = leaf_level(placed, column["tree"], depth, column["leaf_value"], column["cover"])
         placed += len(rows)
         if placed > len(nodes):
             raise ValueError("The node table does not describe trees: a node is reached twice")

@@ -1,8 +1,12 @@
 """One level of tree growth as a Spark job.
 
 Tasks sum gradients per open node, feature and bin over their slice of the rows. The sums are
-shuffled by *shard*, a bounded range of nodes, and each shard's reducer picks its nodes' splits.
-Rows never move, and the shuffle grows with the number of nodes rather than rows.
+shuffled by *shard*, a bounded range of nodes, and each shard's last reducer picks its nodes'
+splits. Rows never move.
+
+Trees sample *groups* of rows, into which the rows are dealt at random for every boosting round.
+Many trees of a forest choose the same splits, all the more on large data, so their nodes hold the
+same rows. Those rows are summed once, by group, and each tree adds up the groups that it drew.
 
 A gradient and its hessian travel as one complex number, so one scatter adds both. They are
 rounded to a grid on which floating-point sums are exact. Trees therefore do not depend on how the
@@ -11,22 +15,24 @@ rows are partitioned, nor on which tasks were retried.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from seatcast.models.trees import Trees, add_leaf_values, logistic, walk
-from seatcast.operators.matrices import as_matrix
+from seatcast.models.slices import Margins, Slice, read_slices
+from seatcast.models.trees import logistic
+from seatcast.operators.reduction import reduce_arrays
 
-SHARD_CELLS = 1 << 18
+ROW_GROUPS = 20
+SHARD_CELLS = 1 << 16
 CELL_BYTES = 16
-MAX_FETCHED_BYTES = 24 << 20
 GAIN_TOLERANCE = 1e-9
-SHARD_SCHEMA = "request bigint, start bigint, content binary"
 
+# A step down a tree: the rows whose bin is beyond ``bin``, or the others.
+STEP = np.dtype([("feature", "i4"), ("bin", "u1"), ("beyond", "?")])
 # The best split of a node: its feature, the last bin that goes left, and the gradient sums.
 SPLIT = np.dtype(
     [("feature", "i4"), ("bin", "i4"), ("gain", "f8"), ("left", "c16"), ("total", "c16")]
@@ -42,88 +48,92 @@ class SplitRule(NamedTuple):
     relative_ties: bool
 
 
-class Margins(NamedTuple):
-    """A model's log-odds: an entry of the rows' stored ``margins`` plus the trees grown since."""
-
-    family: int
-    column: int
-    pending: tuple[Trees, ...]
-
-
 class Request(NamedTuple):
-    """Leaves of one model's growing trees to split, each with the features it may use."""
+    """The leaves of one model's growing trees that are to be split, sorted by path.
+
+    ``paths``, ``features`` and ``groups`` have a line per leaf: the steps that lead to it, the
+    features it may use, and which groups of rows its tree drew. ``deal`` decides those groups.
+    """
 
     margins: Margins
-    trees: Trees
-    nodes: np.ndarray
+    paths: np.ndarray
     features: np.ndarray
-    tree_seeds: np.ndarray
-    row_fraction: float
+    groups: np.ndarray
+    deal: np.uint64
     n_rows: int
     rule: SplitRule
 
 
-def find_splits(state: DataFrame, requests: Sequence[Request], n_slices: int) -> list[np.ndarray]:
-    """The ``SPLIT`` of every requested node. Its gain is minus infinity if none is allowed.
+def find_splits(slices: DataFrame, requests: Sequence[Request], n_slices: int) -> list[np.ndarray]:
+    """The ``SPLIT`` of every requested leaf. Its gain is minus infinity if none is allowed.
 
-    Each partition of ``state`` is one of at most ``n_slices`` slices of one family's rows. While
-    all partial sums together are provably small, they are fetched without the shuffle.
+    Each family's slices lie in ``n_slices`` consecutive partitions.
     """
-    choices = [(request.features, request.rule) for request in requests]
+    shards, sizes = [], []
+    for index, request in enumerate(requests):
+        step = max(1, SHARD_CELLS // (request.features.shape[1] * request.rule.n_bins))
+        for start in range(0, len(request.paths), step):
+            leaves = slice(start, start + step)
+            shards.append((index, leaves))
+            sizes.append(request.features[leaves].size * request.rule.n_bins * CELL_BYTES)
 
     def partial_sums(batches):
-        return _partial_sums(batches, requests)
-
-    def best_splits(partials):
-        return _best_splits(partials, choices)
-
-    partials = state.mapInArrow(partial_sums, SHARD_SCHEMA)
-    cells = sum(features.size * rule.n_bins for features, rule in choices)
-    if cells * CELL_BYTES * n_slices <= MAX_FETCHED_BYTES:
-        shards = best_splits(partials.toArrow())
-    else:
-        by_shard = partials.groupBy("request", "start")
-        shards = by_shard.applyInArrow(best_splits, SHARD_SCHEMA).toArrow()
-
-    splits = [np.zeros(len(request.nodes), SPLIT) for request in requests]
-    for index, start, found in _unpack(shards, SPLIT):
-        splits[index][start : start + len(found)] = found
+        for rows in read_slices(batches):
+            for index, own in groupby(enumerate(shards), key=lambda numbered: numbered[1][0]):
+                if requests[index].margins.family == rows.family:
+                    keys, ranges = zip(*((key, leaves) for key, (_, leaves) in own))
+                    yield from zip(keys, _histograms(requests[index], ranges, rows), strict=True)
+
+    def best_splits(key: int, histograms: np.ndarray) -> np.ndarray:
+        index, leaves = shards[key]
+        return _choose(histograms, requests[index].features[leaves], requests[index].rule)
+
+    splits = [np.zeros(len(request.paths), SPLIT) for request in requests]
+    for key, best in reduce_arrays(slices, partial_sums, sum, sizes, n_slices, best_splits).items():
+        index, leaves = shards[key]
+        splits[index][leaves] = best
     return splits
 
 
-def bin_columns(bins: pa.Array) -> np.ndarray:
-    """Rows of one byte per feature as a features-by-rows matrix."""
-    fixed = bins.cast(pa.binary(len(bins[0].as_py())))
-    width = fixed.type.byte_width
-    flat = np.frombuffer(fixed.buffers()[1], np.uint8, len(fixed) * width, fixed.offset * width)
-    return np.ascontiguousarray(flat.reshape(-1, width).T)
-
-
-def current_margins(margins: Margins, stored: pa.Array, columns: np.ndarray) -> np.ndarray:
-    values = as_matrix(stored, len(stored[0]))[:, margins.column].copy()
-    for trees in margins.pending:
-        add_leaf_values(trees, columns, values)
-    return values
-
-
-def _partial_sums(
-    batches: Iterable[pa.RecordBatch], requests: Sequence[Request]
-) -> Iterator[pa.RecordBatch]:
-    batches = list(batches)
-    if not batches:
-        return
-    rows = pa.concat_batches(batches)
-    family, columns = rows["family"][0].as_py(), bin_columns(rows["bins"])
-    labels, draws = rows["label"].to_numpy(), rows["draw"].to_numpy().view(np.uint64)
-    for index, request in enumerate(requests):
-        if request.margins.family != family:
-            continue
-        margins = current_margins(request.margins, rows["margins"], columns)
-        gradients = _gradients(margins, labels, request.n_rows)
-        step = max(1, SHARD_CELLS // (request.features.shape[1] * request.rule.n_bins))
-        for start in range(0, len(request.nodes), step):
-            sums = _histograms(request, slice(start, start + step), columns, draws, gradients)
-            yield from _pack([(index, start, sums)]).to_batches()
+def row_groups(draws: np.ndarray, deal: np.uint64) -> np.ndarray:
+    """Each row's group, by multiply-shift hashing with the odd number ``deal``."""
+    return ((draws * deal >> 32) * ROW_GROUPS >> 32).astype(np.uint16)
+
+
+def _histograms(request: Request, shards: Sequence[slice], rows: Slice) -> Iterator[np.ndarray]:
+    """Each shard's sums, indexed by leaf, then by the leaf's n-th feature, then by bin."""
+    n_bins = request.rule.n_bins
+    gradients = _gradients(rows.current(request.margins), rows.labels, request.n_rows)
+    cells = row_groups(rows.draws, request.deal) * n_bins + rows.bins
+    by_group = np.empty((len(cells), ROW_GROUPS * n_bins), np.complex128)
+    as_pairs = by_group.view(np.float64).reshape(len(cells), ROW_GROUPS, 2 * n_bins)
+
+    for shard in shards:
+        features, drawn = request.features[shard], request.groups[shard].astype(np.float64)
+        sums = np.empty((*features.shape, n_bins), np.complex128)
+        for alike, members in _rows_at(request.paths[shard], rows.bins):
+            by_group.fill(0)
+            weights = gradients.take(members)
+            for feature in set(features[alike].ravel().tolist()):
+                np.add.at(by_group[feature], cells[feature].take(members), weights)
+            by_tree = (drawn[alike] @ as_pairs).view(np.complex128)
+            sums[alike] = by_tree[features[alike], np.arange(by_tree.shape[1])[:, None]]
+        yield sums
+
+
+def _rows_at(paths: np.ndarray, bins: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Each run of equal paths with the rows at its end. Shared first steps are taken once."""
+    taken, trail, start = [], [np.arange(bins.shape[1])], 0
+    for path, run in groupby(paths.tolist()):
+        while taken != path[: len(taken)]:
+            taken.pop()
+            trail.pop()
+        for feature, last_bin, beyond in path[len(taken) :]:
+            values = bins[feature].take(trail[-1])
+            trail.append(trail[-1].compress(values > last_bin if beyond else values <= last_bin))
+        taken, stop = list(path), start + len(list(run))
+        yield slice(start, stop), trail[-1]
+        start = stop
 
 
 def _gradients(margins: np.ndarray, labels: np.ndarray, n_rows: int) -> np.ndarray:
@@ -135,49 +145,14 @@ def _gradients(margins: np.ndarray, labels: np.ndarray, n_rows: int) -> np.ndarr
     return (gradient + 1j * hessian) * unit
 
 
-def _histograms(
-    request: Request, shard: slice, columns: np.ndarray, draws: np.ndarray, gradients: np.ndarray
-) -> np.ndarray:
-    """A shard's sums, indexed by a node's n-th feature, then node, then bin."""
-    nodes, n_bins = request.nodes[shard], request.rule.n_bins
-    column_starts = np.ascontiguousarray(request.features[shard].T, np.intp) * columns.shape[1]
-    sums = np.zeros((len(column_starts), len(nodes) * n_bins), np.complex128)
-    place_of = np.full(request.trees.n_nodes, -1)
-    place_of[nodes] = np.arange(len(nodes))
-    highest_draw = np.uint64(int(request.row_fraction * 2**64) - 1)
-
-    for roots, rows, leaves in walk(request.trees, np.unique(request.trees.tree[nodes]), columns):
-        place = place_of.take(leaves)
-        sampled = request.tree_seeds[roots, None] * draws[rows] <= highest_draw
-        counted = sampled & (place >= 0)
-        row = np.broadcast_to(np.arange(rows.start, rows.stop), counted.shape)[counted]
-        place, weights = place[counted], gradients.take(row)
-        first_cell = place * n_bins
-        for histogram, starts in zip(sums, column_starts, strict=True):
-            np.add.at(histogram, first_cell + columns.take(starts.take(place) + row), weights)
-    return sums
-
-
-def _best_splits(partials: pa.Table, choices: Sequence[tuple[np.ndarray, SplitRule]]) -> pa.Table:
-    totals: dict[tuple[int, int], np.ndarray] = {}
-    for index, start, sums in _unpack(partials, np.complex128):
-        totals[index, start] = totals[index, start] + sums if (index, start) in totals else sums
-    shards = []
-    for (index, start), sums in totals.items():
-        features, rule = choices[index]
-        histograms = sums.reshape(features.shape[1], -1, rule.n_bins).transpose(1, 0, 2)
-        shards.append((index, start, _choose(histograms, features[start:], rule)))
-    return _pack(shards)
-
-
 def _choose(histograms: np.ndarray, features: np.ndarray, rule: SplitRule) -> np.ndarray:
-    """Per node, the allowed cut of greatest gain; ties go to the first feature and lowest cut."""
+    """Per leaf, the allowed cut of greatest gain; ties go to the first feature and lowest cut."""
 
     def worth(sums: np.ndarray) -> np.ndarray:
         return sums.real**2 / (sums.imag + rule.leaf_penalty)
 
-    node = np.arange(len(histograms))
-    left = histograms.cumsum(axis=2).reshape(len(node), -1)
+    leaf = np.arange(len(histograms))
+    left = histograms.cumsum(axis=2).reshape(len(leaf), -1)
     total = left[:, -1:]
     right = total - left
     lighter = np.minimum(left.imag, right.imag)
@@ -188,25 +163,10 @@ def _choose(histograms: np.ndarray, features: np.ndarray, rule: SplitRule) -> np
     tolerance = GAIN_TOLERANCE * (np.abs(greatest) if rule.relative_ties else 1)
     best = (gains >= greatest - tolerance).argmax(axis=1)
 
-    splits = np.empty(len(node), SPLIT)
-    splits["feature"] = features[node, best // rule.n_bins]
+    splits = np.empty(len(leaf), SPLIT)
+    splits["feature"] = features[leaf, best // rule.n_bins]
     splits["bin"] = best % rule.n_bins
-    splits["gain"] = gains[node, best]
-    splits["left"] = left[node, best]
+    splits["gain"] = gains[leaf, best]
+    splits["left"] = left[leaf, best]
     splits["total"] = total[:, 0]
     return splits
-
-
-def _pack(shards: Sequence[tuple[int, int, np.ndarray]]) -> pa.Table:
-    return pa.table(
-        {
-            "request": pa.array([shard[0] for shard in shards], pa.int64()),
-            "start": pa.array([shard[1] for shard in shards], pa.int64()),
-            "content": pa.array([shard[2].tobytes() for shard in shards], pa.binary()),
-        }
-    )
-
-
-def _unpack(shards: pa.Table, dtype) -> Iterator[tuple[int, int, np.ndarray]]:
-    for index, start, content in zip(*shards.columns, strict=True):
-        yield index.as_py(), start.as_py(), np.frombuffer(content.as_buffer(), dtype)

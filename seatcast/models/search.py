@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -19,6 +20,8 @@ from seatcast.models.settings import ForestSettings
 from seatcast.operators.frames import collect_bounded, local_frame, union_tagged
 from seatcast.sources import storage
 
+logger = logging.getLogger(__name__)
+
 TRIAL_SCHEMA = """
     rung int, max_depth int, gamma double, learning_rate double, rounds int, mean_auc double,
     place int, chosen boolean"""
@@ -41,7 +44,7 @@ class Grid:
         crossed = set(product(self.max_depth, self.gamma, self.learning_rate))
         if not crossed:
             raise ValueError("Every axis of the grid needs at least one value")
-        return [Candidate(depth, float(gamma), float(rate)) for depth, gamma, rate in sorted(crossed)]
+        return sorted(Candidate(depth, float(gamma), float(rate)) for depth, gamma, rate in crossed)
 
 
 class Rung(NamedTuple):
@@ -120,6 +123,7 @@ class HalvingSearch:
                 stored = _ranked(index, rung.rounds, scores, is_last=index == len(rungs) - 1)
                 self._store_rung(index, stored)
             ranked = stored
+            logger.info("Rung %d of %d is led by %s", index + 1, len(rungs), ranked[0])
             history += ranked
         return history
 

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from seatcast.models.basis import MAX_RANK, Basis
 from seatcast.operators.frames import collect_bounded, local_frame
-from seatcast.operators.matrices import as_matrix, reduce_matrix
+from seatcast.operators.matrices import as_matrix
+from seatcast.operators.reduction import reduce_matrix
 from seatcast.sources import storage
 
 MAX_FACTORED_WIDTH = 1024

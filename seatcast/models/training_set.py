@@ -7,17 +7,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatcast.functions.columns import constant_array
+from seatcast.models.slices import SLICE_SCHEMA, Slice
 from seatcast.operators.matrices import as_matrix
 from seatcast.operators.quantiles import Picked, quantile_cuts
 
 SLICE_BYTES = 32 << 20
-LEAST_ROWS_PER_SLICE = 2_000
-LEAST_SLICES = 2
+LEAST_ROWS_PER_SLICE = 10_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -55,11 +53,12 @@ class TrainingSet:
             "subset", F.posexplode("features").alias("position", "value")
         )
         value = F.col("value")
-        checked = F.when(~F.isnan(value), value).otherwise(
+        checked = F.when(value.isNotNull() & ~F.isnan(value), value).otherwise(
             F.raise_error("Training features must not be null or NaN; fill them first")
         )
         series = F.col("subset") * width + F.col("position")
-        found = quantile_cuts(entries.select(series.alias("series"), checked.alias("value")), max_bins)
+        cells = entries.select(series.alias("series"), checked.alias("value"))
+        found = quantile_cuts(cells, max_bins)
 
         subsets = []
         for index, condition in enumerate(conditions):
@@ -72,25 +71,25 @@ class TrainingSet:
         n_rows = max(subset.n_rows for subset in self.subsets)
         row_bytes = len(self.features) + 8 * (margins_per_row + 3)
         cores = self.examples.sparkSession.sparkContext.defaultParallelism
-        worth_a_task = min(math.ceil(cores / n_families), n_rows // LEAST_ROWS_PER_SLICE)
-        return max(LEAST_SLICES, worth_a_task, math.ceil(n_rows * row_bytes / SLICE_BYTES))
+        worth_a_task = min(cores // n_families, n_rows // LEAST_ROWS_PER_SLICE)
+        return max(1, worth_a_task, math.ceil(n_rows * row_bytes / SLICE_BYTES))
 
-    def binned(
+    def sliced(
         self, subsets: Sequence[int], base_margins: Sequence[float], n_slices: int
     ) -> DataFrame:
-        """A binned copy of a subset's rows per family of fits, each in partitions of its own."""
+        """For each family of fits, its subset's rows as ``n_slices`` partitions of one slice."""
         cuts = [self.subsets[index].cuts for index in subsets]
-        width = len(self.features)
-
-        def to_bins(families, vectors):
-            matrix, family = as_matrix(vectors, width), families.to_numpy()
-            bins = np.empty(matrix.shape, np.uint8)
-            for index in np.unique(family):
-                own = family == index
-                for position, edges in enumerate(cuts[index]):
-                    bins[own, position] = edges.searchsorted(matrix[own, position], side="right")
-            packed = pa.Array.from_buffers(pa.binary(width), len(bins), [None, pa.py_buffer(bins)])
-            return packed.cast(pa.binary())
+
+        def pack(batches):
+            parts = []
+            for batch in batches:
+                family = batch["family"][0].as_py()
+                bins = _bins(as_matrix(batch["features"], len(cuts[family])), cuts[family])
+                parts.append((batch["draw"].to_numpy().copy(), np.uint8(batch["label"]), bins))
+            if parts:
+                draws, labels, bins = map(np.hstack, zip(*parts, strict=True))
+                margins = np.full(len(labels), base_margins[family])
+                yield Slice(family, draws, labels, bins, margins).to_batch()
 
         label = F.when(F.col("label").isin(0, 1), F.col("label"))
         conditions = [self.subsets[index].condition for index in subsets]
@@ -98,11 +97,19 @@ class TrainingSet:
             "family",
             F.xxhash64("row_id").alias("draw"),
             label.otherwise(F.raise_error("Training labels must be 0 or 1")).alias("label"),
-            F.arrow_udf(to_bins, "binary")("family", "features").alias("bins"),
-            F.array(F.get(constant_array(base_margins, "double"), "family")).alias("margins"),
+            "features",
         )
-        partition = F.col("family") * n_slices + F.pmod("draw", F.lit(n_slices))
-        return rows.repartitionById(len(subsets) * n_slices, partition.cast("int"))
+        # The input partition keeps copies of one row from gathering in one slice.
+        own_slice = F.pmod(F.hash("draw", F.spark_partition_id()), F.lit(n_slices))
+        placed = rows.withColumn("partition", F.col("family") * n_slices + own_slice)
+        shuffled = placed.repartitionById(len(subsets) * n_slices, "partition")
+        return shuffled.mapInArrow(pack, SLICE_SCHEMA)
+
+
+def _bins(matrix: np.ndarray, cuts: Sequence[np.ndarray]) -> np.ndarray:
+    """A line per feature, with the number of cuts at or below each row's value."""
+    lines = [edges.searchsorted(values, "right") for edges, values in zip(cuts, matrix.T)]
+    return np.array(lines, np.uint8)
 
 
 def _per_condition(rows: DataFrame, conditions: Sequence[Column], name: str) -> DataFrame:

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 
 LEAF = -1
-TILE_PAIRS = 1 << 15
-TILE_ROWS = 1 << 13
+TILE_PAIRS = 1 << 16
+TOP_LEVELS = 5
 
 
 class Trees(NamedTuple):
@@ -83,36 +83,51 @@ def pruned(trees: Trees, keep: np.ndarray) -> Trees:
     return Trees(*(field[keep] for field in relinked))
 
 
-def walk(
-    trees: Trees, roots: np.ndarray, columns: np.ndarray
-) -> Iterator[tuple[np.ndarray, slice, np.ndarray]]:
-    """Send all rows down the given trees, in tiles that fit the processor's cache.
+def add_leaf_values(trees: Trees, columns: np.ndarray, margins: np.ndarray) -> None:
+    """Add every tree's leaf value to the margins, in an order that is the same for all rows.
 
-    ``columns`` is a contiguous features-by-rows matrix. Yields some of the roots, a range of
-    rows, and the roots-by-rows matrix of the leaves reached.
+    ``columns`` is a features-by-rows matrix. It is taken in tiles that fit the processor's cache.
     """
-    n_rows = columns.shape[1]
-    column_start = np.maximum(trees.feature, 0).astype(np.intp) * n_rows
-    for start in range(0, n_rows, TILE_ROWS):
-        rows = slice(start, min(start + TILE_ROWS, n_rows))
-        row_numbers = np.arange(rows.start, rows.stop)
-        step = TILE_PAIRS // len(row_numbers)
-        for first in range(0, len(roots), step):
-            some = roots[first : first + step]
-            below = columns[trees.feature[some], rows] < trees.threshold[some, None]
-            node = trees.right[some, None] - below
-            for _ in range(trees.depth[-1] - 1):
-                values = columns.take(column_start.take(node) + row_numbers)
-                node = trees.right.take(node) - (values < trees.threshold.take(node))
-            yield some, rows, node
+    depth = int(trees.depth[-1])
+    descend_top = _top_descent(trees, min(depth, TOP_LEVELS))
+    step = max(1, TILE_PAIRS // trees.n_trees)
+    for start in range(0, len(margins), step):
+        rows = slice(start, start + step)
+        tile, total = np.ascontiguousarray(columns[:, rows]), margins[rows]
+        node, row = descend_top(tile), np.arange(len(total))
+        for _ in range(depth - TOP_LEVELS):
+            values = tile.take(trees.feature.take(node) * len(row) + row)
+            node = trees.right.take(node) - (values < trees.threshold.take(node))
+        for values in trees.value.take(node):
+            total += values
 
 
-def add_leaf_values(trees: Trees, columns: np.ndarray, margins: np.ndarray) -> None:
-    """Add every tree's leaf value to the margins, in an order that is the same for all rows."""
-    for _, rows, leaves in walk(trees, np.arange(trees.n_trees), columns):
-        total = margins[rows]
-        for values in trees.value.take(leaves):
-            total += values
+def _top_descent(trees: Trees, n_levels: int) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from a tile to the node that each tree sends each row to in ``n_levels`` steps.
+
+    Near the roots there are few nodes and fewer distinct tests. Making all of them for all rows
+    and selecting with byte arithmetic is several times faster than following each row's own way.
+    """
+    levels = [np.arange(trees.n_trees)[None]]
+    for _ in range(n_levels):
+        right = trees.right[levels[-1]]
+        levels.append(np.concatenate([right, right - (trees.feature[levels[-1]] != LEAF)]))
+    ends = levels.pop().T.copy()
+    first_end = np.arange(0, ends.size, 2**n_levels)[:, None]
+
+    top = slice(np.searchsorted(trees.depth, n_levels))
+    tests = np.column_stack([trees.feature[top], trees.threshold[top]]).view(np.complex128).ravel()
+    _, distinct, test_of = np.unique(tests, return_index=True, return_inverse=True)
+
+    def descend(tile: np.ndarray) -> np.ndarray:
+        below = (tile[trees.feature[distinct]] < trees.threshold[distinct, None]).view(np.uint8)
+        end = np.arange(2**n_levels, dtype=np.uint8)[:, None, None]
+        for nodes in reversed(levels):
+            if_right, if_left = end[: len(nodes)], end[len(nodes) :]
+            end = if_right + below[test_of[nodes]] * (if_left - if_right)
+        return ends.take(first_end + end[0])
+
+    return descend
 
 
 def logistic(margins: np.ndarray) -> np.ndarray:

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -27,6 +27,14 @@ def require_columns(rows: DataFrame, required: Iterable[str], description: str)
         raise MissingColumnsError(f"{description} lacks required columns: {', '.join(missing)}")
 
 
+def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is computed once per row, however often later steps filter on it.
+
+    Spark pushes a filter below a projection by copying the expression, but not below a generator.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from seatcast.operators.frames import local_frame
+
 MAX_BROADCAST_ROWS = 100_000
-ROWS_PER_SALT = 250_000
+ROWS_PER_SALT = 100_000
+SAMPLED_ROWS_PER_SALT = 50
 MAX_SALTED_KEYS = 10_000
 
 
@@ -29,31 +32,35 @@ def join_skewed(
 ) -> DataFrame:
     """Join many rows to one row per key, inner or left, spreading hot keys over several tasks.
 
-    A pass over the key columns finds the keys with more than ``rows_per_salt`` rows. Their rows
-    are salted by input partition, which also separates identical copies and is stable when a
-    task is retried, and only their partners in ``per_key`` are replicated. The broadcast list
-    holds the hottest keys alone; every other key joins unsalted, with the same result.
+    A sample of the key columns, taken at once, finds the keys with more than about
+    ``rows_per_salt`` rows. Without any, this is a plain join. Otherwise their rows are salted by
+    input partition, which also separates identical copies and is stable when a task is retried,
+    and only their partners in ``per_key`` are replicated. Which keys are salted affects the
+    balance alone, never the result.
 
-    ``counts_from`` names a cheaper frame with the same keys to count instead of ``rows``.
+    ``counts_from`` names a cheaper frame with the same keys to sample instead of ``rows``.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A salted join is inner or left, not {how}")
     fingerprint = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    hot_keys = (
-        (rows if counts_from is None else counts_from)
-        .groupBy(fingerprint.alias("_key"))
-        .count()
-        .where(F.col("count") > rows_per_salt)
-        .orderBy(F.desc("count"), "_key")
-        .limit(MAX_SALTED_KEYS)
-        .select("_key", F.ceil(F.col("count") / rows_per_salt).alias("_salts"))
-    )
-
-    def with_salt_count(side: DataFrame) -> DataFrame:
-        return side.withColumn("_key", fingerprint).join(F.broadcast(hot_keys), "_key", "left")
+    hottest = _hottest(rows if counts_from is None else counts_from, fingerprint, rows_per_salt)
+    if not hottest:
+        return rows.join(per_key, list(keys), how)
+    hot_keys = F.broadcast(local_frame(rows.sparkSession, hottest, "_key bigint, _salts bigint"))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        counted = side.withColumn("_key", fingerprint).join(hot_keys, "_key", "left")
+        return counted.withColumn("_salt", salt).drop("_key", "_salts")
 
     salts = F.coalesce("_salts", F.lit(1))
-    spread = with_salt_count(rows).withColumn("_salt", F.spark_partition_id() % salts)
-    copies = with_salt_count(per_key).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    helpers = ("_key", "_salts")
-    return spread.drop(*helpers).join(copies.drop(*helpers), [*keys, "_salt"], how).drop("_salt")
+    spread = salted(rows, F.spark_partition_id() % salts)
+    copies = salted(per_key, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def _hottest(rows: DataFrame, key: Column, rows_per_salt: int) -> list[Row]:
+    """The keys that need the most salts, each with their number."""
+    fraction = min(1.0, SAMPLED_ROWS_PER_SALT / rows_per_salt)
+    salts = F.ceil(F.count("*") / (fraction * rows_per_salt)).alias("salts")
+    needs = rows.sample(fraction, seed=0).groupBy(key).agg(salts)
+    return needs.where(F.col("salts") > 1).orderBy(F.desc("salts")).take(MAX_SALTED_KEYS)

@@ -1,21 +1,14 @@
-"""Linear algebra inside tasks: Arrow batches as matrices, and reducing their summaries."""
+"""Linear algebra inside tasks: Arrow batches of equally long arrays, seen as matrices."""
 
 from __future__ import annotations
 
-import io
-import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MERGE_BYTES = 128 << 20
-MAX_FAN_IN = 64
-PARTIAL_SCHEMA = "part bigint, summary binary"
-
 
 def as_matrix(vectors: pa.Array, width: int) -> np.ndarray:
     """A batch of equally long arrays as a matrix. Null entries become NaN."""
@@ -35,48 +28,3 @@ def map_vectors(vectors: Column, width: int, apply: Callable[[np.ndarray], np.nd
         return as_vectors(apply(as_matrix(batch, width)))
 
     return F.arrow_udf(on_batch, "array<double>")(vectors)
-
-
-def reduce_matrix(
-    vectors: DataFrame,
-    width: int,
-    summarize: Callable[[np.ndarray], np.ndarray],
-    merge: Callable[[list[np.ndarray]], np.ndarray],
-    summary_bytes: int,
-) -> np.ndarray | None:
-    """Reduce a one-column frame of vectors to a summary of bounded size; None without rows.
-
-    Each task folds its batches into one summary. Summaries are merged by a tree of shuffles
-    until few enough remain to fetch, always in partition order so that reruns agree.
-    """
-    fan_in = min(MAX_FAN_IN, max(2, MERGE_BYTES // summary_bytes))
-
-    def fold_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for batch in batches:
-            summary = summarize(as_matrix(batch.column(0), width))
-            total = summary if total is None else merge([total, summary])
-        if total is not None:
-            yield from _partial(TaskContext.get().partitionId(), total).to_batches()
-
-    def merge_partials(partials: pa.Table) -> np.ndarray:
-        blobs = partials.sort_by("part")["summary"].to_pylist()
-        return merge([np.load(io.BytesIO(blob)) for blob in blobs])
-
-    def merge_group(key, partials):
-        return _partial(key[0].as_py(), merge_partials(partials))
-
-    partials = vectors.toDF("vector").mapInArrow(fold_partition, PARTIAL_SCHEMA)
-    remaining = vectors.rdd.getNumPartitions()
-    while remaining > fan_in:
-        grouped = partials.withColumn("group", F.floor(F.col("part") / fan_in)).groupBy("group")
-        partials = grouped.applyInArrow(merge_group, PARTIAL_SCHEMA)
-        remaining = math.ceil(remaining / fan_in)
-    last_level = partials.toArrow()
-    return merge_partials(last_level) if last_level.num_rows else None
-
-
-def _partial(part: int, summary: np.ndarray) -> pa.Table:
-    buffer = io.BytesIO()
-    np.save(buffer, summary)
-    return pa.table({"part": [part], "summary": [buffer.getvalue()]})

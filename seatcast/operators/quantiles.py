@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ from seatcast.operators.ranking import running_totals, so_far
 SKETCH_ACCURACY = 10_000
 SKETCH_STEPS = 1_000
 MAX_SERIES = 20_000
-MAX_WINDOW_ROWS = 1_000_000
+MAX_FETCHED_TALLIES = 200_000
+BRACKET_SCHEMA = "series int, positions array<bigint>, lows array<double>, highs array<double>"
 
 
 class Picked(NamedTuple):
@@ -26,14 +29,13 @@ class Picked(NamedTuple):
     values: list
 
 
-class Bracket(NamedTuple):
-    """A narrow range known to hold the value at ``position``."""
+class Brackets(NamedTuple):
+    """For each of a series' positions, a narrow range that is known to hold the value there."""
 
     series: int
-    step: int
-    position: int
-    low: float
-    high: float
+    positions: list[int]
+    lows: list[float]
+    highs: list[float]
 
 
 def sketch_quantiles(value: Column, fractions: Sequence[float], accuracy: int) -> Column:
@@ -42,9 +44,7 @@ def sketch_quantiles(value: Column, fractions: Sequence[float], accuracy: int) -
 
 
 def order_statistics(
-    cells: DataFrame,
-    positions: Callable[[int], Sequence[int]],
-    max_window_rows: int = MAX_WINDOW_ROWS,
+    cells: DataFrame, positions: Callable[[int], Sequence[int]]
 ) -> dict[int, Picked]:
     """The exact values at given positions of each series, in two scans.
 
@@ -63,14 +63,19 @@ def order_statistics(
     counts, brackets = {}, []
     for sketch in collect_bounded(sketches, MAX_SERIES, "series to rank").to_pylist():
         counts[sketch["series"]] = sketch["count"]
-        brackets += _brackets(**sketch, positions=positions(sketch["count"]))
-
-    picked = {series: Picked(count, []) for series, count in counts.items()}
-    if brackets:
-        widest = 3 * max(counts.values()) / SKETCH_STEPS
-        found = _values_at_positions(_candidates(cells, brackets), widest <= max_window_rows)
-        for bracket in brackets:
-            picked[bracket.series].values.append(found[bracket.series, bracket.step])
+        brackets.append(_brackets(**sketch, positions=list(positions(sketch["count"]))))
+
+    by_series = F.broadcast(local_frame(cells.sparkSession, brackets, BRACKET_SCHEMA))
+    tallies = _tallies(cells, by_series, max((len(own.lows) for own in brackets), default=0))
+    # A bracket spans at most three steps of the sketch, and has a gap beside it.
+    most = sum(len(own.lows) * (3 * counts[own.series] / SKETCH_STEPS + 4) for own in brackets)
+    ranked = _rank_few(tallies) if most <= MAX_FETCHED_TALLIES else _rank_many(tallies, by_series)
+
+    picked = {}
+    for series, wanted, _, _ in brackets:
+        own = ranked.filter(pc.field("series") == series).sort_by("count_running")
+        holders = own["count_running"].to_numpy().searchsorted(wanted)
+        picked[series] = Picked(counts[series], own["value"].take(holders).to_pylist())
     return picked
 
 
@@ -92,68 +97,39 @@ def with_bin(rows: DataFrame, value: Column, cuts: str, max_cuts: int, name: str
     return rows
 
 
-def _brackets(
-    series: int, count: int, edges: list[float], positions: Sequence[int]
-) -> list[Bracket]:
-    edges = [-math.inf, *edges, math.inf]
-    slack = 2 / SKETCH_ACCURACY + 1 / count
-    return [
-        Bracket(
-            series,
-            step,
-            position,
-            edges[max(0, math.floor((position / count - slack) * SKETCH_STEPS))],
-            edges[min(SKETCH_STEPS, math.ceil((position / count + slack) * SKETCH_STEPS))],
-        )
-        for step, position in enumerate(positions)
-    ]
-
-
-def _candidates(cells: DataFrame, brackets: Sequence[Bracket]) -> DataFrame:
-    """Per bracket, a count for each value inside it, and null-valued counts of all below it."""
-    spark = cells.sparkSession
-    bounds: dict[int, tuple[list, list]] = {}
-    for bracket in brackets:
-        lows, highs = bounds.setdefault(bracket.series, ([], []))
-        lows.append(bracket.low)
-        highs.append(bracket.high)
-    by_series = local_frame(
-        spark,
-        [(series, *ends) for series, ends in bounds.items()],
-        "series int, lows array<double>, highs array<double>",
-    )
-    by_step = local_frame(
-        spark, brackets, "series int, step int, position bigint, low double, high double"
-    )
+def _brackets(series: int, count: int, edges: list[float], positions: list[int]) -> Brackets:
+    padded = np.array([-np.inf, *edges, np.inf])
+    shares, slack = np.array(positions) / count, 2 / SKETCH_ACCURACY + 1 / count
+    lows = padded.take(np.floor((shares - slack) * SKETCH_STEPS).astype(int), mode="clip")
+    highs = padded.take(np.ceil((shares + slack) * SKETCH_STEPS).astype(int), mode="clip")
+    return Brackets(series, positions, lows.tolist(), highs.tolist())
 
-    value, opened = F.col("value"), F.col("opened")
-    level = value.cast("double")
-    most_steps = max(bracket.step for bracket in brackets) + 1
-    bounded = cells.join(F.broadcast(by_series), "series")
-    located = with_bin(bounded, level, "lows", most_steps, "opened")
-    is_inside = level <= F.get("highs", opened - 1)
-    tallies = F.when(is_inside, F.array(F.lit(None), value)).otherwise(F.array(F.lit(None)))
-    counted = (
-        located.select("series", "opened", F.explode(tallies).alias("value"))
-        .groupBy("series", "opened", "value")
-        .count()
-    )
-    is_below = value.isNull() & (opened <= F.col("step"))
-    is_within = level.between(F.col("low"), F.col("high"))
-    return (
-        counted.join(F.broadcast(by_step), "series")
-        .where(is_below | is_within)
-        .select("series", "step", "position", "opened", "value", "count")
-    )
+
+def _tallies(cells: DataFrame, brackets: DataFrame, most_brackets: int) -> DataFrame:
+    """A count for each value inside a bracket, and a null-valued one for each gap between them.
+
+    ``opened`` counts the brackets that start at or below a value, so it orders values and gaps.
+    """
+    level = F.col("value").cast("double")
+    located = with_bin(cells.join(brackets, "series"), level, "lows", most_brackets, "opened")
+    inside = F.when(level <= F.get("highs", F.col("opened") - 1), F.col("value"))
+    return located.groupBy("series", "opened", inside.alias("value")).count()
+
+
+def _rank_few(tallies: DataFrame) -> pa.Table:
+    """All tallies with their running counts, when they are known to be few."""
+    return tallies.withColumn(
+        "count_running", F.sum("count").over(so_far(["series"], _ascending()))
+    ).toArrow()
+
+
+def _rank_many(tallies: DataFrame, brackets: DataFrame) -> pa.Table:
+    """Only the tally that holds each position, with its running count."""
+    ranked = running_totals(tallies, ["series"], _ascending(), ["count"]).join(brackets, "series")
+    last = F.col("count_running")
+    holds_one = F.exists("positions", lambda at: at.between(last - F.col("count") + 1, last))
+    return ranked.where(holds_one).select("series", "value", "count_running").toArrow()
 
 
-def _values_at_positions(candidates: DataFrame, fits_in_window: bool) -> dict:
-    groups, order = ["series", "step"], ["value", "opened"]
-    if fits_in_window:
-        ranked = candidates.withColumn("count_running", F.sum("count").over(so_far(groups, order)))
-    else:
-        ranked = running_totals(candidates, groups, order, ["count"])
-    reached = F.col("count_running")
-    holds_position = F.col("position").between(reached - F.col("count") + 1, reached)
-    hits = ranked.where(holds_position & F.col("value").isNotNull())
-    return {(row.series, row.step): row.value for row in hits.collect()}
+def _ascending() -> list[Column]:
+    return [F.asc("opened"), F.asc_nulls_last("value")]

@@ -15,6 +15,8 @@ from seatcast.functions.columns import constant_array, double_array
 from seatcast.functions.numbers import nan_to_null
 from seatcast.operators.frames import union_all
 
+STRIP_WIDTH = 96
+
 
 def cells(table: DataFrame, variables: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """One row per cell: ``keys``, ``position`` in ``variables``, and ``value`` with NaN as null."""
@@ -26,6 +28,20 @@ def cells(table: DataFrame, variables: Sequence[str], keys: Sequence[str] = ())
     return present.withColumn("value", nan_to_null(F.col("value")))
 
 
+def cells_in_strips(table: DataFrame, variables: Sequence[str]) -> DataFrame:
+    """The same ``position`` and ``value`` rows, with each task reading only a strip of columns.
+
+    Spark sorts a task's input once it holds more than 128 sketches or other object aggregates.
+    Strips stay below that, and with a columnar file they read no column twice.
+    """
+    return union_all(
+        cells(table, variables[start : start + STRIP_WIDTH]).withColumn(
+            "position", F.col("position") + start
+        )
+        for start in range(0, max(1, len(variables)), STRIP_WIDTH)
+    )
+
+
 def variable_name(variables: Sequence[str]) -> Column:
     """The name for a cell's ``position``. Look it up after aggregating, not for every cell."""
     return F.get(constant_array(variables), F.col("position")).alias("variable")

@@ -51,7 +51,7 @@ def party_flags(outcomes: DataFrame) -> DataFrame:
 
 
 def leaders(outcomes: DataFrame) -> DataFrame:
-    """Per contest: its counted lines, the most votes, and how many lines and REP lines have them."""
+    """Per contest: its counted lines, the most votes, and the lines and REP lines with those."""
     return summarize_top(
         outcomes.withColumnRenamed("candidatevotes", "top_votes"),
         CONTEST,
@@ -117,18 +117,18 @@ def audit(outcomes: DataFrame) -> DataFrame:
             F.max("copies").alias("copies"),
         )
     )
-    is_overtaking = F.col("candidate").isNotNull() & (F.col("n_leading") == 0) & (F.col("votes") > top)
+    is_trailing = F.col("candidate").isNotNull() & (F.col("n_leading") == 0)
     findings = {
         "no_votes": top.isNull(),
         "tied": F.sum("n_leading") > 1,
         "bad_total": F.bool_or("bad_total"),
         "sum_mismatch": F.sum("votes") != F.max("total"),
         "repeated_row": F.max("copies") > 1,
-        "split_leader": F.bool_or(is_overtaking),
+        "split_leader": F.bool_or(is_trailing & (F.col("votes") > top)),
     }
     checked = candidates.groupBy(*CONTEST, "top_votes").agg(
         F.sum("n_lines").alias("n_lines"),
         F.array(*(F.when(applies, name) for name, applies in findings.items())).alias("findings"),
     )
-    listed = checked.select(*CONTEST, F.explode("findings").alias("finding"), "n_lines", "top_votes")
+    listed = checked.select(*CONTEST, F.explode("findings").alias("finding"), "n_lines", top)
     return listed.where(F.col("finding").isNotNull())

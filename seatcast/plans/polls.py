@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from seatcast.functions.dates import parse_short_date, utc_date, week_start
 from seatcast.functions.numbers import nan_to_null
+from seatcast.operators.frames import with_costly_column
 from seatcast.operators.groups import summarize_top, top_rows
 from seatcast.operators.joins import broadcast_if_small
 from seatcast.operators.ranking import with_rank
@@ -40,8 +41,9 @@ def major_party_answers(polls: DataFrame, state_codes: DataFrame) -> DataFrame:
 def dated_answers(polls: DataFrame, state_codes: DataFrame) -> DataFrame:
     """The answers that count for an average: those that also name a seat and a real end date."""
     answers = major_party_answers(polls, state_codes).withColumnRenamed("end_date", "end_text")
-    dated = answers.withColumn("end_date", parse_short_date(F.col("end_text")))
-    return dated.where(F.col("district").isNotNull() & F.col("end_date").isNotNull())
+    seated = answers.where(F.col("district").isNotNull())
+    dated = with_costly_column(seated, "end_date", parse_short_date(F.col("end_text")))
+    return dated.where(F.col("end_date").isNotNull())
 
 
 def latest_totals(answers: DataFrame, keys: Sequence[str] = RACE_PARTY) -> DataFrame:
@@ -138,7 +140,8 @@ def state_spellings(polls: DataFrame, state_codes: DataFrame) -> DataFrame:
 
 def load_polls(polls: DataFrame, state_codes: DataFrame, output_dir: str) -> DataFrame:
     """Write usable rows to ``polls`` and the rest to ``quarantine``; count what was written."""
-    day = parse_short_date(F.col("end_date"))
+    coded, day = with_state_code(polls, state_codes, "left"), F.col("end_day")
+    dated = with_costly_column(coded, "end_day", parse_short_date(F.col("end_date")))
     status = (
         F.when(F.col("state_po").isNull(), "unknown_state")
         .when(F.col("seat_number").isNull(), "no_seat")
@@ -146,12 +149,12 @@ def load_polls(polls: DataFrame, state_codes: DataFrame, output_dir: str) -> Dat
         .when(F.col("pct").between(0, 100), "ok")
         .otherwise("bad_pct")
     )
-    checked = with_state_code(polls, state_codes, "left").withColumn("status", status)
+    checked = dated.withColumn("status", status)
     is_ok = F.col("status") == "ok"
     typed = (
         checked.where(is_ok)
-        .select(*polls.columns, "state_po")
         .withColumn("end_date", day)
+        .select(*polls.columns, "state_po")
         .withColumnRenamed("seat_number", "district")
     )
     loaded = storage.write_table(typed, f"{output_dir}/polls", partition_by=["cycle"])
@@ -192,4 +195,5 @@ def _combine_totals(totals: DataFrame) -> DataFrame:
 
 
 def _with_mean(totals: DataFrame) -> DataFrame:
-    return totals.withColumn("pct", F.try_divide("pct_sum", "pct_count")).drop("pct_sum", "pct_count")
+    mean = F.try_divide("pct_sum", "pct_count")
+    return totals.withColumn("pct", mean).drop("pct_sum", "pct_count")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from seatcast.functions import payloads
 from seatcast.functions.text import matches
-from seatcast.operators.frames import collect_bounded, local_frame, union_all
+from seatcast.operators.frames import collect_bounded, local_frame, union_all, with_costly_column
 from seatcast.operators.joins import join_skewed
 from seatcast.operators.wide import variable_name
 from seatcast.plans.catalog import requested_variables
@@ -25,19 +25,18 @@ MAX_YEARS = 1_000
 
 def identify(records: DataFrame) -> DataFrame:
     """Add ``geo_id``, ``state`` and a ``status``: ``malformed``, ``no_key`` or ``usable``."""
-    # Filters cannot be pushed below a generator, so each payload is parsed only once.
-    header = F.explode(F.array(payloads.typed_fields(F.col("payload"), ["GEO_ID", "state"])))
+    header = payloads.typed_fields(F.col("payload"), ["GEO_ID", "state"])
     geo_id, state = (payloads.text_of(F.col("header")[key]) for key in ("GEO_ID", "state"))
     has_key = (geo_id != "") & matches(state, "[0-9]{1,2}")
-    status = F.when(F.col("header").isNull(), "malformed").when(has_key, "usable").otherwise("no_key")
-    return records.withColumn("header", header).select(
+    status = F.when(F.col("header").isNull(), "malformed").when(has_key, "usable")
+    return with_costly_column(records, "header", header).select(
         "record_id",
         "year",
         "fetched_at",
         "payload",
         F.when(has_key, geo_id).alias("geo_id"),
         F.when(has_key, state.cast("int")).alias("state"),
-        status.alias("status"),
+        status.otherwise("no_key").alias("status"),
     )
 
 
@@ -63,13 +62,14 @@ def with_values(records: DataFrame, variables: Sequence[str]) -> DataFrame:
     fields = ", ".join(f"fields.v{index}" for index in range(len(variables)))
     raw = F.expr(f"CAST(array({fields}) AS ARRAY<STRING>)")
     parsed = records.withColumn("fields", payloads.raw_fields(F.col("payload"), variables))
-    return parsed.withColumn("values", F.transform(raw, payloads.number_of)).drop("fields", "payload")
+    listed = parsed.withColumn("values", raw).drop("fields", "payload")
+    return listed.withColumn("values", payloads.numbers_of(F.col("values")))
 
 
 def validate(
     records: DataFrame, requested: Mapping[int, Sequence[str]], quarantine_dir: str
 ) -> DataFrame:
-    """Give every record a status, compare its keys with those requested, and quarantine bad ones."""
+    """Give every record a status, compare its keys with those requested; quarantine bad ones."""
     by_year = local_frame(records.sparkSession, requested.items(), "year int, names array<string>")
     names = F.coalesce("names", F.array())
     keys = F.when(F.col("status") != "malformed", F.json_object_keys("payload"))
@@ -125,7 +125,8 @@ def ingest(
             identified = identify(records.where(F.col("year") == year))
             storage.write_table(unusable(identified).distinct(), f"{output_dir}/quarantine_{year}")
             districts = newest(with_values(usable(identified), variables))
-            PackedSnapshot(districts.select("geo_id", "state", "values"), variables).save(folders[year])
+            packed = PackedSnapshot(districts.select("geo_id", "state", "values"), variables)
+            packed.save(folders[year])
 
         map_concurrently(spark, build, missing)
     return {year: PackedSnapshot.load(spark, folder) for year, folder in folders.items()}

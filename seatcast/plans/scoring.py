@@ -45,7 +45,8 @@ def stopping_points(
     trace = []
     if forests:
         labelled = _featurized(rows, forests).withColumnRenamed(LABEL, "label")
-        for name, losses in zip(forests, loss_curves(list(forests.values()), labelled), strict=True):
+        curves = loss_curves(list(forests.values()), labelled)
+        for name, losses in zip(forests, curves, strict=True):
             curve = LossCurve(losses, patience)
             best, last = curve.best, curve.last_allowed
             trace += [

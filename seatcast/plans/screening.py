@@ -120,7 +120,7 @@ def variable_percentiles(snapshots: Snapshots, percents: Sequence[int] = PERCENT
 
     def for_table(table: DataFrame, variables: Sequence[str]) -> DataFrame:
         return (
-            wide.cells(table, variables)
+            wide.cells_in_strips(table, variables)
             .where(~wide.is_bad_cell())
             .groupBy("position")
             .agg(F.count("*").alias("n_values"), sketch.alias("values"))
@@ -133,7 +133,8 @@ def variable_percentiles(snapshots: Snapshots, percents: Sequence[int] = PERCENT
 
 def variance_shares(matrix: FeatureMatrix, base_year: int, later_year: int) -> DataFrame:
     """Each feature's share of the base year's variance, and its mean's move in deviations."""
-    base, later = (F.when(F.col("year") == year, F.col("value")) for year in (base_year, later_year))
+    years = (base_year, later_year)
+    base, later = (F.when(F.col("year") == year, F.col("value")) for year in years)
     spread = F.when(F.min(base) == F.max(base), 0.0).otherwise(F.var_pop(base))
     moments = (
         matrix.rows.select("year", F.posexplode_outer("features").alias("position", "value"))
@@ -166,5 +167,5 @@ def fill_and_flag(snapshot: DataFrame, keep: Sequence[str]) -> DataFrame:
 def _per_year(
     snapshots: Snapshots, for_table: Callable[[DataFrame, Sequence[str]], DataFrame]
 ) -> DataFrame:
-    results = {year: for_table(covered(rows), variables_of(rows)) for year, rows in snapshots.items()}
+    results = {y: for_table(covered(rows), variables_of(rows)) for y, rows in snapshots.items()}
     return union_tagged(results, "year")

@@ -41,7 +41,7 @@ def store_snapshots(source: Tables, store: Tables, years: Sequence[int]) -> Data
 
 
 def profile_csv(spark: SparkSession, location: str) -> DataFrame:
-    """Load a snapshot with types inferred from all its rows; give each variable's kind and range."""
+    """Load a snapshot with types inferred from all rows; give each variable's kind and range."""
     snapshot = csv_files.read_csv(spark, location, infer_types=True)
     variables = variables_of(snapshot)
     kinds = local_frame(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -18,6 +19,8 @@ from seatcast.plans.districts import TEST_YEAR
 from seatcast.plans.feature_sets import LABEL, SPLITS, in_splits
 from seatcast.sources import storage
 
+logger = logging.getLogger(__name__)
+
 STAGED_GRID = Grid(gamma=evenly_spaced(10))
 STAGED_SETTINGS = ForestSettings(min_child_weight=8.0)
 
@@ -72,8 +75,9 @@ class StagedRun:
                     "n_rows": in_splits(self.splits(), *STAGES[stage]).count(),
                 }
                 storage.write_manifest(self.spark, self._path(stage), manifest)
-            previous = manifest["id"]
-            outcomes.append(StageOutcome(stage, "reused" if is_finished else "ran", manifest["n_rows"]))
+            previous, action = manifest["id"], "reused" if is_finished else "ran"
+            logger.info("Stage %s %s on %d rows", stage, action, manifest["n_rows"])
+            outcomes.append(StageOutcome(stage, action, manifest["n_rows"]))
         return outcomes
 
     @property

@@ -100,7 +100,10 @@ def compare_feature_sets(
 
 
 def grid_scores(
-    rows: DataFrame, features: Sequence[str], grid: Grid, settings: ForestSettings = ForestSettings()
+    rows: DataFrame,
+    features: Sequence[str],
+    grid: Grid,
+    settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """Cross-validate every candidate of a grid; one row per candidate and held-out fold."""
     folds = CrossValidation(examples(rows, features), features, settings)
@@ -144,7 +147,9 @@ def learning_curve(
 def feature_importance(spark: SparkSession, forest: Forest) -> DataFrame:
     """How often the forest splits on each of its features, and their shares of all gain."""
     splits = forest.to_frame(spark).where(F.col("left_node") != LEAF)
-    used = splits.groupBy("feature").agg(F.count("*").alias("n_splits"), F.sum("gain").alias("gain"))
+    used = splits.groupBy("feature").agg(
+        F.count("*").alias("n_splits"), F.sum("gain").alias("gain")
+    )
     listed = local_frame(spark, zip(forest.features), "feature string")
     share = F.try_divide("gain", splits.agg(F.sum("gain")).scalar())
     return listed.join(used, "feature", "left").fillna(0).withColumn("gain_share", share)

@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from seatcast.sources import storage
 
@@ -61,7 +62,7 @@ class KeyedTable:
         rows = changes.withColumn(VERSION, F.lit(number))
         compact = len(live) >= self.compact_every
         if compact:
-            rows = self._newest(rows.unionByName(self._scan(live)))
+            rows = self._newest(rows.unionByName(self._scan(live, rows.schema)))
         kind = "full" if compact or not live else "changes"
         storage.write_table(rows, f"{self.folder}/v{number:08d}-batch{batch}-{kind}")
         return True
@@ -79,7 +80,8 @@ class KeyedTable:
             return self.upsert(summaries, batch)
         summaries.persist()
         try:
-            touched = self._scan(live).join(summaries, self.keys, "left_semi")
+            schema = summaries.withColumn(VERSION, F.lit(0)).schema
+            touched = self._scan(live, schema).join(summaries, self.keys, "left_semi")
             stored = self._newest(touched).drop(VERSION)
             return self.upsert(combine(summaries.unionByName(stored)), batch)
         finally:
@@ -90,8 +92,8 @@ class KeyedTable:
         found = filter(None, map(VERSION_FOLDER.fullmatch, markers))
         return sorted(Version(int(m[2]), int(m[3]), m[4] == "full", m[1]) for m in found)
 
-    def _scan(self, versions: Sequence[Version]) -> DataFrame:
-        return self.spark.read.parquet(*(version.folder for version in versions))
+    def _scan(self, versions: Sequence[Version], schema: StructType | None = None) -> DataFrame:
+        return self.spark.read.load([version.folder for version in versions], "parquet", schema)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = [name for name in rows.columns if name not in self.keys]

@@ -77,19 +77,24 @@ def test_only_one_whole_json_object_is_well_formed(apply):
     # These payloads, broken ones included, are made up for the test.
     good = ['{"k": 1}', " {}\n", '{"other": {"k": [1, {}]}}']
     broken = [None, "", "[]", "null", "7", '{"k": 1', '{"k": 1} x', "{'k': 1}", '{"k": NaN}']
-    broken += ['[{"k": 1}]', '{"k": 1},{"k": 2}', '{"k": 1}{"k": 2}', '{"k": 1},null]', '{"k": 01}']
-    verdicts = apply(lambda text: payloads.typed_fields(text, ["k"]).isNull(), "string", good + broken)
+    broken += ['[{"k": 1}]', '{"k": 1},{"k": 2}', "{}{}", '{"k": 1},null]', '{"k": 01}']
+
+    def is_malformed(text):
+        return payloads.typed_fields(text, ["k"]).isNull()
+
+    verdicts = apply(is_malformed, "string", good + broken)
     assert verdicts == [False] * len(good) + [True] * len(broken)
 
 
 def test_a_value_is_a_json_number_or_plain_decimal_text(apply):
     numbers = {"12": 12, "-0.5": -0.5, "1e3": 1000, '"007"': 7, '"-2.25"': -2.25, '1, "K": 2': 2}
     others = ['"1e3"', '" 7"', '"2,500+"', '""', '"NaN"', '"1d"', '"0x1p3"', "null", "true", "[1]"]
+    others += ['"1;2"', '".5"', '"5."', '"+5"']
     texts = [f'{{"k": 9, "K": {value}}}' for value in (*numbers, *others)]
     expected = [*numbers.values(), *[None] * len(others)]
 
     def by_name(text):
-        return payloads.number_of(payloads.raw_fields(text, ["K"])["v0"])
+        return payloads.numbers_of(F.array(payloads.raw_fields(text, ["K"])["v0"]))[0]
 
     def from_all(text):
         return F.try_element_at(payloads.numeric_entries(text, ["k"]), F.lit("K"))

@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from seatcast.operators import encoding, matrices, metrics, roc
+from seatcast.operators import encoding, metrics, quantiles, reduction, roc
 from seatcast.operators.frames import TooLargeError, collect_bounded
 from seatcast.operators.groups import summarize_top, top_rows
 from seatcast.operators.joins import broadcast_if_small, join_skewed
@@ -73,7 +73,8 @@ class TestRanking:
     def values(self) -> pd.DataFrame:
         random = np.random.default_rng(0)
         group = random.choice(["hot", "b", "c"], 400, p=[0.8, 0.19, 0.01])
-        return pd.DataFrame({"id": range(400), "group": group, "value": random.integers(0, 60, 400)})
+        value = random.integers(0, 60, 400)
+        return pd.DataFrame({"id": range(400), "group": group, "value": value})
 
     def test_running_totals_carry_across_slices(self, spark, values):
         totals = running_totals(spark.createDataFrame(values), ["group"], [F.desc("id")], ["value"])
@@ -88,8 +89,9 @@ class TestRanking:
 
 
 class TestQuantiles:
-    @pytest.mark.parametrize("max_window_rows", [0, 10**6])
-    def test_order_statistics_are_exact_beyond_the_size_of_the_sketch(self, spark, max_window_rows):
+    @pytest.mark.parametrize("few", [0, quantiles.MAX_FETCHED_TALLIES])
+    def test_order_statistics_are_exact_beyond_the_sketch(self, spark, monkeypatch, few):
+        monkeypatch.setattr(quantiles, "MAX_FETCHED_TALLIES", few)
         random = np.random.default_rng(1)
         half_zeros = random.normal(size=30_000) * random.integers(0, 2, 30_000)
         series = [random.lognormal(0, 9, 60_000), half_zeros, np.full(500, 3.0), np.array([-1.0])]
@@ -99,7 +101,7 @@ class TestQuantiles:
             return [1, *(i * n // 7 + 1 for i in range(1, 7)), n]
 
         rows = spark.createDataFrame(cells).repartition(5)
-        found = order_statistics(rows, positions, max_window_rows)
+        found = order_statistics(rows, positions)
         for number, values in enumerate(series):
             expected = np.sort(values)[np.array(positions(len(values))) - 1]
             assert found[number] == (len(values), list(expected))
@@ -114,8 +116,8 @@ class TestQuantiles:
         assert quantile_cuts(cells, max_bins=4) == {0: (8, [0.0, 1.0])}
 
     def test_a_bin_counts_the_cuts_at_or_below_the_value(self, frame):
-        rows = frame("value double", [(v / 2,) for v in range(13)])
-        binned = with_bin(rows.withColumn("cuts", F.lit([1, 2, 3, 5])), rows.value, "cuts", 7, "bin")
+        rows = frame("value double, cuts array<int>", [(v / 2, [1, 2, 3, 5]) for v in range(13)])
+        binned = with_bin(rows, rows.value, "cuts", 7, "bin")
         assert [row[1] for row in tuples(binned, "value", "bin")] == [
             sum(cut <= v / 2 for cut in (1, 2, 3, 5)) for v in range(13)
         ]
@@ -206,13 +208,34 @@ class TestEncoding:
         assert tuples(encoded) == [(0, 0, 1), (1, 1, 0), (2, 0, 0), (3, 0, 0)]
 
 
-class TestMatrices:
-    def test_summaries_merge_through_several_levels(self, spark, monkeypatch):
-        monkeypatch.setattr(matrices, "MAX_FAN_IN", 2)
-        vectors = spark.range(0, 7, 1, 11).select(F.array(F.col("id") / 1, F.lit(1.0)))
-        total = matrices.reduce_matrix(vectors, 2, lambda rows: rows.sum(axis=0), sum, 16)
-        assert list(total) == [21, 7]
+class TestReduction:
+    @pytest.mark.parametrize(("n_parts", "fetched_bytes"), [(1, 0), (11, 0), (11, 64), (11, 999)])
+    def test_every_route_merges_in_order_and_finishes_once(
+        self, spark, monkeypatch, n_parts, fetched_bytes
+    ):
+        monkeypatch.setattr(reduction, "MAX_FAN_IN", 3)
+        monkeypatch.setattr(reduction, "MAX_FETCHED_BYTES", fetched_bytes)
+
+        def by_parity(batches):
+            ids = np.concatenate([batch["id"].to_numpy() for batch in batches])
+            return ((parity, ids[ids % 2 == parity]) for parity in (0, 1))
+
+        rows = spark.range(0, 44, 1, n_parts)
+        found = reduction.reduce_arrays(
+            rows, by_parity, np.concatenate, [8, 8], n_parts, lambda key, ids: ids + 100
+        )
+        assert {key: list(ids) for key, ids in found.items()} == {
+            parity: list(range(100 + parity, 144, 2)) for parity in (0, 1)
+        }
+
+    def test_no_task_merges_more_than_its_bound(self, spark):
+        def widest(parts):
+            return np.maximum(np.max(parts, axis=0), len(parts))
+
+        vectors = spark.range(0, 20, 1, 20).select(F.array(F.lit(1.0)))
+        quarter = reduction.MAX_MERGED_BYTES // 4
+        assert reduction.reduce_matrix(vectors, 1, lambda rows: rows[0], widest, quarter) == 4
 
     def test_no_rows_give_no_summary(self, spark):
         vectors = spark.range(0).select(F.array(F.lit(1.0)))
-        assert matrices.reduce_matrix(vectors, 1, lambda rows: rows.sum(axis=0), sum, 8) is None
+        assert reduction.reduce_matrix(vectors, 1, lambda rows: rows.sum(axis=0), sum, 8) is None
