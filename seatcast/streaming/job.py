@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from seatcast.sources.arrivals import replay
+from seatcast.sources.keyed_table import KeyedTable
 from seatcast.sources.tables import Tables
 
 
@@ -53,3 +54,14 @@ class StreamingJob(ABC):
     def backfill(cls, inputs: Tables, folder: str) -> DataFrame:
         """Feed the whole stored source table through the job, in several batches."""
         return cls.over(inputs, folder).catch_up(replay(inputs, cls.source, f"{folder}/inbox"))
+
+
+def upserting_writer(aggregate: DataFrame, table: KeyedTable) -> DataStreamWriter:
+    """A sink that stores the groups of a streaming aggregate whenever they change."""
+
+    def store(changed: DataFrame, batch: int) -> None:
+        if not table.upsert(changed, batch):
+            # Spark commits an aggregate's state only while the batch is read, needed or not.
+            changed.write.format("noop").mode("append").save()
+
+    return aggregate.writeStream.outputMode("update").foreachBatch(store)

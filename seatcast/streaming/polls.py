@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from seatcast.plans import polls
 from seatcast.sources.keyed_table import KeyedTable
 from seatcast.sources.tables import Tables
-from seatcast.streaming.job import StreamingJob
+from seatcast.streaming.job import StreamingJob, upserting_writer
 
 
 class PollJob(StreamingJob):
@@ -49,8 +49,7 @@ class WeeklyPollMeans(PollJob):
         return KeyedTable(self.spark, self.table_dir, ["cycle", "week_start", "state_po", "party"])
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        means = polls.weekly_means(stream, self.state_codes)
-        return means.writeStream.outputMode("update").foreachBatch(self.table.upsert)
+        return upserting_writer(polls.weekly_means(stream, self.state_codes), self.table)
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -13,7 +13,7 @@ from seatcast.operators.metrics import confusion_counts, rate
 from seatcast.plans.evaluation import is_scorable
 from seatcast.sources.keyed_table import KeyedTable
 from seatcast.sources.tables import Tables
-from seatcast.streaming.job import StreamingJob
+from seatcast.streaming.job import StreamingJob, upserting_writer
 
 SCORE_SCHEMA = "row_id bigint, year int, probability double, prediction int"
 
@@ -56,8 +56,7 @@ class DailyMetrics(StreamingJob):
         first_seen = stream.where(is_scorable()).dropDuplicates(["prediction_id"])
         day = utc_date(F.col("scored_at")).alias("scored_on")
         counts = confusion_counts(first_seen, ["model_id", day])
-        days = counts.withColumn("accuracy", rate("accuracy"))
-        return days.writeStream.outputMode("update").foreachBatch(self.table.upsert)
+        return upserting_writer(counts.withColumn("accuracy", rate("accuracy")), self.table)
 
     def result(self) -> DataFrame:
         return self.table.read()
