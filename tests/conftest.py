@@ -62,3 +62,9 @@ def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_tables(folder)
     return str(folder)
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def folder(request: pytest.FixtureRequest) -> str:
+    """Each of the two input folders in turn."""
+    return request.getfixturevalue(request.param)

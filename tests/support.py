@@ -12,6 +12,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from seatcast.sources.tables import SCHEMAS
@@ -38,7 +39,16 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.column_names == expected.column_names, actual.column_names
     assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
-        assert _is_close(got, wanted), f"{got} differs from {wanted}"
+        assert is_close(got, wanted), f"{got} differs from {wanted}"
+
+
+def is_close(got, wanted) -> bool:
+    """Whether two values, or nested lists of them, are equal, and doubles up to rounding."""
+    if isinstance(got, (list, tuple)) and isinstance(wanted, (list, tuple)):
+        return len(got) == len(wanted) and all(map(is_close, got, wanted))
+    if isinstance(got, float) and isinstance(wanted, float):
+        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
+    return type(got) is type(wanted) and got == wanted
 
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
@@ -54,10 +64,23 @@ def pairwise_auc(labels, scores) -> float:
     return float(np.mean((differences > 0) + (differences == 0) / 2))
 
 
+def read_arrow(folder: str, table: str) -> pa.Table:
+    return pq.read_table(f"{folder}/{table}.parquet")
+
+
 def read_pandas(folder: str, table: str) -> pd.DataFrame:
     return pd.read_parquet(f"{folder}/{table}.parquet")
 
 
+def copy_tables(source: str, target: Path, **replaced: pa.Table) -> str:
+    """A copy of a folder of inputs in which some tables are replaced."""
+    target.mkdir()
+    for table in TABLES:
+        rows = replaced[table] if table in replaced else read_arrow(source, table)
+        pq.write_table(rows, target / f"{table}.parquet")
+    return str(target)
+
+
 def file_times(folder: Path | str) -> dict[Path, int]:
     """When each file under a folder was last written."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
@@ -86,11 +109,3 @@ def _sort_key(value):
     if isinstance(value, float):
         return (2, 0) if math.isnan(value) else (1, float(f"{value:.8g}"))
     return (0, 0) if value is None else (1, value)
-
-
-def _is_close(got, wanted) -> bool:
-    if isinstance(got, (list, tuple)) and isinstance(wanted, (list, tuple)):
-        return len(got) == len(wanted) and all(map(_is_close, got, wanted))
-    if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
-    return type(got) is type(wanted) and got == wanted

@@ -18,20 +18,8 @@ def restatement(name: str) -> str | None:
     return getattr(importlib.import_module(module), name.upper(), None)
 
 
-RESTATED = [name for name in queries.by_name() if restatement(name)]
-
-
-def assert_matches_sql(spark, name: str, folder: str) -> None:
+@pytest.mark.parametrize("name", [name for name in queries.by_name() if restatement(name)])
+def test_query_matches_its_sql(spark, folder, name):
     expected = duckdb_over(folder).sql(restatement(name)).to_arrow_table()
     assert expected.num_rows > 0
     assert_same_rows(queries.by_name()[name](spark, folder).toArrow(), expected)
-
-
-@pytest.mark.parametrize("name", RESTATED)
-def test_on_the_sample_tables(spark, sample, name):
-    assert_matches_sql(spark, name, sample)
-
-
-@pytest.mark.parametrize("name", RESTATED)
-def test_on_awkward_rows(spark, awkward, name):
-    assert_matches_sql(spark, name, awkward)

@@ -17,7 +17,7 @@ from seatcast.sources.tables import Tables
 from tests.support import file_times, leave_cut_off_write, tuples
 
 # Texts made up to trip a CSV writer.
-HARD_TEXTS = [None, "", " ", '"', '""', "a,b", "\\", '\\"', "x\ny", "x\r\ny", "x\ry", "#no", "\tü "]
+HARD_TEXTS = [None, "", " ", '"', '""', "a,b", "\\", '\\"', "x\ny", "x\r\ny", "x\ry", "#", "\tü "]
 
 
 class TestCsv:
@@ -98,7 +98,8 @@ class TestKeyedTable:
     def add(self, frame, table):
         def merge(batch: int, counts: dict[str, int]) -> bool:
             rows = frame("key string, n bigint", counts.items())
-            return table.merge(rows, batch, lambda both: both.groupBy("key").agg(F.expr("sum(n) n")))
+            total = F.sum("n").alias("n")
+            return table.merge(rows, batch, lambda both: both.groupBy("key").agg(total))
 
         return merge
 
@@ -138,7 +139,7 @@ class TestTables:
             inputs["state_codes"]
 
     def test_csv_inputs_get_their_declared_types(self, spark, tmp_path):
-        (tmp_path / "state_codes.csv").write_text("state_fips,state_po,state_name,x\nNA,AS,Ash,07\n")
+        (tmp_path / "state_codes.csv").write_text("state_fips,state_po,state_name,x\nNA,AS,Ash,07")
         (tmp_path / "snapshot_2020.csv").write_text(
             "Q1_001E,GEO_ID,state,congressional district,Q1_001M\n5,5001600US0101,01,01,None\n"
         )
