@@ -174,8 +174,8 @@ def _add_tuning_options(command: ArgumentParser, grid: Grid, settings: ForestSet
     axes = dataclasses.asdict(grid)
     group = command.add_argument_group("grid to search; each axis defaults to its full range")
     for name, values in axes.items():
-        kind, dest = type(values[0]), f"grid_{name}"
-        group.add_argument(_flag(name), dest=dest, type=kind, nargs="+", default=values, metavar="X")
+        options = {"type": type(values[0]), "nargs": "+", "default": values, "metavar": "X"}
+        group.add_argument(_flag(name), dest=f"grid_{name}", **options)
     _add_forest_options(command, settings, searched={*axes, "rounds"})
 
 
@@ -185,8 +185,8 @@ def _add_forest_options(
     group = command.add_argument_group("forest settings")
     for name, value in dataclasses.asdict(settings).items():
         if name not in searched and not isinstance(value, bool):
-            shown = f"default: {value}"
-            group.add_argument(_flag(name), type=type(value), default=value, metavar="X", help=shown)
+            options = {"type": type(value), "default": value, "metavar": "X"}
+            group.add_argument(_flag(name), help=f"default: {value}", **options)
 
 
 def _flag(name: str) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -20,6 +21,11 @@ def double_array(names: Sequence[str]) -> Column:
     return F.expr(f"CAST(array({items}) AS ARRAY<DOUBLE>)")
 
 
+def present_values(values: Column) -> Column:
+    """The entries of an array that are neither null nor NaN."""
+    return F.array_compact(F.array_remove(values, math.nan))
+
+
 def constant_array(values: Sequence, element_type: str = "string") -> Column:
     """A literal array. Spark folds it to a constant while planning."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

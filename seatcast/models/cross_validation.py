@@ -96,7 +96,7 @@ class CrossValidation:
     def _waves(self, candidates: Sequence[Candidate], rounds: int) -> Iterator[list[Candidate]]:
         """Groups whose models cannot outgrow a broadcast, with tree-sharing candidates together."""
         wave, nodes = [], 0
-        for candidate in sorted(candidates, key=lambda c: (c.learning_rate, c.gamma, c.max_depth)):
+        for candidate in sorted(candidates, key=lambda c: (c.gamma, c.learning_rate, c.max_depth)):
             settings = self._settings(candidate, rounds)
             needed = sum(most_nodes(settings, self.n_train(fold)) for fold in self.folds)
             if wave and nodes + needed > MAX_NODES:

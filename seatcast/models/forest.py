@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from seatcast.models.trees import LEAF, Trees, add_leaf_values, leaf_level, logistic, stacked
 from seatcast.operators.frames import collect_bounded
-from seatcast.operators.matrices import as_matrix, map_vectors
+from seatcast.operators.matrices import map_vectors
 from seatcast.operators.metrics import LEAST_PROBABILITY
+from seatcast.operators.reduction import reduce_matrix
 
 # The most nodes sent to the executors at once: about 250 MB.
 MAX_NODES = 5_000_000
@@ -102,24 +103,16 @@ def loss_curves(forests: Sequence[Forest], examples: DataFrame) -> list[tuple[fl
     The curves are empty if there are no examples.
     """
     models = [list(forest.rounds.values()) for forest in forests]
-    width = _shared_width(forests)
-    steps = np.arange(sum(map(len, models)))
-
-    def summed_losses(batches):
-        for batch in batches:
-            columns = np.ascontiguousarray(as_matrix(batch["features"], width).T)
-            is_one = batch["label"].to_numpy() == 1
-            losses = [loss for rounds in models for loss in _losses(rounds, columns, is_one)]
-            counts = np.full(len(steps), len(batch))
-            yield pa.record_batch({"step": steps, "loss": losses, "n_rows": counts})
-
-    means = (
-        examples.select("label", "features")
-        .mapInArrow(summed_losses, "step bigint, loss double, n_rows bigint")
-        .groupBy("step")
-        .agg(F.sum("loss") / F.sum("n_rows"))
-    )
-    in_order = (loss for _, loss in sorted(means.collect()))
+
+    def count_and_sum(matrix: np.ndarray) -> np.ndarray:
+        is_one, columns = matrix[:, 0] == 1, np.ascontiguousarray(matrix[:, 1:].T)
+        losses = [loss for rounds in models for loss in _losses(rounds, columns, is_one)]
+        return np.array([len(matrix), *losses])
+
+    labelled = examples.select(F.array_prepend("features", F.col("label").cast("double")))
+    width, n_sums = _shared_width(forests) + 1, sum(map(len, models)) + 1
+    totals = reduce_matrix(labelled, width, count_and_sum, sum, 8 * n_sums)
+    in_order = iter([] if totals is None else (totals[1:] / totals[0]).tolist())
     return [tuple(islice(in_order, len(rounds))) for rounds in models]
 
 

@@ -7,12 +7,11 @@ matrices use a block Krylov iteration (Musco and Musco, 2015), whose state grows
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from seatcast.models.basis import MAX_RANK, Basis
 from seatcast.operators.frames import collect_bounded, local_frame
@@ -28,11 +27,18 @@ BLOCKS_BEFORE_RESTART = 12
 MAX_PASSES = 200
 
 
-def fit_basis(matrix: DataFrame, features: Sequence[str], max_rank: int = MAX_RANK) -> Basis:
-    """The leading components, by whichever method suits the matrix's width."""
+def fit_basis(
+    matrix: DataFrame, features: Sequence[str], max_rank: int = MAX_RANK, share: float | None = None
+) -> Basis:
+    """The leading components, by whichever method suits the matrix's width.
+
+    Given a ``share``, only those that together explain at most that much of the variance.
+    """
     if len(features) > MAX_FACTORED_WIDTH:
-        return fit_basis_iteratively(matrix, features, max_rank, TIGHT_TOLERANCE)
-    return MatrixFactor.of(matrix, features).basis(max_rank)
+        basis = fit_basis_iteratively(matrix, features, max_rank, TIGHT_TOLERANCE, share)
+    else:
+        basis = MatrixFactor.of(matrix, features).basis(max_rank)
+    return basis if share is None else basis.explaining(share)
 
 
 @dataclass(frozen=True, eq=False)
@@ -92,12 +98,17 @@ class MatrixFactor:
 
 
 def fit_basis_iteratively(
-    matrix: DataFrame, features: Sequence[str], rank: int, tolerance: float, seed: int = 0
+    matrix: DataFrame,
+    features: Sequence[str],
+    rank: int,
+    tolerance: float,
+    share: float | None = None,
 ) -> Basis:
     """The leading components from a few passes, without any features-by-features matrix.
 
     Passes go on until the residual of every component, as an eigenvector of X'X, is within
-    ``tolerance`` of its squared singular value.
+    ``tolerance`` of its squared singular value. Given a ``share`` of the variance, the basis ends
+    with the first component beyond it, so the slowly settling noise behind that costs no passes.
     """
     width = len(features)
     vectors = matrix.select("features").persist()
@@ -108,32 +119,32 @@ def fit_basis_iteratively(
         )
 
     try:
-        moments = (
-            vectors.select(F.posexplode("features").alias("position", "value"))
-            .groupBy("position")
-            .agg(F.count("*"), F.avg("value"), F.var_pop("value"))
-            .toArrow()
-            .sort_by("position")
-        )
-        if not moments.num_rows:
+        moments = reduce_matrix(vectors, width, _moments, _pooled_moments, 24 * (width + 1))
+        if moments is None or not width:
             return Basis.empty(features)
-        squares, components = _leading_eigenpairs(gram_times, width, rank, tolerance, seed)
+        n_rows, means, variances = int(moments[0, 0]), moments[1], moments[2]
+        for squares, components, errors in _eigenpair_estimates(gram_times, width, rank):
+            spreads = np.maximum(squares / n_rows - (components @ means) ** 2, 0)
+            basis = Basis.from_decomposition(
+                features, n_rows, components, np.sqrt(squares), spreads, variances.sum()
+            )
+            needed = rank if share is None else basis.explaining(share).rank + 1
+            if np.all(errors[:needed] <= tolerance * squares[:needed]):
+                return basis.head(needed)
     finally:
         vectors.unpersist()
-    _, counts, means, variances = (column.to_numpy() for column in moments.columns)
-    n_rows = int(counts[0])
-    score_variances = np.maximum(squares / n_rows - (components @ means) ** 2, 0)
-    return Basis.from_decomposition(
-        features, n_rows, components, np.sqrt(squares), score_variances, variances.sum()
-    )
-
-
-def _leading_eigenpairs(
-    multiply: Callable[[np.ndarray], np.ndarray], size: int, count: int, tolerance: float, seed: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Grow a subspace by the residuals of its best vectors, at one ``multiply`` per step."""
+    raise ArithmeticError(f"The decomposition did not settle within {MAX_PASSES} passes")
+
+
+def _eigenpair_estimates(
+    multiply: Callable[[np.ndarray], np.ndarray], size: int, count: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Ever better leading eigenvalues, their vectors, and the lengths of their residuals.
+
+    Each step grows a subspace by the residuals of its best vectors, at one ``multiply``.
+    """
     block_size = min(size, count + OVERSAMPLING)
-    block = np.linalg.qr(np.random.default_rng(seed).standard_normal((size, block_size))).Q
+    block = np.linalg.qr(np.random.default_rng(0).standard_normal((size, block_size))).Q
     subspace = image = np.zeros((size, 0))
     for _ in range(MAX_PASSES):
         subspace, image = np.hstack([subspace, block]), np.hstack([image, multiply(block)])
@@ -145,12 +156,22 @@ def _leading_eigenpairs(
 
         residuals = image[:, :block_size] - subspace[:, :block_size] * values[:block_size]
         lengths = np.linalg.norm(residuals, axis=0)
-        unsettled = lengths > tolerance * values[:block_size] + ROUNDING_NOISE * values[0]
-        if not unsettled[:count].any() or subspace.shape[1] == size:
-            return values[:count], subspace[:, :count].T
+        unsettled = (lengths > ROUNDING_NOISE * values[0]) & (subspace.shape[1] < size)
+        yield values[:count], subspace[:, :count].T, (lengths * unsettled)[:count]
         directions = residuals[:, unsettled] / lengths[unsettled]
         block = np.linalg.qr(np.hstack([subspace, directions])).Q[:, subspace.shape[1] :]
-    raise ArithmeticError(f"The decomposition did not settle within {MAX_PASSES} passes")
+
+
+def _moments(rows: np.ndarray) -> np.ndarray:
+    """Each column's count, mean and variance."""
+    return np.stack([np.full(rows.shape[1], len(rows)), rows.mean(axis=0), rows.var(axis=0)])
+
+
+def _pooled_moments(parts: list[np.ndarray]) -> np.ndarray:
+    counts, means, variances = np.stack(parts, axis=1)
+    count = counts.sum(axis=0)
+    mean = (counts * means).sum(axis=0) / count
+    return np.stack([count, mean, (counts * (variances + (means - mean) ** 2)).sum(axis=0) / count])
 
 
 def _factor_rows(rows: np.ndarray) -> np.ndarray:

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from seatcast.functions.columns import constant_array
 from seatcast.operators.frames import collect_bounded, local_frame
-from seatcast.operators.ranking import running_totals, so_far
+from seatcast.operators.ranking import running_totals
 
 SKETCH_ACCURACY = 10_000
 SKETCH_STEPS = 1_000
 MAX_SERIES = 20_000
 MAX_FETCHED_TALLIES = 200_000
+TALLY_ORDER = ("series", "opened", "value")
 BRACKET_SCHEMA = "series int, positions array<bigint>, lows array<double>, highs array<double>"
 
 
@@ -66,14 +67,16 @@ def order_statistics(
         brackets.append(_brackets(**sketch, positions=list(positions(sketch["count"]))))
 
     by_series = F.broadcast(local_frame(cells.sparkSession, brackets, BRACKET_SCHEMA))
-    tallies = _tallies(cells, by_series, max((len(own.lows) for own in brackets), default=0))
+    width = max((len(own.positions) for own in brackets), default=0)
+    tallies = _tallies(cells, by_series, width)
     # A bracket spans at most three steps of the sketch, and has a gap beside it.
     most = sum(len(own.lows) * (3 * counts[own.series] / SKETCH_STEPS + 4) for own in brackets)
-    ranked = _rank_few(tallies) if most <= MAX_FETCHED_TALLIES else _rank_many(tallies, by_series)
+    are_few = most <= MAX_FETCHED_TALLIES
+    ranked = _rank_few(tallies) if are_few else _rank_many(tallies, by_series, width)
 
     picked = {}
     for series, wanted, _, _ in brackets:
-        own = ranked.filter(pc.field("series") == series).sort_by("count_running")
+        own = ranked.filter(pc.field("series") == series)
         holders = own["count_running"].to_numpy().searchsorted(wanted)
         picked[series] = Picked(counts[series], own["value"].take(holders).to_pylist())
     return picked
@@ -105,31 +108,31 @@ def _brackets(series: int, count: int, edges: list[float], positions: list[int])
     return Brackets(series, positions, lows.tolist(), highs.tolist())
 
 
-def _tallies(cells: DataFrame, brackets: DataFrame, most_brackets: int) -> DataFrame:
+def _tallies(cells: DataFrame, brackets: DataFrame, width: int) -> DataFrame:
     """A count for each value inside a bracket, and a null-valued one for each gap between them.
 
     ``opened`` counts the brackets that start at or below a value, so it orders values and gaps.
     """
     level = F.col("value").cast("double")
-    located = with_bin(cells.join(brackets, "series"), level, "lows", most_brackets, "opened")
+    located = with_bin(cells.join(brackets, "series"), level, "lows", width, "opened")
     inside = F.when(level <= F.get("highs", F.col("opened") - 1), F.col("value"))
     return located.groupBy("series", "opened", inside.alias("value")).count()
 
 
 def _rank_few(tallies: DataFrame) -> pa.Table:
-    """All tallies with their running counts, when they are known to be few."""
-    return tallies.withColumn(
-        "count_running", F.sum("count").over(so_far(["series"], _ascending()))
-    ).toArrow()
+    """All tallies in order with their running counts, when they are known to be few."""
+    ordered = tallies.toArrow().sort_by([(name, "ascending") for name in TALLY_ORDER])
+    running = ordered.to_pandas().groupby("series")["count"].cumsum()
+    return ordered.append_column("count_running", pa.array(running))
 
 
-def _rank_many(tallies: DataFrame, brackets: DataFrame) -> pa.Table:
-    """Only the tally that holds each position, with its running count."""
-    ranked = running_totals(tallies, ["series"], _ascending(), ["count"]).join(brackets, "series")
+def _rank_many(tallies: DataFrame, brackets: DataFrame, width: int) -> pa.Table:
+    """Only the tally that holds each position, in order and with its running count."""
+    order = [F.asc_nulls_last(name) for name in TALLY_ORDER[1:]]
+    ranked = running_totals(tallies, ["series"], order, ["count"]).join(brackets, "series")
     last = F.col("count_running")
-    holds_one = F.exists("positions", lambda at: at.between(last - F.col("count") + 1, last))
-    return ranked.where(holds_one).select("series", "value", "count_running").toArrow()
-
-
-def _ascending() -> list[Column]:
-    return [F.asc("opened"), F.asc_nulls_last("value")]
+    latest_position = F.get("positions", F.col("passed") - 1)
+    holders = with_bin(ranked, last, "positions", width, "passed").where(
+        latest_position > last - F.col("count")
+    )
+    return holders.select("series", "value", last).toArrow().sort_by("count_running")

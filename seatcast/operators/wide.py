@@ -1,7 +1,7 @@
-"""Work on tables with thousands of numeric columns.
+"""Aggregates over tables of many numeric variables, wide or packed.
 
-One expression per column makes plans that take longer to compile than to run. These operators
-pack the columns into one array and aggregate its cells by position instead.
+One aggregate per variable makes plans that take longer to compile than to run. These operators
+turn the variables into cells and aggregate those by position instead.
 """
 
 from __future__ import annotations
@@ -11,16 +11,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatcast.functions.columns import constant_array, double_array
+from seatcast.functions.columns import constant_array
 from seatcast.functions.numbers import nan_to_null
 from seatcast.operators.frames import union_all
+from seatcast.operators.packing import values_of
 
 STRIP_WIDTH = 96
 
 
 def cells(table: DataFrame, variables: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """One row per cell: ``keys``, ``position`` in ``variables``, and ``value`` with NaN as null."""
-    exploded = table.select(*keys, double_array(variables).alias("_values")).select(
+    exploded = table.select(*keys, values_of(table, variables).alias("_values")).select(
         *keys, F.posexplode_outer("_values").alias("position", "value")
     )
     # An outer explode keeps Spark from building the array a second time to test it for emptiness.

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seatcast.models.basis import MAX_RANK, Basis
+from seatcast.models.basis import MAX_RANK, VARIANCE_SHARE, Basis
 from seatcast.models.svd import MatrixFactor, fit_basis
 from seatcast.operators.frames import local_frame
 from seatcast.plans import records
@@ -28,6 +28,11 @@ def fit(matrix: FeatureMatrix, year: int = TRAIN_YEAR, max_rank: int = MAX_RANK)
     return fit_basis(matrix.of_year(year), matrix.features, max_rank)
 
 
+def fit_kept(matrix: FeatureMatrix, year: int = TRAIN_YEAR, share: float = VARIANCE_SHARE) -> Basis:
+    """As many leading components as stay within ``share`` of the variance, and at least one."""
+    return fit_basis(matrix.of_year(year), matrix.features, share=share)
+
+
 def project(rows: DataFrame, basis: Basis) -> DataFrame:
     """Replace ``features`` by the array of component ``scores``. Keys stay on their rows."""
     return rows.withColumn("scores", basis.scores(F.col("features"))).drop("features")

@@ -7,17 +7,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatcast.functions.columns import double_array
 from seatcast.functions.numbers import nan_to_null
 from seatcast.models.basis import Basis
 from seatcast.models.classifier import Classifier
 from seatcast.models.settings import ForestSettings
-from seatcast.operators.frames import require_columns
+from seatcast.operators.frames import MissingColumnsError
 from seatcast.operators.joins import broadcast_if_small
-from seatcast.plans import components, preparation, records, screening, training
+from seatcast.operators.packing import values_of
+from seatcast.plans import components, preparation, records, training
 from seatcast.plans.districts import TEST_YEAR, TRAIN_YEAR, covered, district_number, in_years
 from seatcast.plans.feature_sets import LABEL, POLL_FEATURES, score_columns
 from seatcast.sources import storage
+from seatcast.sources.snapshots import packed, variables_of
 from seatcast.sources.tables import Tables
 
 FORECAST_YEAR = 2024
@@ -79,9 +80,8 @@ def forecast(
     Features are screened over the training year and that year. Writes the year's snapshot,
     ``model`` and ``forecast``.
     """
-    snapshot = records.ingest(inputs, output_dir, [year])[year].wide()
-    matrix = screening.align({TRAIN_YEAR: inputs.snapshot(TRAIN_YEAR), year: snapshot})
-    prepared = preparation.reduce_and_label(inputs, matrix, [TRAIN_YEAR])
+    snapshot = packed(records.ingest(inputs, output_dir, [year])[year])
+    prepared = preparation.prepare(inputs, [TRAIN_YEAR], undecided={year: snapshot})
     model = ElectionModel.fit(prepared.rows, prepared.basis, settings)
     model.save(inputs.spark, f"{output_dir}/model")
     predicted = predict_year(inputs, model, snapshot, year)
@@ -94,8 +94,9 @@ def predict_year(inputs: Tables, model: ElectionModel, snapshot: DataFrame, year
     A district with a missing or negative value in one of the model's variables keeps its row,
     with a null ``probability`` and ``prediction``.
     """
-    require_columns(snapshot, model.basis.features, f"The {year} snapshot")
-    vector = double_array(model.basis.features).alias("features")
+    if lacking := sorted(set(model.basis.features) - set(variables_of(snapshot))):
+        raise MissingColumnsError(f"The {year} snapshot lacks the variables {', '.join(lacking)}")
+    vector = values_of(snapshot, model.basis.features).alias("features")
     is_sound = F.forall("features", lambda value: nan_to_null(value) >= 0)
     districts = covered(snapshot).select(F.lit(year).alias("year"), "geo_id", "state", vector)
     scores = components.project(districts.withColumn("is_sound", is_sound), model.basis)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,11 +18,12 @@ from seatcast.operators.joins import join_skewed
 from seatcast.plans import components, outcomes, polls, screening
 from seatcast.plans.districts import DATASET_YEARS, covered, geo_id, in_years, is_covered
 from seatcast.plans.feature_sets import LABEL, score_columns
-from seatcast.plans.screening import FeatureMatrix
+from seatcast.session import map_concurrently, run_concurrently
 from seatcast.sources.csv_files import read_csv, write_csv
 from seatcast.sources.storage import checkpoint
 from seatcast.sources.tables import Tables
 
+DECIDED_YEARS = tuple(DATASET_YEARS.values())
 RACE = ("year", "state_po", "district")
 WINNER_COLUMNS = ("geo_id", "state_po", "district", "candidate", "candidatevotes", "totalvotes")
 POLL_COLUMNS = ("rep", "dem", "rep_indicator", "dem_indicator")
@@ -43,48 +45,54 @@ def poll_shares(inputs: Tables, *years: int) -> DataFrame:
     return shares.withColumnRenamed("cycle", "year")
 
 
-def with_polls(rows: DataFrame, shares: DataFrame) -> DataFrame:
+def with_polls(
+    rows: DataFrame, shares: DataFrame, counts_from: DataFrame | None = None
+) -> DataFrame:
     """Add each race's poll averages, as 0 with an indicator of 1 where there is none."""
-    return with_missing_indicators(join_skewed(rows, shares, RACE, "left"), polls.SHARE_COLUMNS)
+    polled = join_skewed(rows, shares, RACE, "left", counts_from=counts_from)
+    return with_missing_indicators(polled, polls.SHARE_COLUMNS)
 
 
-def stored_winners(inputs: Tables, *years: int) -> DataFrame:
-    """The winning lines of some years, checkpointed because several steps read them."""
-    return checkpoint(outcomes.winners(in_years(inputs["house_outcomes"], *years)))
+def polled_winners(inputs: Tables, years: Sequence[int]) -> DataFrame:
+    """Some years' winning lines with label and polls, checkpointed as several steps read them."""
+    lines = in_years(inputs["house_outcomes"], *years)
+    winners = outcomes.winners(lines).withColumn(LABEL, flag(outcomes.is_rep()))
+    return checkpoint(with_polls(winners, poll_shares(inputs, *years), counts_from=lines))
 
 
-def label_districts(winners: DataFrame, districts: DataFrame, shares: DataFrame) -> DataFrame:
-    """One row per winner with votes among ``districts``, with its label and poll averages.
+def label_districts(winners: DataFrame, districts: DataFrame) -> DataFrame:
+    """One row per winner with votes among ``districts``, whose other columns are carried along.
 
-    ``districts`` has one row per ``year`` and ``geo_id``; its other columns are carried along.
+    ``districts`` has one row per ``year`` and ``geo_id``.
     """
-    labelled = winners.where(outcomes.has_votes()).withColumn(LABEL, flag(outcomes.is_rep()))
-    polled = with_polls(labelled, shares)
-    return join_skewed(polled, districts, ["year", "geo_id"], counts_from=labelled)
+    return join_skewed(winners.where(outcomes.has_votes()), districts, ["year", "geo_id"])
 
 
-def district_table(inputs: Tables) -> DataFrame:
-    """The train and test years' labels and polls, without the survey scores."""
-    years = DATASET_YEARS.values()
+def district_table(inputs: Tables, years: Sequence[int] = DECIDED_YEARS) -> DataFrame:
+    """The surveyed districts' labels and polls, without the survey scores."""
     districts = {y: covered(rows).select("geo_id") for y, rows in inputs.snapshots(*years).items()}
-    rows = label_districts(
-        stored_winners(inputs, *years), union_tagged(districts, "year"), poll_shares(inputs, *years)
-    )
+    rows = label_districts(polled_winners(inputs, years), union_tagged(districts, "year"))
     return rows.select("year", *WINNER_COLUMNS, LABEL, *POLL_COLUMNS)
 
 
-def prepare(inputs: Tables) -> Prepared:
-    """Screen and align both years' snapshots, then reduce and label them."""
-    years = list(DATASET_YEARS.values())
-    return reduce_and_label(inputs, screening.align(inputs.snapshots(*years)), years)
+def prepare(
+    inputs: Tables,
+    years: Sequence[int] = DECIDED_YEARS,
+    undecided: screening.Snapshots | None = None,
+) -> Prepared:
+    """Screen and align the snapshots, reduce them on the training year's basis, and label them.
+
+    The snapshots of ``undecided`` years only take part in the screen.
+    """
 
+    def reduce() -> tuple[Basis, DataFrame]:
+        matrix = screening.align({**inputs.snapshots(*years), **(undecided or {})})
+        basis = components.fit_kept(matrix)
+        return basis, components.project(in_years(matrix.rows, *years).drop("state"), basis)
 
-def reduce_and_label(inputs: Tables, matrix: FeatureMatrix, years: Sequence[int]) -> Prepared:
-    """Project the decided ``years`` on the training year's basis and join labels and polls."""
-    shares, winners = poll_shares(inputs, *years), stored_winners(inputs, *years)
-    basis = components.fit(matrix).explaining()
-    scores = components.project(in_years(matrix.rows, *years).drop("state"), basis)
-    return Prepared(checkpoint(label_districts(winners, scores, shares)), basis, winners)
+    label = partial(polled_winners, inputs, years)
+    (basis, scores), winners = run_concurrently(inputs.spark, reduce, label)
+    return Prepared(checkpoint(label_districts(winners, scores)), basis, winners)
 
 
 def with_score_columns(rows: DataFrame, rank: int) -> DataFrame:
@@ -104,11 +112,12 @@ def write_training_sets(inputs: Tables, output_dir: str) -> DataFrame:
     parties = [p for p in outcomes.party_vocabulary(prepared.winners) if p != outcomes.LABEL_PARTY]
     flat = one_hot_columns(with_score_columns(prepared.rows, basis.rank), "party", parties)
 
-    written = {}
-    for dataset, year in DATASET_YEARS.items():
+    def write(dataset: str) -> DataFrame:
         folder = f"{output_dir}/{dataset}_set"
-        write_csv(in_years(flat, year), folder)
-        written[dataset] = read_csv(spark, folder, flat.schema)
+        write_csv(in_years(flat, DATASET_YEARS[dataset]), folder)
+        return read_csv(spark, folder, flat.schema)
+
+    written = map_concurrently(spark, write, DATASET_YEARS)
     components.write_contributions(
         components.top_contributions(spark, basis), f"{output_dir}/top_feature_contributions"
     )
@@ -119,9 +128,8 @@ def write_training_sets(inputs: Tables, output_dir: str) -> DataFrame:
     return union_tagged({name: rows.select(*shown) for name, rows in written.items()}, "dataset")
 
 
-def join_coverage(inputs: Tables) -> DataFrame:
+def join_coverage(inputs: Tables, years: Sequence[int] = DECIDED_YEARS) -> DataFrame:
     """Every district key of any source, with what each source holds for it."""
-    years = DATASET_YEARS.values()
     seated = inputs["house_polls"].withColumnsRenamed({"cycle": "year", "seat_number": "district"})
     answers = polls.with_state_code(seated, inputs["state_codes"], code="state_fips")
     survey = F.when(is_covered(), "covered").otherwise("excluded")

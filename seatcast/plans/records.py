@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from seatcast.functions import payloads
 from seatcast.functions.text import matches
+from seatcast.operators import wide
 from seatcast.operators.frames import collect_bounded, local_frame, union_all, with_costly_column
 from seatcast.operators.joins import join_skewed
-from seatcast.operators.wide import variable_name
+from seatcast.operators.packing import packed_column, packed_variables
 from seatcast.plans.catalog import requested_variables
 from seatcast.session import map_concurrently
 from seatcast.sources import storage
-from seatcast.sources.snapshots import PackedSnapshot
 from seatcast.sources.tables import Tables, snapshot_name
 
 DISTRICT_YEAR = ("year", "geo_id")
@@ -105,8 +105,8 @@ def validate(
 
 def ingest(
     inputs: Tables, output_dir: str, years: Sequence[int] | None = None
-) -> dict[int, PackedSnapshot]:
-    """Store a snapshot for each year that lacks a complete one, and return the stored snapshots.
+) -> dict[int, DataFrame]:
+    """Store a packed snapshot for each year that lacks a complete one; return the stored ones.
 
     ``years`` defaults to all that have records. Unusable records go to ``quarantine_<year>``.
     The output folder can serve as the snapshot input of the other jobs.
@@ -117,7 +117,7 @@ def ingest(
         years = sorted(found["year"].to_pylist())
     folders = {year: Tables(spark, output_dir).location(snapshot_name(year)) for year in years}
 
-    if missing := [year for year in years if not PackedSnapshot.is_stored(spark, folders[year])]:
+    if missing := [year for year in years if not storage.is_complete(spark, folders[year])]:
         requested = requested_variables(*inputs.read("survey_variables", "wanted_tables"))
 
         def build(year: int) -> None:
@@ -125,22 +125,24 @@ def ingest(
             identified = identify(records.where(F.col("year") == year))
             storage.write_table(unusable(identified).distinct(), f"{output_dir}/quarantine_{year}")
             districts = newest(with_values(usable(identified), variables))
-            packed = PackedSnapshot(districts.select("geo_id", "state", "values"), variables)
-            packed.save(folders[year])
+            values = packed_column(F.col("values"), variables)
+            storage.write_table(districts.select("geo_id", "state", values), folders[year])
 
         map_concurrently(spark, build, missing)
-    return {year: PackedSnapshot.load(spark, folder) for year, folder in folders.items()}
+    return {year: spark.read.parquet(folder) for year, folder in folders.items()}
 
 
-def snapshot_cells(spark: SparkSession, snapshots: Mapping[int, PackedSnapshot]) -> DataFrame:
-    """Stored snapshots as one row per district and variable."""
-    schema = "year int, geo_id string, state int, variable string, value double"
-    by_year = (
-        snapshot.rows.select("*", F.posexplode("values").alias("position", "value")).select(
-            F.lit(year).alias("year"), "geo_id", "state", variable_name(snapshot.variables), "value"
+def snapshot_cells(spark: SparkSession, snapshots: Mapping[int, DataFrame]) -> DataFrame:
+    """Packed snapshots as one row per district and variable."""
+
+    def cells_of(year: int, snapshot: DataFrame) -> DataFrame:
+        keys, variables = ("geo_id", "state"), packed_variables(snapshot)
+        return wide.cells(snapshot, variables, keys).select(
+            F.lit(year).alias("year"), *keys, wide.variable_name(variables), "value"
         )
-        for year, snapshot in snapshots.items()
-    )
+
+    schema = "year int, geo_id string, state int, variable string, value double"
+    by_year = (cells_of(year, snapshot) for year, snapshot in snapshots.items())
     return union_all([local_frame(spark, [], schema), *by_year])
 
 

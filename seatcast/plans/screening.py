@@ -1,4 +1,4 @@
-"""Screening, aligning and profiling the variables of wide snapshots, given by year."""
+"""Screening, aligning and profiling the variables of snapshots, given by year."""
 
 from __future__ import annotations
 
@@ -8,10 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seatcast.functions.columns import constant_array, double_array
+from seatcast.functions.columns import constant_array
 from seatcast.operators import wide
 from seatcast.operators.encoding import missing_flag, zero_filled
 from seatcast.operators.frames import union_tagged
+from seatcast.operators.packing import values_of
 from seatcast.operators.quantiles import sketch_quantiles
 from seatcast.plans.districts import covered, in_years
 from seatcast.sources import storage
@@ -50,8 +51,10 @@ def align(snapshots: Snapshots) -> FeatureMatrix:
     tables = {year: covered(snapshot) for year, snapshot in snapshots.items()}
     shared = sorted(set.intersection(*(set(variables_of(table)) for table in tables.values())))
     features = wide.clean_variables(list(tables.values()), shared)
-    vector = double_array(features).alias("features")
-    by_year = {year: table.select("geo_id", "state", vector) for year, table in tables.items()}
+    by_year = {
+        year: table.select("geo_id", "state", values_of(table, features).alias("features"))
+        for year, table in tables.items()
+    }
     return FeatureMatrix(union_tagged(by_year, "year"), features)
 
 
@@ -155,7 +158,7 @@ def variance_shares(matrix: FeatureMatrix, base_year: int, later_year: int) -> D
 
 def fill_and_flag(snapshot: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Every district's variables with missing ones as 0, and a 0/1 array that marks those."""
-    packed = snapshot.select(*keep, double_array(variables_of(snapshot)).alias("values"))
+    packed = snapshot.select(*keep, values_of(snapshot, variables_of(snapshot)).alias("values"))
     encoded = packed.select(
         *keep,
         F.transform("values", zero_filled).alias("filled"),

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegralType
 
-from seatcast.functions.columns import double_array
+from seatcast.functions.columns import present_values
 from seatcast.operators import wide
-from seatcast.operators.encoding import missing_flag
 from seatcast.operators.frames import local_frame, union_tagged
+from seatcast.operators.packing import unpacked, values_of
 from seatcast.sources import csv_files, storage
 from seatcast.sources.snapshots import variables_of
 from seatcast.sources.tables import Tables, snapshot_name
@@ -26,11 +26,11 @@ def store_snapshots(source: Tables, store: Tables, years: Sequence[int]) -> Data
     """
     reports = {}
     for year in years:
-        folder = store.location(snapshot_name(year))
-        built = storage.materialize_once(store.spark, folder, lambda: source.snapshot(year))
-        stored = store.snapshot(year)
+        name = snapshot_name(year)
+        built = storage.materialize_once(store.spark, store.location(name), lambda: source[name])
+        stored = store[name]
         variables = variables_of(stored)
-        missing = F.size(F.filter(double_array(variables), lambda value: missing_flag(value) == 1))
+        missing = len(variables) - F.size(present_values(values_of(stored, variables)))
         reports[year] = stored.agg(
             F.lit("built" if built else "reused").alias("action"),
             F.count("*").alias("n_rows"),
@@ -55,9 +55,10 @@ def profile_csv(spark: SparkSession, location: str) -> DataFrame:
 
 def export_windows_1252(snapshot: DataFrame, folder: str) -> DataFrame:
     """Export a snapshot, read it back, and show per district whether its name survived."""
-    csv_files.write_windows_1252(snapshot, folder)
-    loaded = csv_files.read_windows_1252(snapshot.sparkSession, folder, snapshot.schema)
-    present = F.filter(double_array(variables_of(snapshot)), lambda value: missing_flag(value) == 0)
+    exported = unpacked(snapshot)
+    csv_files.write_windows_1252(exported, folder)
+    loaded = csv_files.read_windows_1252(snapshot.sparkSession, folder, exported.schema)
+    present = present_values(values_of(loaded, variables_of(loaded)))
     summaries = loaded.select("geo_id", "name_e", present.alias("present")).select(
         "geo_id",
         "name_e",

@@ -95,8 +95,8 @@ def compare_feature_sets(
         tag = F.lit(name).alias("feature_set")
         return summary.select(tag, "split", "n_rows", *chosen, *COUNTS, *RATES)
 
-    reports = map_concurrently(spark, evaluate, list(feature_sets))
-    return storage.write_table(union_all(reports), f"{output_dir}/metrics")
+    reports = map_concurrently(spark, evaluate, feature_sets)
+    return storage.write_table(union_all(reports.values()), f"{output_dir}/metrics")
 
 
 def grid_scores(

@@ -21,7 +21,7 @@ def reduce_dimensions(
 ) -> DataFrame:
     """Both years' scores on the training year's basis, whose rank is chosen by variance."""
     matrix = _matrix(spark, data_dir)
-    basis = components.fit(matrix).explaining()
+    basis = components.fit_kept(matrix)
     basis.save(spark, f"{output_dir or scratch_dir(spark, 'reduction')}/basis")
     return components.score_rows(matrix.rows, basis)
 
@@ -41,7 +41,7 @@ def top_feature_contributions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The ten variables that weigh most in each kept component, also written as CSV."""
-    top = components.top_contributions(spark, components.fit(_matrix(spark, data_dir)).explaining())
+    top = components.top_contributions(spark, components.fit_kept(_matrix(spark, data_dir)))
     folder = f"{output_dir or scratch_dir(spark, 'reduction')}/top_feature_contributions"
     components.write_contributions(top, folder)
     return top
@@ -49,14 +49,14 @@ def top_feature_contributions(
 
 def component_table_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each kept component is about: its weight on every survey table."""
-    basis = components.fit(_matrix(spark, data_dir)).explaining()
+    basis = components.fit_kept(_matrix(spark, data_dir))
     return components.table_weights(basis, Tables(spark, data_dir)["survey_variables"])
 
 
 def svd_reconstruction_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each district the kept components fail to describe, in both years."""
     matrix = _matrix(spark, data_dir)
-    return components.reconstruction_errors(matrix, components.fit(matrix).explaining())
+    return components.reconstruction_errors(matrix, components.fit_kept(matrix))
 
 
 def svd_basis_stability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +90,7 @@ def project_new_records(
 ) -> DataFrame:
     """Score newly landed records on the saved basis; incomplete ones go to a quarantine."""
     folder = output_dir or scratch_dir(spark, "projection")
-    components.fit(_matrix(spark, data_dir)).explaining().save(spark, f"{folder}/basis")
+    components.fit_kept(_matrix(spark, data_dir)).save(spark, f"{folder}/basis")
     landed, basis = Tables(spark, data_dir)["survey_records"], Basis.load(spark, f"{folder}/basis")
     return components.project_records(landed, basis, f"{folder}/quarantine")
 

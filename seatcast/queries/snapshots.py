@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seatcast.operators.packing import unpacked
 from seatcast.plans import screening, snapshot_files
 from seatcast.plans.districts import TEST_YEAR, TRAIN_YEAR
 from seatcast.sources.csv_files import write_csv
 from seatcast.sources.storage import scratch_dir
-from seatcast.sources.tables import Tables
+from seatcast.sources.tables import Tables, snapshot_name
 
 
 def feature_screen(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +62,7 @@ def snapshot_csv_inferred_load(
 ) -> DataFrame:
     """Export the earlier snapshot as CSV; show the types and ranges inferred from the files."""
     folder = f"{output_dir or scratch_dir(spark, 'export')}/snapshot_{TRAIN_YEAR}.csv"
-    write_csv(Tables(spark, data_dir).snapshot(TRAIN_YEAR), folder)
+    write_csv(unpacked(Tables(spark, data_dir)[snapshot_name(TRAIN_YEAR)]), folder)
     return snapshot_files.profile_csv(spark, folder)
 
 
@@ -70,7 +71,8 @@ def snapshot_export_windows_1252(
 ) -> DataFrame:
     """Export the later snapshot as Windows-1252 CSV; show which area names that alters."""
     folder = f"{output_dir or scratch_dir(spark, 'export')}/snapshot_{TEST_YEAR}_windows_1252"
-    return snapshot_files.export_windows_1252(Tables(spark, data_dir).snapshot(TEST_YEAR), folder)
+    snapshot = Tables(spark, data_dir)[snapshot_name(TEST_YEAR)]
+    return snapshot_files.export_windows_1252(snapshot, folder)
 
 
 def _snapshots(spark: SparkSession, data_dir: str) -> screening.Snapshots:

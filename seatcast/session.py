@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from contextlib import contextmanager
+from functools import partial
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -18,6 +20,8 @@ TUNING = {
     "spark.ui.showConsoleProgress": "false",
     "spark.python.unix.domain.socket.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
@@ -31,10 +35,29 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("seatcast").config(map=options).getOrCreate()
 
 
-def map_concurrently(
-    spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item]
-) -> list[Result]:
-    """Run ``job`` for every item, letting Spark schedule their stages at the same time."""
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some of a session's SQL settings, and put them back afterwards."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def run_concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
+    """Run independent jobs, letting Spark schedule their stages at the same time."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in running]
+
+
+def map_concurrently(
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+) -> dict[Item, Result]:
+    """The result of ``job`` for every item, computed at the same time."""
+    jobs = {item: partial(job, item) for item in items}
+    return dict(zip(jobs, run_concurrently(spark, *jobs.values()), strict=True))

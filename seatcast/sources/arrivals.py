@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from seatcast.functions.columns import quoted
 from seatcast.sources import storage
 from seatcast.sources.tables import Tables
 
@@ -33,8 +34,8 @@ def replay(inputs: Tables, name: str, staging_dir: str, batches: int = REPLAY_BA
     files in ``staging_dir``, once and without a shuffle.
     """
     spark, schema = inputs.spark, inputs.schema(name)
-    table, folder = inputs[name].to(schema), inputs.location(name)
-    if not inputs.is_plain_parquet(name) or len(table.inputFiles()) < batches:
+    table, folder = inputs[name].selectExpr(*map(quoted, schema.names)), inputs.location(name)
+    if inputs.is_csv(name) or len(table.inputFiles()) < batches:
         folder = staging_dir
         if not storage.is_complete(spark, folder):
             n_files = batches * max(1, table.rdd.getNumPartitions())

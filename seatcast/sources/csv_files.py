@@ -17,6 +17,7 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+MAX_COLUMNS = 100_000
 
 # An empty field is always read as null. Naming a null marker made of Unicode non-characters stops
 # Spark from reading the quoted empty text "" as null too.
@@ -53,6 +54,7 @@ def read_csv(
         **DIALECT,
         encoding=encoding,
         multiLine=True,
+        maxColumns=MAX_COLUMNS,
         mode="FAILFAST",
         enforceSchema=False,
         nullValue=UNUSED_NULL_MARKER,

@@ -1,19 +1,12 @@
-"""Survey snapshots: one row per district and thousands of variables.
-
-A snapshot is handed around *wide*, with a column per variable. Ingested snapshots are stored
-*packed*, as one array per district with the variable names in a manifest, which keeps Parquet
-footers and query plans small and allows any variable name.
-"""
+"""Survey snapshots: one row per district, with up to thousands of variables, wide or packed."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from seatcast.functions.columns import quoted
-from seatcast.sources import storage
+from seatcast.operators.packing import VALUES, packed_column, packed_variables
 
 # Columns that place or name an area rather than measure it: those of the survey API, followed by
 # the geography fields of bulk extracts.
@@ -29,35 +22,28 @@ CONTEXT_COLUMNS = frozenset(
 
 
 def variables_of(snapshot: DataFrame) -> list[str]:
-    """A wide snapshot's variables in code-point order."""
-    return sorted(name for name in snapshot.columns if name not in CONTEXT_COLUMNS)
-
-
-@dataclass(frozen=True)
-class PackedSnapshot:
-    """Rows of ``geo_id``, ``state`` and ``values``, which has one entry per variable."""
-
-    rows: DataFrame
-    variables: Sequence[str]
-
-    def save(self, folder: str) -> None:
-        storage.write_table(self.rows, folder)
-        storage.write_manifest(self.rows.sparkSession, folder, {"variables": list(self.variables)})
-
-    @staticmethod
-    def is_stored(spark: SparkSession, folder: str) -> bool:
-        return storage.is_complete(spark, folder) and bool(storage.find_manifest(spark, folder))
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> PackedSnapshot:
-        variables = storage.read_manifest(spark, folder)["variables"]
-        return cls(spark.read.parquet(folder), variables)
-
-    def wide(self) -> DataFrame:
-        """A lower-case column per variable. Of names that differ only in case, the first wins."""
-        positions: dict[str, int] = {}
-        for position, name in enumerate(self.variables):
-            if name.lower() not in CONTEXT_COLUMNS:
-                positions.setdefault(name.lower(), position)
-        columns = (f"`values`[{at}] AS {quoted(name)}" for name, at in positions.items())
-        return self.rows.selectExpr("geo_id", "CAST(state AS BIGINT) AS state", *columns)
+    """A snapshot's variables in code-point order."""
+    held = packed_variables(snapshot)
+    return sorted(set(snapshot.columns if held is None else held) - CONTEXT_COLUMNS)
+
+
+def column_name(header: str) -> str:
+    """The name under which a delivered column is known: lower case, without blanks."""
+    return header.lower().replace(" ", "_")
+
+
+def packed(snapshot: DataFrame) -> DataFrame:
+    """A delivered snapshot in packed form, under the known names.
+
+    Text that is no number becomes null. Of names that differ only in case, the first counts.
+    """
+    if (held := packed_variables(snapshot)) is not None:
+        return snapshot.withMetadata(VALUES, {"variables": list(map(column_name, held))})
+    headers = sorted(snapshot.columns, key=column_name)
+    context = [header for header in headers if column_name(header) in CONTEXT_COLUMNS]
+    variables = [header for header in headers if column_name(header) not in CONTEXT_COLUMNS]
+    values = F.expr(f"TRY_CAST(array({', '.join(map(quoted, variables))}) AS ARRAY<DOUBLE>)")
+    return snapshot.select(
+        *(F.col(quoted(header)).alias(column_name(header)) for header in context),
+        packed_column(values, list(map(column_name, variables))),
+    )

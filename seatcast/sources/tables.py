@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructField, StructType
 
-from seatcast.functions.columns import quoted
 from seatcast.operators.frames import require_columns
+from seatcast.operators.packing import packed_variables
+from seatcast.session import map_concurrently
 from seatcast.sources import storage
 from seatcast.sources.csv_files import read_csv
-from seatcast.sources.snapshots import PackedSnapshot, variables_of
+from seatcast.sources.snapshots import column_name, packed
 
 SCHEMAS = {
     "house_polls": """
@@ -35,6 +37,8 @@ SCHEMAS = {
         probability double, scored_at timestamp""",
 }
 SNAPSHOT_PREFIX = "snapshot_"
+SNAPSHOT_KEYS = "geo_id string, state bigint"
+MAX_PLANNED_COLUMNS = 1_000
 
 
 def snapshot_name(year: int) -> str:
@@ -50,15 +54,17 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         """Read a table with its declared types. Further columns pass through."""
-        if name.startswith(SNAPSHOT_PREFIX):
-            return self._read_snapshot(name)
-        declared = self.schema(name)
-        if self._is_csv(name):
-            found = self._read_text(name)
+        is_snapshot = name.startswith(SNAPSHOT_PREFIX)
+        declared = StructType.fromDDL(SNAPSHOT_KEYS if is_snapshot else SCHEMAS[name])
+        if self.is_csv(name):
+            text = read_csv(self.spark, self.location(name, "csv"))
+            found = packed(text) if is_snapshot else text.toDF(*map(column_name, text.columns))
             require_columns(found, declared.names, name)
-            return _typed(found, {field.name: field.dataType.simpleString() for field in declared})
+            return found.withColumns({field.name: _parsed(field) for field in declared})
         found = self.spark.read.parquet(self.location(name))
         require_columns(found, declared.names, name)
+        if is_snapshot:
+            return found if packed_variables(found) is None else packed(found)
         fields = [declared[f.name] if f.name in declared.names else f for f in found.schema]
         return self.spark.read.schema(StructType(fields)).parquet(self.location(name))
 
@@ -66,54 +72,38 @@ class Tables:
         return [self[name] for name in names]
 
     def schema(self, name: str) -> StructType:
-        """A table's declared columns. A snapshot's are the variables that it was stored with."""
-        if name.startswith(SNAPSHOT_PREFIX):
-            return self._read_snapshot(name).schema
-        return StructType.fromDDL(SCHEMAS[name])
+        """A table's declared columns. A snapshot's are those that it was stored with."""
+        is_snapshot = name.startswith(SNAPSHOT_PREFIX)
+        return self[name].schema if is_snapshot else StructType.fromDDL(SCHEMAS[name])
 
     def snapshot(self, year: int) -> DataFrame:
-        """A year's survey snapshot in wide form, however it is stored."""
-        return self[snapshot_name(year)]
+        """A year's survey snapshot, ready for several passes.
+
+        Text, and a table too wide to plan quickly, is packed and checkpointed first.
+        """
+        name = snapshot_name(year)
+        stored = self[name]
+        if self.is_csv(name) or len(stored.columns) > MAX_PLANNED_COLUMNS:
+            return storage.checkpoint(packed(stored))
+        return stored
 
     def snapshots(self, *years: int) -> dict[int, DataFrame]:
-        return {year: self.snapshot(year) for year in years}
+        return map_concurrently(self.spark, self.snapshot, years)
 
     def location(self, name: str, extension: str = "parquet") -> str:
         return f"{self.folder}/{name}.{extension}"
 
-    def is_plain_parquet(self, name: str) -> bool:
-        """Whether a table's files hold its columns just as they are read."""
-        return not (self._is_csv(name) or PackedSnapshot.is_stored(self.spark, self.location(name)))
-
-    def _read_snapshot(self, name: str) -> DataFrame:
-        is_csv = self._is_csv(name)
-        if is_csv:
-            found = self._read_text(name)
-        elif PackedSnapshot.is_stored(self.spark, self.location(name)):
-            found = PackedSnapshot.load(self.spark, self.location(name)).wide()
-        else:
-            found = self.spark.read.parquet(self.location(name))
-        require_columns(found, ["geo_id", "state"], name)
-        if is_csv:
-            return _typed(found, {"state": "bigint"} | dict.fromkeys(variables_of(found), "double"))
-        return found
-
-    def _is_csv(self, name: str) -> bool:
+    def is_csv(self, name: str) -> bool:
         for extension in ("parquet", "csv"):
             if storage.exists(self.spark, self.location(name, extension)):
                 return extension == "csv"
         raise FileNotFoundError(f"{self.folder} has neither {name}.parquet nor {name}.csv")
 
-    def _read_text(self, name: str) -> DataFrame:
-        rows = read_csv(self.spark, self.location(name, "csv"))
-        return rows.toDF(*(column.lower().replace(" ", "_") for column in rows.columns))
-
 
-def _typed(text_rows: DataFrame, types: dict[str, str]) -> DataFrame:
-    """Convert text columns. A value such as ``NA`` that does not fit its type is missing."""
-    return text_rows.selectExpr(
-        *(
-            f"TRY_CAST({quoted(name)} AS {types.get(name, 'string')}) AS {quoted(name)}"
-            for name in text_rows.columns
-        )
-    )
+def _parsed(field: StructField) -> Column:
+    """A text column in its declared type. A value such as ``NA`` that does not fit is missing."""
+    text = F.col(field.name)
+    if isinstance(field.dataType, IntegralType):
+        # pandas writes the whole numbers of a column with gaps as 12.0.
+        text = F.regexp_replace(text, r"\.0+$", "")
+    return text.try_cast(field.dataType)

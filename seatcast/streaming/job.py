@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from seatcast.session import temporary_settings
 from seatcast.sources.arrivals import replay
 from seatcast.sources.keyed_table import KeyedTable
 from seatcast.sources.tables import Tables
@@ -22,6 +24,8 @@ class StreamingJob(ABC):
 
     # The input table whose rows the job takes.
     source: str
+    # Spark settings for this job alone. A streaming query copies them when it starts.
+    settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
@@ -43,7 +47,8 @@ class StreamingJob(ABC):
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job, for instance with ``processingTime="1 minute"``."""
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/progress")
-        return writer.trigger(**trigger).start()
+        with temporary_settings(self.spark, self.settings):
+            return writer.trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived since the last run, then stop and give the result."""

@@ -15,6 +15,7 @@ from seatcast.sources.keyed_table import KeyedTable
 from seatcast.sources.tables import Tables
 from seatcast.streaming.job import StreamingJob, upserting_writer
 
+ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 SCORE_SCHEMA = "row_id bigint, year int, probability double, prediction int"
 
 
@@ -43,10 +44,11 @@ class DailyMetrics(StreamingJob):
     """Each model's confusion counts and accuracy per UTC day.
 
     A redelivery is recognised however late it comes, so the state holds every prediction's id.
-    For a long log, let the session use the RocksDB state store, which keeps that on disk.
+    It is kept in RocksDB, on disk, because it would outgrow the executors' memory.
     """
 
     source = "prediction_log"
+    settings = {"spark.sql.streaming.stateStore.providerClass": ROCKSDB_STORE}
 
     @property
     def table(self) -> KeyedTable:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from seatcast.operators.frames import local_frame
-from seatcast.session import get_session
+from seatcast.session import get_session, temporary_settings
 from tests.awkward_tables import write_awkward_tables
 from tests.support import sample_dir
 
@@ -43,11 +43,8 @@ def as_on_a_cluster(spark: SparkSession) -> Iterator[None]:
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with temporary_settings(spark, settings):
+        yield
 
 
 @pytest.fixture(scope="session")

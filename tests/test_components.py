@@ -78,7 +78,7 @@ class TestDecomposition:
         basis, expected = fit(matrix, max_rank=24), decompose(matrix)
         assert_allclose(basis.singular_values, expected.singular_values[:24], rtol=1e-7)
         assert_allclose(basis.ratios, expected.ratios[:24], rtol=1e-5)
-        assert_allclose(basis.explaining().components, expected.kept, atol=1e-7)
+        assert_allclose(fit(matrix, share=0.975).components, expected.kept, atol=1e-7)
 
 
 class TestReports:

@@ -9,10 +9,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from seatcast.operators.frames import MissingColumnsError
+from seatcast.operators.packing import packed_variables, unpacked
 from seatcast.plans.snapshot_files import store_snapshots
-from seatcast.sources import csv_files, storage
+from seatcast.queries import snapshots
+from seatcast.sources import csv_files, storage, tables
 from seatcast.sources.keyed_table import KeyedTable
-from seatcast.sources.snapshots import PackedSnapshot
 from seatcast.sources.tables import Tables
 from tests.support import file_times, leave_cut_off_write, tuples
 
@@ -139,23 +140,36 @@ class TestTables:
             inputs["state_codes"]
 
     def test_csv_inputs_get_their_declared_types(self, spark, tmp_path):
-        (tmp_path / "state_codes.csv").write_text("state_fips,state_po,state_name,x\nNA,AS,Ash,07")
+        lines = ["state_fips,state_po,State Name,x", "NA,AS,Ash,07", "6.0,BR,Bre,", "1.5,FI,Far,"]
+        (tmp_path / "state_codes.csv").write_text("\n".join(lines))
+        expected = [(None, "AS", "Ash", "07"), (None, "FI", "Far", None), (6, "BR", "Bre", None)]
+        assert tuples(Tables(spark, str(tmp_path))["state_codes"]) == expected
+
+    def test_a_csv_snapshot_is_packed_under_lower_case_names(self, spark, tmp_path):
         (tmp_path / "snapshot_2020.csv").write_text(
-            "Q1_001E,GEO_ID,state,congressional district,Q1_001M\n5,5001600US0101,01,01,None\n"
+            "Q1.M,GEO_ID,state,congressional district,Q1.E\nNone,5001600US0101,01,01,5\n"
         )
-        inputs = Tables(spark, str(tmp_path))
-        assert tuples(inputs["state_codes"]) == [(None, "AS", "Ash", "07")]
-        assert inputs.snapshot(2020).first().asDict() == {
-            "q1_001e": 5.0,
+        snapshot = Tables(spark, str(tmp_path)).snapshot(2020)
+        assert packed_variables(snapshot) == ["q1.e", "q1.m"]
+        assert unpacked(snapshot).first().asDict() == {
             "geo_id": "5001600US0101",
             "state": 1,
             "congressional_district": "01",
-            "q1_001m": None,
+            "q1.e": 5.0,
+            "q1.m": None,
         }
 
-    def test_a_packed_snapshot_reads_like_a_wide_one(self, spark, frame, tmp_path):
-        inputs = Tables(spark, str(tmp_path))
-        rows = frame("geo_id string, state int, values array<double>", [("g", 6, [1.0, None, 3.0])])
-        PackedSnapshot(rows, ["Q1.E", "Q2", "q2"]).save(inputs.location("snapshot_2024"))
-        wide = {"geo_id": "g", "state": 6, "q1.e": 1.0, "q2": None}
-        assert inputs.snapshot(2024).first().asDict() == wide
+    @pytest.mark.parametrize(
+        "query",
+        [
+            snapshots.feature_screen,
+            snapshots.aligned_feature_matrix,
+            snapshots.missing_value_indicators,
+            snapshots.variable_quantiles_approx,
+        ],
+    )
+    def test_packing_a_snapshot_changes_no_result(self, spark, awkward, monkeypatch, query):
+        from_columns = tuples(query(spark, awkward))
+        monkeypatch.setattr(tables, "MAX_PLANNED_COLUMNS", 5)
+        assert packed_variables(Tables(spark, awkward).snapshot(2020))
+        assert tuples(query(spark, awkward)) == from_columns
