@@ -6,5 +6,5 @@ from pyspark import cloudpickle
 
 __version__ = "0.1.0"
 
-# Task functions travel with their code, so executors need NumPy and PyArrow but not this package.
+# Task functions travel with their code, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

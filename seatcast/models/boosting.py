@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from seatcast.models.early_stopping import LossCurve
-from seatcast.models.forest import MAX_NODES, Forest, loss_curves
+from seatcast.models.forest import Forest, loss_curves
 from seatcast.models.growth import Growth
 from seatcast.models.histograms import find_splits
 from seatcast.models.settings import ForestSettings
@@ -33,7 +33,7 @@ logger = logging.getLogger(__name__)
 
 # Storing margins costs a pass. Until replaying the newer trees costs a task about as much, in
 # steps of one row down one level, they are replayed instead. Large data stores every time.
-MAX_REPLAYED_STEPS = 2_500_000
+MAX_REPLAYED_STEPS = 6_000_000
 MAX_REPLAYED_ROUNDS = 8
 
 
@@ -154,11 +154,7 @@ class _Training:
         growths = {branch: self._start_growth(branch) for branch in self.branches}
         while growing := [pair for pair in growths.items() if not pair[1].is_done]:
             for branch, growth in growing:
-                if sum(trees.n_nodes for trees in (*branch.rounds, growth.trees)) > MAX_NODES:
-                    raise TooLargeError(
-                        f"A forest outgrew {MAX_NODES:,} nodes; "
-                        "lower max_depth or raise min_child_weight"
-                    )
+                _require_size((*branch.rounds, growth.trees), growth.settings.max_nodes)
             requests = [
                 growth.request(branch.margins, self._subset(branch).n_rows)
                 for branch, growth in growing
@@ -246,6 +242,14 @@ class _Training:
         state.advance(_with_current_margins(state.rows, dict(by_family)))
 
 
+def _require_size(rounds: Sequence[Trees], max_nodes: int) -> None:
+    if sum(trees.n_nodes for trees in rounds) > max_nodes:
+        raise TooLargeError(
+            f"A forest outgrew {max_nodes:,} nodes; "
+            "lower max_depth, or raise min_child_weight or max_nodes"
+        )
+
+
 def _with_current_margins(slices: DataFrame, by_family: dict[int, list[Margins]]) -> DataFrame:
     """A line of margins per live branch of each family. Finished families lose their slices."""
 

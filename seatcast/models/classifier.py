@@ -86,7 +86,7 @@ class Classifier:
     def load(cls, spark: SparkSession, folder: str) -> Classifier:
         """Load a bundle from its own files. Refuses one that lacks its manifest or any node."""
         manifest = storage.read_manifest(spark, folder)
-        nodes = fetch_nodes(spark.read.schema(NODE_SCHEMA).parquet(folder))
+        nodes = fetch_nodes(spark.read.schema(NODE_SCHEMA).parquet(folder), manifest["n_nodes"])
         if len(nodes) != manifest["n_nodes"]:
             raise storage.IncompleteOutputError(
                 f"{folder} holds {len(nodes)} of its {manifest['n_nodes']} nodes"

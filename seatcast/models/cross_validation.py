@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatcast.models.boosting import Fit, Fitted, fit_forests, most_nodes
-from seatcast.models.forest import MAX_NODES, probabilities
+from seatcast.models.forest import probabilities
 from seatcast.models.settings import ForestSettings
 from seatcast.models.training_set import TrainingSet
 from seatcast.operators.frames import union_all
@@ -99,7 +99,7 @@ class CrossValidation:
         for candidate in sorted(candidates, key=lambda c: (c.gamma, c.learning_rate, c.max_depth)):
             settings = self._settings(candidate, rounds)
             needed = sum(most_nodes(settings, self.n_train(fold)) for fold in self.folds)
-            if wave and nodes + needed > MAX_NODES:
+            if wave and nodes + needed > settings.max_nodes:
                 yield wave
                 wave, nodes = [], 0
             wave.append(candidate)

@@ -28,20 +28,19 @@ from seatcast.models.settings import ForestSettings
 from seatcast.models.svd import fit_basis
 from seatcast.operators.metrics import DECISION_THRESHOLD
 
-FOREST_DEFAULTS = dataclasses.asdict(ForestSettings())
-
 
 class _Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
     """A stage whose parameters are given by keyword. ``defaults`` declares those of its own."""
 
     defaults: dict[str, object]
 
+    def __init_subclass__(cls) -> None:
+        super().__init_subclass__()
+        for name in getattr(cls, "defaults", ()):
+            setattr(cls, name, Param(Params._dummy(), name, name.replace("_", " ")))
+
     def __init__(self, **params):
-        for name in self.defaults:
-            setattr(self, name, Param(Params._dummy(), name, name.replace("_", " ")))
         super().__init__()
-        for name in self.defaults:
-            self.getParam(name).parent = self.uid
         self._setDefault(**self.defaults)._set(**params)
 
     def _own_params(self) -> dict:
@@ -112,7 +111,7 @@ class _ForestParams(
     shared.HasProbabilityCol,
     shared.HasPredictionCol,
 ):
-    defaults = FOREST_DEFAULTS
+    defaults = dataclasses.asdict(ForestSettings())
 
 
 class BoostedForest(_Stage, Estimator, _ForestParams):

@@ -12,15 +12,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seatcast.models.settings import ForestSettings
 from seatcast.models.trees import LEAF, Trees, add_leaf_values, leaf_level, logistic, stacked
 from seatcast.operators.frames import collect_bounded
 from seatcast.operators.matrices import map_vectors
 from seatcast.operators.metrics import LEAST_PROBABILITY
 from seatcast.operators.reduction import reduce_matrix
 
-# The most nodes sent to the executors at once: about 250 MB.
-MAX_NODES = 5_000_000
-
 NODE_SCHEMA = """
     boost_round int, tree int, node int, feature string, threshold double,
     left_node int, right_node int, leaf_value double, gain double, cover double"""
@@ -64,9 +62,9 @@ class Forest:
         return cls(tuple(features), {int(n): _linked(rows, features) for n, rows in by_round})
 
 
-def fetch_nodes(nodes: DataFrame) -> pd.DataFrame:
+def fetch_nodes(nodes: DataFrame, max_nodes: int = ForestSettings.max_nodes) -> pd.DataFrame:
     """Bring a node table into memory, after checking that executors can be sent that much."""
-    return collect_bounded(nodes, MAX_NODES, "tree nodes").to_pandas()
+    return collect_bounded(nodes, max_nodes, "tree nodes").to_pandas()
 
 
 def features_read(nodes: pd.DataFrame) -> list[str]:

@@ -15,8 +15,9 @@ rows are partitioned, nor on which tasks were retried.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +28,7 @@ from seatcast.models.trees import logistic
 from seatcast.operators.reduction import reduce_arrays
 
 ROW_GROUPS = 20
-SHARD_CELLS = 1 << 16
+SHARD_BYTES = 1 << 20
 CELL_BYTES = 16
 GAIN_TOLERANCE = 1e-9
 
@@ -64,34 +65,36 @@ class Request(NamedTuple):
     rule: SplitRule
 
 
+class Shard(NamedTuple):
+    """A range of one request's leaves, whose histograms are summed and judged together."""
+
+    key: int
+    request: int
+    leaves: slice
+    n_bytes: int
+
+
 def find_splits(slices: DataFrame, requests: Sequence[Request], n_slices: int) -> list[np.ndarray]:
     """The ``SPLIT`` of every requested leaf. Its gain is minus infinity if none is allowed.
 
     Each family's slices lie in ``n_slices`` consecutive partitions.
     """
-    shards, sizes = [], []
-    for index, request in enumerate(requests):
-        step = max(1, SHARD_CELLS // (request.features.shape[1] * request.rule.n_bins))
-        for start in range(0, len(request.paths), step):
-            leaves = slice(start, start + step)
-            shards.append((index, leaves))
-            sizes.append(request.features[leaves].size * request.rule.n_bins * CELL_BYTES)
+    shards = _shards(requests)
 
     def partial_sums(batches):
         for rows in read_slices(batches):
-            for index, own in groupby(enumerate(shards), key=lambda numbered: numbered[1][0]):
+            for index, own in groupby(shards, key=attrgetter("request")):
                 if requests[index].margins.family == rows.family:
-                    keys, ranges = zip(*((key, leaves) for key, (_, leaves) in own))
-                    yield from zip(keys, _histograms(requests[index], ranges, rows), strict=True)
+                    yield from _histograms(requests[index], own, rows)
 
     def best_splits(key: int, histograms: np.ndarray) -> np.ndarray:
-        index, leaves = shards[key]
-        return _choose(histograms, requests[index].features[leaves], requests[index].rule)
+        request = requests[shards[key].request]
+        return _choose(histograms, request.features[shards[key].leaves], request.rule)
 
+    sizes = [shard.n_bytes for shard in shards]
     splits = [np.zeros(len(request.paths), SPLIT) for request in requests]
     for key, best in reduce_arrays(slices, partial_sums, sum, sizes, n_slices, best_splits).items():
-        index, leaves = shards[key]
-        splits[index][leaves] = best
+        splits[shards[key].request][shards[key].leaves] = best
     return splits
 
 
@@ -100,8 +103,22 @@ def row_groups(draws: np.ndarray, deal: np.uint64) -> np.ndarray:
     return ((draws * deal >> 32) * ROW_GROUPS >> 32).astype(np.uint16)
 
 
-def _histograms(request: Request, shards: Sequence[slice], rows: Slice) -> Iterator[np.ndarray]:
-    """Each shard's sums, indexed by leaf, then by the leaf's n-th feature, then by bin."""
+def _shards(requests: Sequence[Request]) -> list[Shard]:
+    shards = []
+    for index, request in enumerate(requests):
+        n_leaves, n_features = request.features.shape
+        leaf_bytes = n_features * request.rule.n_bins * CELL_BYTES
+        step = max(1, SHARD_BYTES // leaf_bytes)
+        for start in range(0, n_leaves, step):
+            size = min(step, n_leaves - start)
+            shards.append(Shard(len(shards), index, slice(start, start + size), size * leaf_bytes))
+    return shards
+
+
+def _histograms(
+    request: Request, shards: Iterable[Shard], rows: Slice
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard's key and sums, indexed by leaf, then by the leaf's n-th feature, then by bin."""
     n_bins = request.rule.n_bins
     gradients = _gradients(rows.current(request.margins), rows.labels, request.n_rows)
     cells = row_groups(rows.draws, request.deal) * n_bins + rows.bins
@@ -109,16 +126,16 @@ def _histograms(request: Request, shards: Sequence[slice], rows: Slice) -> Itera
     as_pairs = by_group.view(np.float64).reshape(len(cells), ROW_GROUPS, 2 * n_bins)
 
     for shard in shards:
-        features, drawn = request.features[shard], request.groups[shard].astype(np.float64)
+        features, drawn = request.features[shard.leaves], request.groups[shard.leaves].astype(float)
         sums = np.empty((*features.shape, n_bins), np.complex128)
-        for alike, members in _rows_at(request.paths[shard], rows.bins):
+        for alike, members in _rows_at(request.paths[shard.leaves], rows.bins):
             by_group.fill(0)
             weights = gradients.take(members)
             for feature in set(features[alike].ravel().tolist()):
                 np.add.at(by_group[feature], cells[feature].take(members), weights)
             by_tree = (drawn[alike] @ as_pairs).view(np.complex128)
             sums[alike] = by_tree[features[alike], np.arange(by_tree.shape[1])[:, None]]
-        yield sums
+        yield shard.key, sums
 
 
 def _rows_at(paths: np.ndarray, bins: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:

@@ -18,6 +18,10 @@ class ForestSettings:
     the rows and ``tree_feature_fraction`` of the features, and each node
     ``node_feature_fraction`` of those. Given validation rows, training stops after ``patience``
     boosting rounds in a row without a lower loss on them.
+
+    Gains within a billionth of each other tie: of the greatest with ``relative_ties``, otherwise
+    absolutely. A forest is sent whole to every executor, at about 50 bytes a node, so training
+    fails rather than let it outgrow ``max_nodes``.
     """
 
     rounds: int = 5
@@ -35,6 +39,7 @@ class ForestSettings:
     patience: int = 20
     relative_ties: bool = True
     seed: int = 0
+    max_nodes: int = 5_000_000
 
     def __post_init__(self) -> None:
         for name in ("rounds", "learning_rate", "trees_per_round", "max_depth", "patience"):

@@ -77,8 +77,10 @@ def order_statistics(
     picked = {}
     for series, wanted, _, _ in brackets:
         own = ranked.filter(pc.field("series") == series)
-        holders = own["count_running"].to_numpy().searchsorted(wanted)
-        picked[series] = Picked(counts[series], own["value"].take(holders).to_pylist())
+        values = own["value"].take(own["count_running"].to_numpy().searchsorted(wanted))
+        if values.null_count:
+            raise RuntimeError("The values changed between two scans; checkpoint them first")
+        picked[series] = Picked(counts[series], values.to_pylist())
     return picked
 
 

@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seatcast.functions.columns import quoted
 from seatcast.models.classifier import Classifier, Featurizer
 from seatcast.models.search import Grid, evenly_spaced
 from seatcast.models.settings import ForestSettings
@@ -86,7 +87,9 @@ class StagedRun:
 
     def splits(self) -> DataFrame:
         """The stored rows, with their ``split``."""
-        return self.spark.read.parquet(self._path("preprocess/splits"))
+        features = "".join(f"{quoted(name)} double, " for name in self.features)
+        schema = f"row_id bigint, year int, {features}{LABEL} int, split string"
+        return self.spark.read.schema(schema).parquet(self._path("preprocess/splits"))
 
     def featurizer(self) -> Featurizer:
         return Featurizer.load(self.spark, self._path("preprocess/featurizer"))

@@ -83,7 +83,7 @@ WHERE model = 'with_polls' AND year = 2022 GROUP BY ROLLUP (code)
 STAGED_EVALUATE = f"""
 SELECT unnest(['recall', 'precision', 'accuracy', 'auc']) AS metric,
        unnest([tp / greatest(tp + fn, 1), tp / greatest(tp + fp, 1),
-               (tp + tn) / (tp + fp + fn + tn),
+               (tp + tn) / nullif(tp + fp + fn + tn, 0),
                (tp / nullif(tp + fn, 0) + tn / nullif(tn + fp, 0)) / 2]) AS value,
        '' AS standard_deviation, tp, fp, fn, tn
 FROM (SELECT {CONFUSION_COUNTS} FROM ({SCORED_ROWS}) WHERE model = 'staged' AND year = 2022)

@@ -14,6 +14,11 @@ SUCCESS = "_SUCCESS"
 MANIFEST = "_manifest.json"
 # What a write leaves in its folder: data files, partition folders, markers and work in progress.
 OUTPUT_ENTRY = re.compile(r"part-.*|\w+=.*|_.*|\.spark-staging-.*|\..*\.crc")
+# Whatever the cluster's defaults, a write replaces all partitions and marks its own end.
+WRITE_OPTIONS = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
 
 
 class IncompleteOutputError(RuntimeError):
@@ -59,7 +64,7 @@ def replacing_writer(rows: DataFrame, folder: str) -> DataFrameWriter:
         for entry in system.listStatus(path):
             if not OUTPUT_ENTRY.fullmatch(name := entry.getPath().getName()):
                 raise FileExistsError(f"{folder} holds {name}, which is no earlier output")
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    return rows.write.mode("overwrite").options(**WRITE_OPTIONS)
 
 
 def write_table(

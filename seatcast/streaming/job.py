@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from seatcast.session import temporary_settings
 from seatcast.sources.arrivals import replay
-from seatcast.sources.keyed_table import KeyedTable
 from seatcast.sources.tables import Tables
 
 
@@ -61,12 +60,14 @@ class StreamingJob(ABC):
         return cls.over(inputs, folder).catch_up(replay(inputs, cls.source, f"{folder}/inbox"))
 
 
-def upserting_writer(aggregate: DataFrame, table: KeyedTable) -> DataStreamWriter:
-    """A sink that stores the groups of a streaming aggregate whenever they change."""
+def on_changed_groups(
+    aggregate: DataFrame, store: Callable[[DataFrame, int], bool]
+) -> DataStreamWriter:
+    """A sink for a streaming aggregate. ``store`` tells whether it took the batch's changes."""
 
-    def store(changed: DataFrame, batch: int) -> None:
-        if not table.upsert(changed, batch):
+    def take(changed: DataFrame, batch: int) -> None:
+        if not store(changed, batch):
             # Spark commits an aggregate's state only while the batch is read, needed or not.
             changed.write.format("noop").mode("append").save()
 
-    return aggregate.writeStream.outputMode("update").foreachBatch(store)
+    return aggregate.writeStream.outputMode("update").foreachBatch(take)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from seatcast.plans import polls
 from seatcast.sources.keyed_table import KeyedTable
 from seatcast.sources.tables import Tables
-from seatcast.streaming.job import StreamingJob, upserting_writer
+from seatcast.streaming.job import StreamingJob, on_changed_groups
 
 
 class PollJob(StreamingJob):
@@ -49,7 +49,7 @@ class WeeklyPollMeans(PollJob):
         return KeyedTable(self.spark, self.table_dir, ["cycle", "week_start", "state_po", "party"])
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return upserting_writer(polls.weekly_means(stream, self.state_codes), self.table)
+        return on_changed_groups(polls.weekly_means(stream, self.state_codes), self.table.upsert)
 
     def result(self) -> DataFrame:
         return self.table.read()

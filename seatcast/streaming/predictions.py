@@ -9,12 +9,13 @@ from pyspark.sql.types import StructType
 
 from seatcast.functions.dates import utc_date
 from seatcast.models.classifier import Classifier
-from seatcast.operators.metrics import confusion_counts, rate
+from seatcast.operators.metrics import COUNTS, confusion_counts, rate
 from seatcast.plans.evaluation import is_scorable
 from seatcast.sources.keyed_table import KeyedTable
 from seatcast.sources.tables import Tables
-from seatcast.streaming.job import StreamingJob, upserting_writer
+from seatcast.streaming.job import StreamingJob, on_changed_groups
 
+MODEL_DAY = ("model_id", "scored_on")
 ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 SCORE_SCHEMA = "row_id bigint, year int, probability double, prediction int"
 
@@ -43,7 +44,7 @@ class DistrictScores(StreamingJob):
 class DailyMetrics(StreamingJob):
     """Each model's confusion counts and accuracy per UTC day.
 
-    A redelivery is recognised however late it comes, so the state holds every prediction's id.
+    A redelivery is recognised however late it comes, so the state holds every prediction.
     It is kept in RocksDB, on disk, because it would outgrow the executors' memory.
     """
 
@@ -52,13 +53,30 @@ class DailyMetrics(StreamingJob):
 
     @property
     def table(self) -> KeyedTable:
-        return KeyedTable(self.spark, self.table_dir, ["model_id", "scored_on"])
+        return KeyedTable(self.spark, self.table_dir, MODEL_DAY)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        first_seen = stream.where(is_scorable()).dropDuplicates(["prediction_id"])
+        # Unlike dropDuplicates, an aggregate merges copies before they are shuffled.
         day = utc_date(F.col("scored_at")).alias("scored_on")
-        counts = confusion_counts(first_seen, ["model_id", day])
-        return upserting_writer(counts.withColumn("accuracy", rate("accuracy")), self.table)
+        predictions = (
+            stream.where(is_scorable())
+            .withColumn("batch_time", F.current_timestamp())
+            .groupBy("prediction_id", "model_id", day, "label", "probability")
+            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        )
+        return on_changed_groups(predictions.where("is_new"), self._absorb)
 
     def result(self) -> DataFrame:
         return self.table.read()
+
+    def _absorb(self, predictions: DataFrame, batch: int) -> bool:
+        counts = _with_accuracy(confusion_counts(predictions, MODEL_DAY))
+        return self.table.merge(counts, batch, _combine_counts)
+
+
+def _combine_counts(counts: DataFrame) -> DataFrame:
+    return _with_accuracy(counts.groupBy(*MODEL_DAY).agg(*(F.sum(n).alias(n) for n in COUNTS)))
+
+
+def _with_accuracy(counts: DataFrame) -> DataFrame:
+    return counts.withColumn("accuracy", rate("accuracy"))

@@ -17,7 +17,7 @@ from seatcast.models.classifier import Classifier
 from seatcast.models.early_stopping import LossCurve
 from seatcast.models.growth import Growth
 from seatcast.models.settings import UNSAMPLED, ForestSettings
-from seatcast.models.slices import Margins
+from seatcast.models.slices import Margins, read_slices
 from seatcast.models.training_set import TrainingSet
 from seatcast.operators import reduction
 from seatcast.operators.frames import MissingColumnsError, TooLargeError
@@ -141,13 +141,21 @@ class TestDistribution:
     def test_trees_are_the_same_however_the_work_is_divided(self, data, monkeypatch):
         (whole,) = fit_forests(data, [Fit(SMALL)])
         monkeypatch.setattr(training_set, "SLICE_BYTES", 5_000)
-        monkeypatch.setattr(histograms, "SHARD_CELLS", 2_000)
+        monkeypatch.setattr(histograms, "SHARD_BYTES", 32_000)
         monkeypatch.setattr(reduction, "MAX_FAN_IN", 3)
         monkeypatch.setattr(reduction, "MAX_FETCHED_BYTES", 0)
         monkeypatch.setattr(boosting, "MAX_REPLAYED_STEPS", 0)
         assert data.slices_needed(1, 1) > 3
         assert_same_forest(whole, fit_forest(data.examples.repartition(5), WITH_POLLS, SMALL))
 
+    def test_copies_of_one_row_are_spread_over_the_slices(self, spark):
+        same = ("7 AS row_id", "1 AS label", "array(1d) AS features")
+        copies = TrainingSet.of(spark.range(0, 3200, 1, 32).selectExpr(*same), ["x"], 48)
+        slices = read_slices(copies.sliced([0], [0.0], n_slices=4).toArrow().to_batches())
+        sizes = [len(rows.labels) for rows in slices]
+        assert sum(sizes) == 3200
+        assert max(sizes) <= 1600
+
     def test_fits_that_share_passes_equal_separate_ones(self, data):
         changes = [{"max_depth": 1}, {"max_depth": 4}, {"gamma": 9.0}, {"learning_rate": 0.1}]
         fits = [Fit(replace(SMALL, **change)) for change in changes]
@@ -158,10 +166,9 @@ class TestDistribution:
         (short,) = fit_forests(data, [Fit(replace(SMALL, rounds=1))])
         assert_same_forest(*fit_forests(data, [Fit(SMALL, resume=short), Fit(SMALL)]))
 
-    def test_a_forest_too_large_to_send_out_is_refused(self, data, monkeypatch):
-        monkeypatch.setattr(boosting, "MAX_NODES", 10)
+    def test_a_forest_too_large_to_send_out_is_refused(self, data):
         with pytest.raises(TooLargeError, match="max_depth"):
-            fit_forests(data, [Fit(SMALL)])
+            fit_forests(data, [Fit(replace(SMALL, max_nodes=10))])
 
 
 class TestHeldOut:

@@ -174,6 +174,17 @@ class TestReports:
         assert tuples(quarantine, "year", "geo_id") == list(records.index[~complete])
 
 
+def test_csv_snapshots_too_wide_to_plan_are_reduced(spark, tmp_path):
+    random, names = np.random.default_rng(3), [f"Q{n:04d}E" for n in range(2000)]
+    profiles, years = random.random((6, len(names))), {}
+    for year in (2020, 2022):
+        ids = pd.Index([f"district {n:02d}" for n in range(30)], name="GEO_ID")
+        years[year] = pd.DataFrame(random.random((30, 6)) @ profiles * 1000, ids, names).round()
+        years[year].assign(state=6, CODED=-1).to_csv(tmp_path / f"snapshot_{year}.csv")
+    scores = components.reduce_dimensions(spark, str(tmp_path))
+    assert_scores(scores, pd.concat(years), decompose(years[2020]).kept)
+
+
 def test_a_year_is_added_only_once(spark, awkward, tmp_path):
     matrix = screening.align(Tables(spark, awkward).snapshots(2020, 2022))
     stored = GrowingDecomposition(spark, str(tmp_path))
