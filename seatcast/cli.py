@@ -20,6 +20,7 @@ from seatcast.plans import forecast, preparation, records, staged, training
 from seatcast.session import get_session
 from seatcast.sources import storage
 from seatcast.sources.arrivals import read_arrivals
+from seatcast.sources.snapshots import variables_of
 from seatcast.sources.tables import Tables
 from seatcast.streaming.outcomes import ContestLeaders
 from seatcast.streaming.polls import LatestPollAverages, WeeklyPollMeans
@@ -55,7 +56,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _ingest(inputs: Tables, args: Namespace) -> DataFrame:
     """Build each year's snapshot from landed survey records, skipping finished years."""
     stored = records.ingest(inputs, args.output, args.years)
-    sizes = [(year, own.rows.count(), len(own.variables)) for year, own in stored.items()]
+    sizes = [(year, own.count(), len(variables_of(own))) for year, own in stored.items()]
     return local_frame(inputs.spark, sizes, "year int, n_districts bigint, n_variables int")
 
 

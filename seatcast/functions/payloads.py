@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, StructField, StructType, VariantType
 
+from seatcast.functions.columns import constant_array
 from seatcast.functions.text import matches
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -24,7 +25,8 @@ def typed_fields(payload: Column, keys: Sequence[str]) -> Column:
     """
     marker = f"end_{uuid.uuid4().hex}"
     framed = F.concat(F.lit("["), payload, F.lit(f',{{"{marker}":1}}]'))
-    parsed = F.from_json(framed, ArrayType(_struct([*keys, marker], VariantType())), STRICT_JSON)
+    fields = StructType([StructField(name, VariantType()) for name in (*keys, marker)])
+    parsed = F.from_json(framed, ArrayType(fields), STRICT_JSON)
     return _bind(parsed, lambda items: F.when(F.get(items, 1)[marker].isNotNull(), F.get(items, 0)))
 
 
@@ -33,57 +35,79 @@ def text_of(field: Column) -> Column:
     return F.when(F.schema_of_variant(field) == "STRING", field.cast("string"))
 
 
-def raw_fields(payload: Column, keys: Sequence[str]) -> Column:
-    """The values under ``keys`` as a struct of text fields ``v0``, ``v1``, ... for ``numbers_of``.
+def numbers_at(payload: Column, keys: Sequence[str]) -> Column:
+    """The number under each of some distinct keys, in their order, or null where there is none.
 
-    Keys match exactly, and a repeated key's last value counts.
+    A number is a JSON number or plain decimal text. Keys match exactly, and a repeated key's last
+    value counts. The plan's size does not depend on the number of keys.
     """
-    parsed = F.from_json(_without_quoted_exponents(payload), _struct(keys, StringType()))
-    return parsed.cast(_struct([f"v{index}" for index in range(len(keys))], StringType()))
+    wanted = F.map_from_arrays(constant_array(keys), constant_array(keys))
 
+    def picked(text: Column) -> Column:
+        # Zipping joins two maps by hashing, and puts the first one's keys first.
+        found = F.map_zip_with(wanted, _raw_fields(text), lambda key, name, raw: raw)
+        return F.slice(F.map_values(found), 1, len(keys))
 
-def numbers_of(raw: Column) -> Column:
-    """An array of raw fields as doubles: null but for JSON numbers and plain decimal text."""
-
-    def checked(field: Column) -> Column:
-        return F.when(matches(field, f"{PLAIN_DECIMAL}(?:{EXPONENT})?"), field.cast("double"))
-
-    # Most records hold nothing else, which one match shows faster than a match per field.
-    all_plain = matches(F.array_join(raw, ";"), f"{PLAIN_DECIMAL}(?:;{PLAIN_DECIMAL})*+")
-    return F.when(all_plain, raw.try_cast("array<double>")).otherwise(F.transform(raw, checked))
+    return _bind(picked(payload), lambda raw: _numbers(raw, picked(_unambiguous(payload))))
 
 
 def numeric_entries(payload: Column, ignored: Sequence[str]) -> Column:
     """A map of every key that holds a number, apart from the ``ignored`` ones."""
 
-    def numeric(entries: Column) -> Column:
-        numbers = F.map_from_arrays(entries["key"], _bind(entries["value"], numbers_of))
-        return F.map_filter(numbers, lambda _, value: value.isNotNull())
+    def others(text: Column) -> Column:
+        return F.map_filter(_raw_fields(text), lambda key, raw: ~key.isin(*ignored))
+
+    def numeric(fields: Column) -> Column:
+        numbers = _numbers(F.map_values(fields), F.map_values(others(_unambiguous(payload))))
+        by_key = F.map_from_arrays(F.map_keys(fields), numbers)
+        return F.map_filter(by_key, lambda key, number: number.isNotNull())
+
+    return _bind(others(payload), numeric)
+
+
+def _raw_fields(payload: Column) -> Column:
+    """Each key's last value as text."""
+
+    def distinct(fields: Column) -> Column:
+        has_repeats = F.size(F.array_distinct(F.map_keys(fields))) < F.size(fields)
+        return F.when(has_repeats, _last_per_key(fields)).otherwise(fields)
 
-    parsed = F.from_json(_without_quoted_exponents(payload), "map<string,string>")
-    wanted = F.filter(F.map_entries(parsed), lambda entry: ~entry["key"].isin(*ignored))
-    return _bind(_bind(wanted, _last_per_key), numeric)
+    return _bind(F.from_json(payload, "map<string,string>"), distinct)
 
 
-def _last_per_key(entries: Column) -> Column:
-    keys = entries["key"]
+def _last_per_key(fields: Column) -> Column:
+    def numbered(entry: Column, index: Column) -> Column:
+        return F.struct(entry["key"].alias("key"), index.alias("index"), entry.alias("entry"))
 
-    def is_last(entry: Column, index: Column) -> Column:
-        return ~F.array_contains(F.slice(keys, index + 2, F.size(entries)), entry["key"])
+    def lasts(by_key: Column) -> Column:
+        def is_last(item: Column, index: Column) -> Column:
+            return ~item["key"].eqNullSafe(F.get(by_key, index + 1)["key"])
 
-    all_distinct = F.size(F.array_distinct(keys)) == F.size(entries)
-    return F.when(all_distinct, entries).otherwise(F.filter(entries, is_last))
+        return F.map_from_entries(F.filter(by_key, is_last)["entry"])
 
+    return _bind(F.sort_array(F.transform(F.map_entries(fields), numbered)), lasts)
 
-def _without_quoted_exponents(payload: Column) -> Column:
+
+def _unambiguous(payload: Column) -> Column:
     """Blank text such as ``"1e5"``, which once parsed would pass for the JSON number 1e5."""
     return F.regexp_replace(payload, rf':\s*"{PLAIN_DECIMAL}{EXPONENT}"', ':""')
 
 
-def _bind(value: Column, use) -> Column:
-    """Evaluate a costly expression once, however often ``use`` mentions it."""
-    return F.get(F.transform(F.array(value), lambda bound: use(bound)), 0)
+def _numbers(raw: Column, unambiguous: Column) -> Column:
+    """Raw fields as doubles.
+
+    Nearly all records hold only plain decimals, which a single match shows. The others are read
+    again from the same fields of the ``unambiguous`` payload, and checked one by one.
+    """
+
+    def checked(field: Column) -> Column:
+        return F.when(matches(field, f"{PLAIN_DECIMAL}(?:{EXPONENT})?"), field.cast("double"))
 
+    all_plain = matches(F.array_join(raw, ";"), f"{PLAIN_DECIMAL}(?:;{PLAIN_DECIMAL})*+")
+    one_by_one = F.transform(unambiguous, checked)
+    return F.when(all_plain, raw.try_cast("array<double>")).otherwise(one_by_one)
 
-def _struct(names: Sequence[str], field_type: DataType) -> StructType:
-    return StructType([StructField(name, field_type) for name in names])
+
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate a costly expression once, however often ``use`` mentions it."""
+    return F.get(F.transform(F.array(value), use), 0)

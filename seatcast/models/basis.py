@@ -38,6 +38,7 @@ class Basis:
 
     @classmethod
     def empty(cls, features: Sequence[str]) -> Basis:
+        """The basis of a matrix without rows or without features."""
         return cls(tuple(features), 0, np.zeros((0, len(features))), np.zeros(0), np.zeros(0))
 
     @classmethod
@@ -118,12 +119,14 @@ class Basis:
         return entries.select("component", feature, "singular_value", "loading")
 
     def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the components, then a manifest with the feature names."""
         storage.write_table(self.to_frame(spark).coalesce(1), folder)
         described = {"features": self.features, "n_rows": self.n_rows, "rank": self.rank}
         storage.write_manifest(spark, folder, described)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Basis:
+        """Load a stored basis. Refuses one that lacks its manifest or any component."""
         manifest = storage.read_manifest(spark, folder)
         features, rank = tuple(manifest["features"]), manifest["rank"]
         table = collect_bounded(spark.read.parquet(folder), rank, "stored components")

@@ -43,9 +43,11 @@ class Forest:
         return sum(trees.n_nodes for trees in self.rounds.values())
 
     def head(self, n_rounds: int) -> Forest:
+        """The forest as it was after its first boosting rounds."""
         return replace(self, rounds=dict(islice(self.rounds.items(), n_rounds)))
 
     def probability(self, vectors: Column) -> Column:
+        """Each vector's probability of label 1."""
         return probabilities([self], vectors)[0]
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
@@ -68,6 +70,7 @@ def fetch_nodes(nodes: DataFrame, max_nodes: int = ForestSettings.max_nodes) ->
 
 
 def features_read(nodes: pd.DataFrame) -> list[str]:
+    """The sorted names of the features that a node table splits on."""
     return sorted(nodes.loc[nodes["left_node"] != LEAF, "feature"].unique())
 
 

@@ -39,6 +39,7 @@ class Growth:
         return not len(self.open_nodes)
 
     def request(self, margins: Margins, n_rows: int) -> Request:
+        """Describe the open leaves for the next pass, drawing the features that each may use."""
         settings, tree = self.settings, self.trees.tree[self.open_nodes]
         offered = self.tree_features[tree]
         lots = _scramble(self.node_seeds[:, None] + offered.astype(np.uint64))
@@ -59,6 +60,7 @@ class Growth:
         )
 
     def apply(self, splits: np.ndarray) -> None:
+        """Split the open leaves that gain enough, and open those children that may split again."""
         settings, trees = self.settings, self.trees
         trees.value[self.open_nodes] = self._leaf_value(splits["total"])
         trees.cover[self.open_nodes] = splits["total"].imag

@@ -41,6 +41,7 @@ class Grid:
     learning_rate: tuple[float, ...] = (0.01, 0.1, 0.25, 0.5, 0.75, 1.0)
 
     def candidates(self) -> list[Candidate]:
+        """Every distinct combination, in the order that breaks ties."""
         crossed = set(product(self.max_depth, self.gamma, self.learning_rate))
         if not crossed:
             raise ValueError("Every axis of the grid needs at least one value")
@@ -48,6 +49,8 @@ class Grid:
 
 
 class Rung(NamedTuple):
+    """How many candidates a step of the search tries, and the boosting rounds each may use."""
+
     n_candidates: int
     rounds: int
 
@@ -129,6 +132,7 @@ class HalvingSearch:
 
     @property
     def winner(self) -> Trial:
+        """The best trial of the last rung."""
         return next(trial for trial in self.trials if trial.chosen)
 
     def refit(self) -> Fitted:

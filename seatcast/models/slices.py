@@ -45,11 +45,13 @@ class Slice(NamedTuple):
         return values
 
     def to_batch(self) -> pa.RecordBatch:
+        """The slice as one row of ``SLICE_SCHEMA``."""
         family, *arrays = self
         return pa.record_batch([[family], *([a.tobytes()] for a in arrays)], names=self._fields)
 
 
 def read_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[Slice]:
+    """The slices in a partition of ``SLICE_SCHEMA`` rows."""
     for batch in batches:
         for row in batch.to_pylist():
             n_rows = len(row["labels"])

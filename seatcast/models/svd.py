@@ -54,6 +54,7 @@ class MatrixFactor:
 
     @classmethod
     def of(cls, matrix: DataFrame, features: Sequence[str]) -> MatrixFactor:
+        """Factor a matrix in one pass."""
         side = len(features) + 1
         triangle = reduce_matrix(
             matrix.select("features"), len(features), _factor_rows, _factor_stack, 8 * side**2
@@ -71,6 +72,7 @@ class MatrixFactor:
         return MatrixFactor(self.features, _factor_stack([self.triangle, other.triangle]))
 
     def basis(self, max_rank: int = MAX_RANK) -> Basis:
+        """The matrix's leading components, which are those of its factor."""
         if not (self.n_rows and self.features):
             return Basis.empty(self.features)
         _, singular_values, vectors = np.linalg.svd(self.triangle[:, 1:], full_matrices=False)

@@ -57,6 +57,7 @@ def leaf_level(
 
 
 def stacked(*levels: Trees) -> Trees:
+    """Consecutive levels as one set of trees."""
     return Trees(*map(np.concatenate, zip(*levels, strict=True)))
 
 

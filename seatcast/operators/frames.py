@@ -21,6 +21,7 @@ class TooLargeError(ValueError):
 
 
 def require_columns(rows: DataFrame, required: Iterable[str], description: str) -> None:
+    """Fail with the names of all missing columns, calling the frame by its ``description``."""
     present = set(rows.columns)
     missing = [name for name in required if name not in present]
     if missing:
@@ -35,6 +36,15 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def one_partition_per_core(rows: DataFrame) -> DataFrame:
+    """Merge partitions without a shuffle, ahead of an aggregate that builds sketches.
+
+    One task merges a group's sketches from all partitions, so their number must not grow with
+    the data.
+    """
+    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 

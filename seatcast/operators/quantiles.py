@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatcast.functions.columns import constant_array
-from seatcast.operators.frames import collect_bounded, local_frame
+from seatcast.operators.frames import collect_bounded, local_frame, one_partition_per_core
 from seatcast.operators.ranking import running_totals
 
 SKETCH_ACCURACY = 10_000
@@ -57,7 +57,8 @@ def order_statistics(
     """
     cells = cells.where(F.col("value").isNotNull() & ~F.isnan("value"))
     fractions = [step / SKETCH_STEPS for step in range(1, SKETCH_STEPS)]
-    sketches = cells.groupBy("series").agg(
+    by_core = one_partition_per_core(cells)
+    sketches = by_core.groupBy("series").agg(
         F.count("*").alias("count"),
         sketch_quantiles(F.col("value").cast("double"), fractions, SKETCH_ACCURACY).alias("edges"),
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from seatcast.functions.columns import constant_array
 from seatcast.functions.numbers import nan_to_null
 from seatcast.operators.frames import union_all
-from seatcast.operators.packing import values_of
+from seatcast.operators.packing import packed_variables, values_of
 
 STRIP_WIDTH = 96
 
@@ -33,8 +33,11 @@ def cells_in_strips(table: DataFrame, variables: Sequence[str]) -> DataFrame:
     """The same ``position`` and ``value`` rows, with each task reading only a strip of columns.
 
     Spark sorts a task's input once it holds more than 128 sketches or other object aggregates.
-    Strips stay below that, and with a columnar file they read no column twice.
+    Strips stay below that, and with a columnar file they read no column twice. A packed table
+    would be read whole for each strip, so it is not divided.
     """
+    if packed_variables(table) is not None:
+        return cells(table, variables)
     return union_all(
         cells(table, variables[start : start + STRIP_WIDTH]).withColumn(
             "position", F.col("position") + start

@@ -165,6 +165,7 @@ class GrowingDecomposition:
         return True
 
     def basis(self, max_rank: int = MAX_RANK) -> Basis:
+        """The components of all the stored years together."""
         if not (folders := self._stored()):
             raise storage.IncompleteOutputError(f"No year has been added to {self.folder}")
         factors = (MatrixFactor.load(self.spark, folder) for folder in folders)

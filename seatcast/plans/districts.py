@@ -23,6 +23,7 @@ CODE_WIDTH = 2
 
 
 def is_covered() -> Column:
+    """Whether ``state`` is the code of a state or the District of Columbia."""
     return F.col("state").isin(*COVERED_STATES)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from seatcast.models.histograms import GAIN_TOLERANCE
 from seatcast.models.settings import ForestSettings
 from seatcast.operators import wide
-from seatcast.operators.frames import local_frame
+from seatcast.operators.frames import local_frame, one_partition_per_core
 from seatcast.operators.quantiles import quantile_cuts, sketch_quantiles, with_bin
 from seatcast.operators.roc import exact_auc
 from seatcast.plans.districts import TEST_YEAR, TRAIN_YEAR, in_years
@@ -73,7 +73,7 @@ def sketched_cuts(
     """Every feature's cuts from one pass, each within 0.05% of its rank."""
     fractions = [step / max_bins for step in range(1, max_bins)]
     sketched = (
-        wide.cells(rows, features)
+        wide.cells(one_partition_per_core(rows), features)
         .groupBy("position")
         .agg(
             F.count("value").alias("n_rows"),

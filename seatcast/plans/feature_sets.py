@@ -23,6 +23,7 @@ SPLIT_SEED = 2
 
 
 def score_columns(rank: int) -> tuple[str, ...]:
+    """The column names of the first ``rank`` component scores."""
     return tuple(f"c{index}" for index in range(rank))
 
 

@@ -24,6 +24,7 @@ def party_code() -> Column:
 
 
 def is_rep() -> Column:
+    """Whether a line's party counts as label 1; null for a null party."""
     return F.col("party").startswith(LABEL_PARTY)
 
 

@@ -183,6 +183,7 @@ class PollAverageTable:
         return self.table.merge(totals, delivery, _combine_totals)
 
     def averages(self) -> DataFrame:
+        """The current averages, each with the last delivery that added to it."""
         stored = _with_mean(self.table.read())
         return stored.select(*RACE_PARTY, "end_date", "n_answers", "pct", "last_delivery")
 

@@ -41,6 +41,7 @@ def identify(records: DataFrame) -> DataFrame:
 
 
 def usable(identified: DataFrame) -> DataFrame:
+    """The records that are well formed and name their district."""
     return identified.where(_is_usable()).drop("status")
 
 
@@ -59,11 +60,8 @@ def newest(records: DataFrame) -> DataFrame:
 
 def with_values(records: DataFrame, variables: Sequence[str]) -> DataFrame:
     """Replace ``payload`` by ``values``: each variable's number, or null where it has none."""
-    fields = ", ".join(f"fields.v{index}" for index in range(len(variables)))
-    raw = F.expr(f"CAST(array({fields}) AS ARRAY<STRING>)")
-    parsed = records.withColumn("fields", payloads.raw_fields(F.col("payload"), variables))
-    listed = parsed.withColumn("values", raw).drop("fields", "payload")
-    return listed.withColumn("values", payloads.numbers_of(F.col("values")))
+    values = payloads.numbers_at(F.col("payload"), variables)
+    return records.withColumn("values", values).drop("payload")
 
 
 def validate(

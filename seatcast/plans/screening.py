@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from seatcast.functions.columns import constant_array
 from seatcast.operators import wide
 from seatcast.operators.encoding import missing_flag, zero_filled
-from seatcast.operators.frames import union_tagged
+from seatcast.operators.frames import one_partition_per_core, union_tagged
 from seatcast.operators.packing import values_of
 from seatcast.operators.quantiles import sketch_quantiles
 from seatcast.plans.districts import covered, in_years
@@ -123,7 +123,7 @@ def variable_percentiles(snapshots: Snapshots, percents: Sequence[int] = PERCENT
 
     def for_table(table: DataFrame, variables: Sequence[str]) -> DataFrame:
         return (
-            wide.cells_in_strips(table, variables)
+            wide.cells_in_strips(one_partition_per_core(table), variables)
             .where(~wide.is_bad_cell())
             .groupBy("position")
             .agg(F.count("*").alias("n_values"), sketch.alias("values"))

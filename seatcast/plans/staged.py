@@ -30,6 +30,8 @@ STAGES = {"preprocess": SPLITS, "train": ("train",), "evaluate": ("test",)}
 
 
 class StageOutcome(NamedTuple):
+    """Whether a stage ``ran`` or was ``reused``, and the number of rows that it works on."""
+
     stage: str
     action: str
     n_rows: int
@@ -102,6 +104,7 @@ class StagedRun:
         return self.spark.read.parquet(self._path("train/predictions"))
 
     def training_metrics(self) -> DataFrame:
+        """The confusion counts and rates of the train and validation rows."""
         return self.spark.read.parquet(self._path("train/metrics"))
 
     def report(self) -> DataFrame:

@@ -17,6 +17,8 @@ VERSION_FOLDER = re.compile(rf"(.*/v(\d+)-batch(\d+)-(full|changes))/{storage.SU
 
 
 class Version(NamedTuple):
+    """A completely stored batch: the whole table, or only the rows that it changed."""
+
     number: int
     batch: int
     is_full: bool

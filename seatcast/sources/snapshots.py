@@ -8,15 +8,14 @@ from pyspark.sql import functions as F
 from seatcast.functions.columns import quoted
 from seatcast.operators.packing import VALUES, packed_column, packed_variables
 
-# Columns that place or name an area rather than measure it: those of the survey API, followed by
-# the geography fields of bulk extracts.
+# The fields of survey extracts and of the survey API that place or name an area rather than
+# measure it, spelt as ``column_name`` gives them.
 CONTEXT_COLUMNS = frozenset(
     """
-    geo_id state congressional_district name_e name_m
-    gisjoin year stusab regiona divisiona statea countya cousuba placea tracta blkgrpa concita
-    aianhha res_onlya trusta aihhtli aitscea anrca cbsaa csaa metdiva nectaa cnectaa nectadiva
-    uaa cdcurra sldua sldla zcta5a submcda sdelma sdseca sdunia pci pumaa geoid bttra btbga
-    tl_geo_id aitsa
+    gisjoin year stusab regiona divisiona state statea countya cousuba placea tracta blkgrpa
+    concita aianhha res_onlya trusta aihhtli aitscea anrca cbsaa csaa metdiva nectaa cnectaa
+    nectadiva uaa cdcurra sldua sldla zcta5a submcda sdelma sdseca sdunia pci pumaa geoid bttra
+    btbga name_e geo_id tl_geo_id name_m aitsa congressional_district
     """.split()
 )
 

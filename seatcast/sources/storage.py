@@ -43,11 +43,13 @@ class RollingCheckpoint:
         self.rows = checkpoint(rows)
 
     def advance(self, rows: DataFrame) -> None:
+        """Make ``rows``, which may be computed from the current state, the new state."""
         successor = checkpoint(rows)
         self.close()
         self.rows = successor
 
     def close(self) -> None:
+        """Remove the files of the checkpoint that this object made last."""
         own_files = self.rows._jdf.logicalPlan().rdd().getCheckpointFile().get()
         system, path = _locate(self.rows.sparkSession, own_files)
         system.delete(path, True)

@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField, StructType
 
-from seatcast.operators.frames import require_columns
+from seatcast.operators.frames import local_frame, require_columns
 from seatcast.operators.packing import packed_variables
 from seatcast.session import map_concurrently
 from seatcast.sources import storage
 from seatcast.sources.csv_files import read_csv
 from seatcast.sources.snapshots import column_name, packed
+from seatcast.sources.states import STATE_CODES
 
 SCHEMAS = {
     "house_polls": """
@@ -36,6 +37,7 @@ SCHEMAS = {
         prediction_id bigint, model_id bigint, split string, fold int, label int,
         probability double, scored_at timestamp""",
 }
+FORMATS = ("parquet", "csv")
 SNAPSHOT_PREFIX = "snapshot_"
 SNAPSHOT_KEYS = "geo_id string, state bigint"
 MAX_PLANNED_COLUMNS = 1_000
@@ -47,34 +49,26 @@ def snapshot_name(year: int) -> str:
 
 @dataclass(frozen=True)
 class Tables:
-    """A folder of inputs, each a file or folder named ``<table>.parquet`` or ``<table>.csv``."""
+    """A folder of inputs, each a file or folder named ``<table>.parquet`` or ``<table>.csv``.
+
+    Only ``state_codes`` may be absent, in which case the standard codes apply.
+    """
 
     spark: SparkSession
     folder: str
 
     def __getitem__(self, name: str) -> DataFrame:
         """Read a table with its declared types. Further columns pass through."""
-        is_snapshot = name.startswith(SNAPSHOT_PREFIX)
-        declared = StructType.fromDDL(SNAPSHOT_KEYS if is_snapshot else SCHEMAS[name])
-        if self.is_csv(name):
-            text = read_csv(self.spark, self.location(name, "csv"))
-            found = packed(text) if is_snapshot else text.toDF(*map(column_name, text.columns))
-            require_columns(found, declared.names, name)
-            return found.withColumns({field.name: _parsed(field) for field in declared})
-        found = self.spark.read.parquet(self.location(name))
-        require_columns(found, declared.names, name)
-        if is_snapshot:
-            return found if packed_variables(found) is None else packed(found)
-        fields = [declared[f.name] if f.name in declared.names else f for f in found.schema]
-        return self.spark.read.schema(StructType(fields)).parquet(self.location(name))
+        if name == "state_codes" and not self._formats(name):
+            return local_frame(self.spark, STATE_CODES, SCHEMAS[name])
+        return self._read_csv(name) if self.is_csv(name) else self._read_parquet(name)
 
     def read(self, *names: str) -> list[DataFrame]:
         return [self[name] for name in names]
 
     def schema(self, name: str) -> StructType:
         """A table's declared columns. A snapshot's are those that it was stored with."""
-        is_snapshot = name.startswith(SNAPSHOT_PREFIX)
-        return self[name].schema if is_snapshot else StructType.fromDDL(SCHEMAS[name])
+        return self[name].schema if _is_snapshot(name) else _declared(name)
 
     def snapshot(self, year: int) -> DataFrame:
         """A year's survey snapshot, ready for several passes.
@@ -94,10 +88,35 @@ class Tables:
         return f"{self.folder}/{name}.{extension}"
 
     def is_csv(self, name: str) -> bool:
-        for extension in ("parquet", "csv"):
-            if storage.exists(self.spark, self.location(name, extension)):
-                return extension == "csv"
-        raise FileNotFoundError(f"{self.folder} has neither {name}.parquet nor {name}.csv")
+        """Whether a table is read from CSV. Where both are there, Parquet is preferred."""
+        if not (formats := self._formats(name)):
+            raise FileNotFoundError(f"{self.folder} has neither {name}.parquet nor {name}.csv")
+        return formats[0] == "csv"
+
+    def _formats(self, name: str) -> list[str]:
+        return [kind for kind in FORMATS if storage.exists(self.spark, self.location(name, kind))]
+
+    def _read_csv(self, name: str) -> DataFrame:
+        text, declared = read_csv(self.spark, self.location(name, "csv")), _declared(name)
+        found = packed(text) if _is_snapshot(name) else text.toDF(*map(column_name, text.columns))
+        require_columns(found, declared.names, name)
+        return found.withColumns({field.name: _parsed(field) for field in declared})
+
+    def _read_parquet(self, name: str) -> DataFrame:
+        found, declared = self.spark.read.parquet(self.location(name)), _declared(name)
+        require_columns(found, declared.names, name)
+        if _is_snapshot(name):
+            return found if packed_variables(found) is None else packed(found)
+        fields = [declared[f.name] if f.name in declared.names else f for f in found.schema]
+        return self.spark.read.schema(StructType(fields)).parquet(self.location(name))
+
+
+def _is_snapshot(name: str) -> bool:
+    return name.startswith(SNAPSHOT_PREFIX)
+
+
+def _declared(name: str) -> StructType:
+    return StructType.fromDDL(SNAPSHOT_KEYS if _is_snapshot(name) else SCHEMAS[name])
 
 
 def _parsed(field: StructField) -> Column:

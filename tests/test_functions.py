@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from datetime import UTC, date, datetime
 
@@ -94,10 +95,19 @@ def test_a_value_is_a_json_number_or_plain_decimal_text(apply):
     expected = [*numbers.values(), *[None] * len(others)]
 
     def by_name(text):
-        return payloads.numbers_of(F.array(payloads.raw_fields(text, ["K"])["v0"]))[0]
+        return payloads.numbers_at(text, ["K"])[0]
 
     def from_all(text):
         return F.try_element_at(payloads.numeric_entries(text, ["k"]), F.lit("K"))
 
     assert apply(by_name, "string", texts) == expected
     assert apply(from_all, "string", texts) == expected
+
+
+def test_thousands_of_values_come_in_the_order_asked_for(apply):
+    text = json.dumps({f"K{number}": number for number in range(20_000)})
+    repeating = text[:-1] + ', "K7": "7.0"}'
+    asked = range(20_006, -1, -7)
+    keys = [f"K{number}" for number in asked]
+    found = apply(lambda payload: payloads.numbers_at(payload, keys), "string", [text, repeating])
+    assert found == [[number if number < 20_000 else None for number in asked]] * 2

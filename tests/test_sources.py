@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from seatcast.operators.frames import MissingColumnsError
 from seatcast.operators.packing import packed_variables, unpacked
+from seatcast.plans.districts import COVERED_STATES
 from seatcast.plans.snapshot_files import store_snapshots
 from seatcast.queries import snapshots
 from seatcast.sources import csv_files, storage, tables
@@ -133,12 +134,17 @@ class TestKeyedTable:
 class TestTables:
     def test_a_missing_table_or_column_is_named(self, spark, frame, tmp_path):
         inputs = Tables(spark, str(tmp_path))
-        with pytest.raises(FileNotFoundError, match="state_codes"):
-            inputs["state_codes"]
+        with pytest.raises(FileNotFoundError, match="house_polls"):
+            inputs["house_polls"]
         frame("state_name string", [("Ashland",)]).write.parquet(inputs.location("state_codes"))
         with pytest.raises(MissingColumnsError, match="state_po, state_fips"):
             inputs["state_codes"]
 
+    def test_the_standard_state_codes_apply_by_default(self, spark, tmp_path):
+        codes = Tables(spark, str(tmp_path))["state_codes"].toPandas()
+        assert list(codes.nunique()) == [57, 57, 57]
+        assert tuple(codes["state_fips"][:51]) == COVERED_STATES
+
     def test_csv_inputs_get_their_declared_types(self, spark, tmp_path):
         lines = ["state_fips,state_po,State Name,x", "NA,AS,Ash,07", "6.0,BR,Bre,", "1.5,FI,Far,"]
         (tmp_path / "state_codes.csv").write_text("\n".join(lines))
