@@ -46,7 +46,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("seatcast").setLevel(logging.INFO)
     try:
-        args.run(Tables(get_session(), args.input), args).show(args.show, truncate=40)
+        inputs = Tables(get_session(dict(args.conf)), args.input)
+        args.run(inputs, args).show(args.show, truncate=40)
     except USER_ERRORS as error:
         print(f"seatcast: {error}", file=sys.stderr)
         return 1
@@ -131,7 +132,10 @@ def _parser() -> ArgumentParser:
         command.add_argument("--input", required=True, metavar="DIR", help="the folder to read")
         command.add_argument("--output", required=True, metavar="DIR", help="the folder to fill")
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
-        command.set_defaults(run=run)
+        command.add_argument(
+            "--conf", type=_spark_setting, action="append", metavar="KEY=VALUE", help="for Spark"
+        )
+        command.set_defaults(run=run, conf=[])
         return command
 
     command = add("ingest", _ingest)
@@ -190,6 +194,13 @@ def _add_forest_options(
             group.add_argument(_flag(name), help=f"default: {value}", **options)
 
 
+def _spark_setting(text: str) -> tuple[str, str]:
+    name, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, not {text}")
+    return name, value
+
+
 def _flag(name: str) -> str:
     return "--" + name.replace("_", "-")
 

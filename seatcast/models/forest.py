@@ -153,24 +153,27 @@ def _node_rows(boost_round: int, trees: Trees, features: Sequence[str]) -> pa.Ta
 
 def _linked(nodes: pd.DataFrame, features: Sequence[str]) -> Trees:
     """Order one boosting round's nodes level by level, with siblings side by side."""
-    statistics = {name: nodes.get(name, np.nan) for name in ("gain", "cover")}
-    by_number = nodes.assign(**statistics).set_index(["tree", "node"], drop=False)
-    position_of = {name: position for position, name in enumerate(features)}
-    rows = by_number[by_number["node"] == 0].sort_index()
-    levels, placed = [], 0
+    field = {name: np.full(len(nodes), np.nan) for name in ("gain", "cover")}
+    field |= {name: nodes[name].to_numpy() for name in nodes}
+    position = pd.Index(features).get_indexer(field["feature"])
+    tree_key = field["tree"].astype(np.int64) << 32
+    by_key = pd.Index(tree_key + field["node"])
+
+    roots = np.flatnonzero(field["node"] == 0)
+    rows, levels, placed = roots[tree_key[roots].argsort()], [], 0
     while len(rows):
-        column = {name: rows[name].to_numpy() for name in rows}
-        depth = len(levels)
-        level = leaf_level(placed, column["tree"], depth, column["leaf_value"], column["cover"])
+        tree, value, cover = (field[name][rows] for name in ("tree", "leaf_value", "cover"))
+        level = leaf_level(placed, tree, len(levels), value, cover)
         placed += len(rows)
-        if placed > len(nodes):
-            raise ValueError("The node table does not describe trees: a node is reached twice")
-        splits = column["left_node"] != LEAF
-        level.feature[splits] = [position_of[name] for name in column["feature"][splits]]
-        level.threshold[splits] = column["threshold"][splits]
-        level.gain[splits] = column["gain"][splits]
-        level.right[splits] = placed + 1 + 2 * np.arange(splits.sum())
+        if placed > len(nodes) or rows.min() < 0:
+            raise ValueError("The node table holds no trees: a node is missing or reached twice")
+        splits = field["left_node"][rows] != LEAF
+        parents = rows[splits]
+        level.feature[splits] = position[parents]
+        level.threshold[splits] = field["threshold"][parents]
+        level.gain[splits] = field["gain"][parents]
+        level.right[splits] = placed + 1 + 2 * np.arange(len(parents))
         levels.append(level)
-        children = np.column_stack([column["left_node"], column["right_node"]])[splits].ravel()
-        rows = by_number.loc[pd.MultiIndex.from_arrays([level.tree[splits].repeat(2), children])]
+        children = np.column_stack([field["left_node"][parents], field["right_node"][parents]])
+        rows = by_key.get_indexer((tree_key[parents, None] + children).ravel())
     return stacked(*levels)

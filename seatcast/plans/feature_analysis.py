@@ -26,6 +26,7 @@ def bin_counts(
     cells = wide.cells(in_years(rows, TRAIN_YEAR, TEST_YEAR), features, ["year", LABEL])
     training_cells = in_years(cells, TRAIN_YEAR).select(F.col("position").alias("series"), "value")
     found = quantile_cuts(training_cells, max_bins)
+    # One row per feature, whatever the number of rows.
     cuts = local_frame(
         rows.sparkSession,
         [(at, found[at].values if at in found else []) for at in range(len(features))],

@@ -68,6 +68,7 @@ def validate(
     records: DataFrame, requested: Mapping[int, Sequence[str]], quarantine_dir: str
 ) -> DataFrame:
     """Give every record a status, compare its keys with those requested; quarantine bad ones."""
+    # One row per year, whose names ``requested_variables`` has checked against a bound.
     by_year = local_frame(records.sparkSession, requested.items(), "year int, names array<string>")
     names = F.coalesce("names", F.array())
     keys = F.when(F.col("status") != "malformed", F.json_object_keys("payload"))

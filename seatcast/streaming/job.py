@@ -12,6 +12,8 @@ from seatcast.session import temporary_settings
 from seatcast.sources.arrivals import replay
 from seatcast.sources.tables import Tables
 
+SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
+
 
 class StreamingJob(ABC):
     """Keeps the table in ``folder`` current, with its progress stored beside it.
@@ -46,7 +48,7 @@ class StreamingJob(ABC):
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job, for instance with ``processingTime="1 minute"``."""
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/progress")
-        with temporary_settings(self.spark, self.settings):
+        with temporary_settings(self.spark, {**_local_width(self.spark), **self.settings}):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -71,3 +73,11 @@ def on_changed_groups(
             changed.write.format("noop").mode("append").save()
 
     return aggregate.writeStream.outputMode("update").foreachBatch(take)
+
+
+def _local_width(spark: SparkSession) -> dict[str, str]:
+    """On one machine, a state store per core instead of Spark's 200, unless a width is set."""
+    context = spark.sparkContext
+    is_unset = spark.conf.get(SHUFFLE_WIDTH, None) is None
+    is_local = context.master.startswith("local")
+    return {SHUFFLE_WIDTH: str(context.defaultParallelism)} if is_unset and is_local else {}

@@ -25,7 +25,7 @@ from seatcast.plans.feature_sets import WITH_POLLS, examples
 from seatcast.plans.training import fit_classifier
 from seatcast.queries import features, training
 from seatcast.sources import storage
-from seatcast.sources.tables import Tables
+from seatcast.sources.tables import SCHEMAS, Tables
 from tests import brute_force
 from tests.support import copy_tables, is_close, pairwise_auc, read_pandas, tuples
 
@@ -233,6 +233,12 @@ class TestBadInput:
         with pytest.raises(storage.IncompleteOutputError):
             Classifier.load(spark, str(tmp_path))
 
+    @pytest.mark.parametrize("right_node", [0, 9])
+    def test_a_tree_with_a_cycle_or_a_missing_child_is_refused(self, frame, right_node):
+        rows = [("m", 0, 0, 0, "x", 1.0, 1, right_node, 0.0), ("m", 0, 0, 1, "", 0.0, -1, -1, 1.0)]
+        with pytest.raises(ValueError, match="missing or reached twice"):
+            Classifier.from_node_table(frame(SCHEMAS["forest_nodes"], rows), "m")
+
     def test_a_forest_of_bare_leaves_reads_no_feature(self, spark, four_rows):
         fitted = fit_classifier(four_rows, ["x"], replace(STUMP, gamma=9))
         loaded = Classifier.from_node_table(fitted.to_node_table(spark, "bare"), "bare")

@@ -60,7 +60,8 @@ def test_a_stream_takes_the_files_that_came_since_its_last_run(spark, run, tmp_p
 
 
 def test_a_query_is_stored_under_its_name(spark, run, awkward, tmp_path):
-    assert run("query", awkward, "log_loss") == 0
+    assert run("query", awkward, "log_loss", "--conf", "seatcast.note=a=b") == 0
+    assert spark.conf.get("seatcast.note") == "a=b"
     stored = spark.read.parquet(f"{tmp_path}/query/log_loss.parquet")
     assert tuples(stored) == tuples(queries.evaluation.log_loss(spark, awkward))
 

@@ -81,3 +81,10 @@ def test_a_table_of_many_files_is_replayed_without_a_copy(spark, awkward, tmp_pa
     assert_final(ContestLeaders, ContestLeaders.backfill(inputs, str(tmp_path)), awkward)
     assert len(finished_batches(tmp_path)) >= REPLAY_BATCHES
     assert not (tmp_path / "inbox").exists()
+
+
+def test_a_job_leaves_the_session_as_it_found_it(spark, awkward, tmp_path):
+    before = spark.conf.getAll
+    DailyMetrics.backfill(Tables(spark, awkward), str(tmp_path))
+    assert spark.conf.getAll == before
+    assert not spark.streams.active
