@@ -83,9 +83,9 @@ class MinHasher:
         """
         by_band, fresh = signatures.view("<u8").T, []
         for band, keys in enumerate(by_band):
-            is_due = bands[pairs[0]] == band
-            fresh.append(pairs[:, is_due])
-            pairs = pairs[:, ~is_due & (keys[pairs[0]] != keys[pairs[1]])]
+            is_due, meet = bands[pairs[0]] == band, keys[pairs[0]] == keys[pairs[1]]
+            fresh.append(pairs[:, is_due & meet])
+            pairs = pairs[:, ~is_due & ~meet]
         pairs = np.concatenate(fresh, axis=1)
 
         agreed = np.zeros(pairs.shape[1], np.int64)
