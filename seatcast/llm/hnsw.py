@@ -71,7 +71,8 @@ class Graph:
 
     def _link_back(self, layer: np.ndarray, nodes: np.ndarray, chosen: np.ndarray) -> None:
         """Make links mutual. A node with too many keeps a diverse choice of them."""
-        rows, slots = np.nonzero(chosen >= 0)
+        is_mutual = (layer[chosen] == nodes[:, None, None]).any(axis=2)
+        rows, slots = np.nonzero((chosen >= 0) & ~is_mutual)
         sources, targets, capacity = nodes[rows], chosen[rows, slots], layer.shape[1]
         nearness = np.einsum("ij,ij->i", self.vectors[sources], self.vectors[targets])
         sources = sources[np.lexsort((-nearness, targets))]
