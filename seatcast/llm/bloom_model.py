@@ -17,7 +17,6 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +26,7 @@ from seatcast.llm.ngrams import START, Ngrams
 from seatcast.llm.shards import (
     TEXT_BYTES_PER_SHARD,
     by_shard,
+    instalments,
     pack,
     settle,
     shard_count,
@@ -146,21 +146,16 @@ class BloomLanguageModel:
             sender = np.full(len(keys), block["shard"][0].as_py())
             return pa.table(pack(keys % n_slices, ngram=keys, block=sender))
 
-        def answer(probes: pa.Table, own: pa.Table) -> pa.Table:
-            keys, senders = unpack(probes, "ngram", "block")
-            stored = BloomFilter.of_slice(own["bits"][0].as_py() if len(own) else build_slice([]))
-            return pa.table(pack(senders, ngram=keys, level=_levels(stored, keys)))
-
         def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
             keys, levels = unpack(answers, "ngram", "level")
             places = pd.Index(keys).get_indexer
             scores = scorer(block["text"].combine_chunks(), lambda asked: levels[places(asked)])
             return pa.table({"text_key": block["text_key"], "score": scores})
 
-        probes = by_shard(by_shard(texts, blocks).applyInArrow(ask, PROBES), n_slices)
-        slices = by_shard(self.slices.select("shard", "bits"), n_slices)
-        answers = by_shard(probes.cogroup(slices).applyInArrow(answer, LEVELS), blocks)
-        scored = by_shard(texts, blocks).cogroup(answers)
+        probes = by_shard(texts, blocks).applyInArrow(ask, PROBES)
+        met = probes.unionByName(self.slices.select("shard", "bits"), allowMissingColumns=True)
+        answers = by_shard(met, n_slices, F.isnull("bits")).applyInArrow(_answer, LEVELS)
+        scored = by_shard(texts, blocks).cogroup(by_shard(answers, blocks))
         key = unused_name(documents, "text_key")
         scores = settle(scored.applyInArrow(finish, SCORES)).toDF(key, "score")
         return documents.drop("score").withColumn(key, text_key()).join(scores, key).drop(key)
@@ -178,27 +173,37 @@ def _count(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Iterat
             yield rows.append_column("is_word", pa.repeat(length == 1, rows.num_rows))
 
 
-def _build_slice(rows: pa.Table) -> pa.Table:
-    def totals(packed: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        keys, counts = unpack(packed, "ngram", "count")
+def _build_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def added(totals: np.ndarray, packed: pa.Table) -> np.ndarray:
+        keys, counts = np.hstack([totals, unpack(packed, "ngram", "count")])
         codes, distinct = pd.factorize(keys)
-        return distinct, np.bincount(codes, counts).astype(np.int64)
-
-    keys, counts = totals(rows)
-    levels = _level_of(counts)
-    bits = build_slice([keys[levels > variant] for variant in range(levels.max())])
-    keys, counts = totals(rows.filter(rows["is_word"]))
-    words = pa.record_batch({"ngram": keys, "count": counts}).filter(pc.not_equal(keys, START))
-    return pa.table(
+        return np.stack([distinct, np.bincount(codes, counts).astype(np.int64)])
+
+    ngrams = words = np.empty((2, 0), np.int64)
+    for rows in instalments(batches):
+        ngrams, words = added(ngrams, rows), added(words, rows.filter(rows["is_word"]))
+    levels = _level_of(ngrams[1])
+    keys, counts = words.compress(words[0] != START, axis=1)
+    listed = pa.StructArray.from_arrays([keys, counts], ["ngram", "count"])
+    yield pa.record_batch(
         {
-            "shard": rows["shard"][:1],
-            "bits": [bits],
-            "words": pa.ListArray.from_arrays([0, len(words)], words.to_struct_array()),
-            "rounded": [_count_at(_level_of(words["count"].to_numpy())).sum()],
+            "shard": rows["shard"][:1].combine_chunks(),
+            "bits": [build_slice([ngrams[0][levels > n] for n in range(levels.max())])],
+            "words": pa.ListArray.from_arrays([0, len(listed)], listed),
+            "rounded": [_count_at(_level_of(counts)).sum()],
         }
     )
 
 
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Probe the slice in the first row for the keys in all others, as they stream by."""
+    stored = None
+    for batch in batches:
+        stored = stored or BloomFilter.of_slice(batch["bits"][0].as_py() or build_slice([]))
+        keys, senders = unpack(batch, "ngram", "block")
+        yield pack(senders, ngram=keys, level=_levels(stored, keys))
+
+
 def _level_of(counts: np.ndarray) -> np.ndarray:
     return np.frexp(counts)[1]
 

@@ -3,11 +3,13 @@
 The table's frequent n-grams are the hot keys of that join. A bounded number of them is broadcast
 and matched where the texts are. All others meet their rows of the table in shards. A Bloom
 filter, if small enough, keeps n-grams that the table lacks out of that shuffle. Neither shortcut
-changes a sum.
+changes a sum. As an n-gram can be rare in the table and yet common in the texts, each stretch of a
+large corpus gets its own copy of the shards.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -15,7 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from seatcast.llm.bloom import BITS_PER_KEY, BloomFilter, build_slice, fetch_slices
@@ -26,6 +28,8 @@ from seatcast.llm.words import small_batches, text_bytes, text_or_empty
 MAX_HOT_NGRAMS = 1_000_000
 MAX_SCREEN_BYTES = 32 << 20
 WEIGHTS_PER_SHARD = 2_000_000
+# At this rate, the copies of a table come to a sixteenth of the size of the texts.
+TEXT_BYTES_PER_COPIED_WEIGHT = 256
 SUMS = ("weight", "matches", "n_tokens", "copies")
 REQUESTS = """shard int, text_key array<long>, ngram array<long>,
     weight array<double>, matches array<long>, n_tokens array<long>, copies array<long>"""
@@ -53,7 +57,9 @@ def with_weight_sums(
     """
     spark = documents.sparkSession
     hot_from, n_rare = _split_by_count(weights, max_hot)
-    shards = max(shard_count(spark, text_bytes(documents)), -(-n_rare // WEIGHTS_PER_SHARD))
+    size = text_bytes(documents)
+    salts = max(1, size // (TEXT_BYTES_PER_COPIED_WEIGHT * max(n_rare, WEIGHTS_PER_SHARD)))
+    shards = math.ceil(max(shard_count(spark, size) / salts, n_rare / WEIGHTS_PER_SHARD))
     hot = weights.where(F.col("count") >= hot_from).select("ngram", "weight").toArrow()
     rare = weights.where(F.col("count") < hot_from).select("ngram", "weight")
     rare = rare.mapInArrow(
@@ -67,9 +73,14 @@ def with_weight_sums(
 
     texts = documents.select(text_key().alias("text_key"), text_or_empty().alias("text"))
     request = partial(_requests, order=order, lower=lower, shortcuts=shortcuts, shards=shards)
+
+    def salted(rows: DataFrame, salt: Column) -> GroupedData:
+        shard = F.col("salt") * shards + F.col("shard")
+        return by_shard(rows.withColumn("salt", salt).withColumn("shard", shard), salts * shards)
+
     subtotals = (
-        by_shard(texts.mapInArrow(request, REQUESTS), shards)
-        .cogroup(by_shard(rare, shards))
+        salted(texts.mapInArrow(request, REQUESTS), F.spark_partition_id() % salts)
+        .cogroup(salted(rare, F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))))
         .applyInArrow(_answer, SUBTOTALS)
     )
     # Repeated rows share a key, and have each added their sums to it.

@@ -7,17 +7,19 @@ input, so that what one task has to hold does not.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 
 from seatcast.llm.arrays import as_lists, offsets_of
 from seatcast.session import temporary_settings
 from seatcast.sources.storage import checkpoint
 
 TEXT_BYTES_PER_SHARD = 8 << 20
+BYTES_PER_INSTALMENT = 32 << 20
 MAX_PARTITIONS = 200_000
 FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -41,14 +43,28 @@ def pack(shards: np.ndarray, **fields: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"shard": filled.astype(np.int32), **arrays})
 
 
-def unpack(rows: pa.Table, *fields: str) -> list[np.ndarray]:
+def unpack(rows: pa.Table | pa.RecordBatch, *fields: str) -> list[np.ndarray]:
     """The named fields of all records in packed rows."""
     return [pc.list_flatten(rows[name]).to_numpy() for name in fields]
 
 
-def by_shard(rows: DataFrame, shards: int) -> GroupedData:
+def by_shard(rows: DataFrame, shards: int, *order: Column) -> GroupedData:
     """Group rows by their ``shard`` column, giving each partition equally many shards."""
-    return rows.repartitionById(min(shards, MAX_PARTITIONS), "shard").groupBy("shard")
+    placed = rows.repartitionById(min(shards, MAX_PARTITIONS), "shard")
+    return placed.sortWithinPartitions("shard", *order).groupBy("shard")
+
+
+def instalments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """A shard's rows in bounded parts. There are several if a key comes from very many tasks."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= BYTES_PER_INSTALMENT:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
 
 
 def settle(rows: DataFrame) -> DataFrame:

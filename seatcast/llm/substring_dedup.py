@@ -6,7 +6,7 @@ window is mistaken for another stays near 1e-13. Each shard finds the first docu
 windows and reports all later ones, whose overlapping windows then merge into maximal spans.
 
 A task settles the repeats inside its own batch first, so a passage that is in every document
-reaches its shard only once per batch.
+reaches its shard only once per batch. The shard in turn holds each window only once.
 """
 
 from __future__ import annotations
@@ -22,7 +22,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatcast.llm.arrays import as_lists, covered, offsets_of, scramble
-from seatcast.llm.shards import by_shard, pack, settle, shard_count, unpack, unused_name
+from seatcast.llm.shards import (
+    by_shard,
+    instalments,
+    pack,
+    settle,
+    shard_count,
+    unpack,
+    unused_name,
+)
 from seatcast.llm.words import (
     Words,
     as_strings,
@@ -67,10 +75,19 @@ def _repeated_windows(documents: DataFrame, width: int) -> DataFrame:
     """Per document with any, the hashes of its windows that an earlier document has."""
     texts = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")).dropna()
     shards = shard_count(documents.sparkSession, text_bytes(texts))
+
+    def later_sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        earliest = np.empty((2, 0), np.int64)
+        for rows in instalments(batches):
+            yield _repeats(*unpack(rows.filter(rows["repeated"]), "window", "doc_id"), shards)
+            undecided = unpack(rows.filter(pc.invert(rows["repeated"])), "window", "doc_id")
+            seen = np.hstack([earliest, undecided])
+            firsts, later = _split_sightings(*seen)
+            yield _repeats(*seen.take(later, axis=1), shards)
+            earliest = seen.take(firsts, axis=1)
+
     sightings = texts.mapInArrow(partial(_sightings, width=width, shards=shards), SIGHTINGS)
-    repeats = by_shard(sightings, shards).applyInArrow(
-        lambda rows: _later_sightings(rows, shards), SIGHTINGS
-    )
+    repeats = by_shard(sightings, shards).applyInArrow(later_sightings, SIGHTINGS)
     return by_shard(repeats, shards).applyInArrow(_by_document, "doc_id long, windows array<long>")
 
 
@@ -88,14 +105,6 @@ def _sightings(
         yield _repeats(windows[later], doc_ids[later], shards)
 
 
-def _later_sightings(rows: pa.Table, shards: int) -> pa.Table:
-    windows, doc_ids = unpack(rows.filter(pc.invert(rows["repeated"])), "window", "doc_id")
-    _, later = _split_sightings(windows, doc_ids)
-    known = unpack(rows.filter(rows["repeated"]), "window", "doc_id")
-    batches = [_repeats(windows[later], doc_ids[later], shards), _repeats(*known, shards)]
-    return pa.Table.from_batches(batches)
-
-
 def _split_sightings(windows: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One sighting of each window in its first document, and all those in later documents."""
     codes, distinct = pd.factorize(windows)

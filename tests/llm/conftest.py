@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seatcast.llm import shards, words
+from seatcast.session import temporary_settings
 from tests.llm.corpora import DOCUMENTS, odd_documents
 
 # Names that the operators give to results or working columns of their own.
@@ -28,6 +30,15 @@ def odd(frame) -> DataFrame:
     return frame(DOCUMENTS, odd_documents()).withColumns(dict.fromkeys(CLASHING, F.lit("mine")))
 
 
+@pytest.fixture
+def in_small_steps(spark, monkeypatch, as_on_a_cluster) -> Iterator[None]:
+    """Makes a few rows take as many batches and instalments as a large corpus would."""
+    monkeypatch.setattr(words, "TEXT_BYTES_PER_STEP", 500)
+    monkeypatch.setattr(shards, "BYTES_PER_INSTALMENT", 2_000)
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        yield
+
+
 @pytest.fixture
 def no_documents(frame) -> DataFrame:
     return frame(DOCUMENTS, [])

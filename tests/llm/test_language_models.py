@@ -80,6 +80,13 @@ class TestKneserNey:
             monkeypatch.setattr(ngram_join, "MAX_SCREEN_BYTES", screen_bytes)
             assert is_close(tuples(model.score(texts(scored), max_hot), "doc_id", *shown), expected)
 
+    def test_a_rare_passage_in_every_text_is_spread_over_copies(self, texts, monkeypatch):
+        model = KneserNeyModel.fit(texts(["seen only once"]))
+        (expected,) = tuples(model.score(texts(["seen only once"])), "perplexity")
+        monkeypatch.setattr(ngram_join, "WEIGHTS_PER_SHARD", 5)
+        scored = model.score(texts(["seen only once"] * 1_000).repartition(6))
+        assert is_close(tuples(scored, "perplexity"), [expected] * 1_000)
+
 
 class TestPerplexityFilter:
     @pytest.fixture
@@ -120,6 +127,7 @@ class TestBloomModel:
         assert stored.contains(keys, variant=2).mean() < 0.015
 
     @pytest.mark.parametrize("order", [2, 3])
+    @pytest.mark.usefixtures("in_small_steps")
     def test_without_false_positives_scores_follow_the_formula(self, texts, order, monkeypatch):
         monkeypatch.setattr(bloom, "BITS_PER_KEY", 4_000)
         training, scored = chained_texts(0, 200), chained_texts(1, 20)
@@ -152,7 +160,7 @@ class TestBloomModel:
         assert forward["base_score"] == pytest.approx(backward["base_score"])
         assert forward["score"] > forward["base_score"] > backward["score"]
 
-    def test_odd_rows_score_alike_whether_or_not_the_filter_is_broadcast(self, odd):
+    def test_odd_rows_score_alike_whether_or_not_the_filter_is_broadcast(self, odd, in_small_steps):
         model = BloomLanguageModel.fit(odd.where("doc_id < 8"))
         scored, routed = model.score(odd), model.score(odd, max_broadcast_bytes=0)
         shown = ("doc_id", "score", "shard", "text_key")

@@ -6,7 +6,6 @@ import random
 
 import pytest
 
-from seatcast.llm import words
 from seatcast.llm.substring_dedup import remove_repeated_passages
 from tests.llm.corpora import odd_documents, words_of
 from tests.support import tuples
@@ -45,8 +44,7 @@ def test_overlapping_windows_merge_and_the_rest_keeps_its_layout(texts):
 
 
 @pytest.mark.parametrize("width", [1, 4, 13])
-def test_texts_of_two_words_that_repeat_everywhere(frame, width, monkeypatch, as_on_a_cluster):
-    monkeypatch.setattr(words, "TEXT_BYTES_PER_STEP", 500)
+def test_texts_of_two_words_that_repeat_everywhere(frame, width, in_small_steps):
     choose = random.Random(width)
     rows = [
         (doc_id, " ".join(choose.choices(["ja", "nö"], k=choose.randint(0, 60))))
