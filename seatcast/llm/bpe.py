@@ -1,7 +1,7 @@
 """Encoding texts as token ids, and decoding them, with a published byte-level BPE vocabulary.
 
-Nothing is shuffled. A task cuts its texts at spaces, normalises and splits each distinct piece
-once, merges the distinct words over a trie, and gathers every text's ids from those. The
+Nothing is shuffled. A task cuts its texts where words end, normalises and splits each distinct
+piece once, merges the distinct words over a trie, and gathers every text's ids from those. The
 ``tokenizers`` library supplies only the vocabulary's own Unicode rules.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -30,6 +30,12 @@ TEXT_BYTES_PER_ENCODING = 16 << 20
 IDS_PER_DECODING = 1 << 19
 # The bytes that stand for themselves in a byte-level vocabulary. The others count on from 256.
 VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+HIDDEN_BYTES = dict(enumerate(sorted(set(range(256)) - set(VISIBLE_BYTES)), start=256))
+WORD_ENDINGS = b".,;:!?\n"
+# A space and small Latin letters, in UTF-8. No usual rule changes or splits these.
+PLAIN_PIECE = re.compile(rb" (?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])++")
+# Has every kind of cut and of plain piece, to try out on a vocabulary's own rules.
+PROBE = "It's 12  o'clock, a.b;c: Yes!\n\nwhy?no\n abcdefghijklmnopqrstuvwxyz ßàéñöøüÿ. 语 x "
 
 
 class BytePairCodec:
@@ -82,23 +88,35 @@ class _Encoder:
         self.special_ids, self.merger = special_ids, merger
         longest_first = sorted(special_ids, key=len, reverse=True)
         self.special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        self.plain_symbols = {byte: chr(code) for code, byte in HIDDEN_BYTES.items()}
+        self.plain_symbols[ord(" ")] = "".join(self._split(" a"))[:-1]
+        pieces = _cut(pa.array([PROBE]))[0].to_pylist()
+        if [word for piece in pieces for word in self._words(piece)] != list(self._split(PROBE)):
+            raise ValueError("The vocabulary splits text in a way that is not supported")
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        pieces, text_offsets = _cut_at_spaces(texts)
+        pieces, text_offsets = _cut(texts)
         return _gather(self._encode_pieces(pieces.dictionary), pieces.indices, text_offsets)
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         numbers: dict[str, int] = {}
         word_numbers, piece_offsets = array("i"), array("i", [0])
-        for piece in pieces.cast(pa.binary()).to_numpy(zero_copy_only=False):
-            for word in self._words(piece.decode(errors="replace")):
+        for piece in pieces.to_numpy(zero_copy_only=False):
+            for word in self._words(piece):
                 word_numbers.append(numbers.setdefault(word, len(numbers)))
             piece_offsets.append(len(word_numbers))
         return _gather(self._encode_words(numbers), np.array(word_numbers), np.array(piece_offsets))
 
-    def _words(self, piece: str) -> Iterator[str]:
+    def _words(self, piece: bytes) -> Iterable[str]:
         """Words in the byte alphabet. That has no space, so a leading one marks a special token."""
-        for part in self.special.split(piece):
+        if not PLAIN_PIECE.fullmatch(piece):
+            return self._split(piece.decode(errors="replace"))
+        if piece.isascii():
+            return (self.plain_symbols[piece[0]] + piece[1:].decode(),)
+        return (piece.decode("latin-1").translate(self.plain_symbols),)
+
+    def _split(self, text: str) -> Iterator[str]:
+        for part in self.special.split(text):
             if part in self.special_ids:
                 yield f" {part}"
             elif part:
@@ -119,13 +137,11 @@ class _Encoder:
 
 class _Decoder:
     def __init__(self, ids: dict[str, int], to_bytes: bool):
-        hidden = sorted(set(range(256)) - set(VISIBLE_BYTES))
-        as_latin_1 = {256 + place: byte for place, byte in enumerate(hidden)}
-        alphabet = {chr(code) for code in (*VISIBLE_BYTES, *as_latin_1)}
+        alphabet = {chr(code) for code in (*VISIBLE_BYTES, *HIDDEN_BYTES)}
         spellings: list[bytes | None] = [None] * (max(ids.values()) + 2)
         for token, number in ids.items():
             if to_bytes and alphabet.issuperset(token):
-                spellings[number] = token.translate(as_latin_1).encode("latin-1")
+                spellings[number] = token.translate(HIDDEN_BYTES).encode("latin-1")
             else:
                 spellings[number] = token.encode()
         self.spellings = pa.array(spellings, pa.binary())
@@ -142,20 +158,24 @@ class _Decoder:
         return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
 
-def _cut_at_spaces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """Pieces that can be encoded apart, and the first piece of each text.
+def _cut(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Pieces of UTF-8 that can be encoded apart, and the first piece of each text.
 
-    A cut goes before a space, unless that may continue a run of white space. Outside ASCII, all
-    white space has two bytes led by C2 or three led by E1 to E3.
+    A cut goes between a small letter and punctuation, and before a space unless that may continue
+    a run of white space. Outside ASCII, that has two bytes led by C2 or three led by E1 to E3.
     """
     data, offsets = utf8_bytes(texts)
     is_cut = np.append(data == 0x20, True)
     is_cut[1:-1] &= data[:-1] > 0x20
     is_cut[2:-1] &= data[:-2] != 0xC2
     is_cut[3:-1] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
+    follows_letter = (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
+    for ending in WORD_ENDINGS:
+        is_cut[1:-1] |= follows_letter & (data[1:] == ending)
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
-    return as_strings(data, cuts).dictionary_encode(), np.searchsorted(cuts, offsets)
+    pieces = as_strings(data, cuts).view(pa.binary())
+    return pieces.dictionary_encode(), np.searchsorted(cuts, offsets)
 
 
 def _gather(ids: pa.ListArray, parts: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
@@ -173,7 +193,9 @@ def _require_supported(settings: dict) -> None:
         unsupported.append(f"the {decoder['type']} decoder")
     for token in settings["added_tokens"]:
         reaches_out = token["single_word"] or token["lstrip"] or token["rstrip"]
-        if reaches_out or " " in token["content"] or token["normalized"] and settings["normalizer"]:
-            unsupported.append(f"the matching rule of {token['content']}")
+        content = token["content"]
+        may_be_missed = content.isalpha() or len(_cut(pa.array([f"a{content}"]))[0]) > 1
+        if reaches_out or may_be_missed or token["normalized"] and settings["normalizer"]:
+            unsupported.append(f"the special token {content!r}")
     if unsupported:
         raise ValueError(f"The vocabulary uses what is not supported: {', '.join(unsupported)}")

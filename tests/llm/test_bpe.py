@@ -19,7 +19,7 @@ from tests.support import plan_text, tuples
 
 # Fragments made up to trip normalisation, splitting and special tokens.
 FRAGMENTS = [
-    *" \n\t\r\x0b\x1c\x85\u00a0\u2003\u3000\u0301'!.1aAsßİΣ语🗳",
+    *"    \n\t\r\x0b\x1c\x85\u00a0\u2003\u3000\u0301'!.,1aAsßàÿ÷İΣ语🗳",
     *("  ", "'ll", "the", "ing", "e\u0301", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"),
 ]
 
@@ -88,7 +88,10 @@ def test_a_shared_prefix_is_encoded_once(monkeypatch):
 def test_vocabularies_that_would_give_other_ids_are_refused():
     with pytest.raises(ValueError, match="ranks before its parts"):
         TrieEncoder({"a": 0, "aa": 1, "aaa": 2}, [("aa", "a"), ("a", "a")])
-    settings = json.loads(definition("word_bpe_49k.json"))
+    settings = json.loads(definition("byte_bpe_50k.json"))
+    settings["pre_tokenizer"]["use_regex"] = False
+    with pytest.raises(ValueError, match="splits text"):
+        BytePairCodec(json.dumps(settings))
     settings["model"]["dropout"] = 0.1
     with pytest.raises(ValueError, match="dropout"):
         BytePairCodec(json.dumps(settings))
