@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -22,11 +22,11 @@ from tokenizers import Tokenizer
 
 from seatcast.llm.arrays import as_lists, offsets_of, portions
 from seatcast.llm.bpe_trie import TrieEncoder
-from seatcast.llm.words import as_strings, text_function, utf8_bytes
+from seatcast.llm.words import as_strings, text_portions, utf8_bytes
 from seatcast.operators.frames import TooLargeError
 
 MAX_DEFINITION_CHARS = 64 << 20
-TEXT_BYTES_PER_ENCODING = 16 << 20
+TEXT_BYTES_PER_TRIE = 16 << 20
 IDS_PER_DECODING = 1 << 19
 # The bytes that stand for themselves in a byte-level vocabulary. The others count on from 256.
 VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
@@ -64,8 +64,16 @@ class BytePairCodec:
 
     def encode(self, text: Column) -> Column:
         """The ids of a whole text; none for null. A special token's text gives its id."""
-        encode = text_function(self._encoder.encode, "array<int>", TEXT_BYTES_PER_ENCODING)
-        return encode(F.coalesce(text.cast("string"), F.lit("")))
+        return self._encoded(text, lambda ids: ids, "array<int>")
+
+    def round_trip(self, text: Column) -> Column:
+        """A struct of a text's ``ids`` and their ``decoded`` text, from one Python worker."""
+        decoder = self._decoder
+
+        def with_decoding(ids: pa.ListArray) -> pa.StructArray:
+            return pa.StructArray.from_arrays([ids, decoder.decode(ids)], ["ids", "decoded"])
+
+        return self._encoded(text, with_decoding, "ids array<int>, decoded string")
 
     def decode(self, ids: Column) -> Column:
         """The text of some ids; empty for null. Null and unknown ids are skipped.
@@ -81,6 +89,16 @@ class BytePairCodec:
 
         return F.arrow_udf(decode, "string")(F.coalesce(ids, F.array().cast("array<int>")))
 
+    def _encoded(self, text: Column, finish: Callable[..., pa.Array], returns: str) -> Column:
+        encoder = self._encoder
+
+        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for batch in batches:
+                for rows in text_portions(batch, TEXT_BYTES_PER_TRIE):
+                    yield from map(finish, encoder.encode(batch[rows]))
+
+        return F.arrow_udf(encode, returns)(F.coalesce(text.cast("string"), F.lit("")))
+
 
 class _Encoder:
     def __init__(self, library: Tokenizer, special_ids: dict[str, int], merger: TrieEncoder):
@@ -94,9 +112,14 @@ class _Encoder:
         if [word for piece in pieces for word in self._words(piece)] != list(self._split(PROBE)):
             raise ValueError("The vocabulary splits text in a way that is not supported")
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        pieces, text_offsets = _cut(texts)
-        return _gather(self._encode_pieces(pieces.dictionary), pieces.indices, text_offsets)
+    def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
+        """The texts' ids in small portions, all of which share the work on their words."""
+        pieces, offsets = zip(*(_cut(texts[rows]) for rows in text_portions(texts)), strict=True)
+        numbered = pa.chunked_array(pieces).dictionary_encode().combine_chunks()
+        ids, start = self._encode_pieces(numbered.dictionary), 0
+        for own in offsets:
+            yield _gather(ids, numbered.indices.slice(start, own[-1]), own)
+            start += own[-1]
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         numbers: dict[str, int] = {}
@@ -158,7 +181,7 @@ class _Decoder:
         return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
 
-def _cut(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+def _cut(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
     """Pieces of UTF-8 that can be encoded apart, and the first piece of each text.
 
     A cut goes between a small letter and punctuation, and before a space unless that may continue
@@ -174,8 +197,7 @@ def _cut(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         is_cut[1:-1] |= follows_letter & (data[1:] == ending)
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
-    pieces = as_strings(data, cuts).view(pa.binary())
-    return pieces.dictionary_encode(), np.searchsorted(cuts, offsets)
+    return as_strings(data, cuts).view(pa.binary()), np.searchsorted(cuts, offsets)
 
 
 def _gather(ids: pa.ListArray, parts: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:

@@ -43,13 +43,14 @@ def tokenize_with_digests(documents: DataFrame, vocabulary: str | None = None) -
     """
     file = vocabulary or Path(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
     codec = BytePairCodec.from_file(file)
-    encoded = with_costly_column(documents, "token_ids", codec.encode(F.col("text"))).drop("text")
-    ids = F.col("token_ids")
-    return encoded.withColumns(
+    encoded = with_costly_column(documents, "token_ids", codec.round_trip(F.col("text")))
+    ids, decoded = F.col("token_ids.ids"), F.col("token_ids.decoded")
+    return encoded.drop("text").withColumns(
         {
+            "token_ids": ids,
             "n_tokens": F.size(ids).cast("long"),
             "ids_sha256": F.sha2(F.array_join(ids.cast("array<string>"), " "), 256),
-            "decoded_sha256": F.sha2(codec.decode(ids), 256),
+            "decoded_sha256": F.sha2(decoded, 256),
         }
     )
 

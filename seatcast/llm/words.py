@@ -36,21 +36,24 @@ def text_bytes(documents: DataFrame) -> int:
     return documents.agg(F.sum(F.octet_length(text_or_empty()))).first()[0] or 0
 
 
+def text_portions(texts: pa.Array, size: int | None = None) -> Iterator[slice]:
+    """Runs of whole, non-null texts of about ``size`` bytes, by default those of one step."""
+    return portions(pc.binary_length(texts).to_numpy(), size or TEXT_BYTES_PER_STEP)
+
+
 def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches by the size of their ``text`` column, so that working arrays stay small."""
     for batch in batches:
-        for rows in portions(pc.binary_length(batch["text"]).to_numpy(), TEXT_BYTES_PER_STEP):
+        for rows in text_portions(batch["text"]):
             yield batch[rows]
 
 
-def text_function(
-    function: Callable[..., pa.Array], returns: str, step: int = TEXT_BYTES_PER_STEP
-) -> Callable[..., Column]:
+def text_function(function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
     """Make a column function of one on Arrow arrays, the first of which holds non-null texts."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for rows in portions(pc.binary_length(batch.field(0)).to_numpy(), step):
+            for rows in text_portions(batch.field(0)):
                 yield function(*batch[rows].flatten())
 
     return lambda *columns: F.arrow_udf(apply, returns)(F.struct(*columns))

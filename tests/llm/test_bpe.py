@@ -38,9 +38,10 @@ def test_ids_and_decoded_texts_equal_the_librarys(texts, name):
 
     ids = [library.encode(text or "", add_special_tokens=False).ids for text in given]
     decoded = library.decode_batch(ids, skip_special_tokens=False)
-    assert tuples(encoded.select("*", codec.decode(F.col("ids")))) == list(
-        zip(range(len(given)), ids, decoded, strict=True)
-    )
+    expected = list(zip(range(len(given)), ids, decoded, strict=True))
+    assert tuples(encoded.select("*", codec.decode(F.col("ids")))) == expected
+    both = texts(given).coalesce(2).withColumn("both", codec.round_trip(F.col("text")))
+    assert tuples(both, "doc_id", "both.*") == expected
     assert name.startswith("word") or decoded == [text or "" for text in given]
     assert "Exchange" not in plan_text(encoded)
 
