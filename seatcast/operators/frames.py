@@ -36,13 +36,10 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def one_partition_per_core(rows: DataFrame) -> DataFrame:
-    """Merge partitions without a shuffle, ahead of an aggregate that builds sketches.
-
-    One task merges a group's sketches from all partitions, so their number must not grow with
-    the data.
-    """
-    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+def fingerprint(rows: DataFrame) -> str:
+    """Stands for a frame's rows, repeats included, whatever their order and partitioning."""
+    hashes = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20, 0)")
+    return "{}:{}".format(*rows.agg(F.count("*"), F.sum(hashes)).first())
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -36,15 +36,20 @@ def summarize_top(
 
 
 def top_rows(
-    rows: DataFrame, keys: Sequence[str], order: str, count_as: str | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    count_as: str | None = None,
+    counts_from: DataFrame | None = None,
 ) -> DataFrame:
     """Every row with its group's greatest ``order``; tied and repeated rows all stay.
 
     Rows with a null key or ``order`` are dropped. ``count_as`` adds the number of such rows.
+    ``counts_from`` is a cheaper frame in which to look for hot keys.
     """
     if count_as:
         tops = summarize_top(rows, keys, order, {count_as: F.count("*")})
     else:
         tops = rows.groupBy(*keys).agg(F.max(order).alias(order))
-    paired = join_skewed(rows, tops.withColumnRenamed(order, "_top"), keys)
+    paired = join_skewed(rows, tops.withColumnRenamed(order, "_top"), keys, counts_from=counts_from)
     return paired.where(F.col(order) == F.col("_top")).drop("_top")

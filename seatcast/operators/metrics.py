@@ -52,11 +52,11 @@ def rate(name: str) -> Column:
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
 
 
-def displayed_rate(name: str) -> Column:
+def displayed_rate(name: str, percent_places: int = 1) -> Column:
     """A rate as people read it: accuracy like ``87.5%``, the others like ``0.60``."""
     numerator, denominator = _as_fraction(name)
     if name == "accuracy":
-        return F.concat(format_ratio(100 * numerator, denominator, 1), F.lit("%"))
+        return F.concat(format_ratio(100 * numerator, denominator, percent_places), F.lit("%"))
     return format_ratio(numerator, denominator, 2)
 
 

@@ -7,7 +7,7 @@ array, whose column metadata lists the names. That survives filters and Parquet
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,13 +39,16 @@ def values_of(table: DataFrame, variables: Sequence[str]) -> Column:
     return F.transform(positions, lambda position: F.get(VALUES, position))
 
 
-def unpacked(table: DataFrame) -> DataFrame:
-    """A table of either layout with a column per variable, as an export needs it."""
+def unpacked(table: DataFrame, whole: Collection[str] = ()) -> DataFrame:
+    """A table of either layout with a column per variable. Packed ``whole`` ones become ints."""
     held = packed_variables(table)
     if held is None:
         return table
     others = (quoted(name) for name in table.columns if name != VALUES)
-    spread = (f"{quoted(VALUES)}[{at}] AS {quoted(n)}" for n, at in _first_positions(held).items())
+    spread = (
+        f"{'int' if name in whole else 'double'}({quoted(VALUES)}[{at}]) AS {quoted(name)}"
+        for name, at in _first_positions(held).items()
+    )
     return table.selectExpr(*others, *spread)
 
 

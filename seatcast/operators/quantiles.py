@@ -11,9 +11,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatcast.functions.columns import constant_array
-from seatcast.operators.frames import collect_bounded, local_frame, one_partition_per_core
+from seatcast.operators.frames import collect_bounded, local_frame
 from seatcast.operators.ranking import running_totals
+from seatcast.operators.sketches import sketch_quantiles
 
 SKETCH_ACCURACY = 10_000
 SKETCH_STEPS = 1_000
@@ -39,11 +39,6 @@ class Brackets(NamedTuple):
     highs: list[float]
 
 
-def sketch_quantiles(value: Column, fractions: Sequence[float], accuracy: int) -> Column:
-    """An aggregate giving an input value per fraction, within ``1 / accuracy`` of its rank."""
-    return F.percentile_approx(value, constant_array(fractions, "double"), accuracy)
-
-
 def order_statistics(
     cells: DataFrame, positions: Callable[[int], Sequence[int]]
 ) -> dict[int, Picked]:
@@ -57,11 +52,7 @@ def order_statistics(
     """
     cells = cells.where(F.col("value").isNotNull() & ~F.isnan("value"))
     fractions = [step / SKETCH_STEPS for step in range(1, SKETCH_STEPS)]
-    by_core = one_partition_per_core(cells)
-    sketches = by_core.groupBy("series").agg(
-        F.count("*").alias("count"),
-        sketch_quantiles(F.col("value").cast("double"), fractions, SKETCH_ACCURACY).alias("edges"),
-    )
+    sketches = sketch_quantiles(cells, "series", fractions, SKETCH_ACCURACY)
     counts, brackets = {}, []
     for sketch in collect_bounded(sketches, MAX_SERIES, "series to rank").to_pylist():
         counts[sketch["series"]] = sketch["count"]
@@ -103,8 +94,8 @@ def with_bin(rows: DataFrame, value: Column, cuts: str, max_cuts: int, name: str
     return rows
 
 
-def _brackets(series: int, count: int, edges: list[float], positions: list[int]) -> Brackets:
-    padded = np.array([-np.inf, *edges, np.inf])
+def _brackets(series: int, count: int, quantiles: list[float], positions: list[int]) -> Brackets:
+    padded = np.array([-np.inf, *quantiles, np.inf])
     shares, slack = np.array(positions) / count, 2 / SKETCH_ACCURACY + 1 / count
     lows = padded.take(np.floor((shares - slack) * SKETCH_STEPS).astype(int), mode="clip")
     highs = padded.take(np.ceil((shares + slack) * SKETCH_STEPS).astype(int), mode="clip")

@@ -25,7 +25,7 @@ Merge = Callable[[list[np.ndarray]], np.ndarray]
 
 def reduce_arrays(
     rows: DataFrame,
-    summarize: Callable[[Iterable[pa.RecordBatch]], Iterator[tuple[int, np.ndarray]]],
+    summarize: Callable[[Iterable[pa.RecordBatch]], Iterator[tuple[int, int, np.ndarray]]],
     merge: Merge,
     summary_bytes: Sequence[int],
     n_parts: int,
@@ -33,11 +33,11 @@ def reduce_arrays(
 ) -> dict[int, np.ndarray]:
     """Per key, ``finish`` of the merged summaries of all partitions.
 
-    ``summarize`` turns a partition into at most one array per key, of that key's
-    ``summary_bytes``. A key's arrays come from ``n_parts`` consecutive partitions. They are merged
-    in partition order, so reruns agree, and in levels, so that no task receives more than
-    ``MAX_MERGED_BYTES`` however many partitions there are. Levels end as soon as all that is left
-    fits ``MAX_FETCHED_BYTES``. Whoever makes the last merge applies ``finish``.
+    ``summarize`` turns a partition into arrays of up to ``summary_bytes``, each with its key and
+    its own number among that key's ``n_parts``. They are merged in that order, so reruns agree,
+    and in levels, so that no task receives more than ``MAX_MERGED_BYTES`` however many parts there
+    are. Levels end as soon as all that is left fits ``MAX_FETCHED_BYTES``. Whoever makes the last
+    merge applies ``finish``.
     """
     fan_in = min(MAX_FAN_IN, max(2, MAX_MERGED_BYTES // max(summary_bytes)))
 
@@ -45,8 +45,7 @@ def reduce_arrays(
         return _packed(key, part, finish(key, summary) if remaining == 1 else summary)
 
     def first_level(batches):
-        part = TaskContext.get().partitionId() % n_parts
-        for key, summary in summarize(batches):
+        for key, part, summary in summarize(batches):
             yield from passed_on(key, part, summary, n_parts).to_batches()
 
     def next_level(summaries: DataFrame, remaining: int) -> DataFrame:
@@ -82,7 +81,7 @@ def reduce_matrix(
             summary = summarize(as_matrix(batch.column(0), width))
             total = summary if total is None else merge([total, summary])
         if total is not None:
-            yield 0, total
+            yield 0, TaskContext.get().partitionId(), total
 
     n_parts = max(1, vectors.rdd.getNumPartitions())
     return reduce_arrays(vectors.toDF("vector"), fold, merge, [summary_bytes], n_parts).get(0)

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatcast.operators.quantiles import sketch_quantiles
 from seatcast.operators.ranking import SLICE, ordered_slices, running_totals, so_far
+from seatcast.operators.sketches import quantile_sketch
 
 
 def exact_auc(rows: DataFrame, groups: Sequence[str], score: str = "probability") -> DataFrame:
@@ -38,7 +38,7 @@ def approximate_auc(
     def stand_ins(label: int) -> Column:
         scores = F.when(F.col("label") == label, F.col(score))
         return F.transform(
-            sketch_quantiles(scores, midpoints, accuracy=4 * steps),
+            quantile_sketch(scores, midpoints, accuracy=4 * steps),
             lambda value: F.struct(F.lit(label).alias("label"), value.alias(score)),
         )
 

@@ -6,13 +6,18 @@ Each finds a few boundary values and returns a plain expression, so the rows are
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seatcast.functions.columns import quoted
 from seatcast.functions.numbers import flag
 from seatcast.operators.quantiles import order_statistics
+from seatcast.sources.storage import checkpoint
+
+COPIES_PER_BLOCK = 100_000
 
 
 def holdout(rows: DataFrame, key: str, share: float, seed: int) -> Column:
@@ -22,10 +27,14 @@ def holdout(rows: DataFrame, key: str, share: float, seed: int) -> Column:
     """
     if not 0 < share <= 1:
         raise ValueError(f"The held-out share must be above 0 and at most 1, not {share}")
-    draw = F.xxhash64(F.lit(seed), F.col(key).cast("bigint"))
-    draws = rows.select(F.lit(0).alias("series"), draw.alias("value"))
-    picked = order_statistics(draws, lambda n: [math.ceil(Fraction(str(share)) * n)])
-    return draw <= picked[0].values[0] if picked else F.lit(False)
+    return _random_rows(rows, key, seed, lambda n: math.ceil(Fraction(str(share)) * n))
+
+
+def at_most(rows: DataFrame, key: str, limit: int, seed: int) -> DataFrame:
+    """All rows, or a random ``limit`` of them if there are more. ``key`` is a unique integer."""
+    if rows.count() <= limit:
+        return rows
+    return checkpoint(rows.where(_random_rows(rows, key, seed, lambda n: limit)))
 
 
 def stratified_fold(rows: DataFrame, key: str, label: str, n_folds: int) -> Column:
@@ -42,3 +51,25 @@ def stratified_fold(rows: DataFrame, key: str, label: str, n_folds: int) -> Colu
         for end in picked.values
     )
     return sum(ends_passed, F.lit(0))
+
+
+def with_row_ids(rows: DataFrame, content: Sequence[str]) -> DataFrame:
+    """Add a ``row_id`` that hashes the ``content`` columns and the row's number among its copies.
+
+    Rows that are equal in ``content`` must be equal in all. Copies are counted before the shuffle
+    and made again in blocks, so that many of them burden no single task.
+    """
+    names = list(map(quoted, rows.columns))
+    counted = rows.groupBy(*names).agg(F.count("*").alias("_copies"))
+    firsts = F.explode(F.sequence(F.lit(1), "_copies", F.lit(COPIES_PER_BLOCK)))
+    blocks = counted.withColumn("_first", firsts).repartition(*names, "_first")
+    numbers = F.sequence("_first", F.least("_copies", F.col("_first") + (COPIES_PER_BLOCK - 1)))
+    row_id = F.xxhash64(F.to_json(F.struct(*map(quoted, sorted(content)))), "_copy")
+    return blocks.withColumn("_copy", F.explode(numbers)).select(row_id.alias("row_id"), *names)
+
+
+def _random_rows(rows: DataFrame, key: str, seed: int, size: Callable[[int], int]) -> Column:
+    draw = F.xxhash64(F.lit(seed), F.col(key).cast("bigint"))
+    draws = rows.select(F.lit(0).alias("series"), draw.alias("value"))
+    picked = order_statistics(draws, lambda n: [size(n)])
+    return draw <= picked[0].values[0] if picked else F.lit(False)

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from seatcast.models.histograms import GAIN_TOLERANCE
 from seatcast.models.settings import ForestSettings
 from seatcast.operators import wide
-from seatcast.operators.frames import local_frame, one_partition_per_core
-from seatcast.operators.quantiles import quantile_cuts, sketch_quantiles, with_bin
+from seatcast.operators.frames import local_frame
+from seatcast.operators.quantiles import quantile_cuts, with_bin
 from seatcast.operators.roc import exact_auc
+from seatcast.operators.sketches import sketch_quantiles
 from seatcast.plans.districts import TEST_YEAR, TRAIN_YEAR, in_years
 from seatcast.plans.feature_sets import LABEL
 
@@ -74,13 +75,9 @@ def sketched_cuts(
     """Every feature's cuts from one pass, each within 0.05% of its rank."""
     fractions = [step / max_bins for step in range(1, max_bins)]
     sketched = (
-        wide.cells(one_partition_per_core(rows), features)
-        .groupBy("position")
-        .agg(
-            F.count("value").alias("n_rows"),
-            sketch_quantiles(F.col("value"), fractions, CUT_SKETCH_ACCURACY).alias("cuts"),
-        )
-        .select("position", "n_rows", F.posexplode("cuts").alias("index", "cut"))
+        sketch_quantiles(wide.cells(rows, features), "position", fractions, CUT_SKETCH_ACCURACY)
+        .withColumnRenamed("count", "n_rows")
+        .select("position", "n_rows", F.posexplode("quantiles").alias("index", "cut"))
         .select("position", (F.col("index") + 1).alias("step"), "n_rows", "cut")
     )
     return _named(sketched, features)

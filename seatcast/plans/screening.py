@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from seatcast.functions.columns import constant_array
 from seatcast.operators import wide
 from seatcast.operators.encoding import missing_flag, zero_filled
-from seatcast.operators.frames import one_partition_per_core, union_tagged
+from seatcast.operators.frames import union_tagged
 from seatcast.operators.packing import values_of
-from seatcast.operators.quantiles import sketch_quantiles
+from seatcast.operators.sketches import sketch_quantiles
 from seatcast.plans.districts import covered, in_years
 from seatcast.sources import storage
 from seatcast.sources.snapshots import variables_of
@@ -118,15 +118,14 @@ def state_means(snapshots: Snapshots) -> DataFrame:
 
 def variable_percentiles(snapshots: Snapshots, percents: Sequence[int] = PERCENTS) -> DataFrame:
     """Sketched percentiles of each variable's good cells, within 0.2% of their ranks."""
-    sketch = sketch_quantiles(F.col("value"), [p / 100 for p in percents], PERCENTILE_ACCURACY)
-    by_percent = F.map_from_arrays(constant_array(percents, "int"), "values")
+    fractions = [percent / 100 for percent in percents]
+    by_percent = F.map_from_arrays(constant_array(percents, "int"), "quantiles")
 
     def for_table(table: DataFrame, variables: Sequence[str]) -> DataFrame:
+        good = wide.cells_in_strips(table, variables).where(~wide.is_bad_cell())
         return (
-            wide.cells_in_strips(one_partition_per_core(table), variables)
-            .where(~wide.is_bad_cell())
-            .groupBy("position")
-            .agg(F.count("*").alias("n_values"), sketch.alias("values"))
+            sketch_quantiles(good, "position", fractions, PERCENTILE_ACCURACY)
+            .withColumnRenamed("count", "n_values")
             .select("*", F.explode(by_percent).alias("percent", "value"))
             .select(wide.variable_name(variables), "percent", "n_values", "value")
         )

@@ -218,7 +218,7 @@ class TestReduction:
 
         def by_parity(batches):
             ids = np.concatenate([batch["id"].to_numpy() for batch in batches])
-            return ((parity, ids[ids % 2 == parity]) for parity in (0, 1))
+            return ((parity, ids[0] // len(ids), ids[ids % 2 == parity]) for parity in (0, 1))
 
         rows = spark.range(0, 44, 1, n_parts)
         found = reduction.reduce_arrays(

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import math
+
 import pandas as pd
 import pytest
 
+from seatcast.operators import sketches
+from seatcast.operators.quantiles import quantile_cuts
 from seatcast.plans.feature_sets import WITH_POLLS
 from seatcast.queries import evaluation, features, snapshots
 from seatcast.queries.evaluation_sql import SCORABLE, area_by_ranks
 from tests.brute_force import STATES
-from tests.support import duckdb_over, read_pandas, tuples
+from tests.support import duckdb_over, plan_text, read_pandas, tuples
 
 
 def assert_near_rank(values: pd.Series, value: float, share: float, error: float) -> None:
@@ -43,6 +47,22 @@ def test_bin_cuts(spark, folder):
         assert_near_rank(rows[feature], cut, step / 48, error=0.0005)
 
 
+def test_a_wide_scan_is_sketched_as_it_is_and_merged_in_levels(spark, monkeypatch):
+    cells = spark.range(0, 60_000, 1, 20).selectExpr("int(id % 2) AS series", "sqrt(id) AS value")
+    at_once = quantile_cuts(cells, 48)
+    monkeypatch.setattr(sketches, "MAX_FAN_IN", 3)
+    assert quantile_cuts(cells, 48) == at_once
+
+    sketched = sketches.sketch_quantiles(cells, "series", [0.01, 0.5, 0.7], accuracy=200)
+    plan = plan_text(sketched)
+    assert (plan.count("Coalesce"), plan.count(") FlatMapGroupsInArrow")) == (0, 2)
+    for series, count, quantiles in tuples(sketched):
+        values = pd.Series(range(series, 60_000, 2)).map(math.sqrt)
+        assert count == len(values)
+        for share, value in zip([0.01, 0.5, 0.7], quantiles, strict=True):
+            assert_near_rank(values, value, share, error=1 / 200)
+
+
 def test_areas(spark, folder):
     exact = duckdb_over(folder).sql(area_by_ranks(SCORABLE, "model_id", "probability")).fetchall()
     expected = [pytest.approx(row, abs=0.004) for row in sorted(exact)]
