@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatcast.functions.dates import parse_short_date, utc_date, week_start
@@ -40,10 +40,7 @@ def major_party_answers(polls: DataFrame, state_codes: DataFrame) -> DataFrame:
 
 def dated_answers(polls: DataFrame, state_codes: DataFrame) -> DataFrame:
     """The answers that count for an average: those that also name a seat and a real end date."""
-    answers = major_party_answers(polls, state_codes).withColumnRenamed("end_date", "end_text")
-    seated = answers.where(F.col("district").isNotNull())
-    dated = with_costly_column(seated, "end_date", parse_short_date(F.col("end_text")))
-    return dated.where(F.col("end_date").isNotNull())
+    return _with_days(major_party_answers(polls, state_codes))
 
 
 def latest_totals(answers: DataFrame, keys: Sequence[str] = RACE_PARTY) -> DataFrame:
@@ -61,10 +58,12 @@ def latest_averages(answers: DataFrame, keys: Sequence[str] = RACE_PARTY) -> Dat
     return _with_mean(latest_totals(answers, keys))
 
 
-def latest_answers(answers: DataFrame) -> DataFrame:
+def latest_answers(polls: DataFrame, state_codes: DataFrame) -> DataFrame:
     """The answers behind each latest average."""
+    undated = major_party_answers(polls, state_codes)
+    answers = _with_days(undated)
     shown = answers.select(*RACE_PARTY, "end_date", "poll_id", "question_id", "pollster", "pct")
-    return top_rows(shown, RACE_PARTY, "end_date")
+    return top_rows(shown, RACE_PARTY, "end_date", counts_from=undated.select(*RACE_PARTY))
 
 
 def party_shares(answers: DataFrame) -> DataFrame:
@@ -141,7 +140,7 @@ def state_spellings(polls: DataFrame, state_codes: DataFrame) -> DataFrame:
 def load_polls(polls: DataFrame, state_codes: DataFrame, output_dir: str) -> DataFrame:
     """Write usable rows to ``polls`` and the rest to ``quarantine``; count what was written."""
     coded, day = with_state_code(polls, state_codes, "left"), F.col("end_day")
-    dated = with_costly_column(coded, "end_day", parse_short_date(F.col("end_date")))
+    dated = with_costly_column(coded, "end_day", _day(coded, "end_date"))
     status = (
         F.when(F.col("state_po").isNull(), "unknown_state")
         .when(F.col("seat_number").isNull(), "no_seat")
@@ -175,7 +174,7 @@ class PollAverageTable:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = KeyedTable(spark, folder, RACE_PARTY)
+        self.table = KeyedTable(spark, folder, RACE_PARTY, period="cycle")
 
     def absorb(self, answers: DataFrame, delivery: int) -> bool:
         """Merge in a delivery of ``dated_answers``. Returns False if it was applied before."""
@@ -188,6 +187,17 @@ class PollAverageTable:
         return stored.select(*RACE_PARTY, "end_date", "n_answers", "pct", "last_delivery")
 
 
+def _with_days(answers: DataFrame) -> DataFrame:
+    seated = answers.withColumnRenamed("end_date", "end_text").where(F.col("district").isNotNull())
+    dated = with_costly_column(seated, "end_date", _day(seated, "end_text"))
+    return dated.where(F.col("end_date").isNotNull())
+
+
+def _day(polls: DataFrame, name: str) -> Column:
+    """Imported polls have dates already, and raw ones have text."""
+    return F.col(name) if (name, "date") in polls.dtypes else parse_short_date(F.col(name))
+
+
 def _combine_totals(totals: DataFrame) -> DataFrame:
     sums = {name: F.sum(name) for name in ("n_answers", "pct_sum", "pct_count")}
     return summarize_top(

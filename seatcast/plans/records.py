@@ -122,8 +122,9 @@ def ingest(
         def build(year: int) -> None:
             variables = requested.get(year, [])
             identified = identify(records.where(F.col("year") == year))
-            storage.write_table(unusable(identified).distinct(), f"{output_dir}/quarantine_{year}")
-            districts = newest(with_values(usable(identified), variables))
+            parsed = storage.checkpoint(_values_or_payload(identified, variables))
+            storage.write_table(unusable(parsed).distinct(), f"{output_dir}/quarantine_{year}")
+            districts = newest(usable(parsed).drop("payload"))
             values = packed_column(F.col("values"), variables)
             storage.write_table(districts.select("geo_id", "state", values), folders[year])
 
@@ -145,6 +146,13 @@ def snapshot_cells(spark: SparkSession, snapshots: Mapping[int, DataFrame]) -> D
     return union_all([local_frame(spark, [], schema), *by_year])
 
 
+def _values_or_payload(identified: DataFrame, variables: Sequence[str]) -> DataFrame:
+    """All that is still needed of each payload, so that none has to be read twice."""
+    values = F.when(_is_usable(), payloads.numbers_at(F.col("payload"), variables))
+    payload = F.when(~_is_usable(), F.col("payload"))
+    return identified.withColumns({"values": values, "payload": payload})
+
+
 def _is_usable() -> Column:
     return F.col("status") == "usable"
 

@@ -16,7 +16,7 @@ def latest_poll_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_poll_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers that make up each latest average, for tracing a surprising one."""
-    return polls.latest_answers(_answers(spark, data_dir))
+    return polls.latest_answers(*Tables(spark, data_dir).read("house_polls", "state_codes"))
 
 
 def poll_margin_by_race(spark: SparkSession, data_dir: str) -> DataFrame:

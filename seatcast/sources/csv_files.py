@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seatcast.functions.columns import quoted
-from seatcast.sources.storage import replacing_writer
+from seatcast.sources import storage
 
 DIALECT = {
     "header": True,
@@ -18,6 +18,7 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 MAX_COLUMNS = 100_000
+LEAST_SHARED_BYTES = 16 << 20
 
 # An empty field is always read as null. Naming a null marker made of Unicode non-characters stops
 # Spark from reading the quoted empty text "" as null too.
@@ -33,7 +34,7 @@ def write_csv(
     rows: DataFrame, folder: str, partition_by: Sequence[str] = (), encoding: str = "UTF-8"
 ) -> None:
     """Write CSV with a header, in place of any earlier output. Nulls become empty fields."""
-    writer = replacing_writer(rows, folder).partitionBy(*partition_by)
+    writer = storage.replacing_writer(rows, folder).partitionBy(*partition_by)
     writer.options(**DIALECT, encoding=encoding).csv(folder)
 
 
@@ -44,16 +45,21 @@ def read_csv(
     *,
     infer_types: bool = False,
     encoding: str = "UTF-8",
+    multi_line: bool | None = None,
 ) -> DataFrame:
     """Read CSV with a header, failing on a malformed line or a header that contradicts ``schema``.
 
     Without a schema, columns are text unless ``infer_types`` asks for a pass over all rows.
-    Fields may hold line breaks, so Spark reads each file in one task: deliver many files.
+    Several tasks can share a file only if no field holds a line break. Unless ``multi_line`` says
+    whether one does, a quick parallel scan finds that out for input that is worth sharing.
     """
+    if multi_line is None:
+        is_small = storage.size(spark, location) <= LEAST_SHARED_BYTES
+        multi_line = is_small or _needs_whole_files(spark, location)
     reader = spark.read.options(
         **DIALECT,
         encoding=encoding,
-        multiLine=True,
+        multiLine=multi_line,
         maxColumns=MAX_COLUMNS,
         mode="FAILFAST",
         enforceSchema=False,
@@ -87,6 +93,14 @@ def read_windows_1252(spark: SparkSession, location: str, schema: StructType) ->
     return _map_text(raw, lambda text: F.translate(text, WINDOWS_BYTES, WINDOWS_CHARACTERS))
 
 
+def _needs_whole_files(spark: SparkSession, location: str) -> bool:
+    """Whether a line ends inside quotes, or is all blanks, which a shared read would skip."""
+    line = F.col("value")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    awkward = (quotes % 2 == 1) | line.rlike(r"\A[\x00-\x20]+\z")
+    return spark.read.text(location).where(awkward).count() > 0
+
+
 def _encoded_name(name: str) -> str:
     return name.encode("cp1252", errors="replace").decode("latin-1")
 

@@ -2,107 +2,149 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from seatcast.operators.frames import collect_bounded
 from seatcast.sources import storage
 
-VERSION = "_version"
-VERSION_FOLDER = re.compile(rf"(.*/v(\d+)-batch(\d+)-(full|changes))/{storage.SUCCESS}")
+VERSION, PART = "_version", "_part"
+USUAL_BUCKETS = 8
+MAX_PARTS = 1_000_000
 
 
-class Version(NamedTuple):
-    """A completely stored batch: the whole table, or only the rows that it changed."""
+class State(NamedTuple):
+    """The table after one batch, as its manifest has it.
 
-    number: int
-    batch: int
-    is_full: bool
-    folder: str
+    ``parts`` lists the versions that hold rows of each part, and ``batches`` the first and last
+    number of each run of batches that were applied.
+    """
+
+    version: int
+    buckets: int
+    parts: dict[str, list[int]]
+    batches: list[list[int]]
+    schema: dict | None = None
+
+    def has(self, batch: int) -> bool:
+        return any(first <= batch <= last for first, last in self.batches)
+
+    def batches_with(self, batch: int) -> list[list[int]]:
+        if self.batches and self.batches[-1][1] == batch - 1:
+            return [*self.batches[:-1], [self.batches[-1][0], batch]]
+        return [*self.batches, [batch, batch]]
 
 
 class KeyedTable:
     """One row per non-null key, kept by a single writer.
 
-    A batch writes only its changed rows, to a folder of its own that counts once it is complete.
-    A stop in the middle therefore leaves the previous state readable, and a batch offered again
-    is recognised. Every ``compact_every`` batches the whole table is written instead, so a reader
-    never combines more versions than that.
+    Rows lie in parts, by an optional ``period`` (a key column of numbers or dates) and by a hash
+    bucket of the key. A new table gets a bucket per shuffle partition, if the session sets those.
+
+    A batch reads only the parts that it touches. It writes its changed rows as a new version, which
+    counts once its manifest is complete, so a stop in the middle leaves the previous state
+    readable. A part that is spread over ``compact_every`` versions is rewritten whole. Versions
+    that this object wrote are removed once neither the latest state nor the one before needs them.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, keys: Sequence[str], compact_every: int = 16
+        self,
+        spark: SparkSession,
+        folder: str,
+        keys: Sequence[str],
+        period: str | None = None,
+        compact_every: int = 8,
     ):
-        self.spark = spark
-        self.folder = folder
-        self.keys = list(keys)
+        self.spark, self.folder = spark, folder
+        self.keys, self.period = list(keys), period
         self.compact_every = compact_every
+        self._own = storage.OwnFolders(spark)
 
     def applied_batches(self) -> list[int]:
         """The batches that the table holds, in the order they were applied."""
-        return [version.batch for version in self._versions()]
+        return [batch for first, last in self._state().batches for batch in range(first, last + 1)]
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        live = _live(self._versions())
-        if not live:
+        """The current rows. Only parts with several versions are shuffled."""
+        state = self._state()
+        if state.schema is None:
             raise storage.IncompleteOutputError(f"No batch has been stored in {self.folder}")
-        rows = self._scan(live)
-        return (self._newest(rows) if len(live) > 1 else rows).drop(VERSION)
+        layered = {part for part, versions in state.parts.items() if len(versions) > 1}
+        rows = self._scan(state, state.parts.keys() - layered)
+        return rows.unionByName(self._newest(self._scan(state, layered))).drop(VERSION)
 
     def upsert(self, changes: DataFrame, batch: int) -> bool:
         """Replace or add one row per key. Returns False if the batch was applied before."""
-        versions = self._versions()
-        if any(version.batch == batch for version in versions):
-            return False
-        live = _live(versions)
-        number = versions[-1].number + 1 if versions else 0
-        rows = changes.withColumn(VERSION, F.lit(number))
-        compact = len(live) >= self.compact_every
-        if compact:
-            rows = self._newest(rows.unionByName(self._scan(live, rows.schema)))
-        kind = "full" if compact or not live else "changes"
-        storage.write_table(rows, f"{self.folder}/v{number:08d}-batch{batch}-{kind}")
-        return True
+        return self.merge(changes, batch, combine=None)
 
     def merge(
-        self, summaries: DataFrame, batch: int, combine: Callable[[DataFrame], DataFrame]
+        self, summaries: DataFrame, batch: int, combine: Callable[[DataFrame], DataFrame] | None
     ) -> bool:
         """Fold a batch's one-row-per-key summaries into the stored rows of the same keys.
 
         ``combine`` reduces several rows of a key to one. Returns False if the batch was applied
         before, in which case ``summaries`` is not evaluated.
         """
-        live = _live(self._versions())
-        if not live:
-            return self.upsert(summaries, batch)
-        summaries.persist()
+        state = self._state()
+        if state.has(batch):
+            return False
+        rows = summaries.persist()
         try:
-            schema = summaries.withColumn(VERSION, F.lit(0)).schema
-            touched = self._scan(live, schema).join(summaries, self.keys, "left_semi")
-            stored = self._newest(touched).drop(VERSION)
-            return self.upsert(combine(summaries.unionByName(stored)), batch)
+            parts = rows.select(self._part(state)).distinct()
+            touched = collect_bounded(parts, MAX_PARTS, "parts of a table")[PART].to_pylist()
+            if combine and state.parts.keys() & touched:
+                stored = self._scan(state, touched).join(rows, self.keys, "left_semi")
+                rows = combine(rows.unionByName(self._newest(stored).drop(VERSION)))
+            self._commit(state, rows, touched, batch)
         finally:
             summaries.unpersist()
+        return True
 
-    def _versions(self) -> list[Version]:
-        markers = storage.glob(self.spark, f"{self.folder}/v*/{storage.SUCCESS}")
-        found = filter(None, map(VERSION_FOLDER.fullmatch, markers))
-        return sorted(Version(int(m[2]), int(m[3]), m[4] == "full", m[1]) for m in found)
-
-    def _scan(self, versions: Sequence[Version], schema: StructType | None = None) -> DataFrame:
-        return self.spark.read.load([version.folder for version in versions], "parquet", schema)
+    def _commit(self, before: State, changes: DataFrame, touched: list[str], batch: int) -> None:
+        version = before.version + 1
+        rows = changes.withColumn(VERSION, F.lit(version))
+        layers = {part: before.parts.get(part, []) for part in touched}
+        if full := [part for part in touched if len(layers[part]) >= self.compact_every]:
+            rows = self._newest(rows.unionByName(self._scan(before, full)))
+            layers |= {part: [] for part in full}
+        placed = rows.select("*", self._part(before)).hint("rebalance", PART)
+        storage.write_table(placed, self._own.claim(self._folder(version)), partition_by=[PART])
+
+        parts = before.parts | {part: [*versions, version] for part, versions in layers.items()}
+        schema = before.schema or rows.schema.jsonValue()
+        after = State(version, before.buckets, parts, before.batches_with(batch), schema)
+        storage.write_manifest(self.spark, self._folder(version), after._asdict())
+        needed = {before.version, version}.union(*before.parts.values(), *parts.values())
+        self._own.keep_only(set(map(self._folder, needed)))
+
+    def _state(self) -> State:
+        for folder in reversed(storage.glob(self.spark, f"{self.folder}/v[0-9]*")):
+            if manifest := storage.find_manifest(self.spark, folder):
+                return State(**manifest)
+        buckets = self.spark.conf.get("spark.sql.shuffle.partitions", None) or USUAL_BUCKETS
+        return State(version=-1, buckets=int(buckets), parts={}, batches=[])
+
+    def _folder(self, version: int) -> str:
+        return f"{self.folder}/v{version:010d}"
+
+    def _part(self, state: State) -> Column:
+        # Hashed as text, a key keeps its bucket whichever integer type a batch gives it.
+        bucket = F.pmod(F.xxhash64(F.concat_ws("/", *self.keys)), state.buckets)
+        return F.concat_ws("-", F.lit("p"), *filter(None, [self.period]), bucket).alias(PART)
+
+    def _scan(self, state: State, parts: Iterable[str]) -> DataFrame:
+        folders = [
+            f"{self._folder(version)}/{PART}={part}"
+            for part in parts
+            for version in state.parts.get(part, ())
+        ]
+        reader = self.spark.read.schema(StructType.fromJson(state.schema))
+        return reader.option("recursiveFileLookup", True).parquet(*folders)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = [name for name in rows.columns if name not in self.keys]
         return rows.groupBy(*self.keys).agg(*(F.max_by(v, VERSION).alias(v) for v in values))
-
-
-def _live(versions: Sequence[Version]) -> Sequence[Version]:
-    """The last full version and the changes made since."""
-    start = max((i for i, version in enumerate(versions) if version.is_full), default=0)
-    return versions[start:]

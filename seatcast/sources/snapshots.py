@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType
 
-from seatcast.functions.columns import quoted
+from seatcast.functions.columns import double_array, quoted
 from seatcast.operators.packing import VALUES, packed_column, packed_variables
+from seatcast.sources.formats import CsvFormat, column_name
 
 # The fields of survey extracts and of the survey API that place or name an area rather than
 # measure it, spelt as ``column_name`` gives them.
@@ -26,23 +30,47 @@ def variables_of(snapshot: DataFrame) -> list[str]:
     return sorted(set(snapshot.columns if held is None else held) - CONTEXT_COLUMNS)
 
 
-def column_name(header: str) -> str:
-    """The name under which a delivered column is known: lower case, without blanks."""
-    return header.lower().replace(" ", "_")
-
-
-def packed(snapshot: DataFrame) -> DataFrame:
-    """A delivered snapshot in packed form, under the known names.
+def normalized(snapshot: DataFrame) -> DataFrame:
+    """A snapshot in the layout that it has, under the known names and with numbers for text.
 
-    Text that is no number becomes null. Of names that differ only in case, the first counts.
+    Of names that differ only in case, the first counts. Text is read as in a CSV delivery.
     """
     if (held := packed_variables(snapshot)) is not None:
         return snapshot.withMetadata(VALUES, {"variables": list(map(column_name, held))})
-    headers = sorted(snapshot.columns, key=column_name)
-    context = [header for header in headers if column_name(header) in CONTEXT_COLUMNS]
-    variables = [header for header in headers if column_name(header) not in CONTEXT_COLUMNS]
-    values = F.expr(f"TRY_CAST(array({', '.join(map(quoted, variables))}) AS ARRAY<DOUBLE>)")
-    return snapshot.select(
-        *(F.col(quoted(header)).alias(column_name(header)) for header in context),
-        packed_column(values, list(map(column_name, variables))),
-    )
+    named = under_known_names(snapshot, column_name)
+    numbers = dict.fromkeys(variables_of(named), DoubleType()) | {"state": LongType()}
+    parsed = {
+        name: CsvFormat().parsed_strictly(F.col(quoted(name)), numbers[name], F.lit(name))
+        for name, kind in named.dtypes
+        if kind == "string" and name in numbers
+    }
+    return named.withColumns(parsed) if parsed else named
+
+
+def under_known_names(table: DataFrame, name_of: Callable[[str], str]) -> DataFrame:
+    """Rename all columns. Of those that get the same name, the first stays."""
+    names = list(map(name_of, table.columns))
+    if names == table.columns:
+        return table
+    first = {name: position for position, name in reversed(list(enumerate(names)))}
+    distinct = [name if first[name] == at else f"{name} {at}" for at, name in enumerate(names)]
+    return table.toDF(*distinct).drop(*set(distinct).difference(names))
+
+
+def packed(snapshot: DataFrame) -> DataFrame:
+    """A ``normalized`` snapshot with all its variables in one array."""
+    if packed_variables(snapshot) is not None:
+        return snapshot
+    variables = variables_of(snapshot)
+    return snapshot.select(*_context(snapshot), packed_column(double_array(variables), variables))
+
+
+def packed_texts(snapshot: DataFrame) -> DataFrame:
+    """A snapshot of text columns with all its variables in one array, still as text."""
+    variables = variables_of(snapshot)
+    texts = F.expr(f"CAST(array({', '.join(map(quoted, variables))}) AS ARRAY<STRING>)")
+    return snapshot.select(*_context(snapshot), packed_column(texts, variables))
+
+
+def _context(snapshot: DataFrame) -> list[str]:
+    return [name for name in snapshot.columns if name in CONTEXT_COLUMNS]

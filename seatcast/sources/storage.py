@@ -6,7 +6,7 @@ import json
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -19,6 +19,8 @@ WRITE_OPTIONS = {
     "partitionOverwriteMode": "static",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
 }
+# By default Parquet buffers a hundred rows before it looks at their size.
+LARGE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.enable.dictionary": "false"}
 
 
 class IncompleteOutputError(RuntimeError):
@@ -36,23 +38,31 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-class RollingCheckpoint:
-    """The state of a loop. Each checkpoint is removed once its successor is safely stored."""
+class OwnFolders:
+    """The folders that a loop has made for its state, which are all that it may remove."""
 
-    def __init__(self, rows: DataFrame):
-        self.rows = checkpoint(rows)
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._made: set[str] = set()
 
-    def advance(self, rows: DataFrame) -> None:
-        """Make ``rows``, which may be computed from the current state, the new state."""
-        successor = checkpoint(rows)
-        self.close()
-        self.rows = successor
+    def claim(self, folder: str) -> str:
+        """Note a folder that is about to be written, unless it is there already."""
+        if not exists(self.spark, folder):
+            self._made.add(folder)
+        return folder
 
-    def close(self) -> None:
-        """Remove the files of the checkpoint that this object made last."""
-        own_files = self.rows._jdf.logicalPlan().rdd().getCheckpointFile().get()
-        system, path = _locate(self.rows.sparkSession, own_files)
-        system.delete(path, True)
+    def write(self, rows: DataFrame, label: str) -> str:
+        """Store rows of any size as Parquet in a new scratch folder, and give its name."""
+        folder = self.claim(scratch_dir(self.spark, label))
+        rows.write.options(**LARGE_ROWS).parquet(folder)
+        return folder
+
+    def keep_only(self, needed: Collection[str]) -> None:
+        """Remove all the others."""
+        for folder in self._made.difference(needed):
+            system, path = _locate(self.spark, folder)
+            system.delete(path, True)
+            self._made.remove(folder)
 
 
 def replacing_writer(rows: DataFrame, folder: str) -> DataFrameWriter:
@@ -140,6 +150,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def size(spark: SparkSession, location: str) -> int:
+    """The bytes in a file or under a folder; 0 if there is none."""
+    system, path = _locate(spark, location)
+    return system.getContentSummary(path).getLength() if system.exists(path) else 0
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted locations that match a pattern."""
     system, path = _locate(spark, pattern)

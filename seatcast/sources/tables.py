@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructField, StructType
+from pyspark.sql.types import DataType, DateType, DoubleType, StringType, StructType
 
+from seatcast.functions.columns import constant_array
+from seatcast.functions.dates import parse_short_date
 from seatcast.operators.frames import local_frame, require_columns
-from seatcast.operators.packing import packed_variables
+from seatcast.operators.packing import VALUES, packed_column, packed_variables
 from seatcast.session import map_concurrently
 from seatcast.sources import storage
 from seatcast.sources.csv_files import read_csv
-from seatcast.sources.snapshots import column_name, packed
+from seatcast.sources.formats import CsvFormat
+from seatcast.sources.snapshots import normalized, packed, packed_texts, under_known_names
 from seatcast.sources.states import STATE_CODES
 
 SCHEMAS = {
@@ -36,7 +40,17 @@ SCHEMAS = {
     "prediction_log": """
         prediction_id bigint, model_id bigint, split string, fold int, label int,
         probability double, scored_at timestamp""",
+    "saved_basis": "component int, variable string, loading double",
+    "saved_forest": """
+        boost_round int, tree int, node int, feature string, threshold double,
+        left_node int, right_node int, leaf_value double, cover double""",
 }
+# Declared columns that only some reports read, and that a delivery may therefore lack.
+OPTIONAL_COLUMNS = frozenset(
+    ("poll_id", "question_id", "pollster", "created_at", "writein", "concept", "cover")
+)
+# A poll's last day is M/d/yy text as delivered, and a date once it has been imported.
+END_DATE = "end_date"
 FORMATS = ("parquet", "csv")
 SNAPSHOT_PREFIX = "snapshot_"
 SNAPSHOT_KEYS = "geo_id string, state bigint"
@@ -51,11 +65,13 @@ def snapshot_name(year: int) -> str:
 class Tables:
     """A folder of inputs, each a file or folder named ``<table>.parquet`` or ``<table>.csv``.
 
-    Only ``state_codes`` may be absent, in which case the standard codes apply.
+    Only ``state_codes`` may be absent, in which case the standard codes apply. ``csv_formats``
+    describes, by table, the CSV files that are not in the default format.
     """
 
     spark: SparkSession
     folder: str
+    csv_formats: Mapping[str, CsvFormat] = field(default_factory=dict)
 
     def __getitem__(self, name: str) -> DataFrame:
         """Read a table with its declared types. Further columns pass through."""
@@ -73,7 +89,8 @@ class Tables:
     def snapshot(self, year: int) -> DataFrame:
         """A year's survey snapshot, ready for several passes.
 
-        Text, and a table too wide to plan quickly, is packed and checkpointed first.
+        Text, and a table too wide to plan quickly, is packed and checkpointed first. Names and
+        values are the same in either layout.
         """
         name = snapshot_name(year)
         stored = self[name]
@@ -93,24 +110,61 @@ class Tables:
             raise FileNotFoundError(f"{self.folder} has neither {name}.parquet nor {name}.csv")
         return formats[0] == "csv"
 
+    def csv_tables(self) -> list[str]:
+        """The tables that are there as CSV."""
+        files = storage.glob(self.spark, self.location("*", "csv"))
+        names = (file.rpartition("/")[2].removesuffix(".csv") for file in files)
+        return [name for name in names if name in SCHEMAS or _is_snapshot(name)]
+
+    def csv_format(self, name: str) -> CsvFormat:
+        return self.csv_formats.get(name, CsvFormat())
+
+    def texts(self, name: str) -> DataFrame:
+        """A CSV table under its column names, with every value still text. Snapshots are packed."""
+        csv = self.csv_format(name)
+        delivered = read_csv(self.spark, self.location(name, "csv"), multi_line=csv.multi_line)
+        named = under_known_names(delivered, csv.column_of)
+        require_columns(named, _required(name), name)
+        return packed_texts(named) if _is_snapshot(name) else named
+
     def _formats(self, name: str) -> list[str]:
         return [kind for kind in FORMATS if storage.exists(self.spark, self.location(name, kind))]
 
     def _read_csv(self, name: str) -> DataFrame:
-        text, declared = read_csv(self.spark, self.location(name, "csv")), _declared(name)
-        found = packed(text) if _is_snapshot(name) else text.toDF(*map(column_name, text.columns))
-        require_columns(found, declared.names, name)
-        return found.withColumns({field.name: _parsed(field) for field in declared})
+        texts, csv, kinds = self.texts(name), self.csv_format(name), column_types(name)
+        if END_DATE in kinds and not csv.date_format:
+            del kinds[END_DATE]
+            _require_short_dates(texts, name)
+        parsed = {
+            column: csv.parsed_strictly(F.col(column), kind, F.lit(f"{column} of {name}"))
+            for column, kind in kinds.items()
+            if column in texts.columns and kind != StringType()
+        }
+        if (variables := packed_variables(texts)) is None:
+            return texts.withColumns(parsed)
+        names = constant_array(variables)
+        values = F.transform(VALUES, lambda x, at: csv.parsed_strictly(x, DoubleType(), names[at]))
+        typed = texts.withColumns(parsed)
+        return typed.select(*typed.drop(VALUES).columns, packed_column(values, variables))
 
     def _read_parquet(self, name: str) -> DataFrame:
         found, declared = self.spark.read.parquet(self.location(name)), _declared(name)
-        require_columns(found, declared.names, name)
+        found = normalized(found) if _is_snapshot(name) else found
+        require_columns(found, _required(name), name)
         if _is_snapshot(name):
-            return found if packed_variables(found) is None else packed(found)
-        fields = [declared[f.name] if f.name in declared.names else f for f in found.schema]
+            return found
+        fields = [
+            declared[own.name] if own.name in declared.names and own.dataType != DateType() else own
+            for own in found.schema
+        ]
         return self.spark.read.schema(StructType(fields)).parquet(self.location(name))
 
 
+def column_types(name: str) -> dict[str, DataType]:
+    """The types of a table's declared columns once all text is parsed."""
+    return {f.name: DateType() if f.name == END_DATE else f.dataType for f in _declared(name)}
+
+
 def _is_snapshot(name: str) -> bool:
     return name.startswith(SNAPSHOT_PREFIX)
 
@@ -119,10 +173,12 @@ def _declared(name: str) -> StructType:
     return StructType.fromDDL(SNAPSHOT_KEYS if _is_snapshot(name) else SCHEMAS[name])
 
 
-def _parsed(field: StructField) -> Column:
-    """A text column in its declared type. A value such as ``NA`` that does not fit is missing."""
-    text = F.col(field.name)
-    if isinstance(field.dataType, IntegralType):
-        # pandas writes the whole numbers of a column with gaps as 12.0.
-        text = F.regexp_replace(text, r"\.0+$", "")
-    return text.try_cast(field.dataType)
+def _required(name: str) -> list[str]:
+    return [column for column in _declared(name).names if column not in OPTIONAL_COLUMNS]
+
+
+def _require_short_dates(texts: DataFrame, name: str) -> None:
+    """Single bad dates only cost their rows, but a file in another format would lose them all."""
+    dates = texts.select(END_DATE).where(F.col(END_DATE) != "")
+    if dates.where(parse_short_date(F.col(END_DATE)).isNotNull()).isEmpty() and not dates.isEmpty():
+        raise ValueError(f"No {END_DATE} of {name} is written M/d/yy; name its date_format")

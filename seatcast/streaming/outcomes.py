@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -15,9 +17,9 @@ class ContestLeaders(StreamingJob):
 
     source = "house_outcomes"
 
-    @property
+    @cached_property
     def table(self) -> KeyedTable:
-        return KeyedTable(self.spark, self.table_dir, CONTEST)
+        return KeyedTable(self.spark, self.table_dir, CONTEST, period="year")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         needed = stream.select(*CONTEST, "party", "candidatevotes")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -28,7 +30,7 @@ class PollJob(StreamingJob):
 class LatestPollAverages(PollJob):
     """Each race's latest averages. The stored table is the only state, one row per average."""
 
-    @property
+    @cached_property
     def table(self) -> polls.PollAverageTable:
         return polls.PollAverageTable(self.spark, self.table_dir)
 
@@ -44,9 +46,10 @@ class LatestPollAverages(PollJob):
 class WeeklyPollMeans(PollJob):
     """Mean shares per state and week. State grows with the weeks, not with the answers."""
 
-    @property
+    @cached_property
     def table(self) -> KeyedTable:
-        return KeyedTable(self.spark, self.table_dir, ["cycle", "week_start", "state_po", "party"])
+        keys = ["cycle", "week_start", "state_po", "party"]
+        return KeyedTable(self.spark, self.table_dir, keys, period="cycle")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return on_changed_groups(polls.weekly_means(stream, self.state_codes), self.table.upsert)

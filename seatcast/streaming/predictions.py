@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -51,7 +53,7 @@ class DailyMetrics(StreamingJob):
     source = "prediction_log"
     settings = {"spark.sql.streaming.stateStore.providerClass": ROCKSDB_STORE}
 
-    @property
+    @cached_property
     def table(self) -> KeyedTable:
         return KeyedTable(self.spark, self.table_dir, MODEL_DAY)
 

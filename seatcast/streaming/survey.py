@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,11 +25,11 @@ class NewestRecords(StreamingJob):
 
     source = "survey_records"
 
-    @property
+    @cached_property
     def table(self) -> KeyedTable:
-        return KeyedTable(self.spark, self.table_dir, records.DISTRICT_YEAR)
+        return KeyedTable(self.spark, self.table_dir, records.DISTRICT_YEAR, period="year")
 
-    @property
+    @cached_property
     def quarantine_dir(self) -> str:
         return f"{self.folder}/quarantine"
 
@@ -53,7 +54,7 @@ class FeatureScreen(StreamingJob):
 
     source = snapshot_name(TEST_YEAR)
 
-    @property
+    @cached_property
     def table(self) -> KeyedTable:
         return KeyedTable(self.spark, self.table_dir, ["variable"])
 

@@ -15,9 +15,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from seatcast.models.search import Grid
 from seatcast.sources.tables import SCHEMAS
 
-TABLES = (*SCHEMAS, "snapshot_2020", "snapshot_2022")
+TABLES = (*SCHEMAS.keys() - {"saved_basis", "saved_forest"}, "snapshot_2020", "snapshot_2022")
+SMALL_GRID = Grid(max_depth=(2, 3), gamma=(0.0,), learning_rate=(0.25, 0.5))
 
 
 def sample_dir(scale: str = "sf0.01") -> str:

@@ -13,7 +13,9 @@ pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
 
 @pytest.fixture
-def plan(spark, awkward):
+def plan(spark, awkward, monkeypatch):
+    """A query's whole plan, including what a checkpoint would hide."""
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda rows: rows)
     return lambda name: plan_text(queries.by_name()[name](spark, awkward))
 
 

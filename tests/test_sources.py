@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from itertools import product
 from pathlib import Path
 
+import pandas as pd
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from seatcast.operators.frames import MissingColumnsError
 from seatcast.operators.packing import packed_variables, unpacked
+from seatcast.plans import screening
 from seatcast.plans.districts import COVERED_STATES
 from seatcast.plans.snapshot_files import store_snapshots
 from seatcast.queries import snapshots
+from seatcast.session import temporary_settings
 from seatcast.sources import csv_files, storage, tables
+from seatcast.sources.formats import CsvFormat
 from seatcast.sources.keyed_table import KeyedTable
 from seatcast.sources.tables import Tables
 from tests.support import file_times, leave_cut_off_write, tuples
@@ -35,6 +40,19 @@ class TestCsv:
         with pytest.raises(Exception, match="FAILED_READ_FILE"):
             csv_files.read_csv(spark, str(tmp_path), "a int, b int").collect()
 
+    @pytest.mark.parametrize("breaks", [False, True])
+    def test_tasks_share_a_file_unless_fields_hold_line_breaks(
+        self, spark, frame, tmp_path, monkeypatch, breaks
+    ):
+        monkeypatch.setattr(csv_files, "LEAST_SHARED_BYTES", 0)
+        texts = [text for text in HARD_TEXTS if breaks or not str(text).startswith("x")]
+        rows = frame("id int, name string", enumerate(texts * 50)).coalesce(1)
+        csv_files.write_csv(rows, str(tmp_path))
+        with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+            loaded = csv_files.read_csv(spark, str(tmp_path), rows.schema)
+            assert (loaded.rdd.getNumPartitions() == 1) == breaks
+            assert tuples(loaded) == tuples(rows)
+
     def test_the_written_bytes_are_windows_1252(self, spark, frame, tmp_path):
         rows = frame("name string", [("Zoë’s – €5, Ł🗳",)])
         csv_files.write_windows_1252(rows, str(tmp_path))
@@ -68,17 +86,12 @@ class TestStorage:
         with pytest.raises(storage.IncompleteOutputError):
             storage.read_manifest(spark, str(tmp_path))
 
-    def test_a_rolling_checkpoint_keeps_only_its_latest_state(self, spark):
-        def stored() -> set[Path]:
-            return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/rdd-*"))
-
-        others = stored()
-        state = storage.RollingCheckpoint(spark.range(3))
-        state.advance(state.rows.select(F.col("id") + 1))
-        assert tuples(state.rows) == [(1,), (2,), (3,)]
-        assert len(stored() - others) == 1
-        state.close()
-        assert not stored() - others
+    def test_a_loop_removes_only_folders_that_it_made(self, spark, tmp_path):
+        own = storage.OwnFolders(spark)
+        own.claim(str(tmp_path))
+        first, second = (own.write(spark.range(3), "loop") for _ in range(2))
+        own.keep_only({second})
+        assert [Path(path).exists() for path in (tmp_path, first, second)] == [True, False, True]
 
     def test_a_finished_snapshot_is_reused_without_its_source(self, spark, awkward, tmp_path):
         store = Tables(spark, str(tmp_path))
@@ -112,6 +125,30 @@ class TestKeyedTable:
         assert table.applied_batches() == [1, 2, 3, 4]
         assert tuples(table.read()) == [("a", 3), ("b", 4), ("c", 5)]
 
+    def test_superseded_versions_expire(self, table, add):
+        for batch in range(6):
+            add(batch, {"a": 1})
+        assert tuples(table.read()) == [("a", 6)]
+        assert len(list(Path(table.folder).iterdir())) == 2
+
+    def test_a_batch_reads_only_the_parts_that_it_touches(self, spark, frame, tmp_path):
+        table = KeyedTable(spark, str(tmp_path), ["year", "key"], period="year")
+        rows = frame("year int, key int, n int", product([2020, 2022], range(100), [1]))
+        table.upsert(rows, 0)
+        read = []
+
+        def combine(both):
+            read.extend(both.inputFiles())
+            return both.distinct()
+
+        table.merge(rows.where("year = 2022 and key = 7"), 1, combine)
+        scanned = spark.read.parquet(*read).toPandas()
+        assert set(scanned["year"]) == {2022} and len(scanned) < 25
+        assert tuples(table.read()) == tuples(rows)
+
+    def test_an_empty_batch_counts_as_applied(self, table, add):
+        assert [add(0, {}), add(0, {}), tuples(table.read())] == [True, False, []]
+
     def test_a_null_replaces_a_stored_value(self, frame, table):
         for batch, value in enumerate([1, None]):
             table.upsert(frame("key string, n bigint", [("a", value)]), batch)
@@ -146,10 +183,25 @@ class TestTables:
         assert tuple(codes["state_fips"][:51]) == COVERED_STATES
 
     def test_csv_inputs_get_their_declared_types(self, spark, tmp_path):
-        lines = ["state_fips,state_po,State Name,x", "NA,AS,Ash,07", "6.0,BR,Bre,", "1.5,FI,Far,"]
+        lines = ["state_fips,state_po,State Name,x", "NA,AS,Ash,07", "6.0,BR,Bre,", ",FI,Far,"]
         (tmp_path / "state_codes.csv").write_text("\n".join(lines))
         expected = [(None, "AS", "Ash", "07"), (None, "FI", "Far", None), (6, "BR", "Bre", None)]
-        assert tuples(Tables(spark, str(tmp_path))["state_codes"]) == expected
+        formats = {"state_codes": CsvFormat(null_markers=["NA"])}
+        assert tuples(Tables(spark, str(tmp_path), formats)["state_codes"]) == expected
+        with pytest.raises(PySparkException, match="state_fips of state_codes holds 'NA'"):
+            Tables(spark, str(tmp_path))["state_codes"].collect()
+
+    def test_neither_width_nor_file_format_changes_the_features(self, spark, tmp_path):
+        shared = {f"Q{n:04d}E": [n] for n in range(tables.MAX_PLANNED_COLUMNS - 4)}
+        columns = {"GEO_ID": ["a"], "STATE": ["06"], "NAME_E": [1], "Q Text": ["2.5"], **shared}
+        pd.DataFrame(columns).to_parquet(tmp_path / "snapshot_2018.parquet")
+        pd.DataFrame(columns | {"MORE": [1]}).to_parquet(tmp_path / "snapshot_2020.parquet")
+        pd.DataFrame(columns).to_csv(tmp_path / "snapshot_2022.csv", index=False)
+        years = Tables(spark, str(tmp_path)).snapshots(2018, 2020, 2022)
+        assert [packed_variables(own) is None for own in years.values()] == [True, False, False]
+        matrix = screening.align(years)
+        assert matrix.features == [*map(str.lower, shared), "q_text"]
+        assert tuples(matrix.rows, "state", "features") == [(6, [*range(len(shared)), 2.5])] * 3
 
     def test_a_csv_snapshot_is_packed_under_lower_case_names(self, spark, tmp_path):
         (tmp_path / "snapshot_2020.csv").write_text(
