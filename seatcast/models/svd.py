@@ -121,23 +121,48 @@ def fit_basis_iteratively(
         )
 
     try:
-        moments = reduce_matrix(vectors, width, _moments, _pooled_moments, 24 * (width + 1))
+        moments = column_moments(vectors, width)
         if moments is None or not width:
             return Basis.empty(features)
-        n_rows, means, variances = int(moments[0, 0]), moments[1], moments[2]
-        for squares, components, errors in _eigenpair_estimates(gram_times, width, rank):
-            spreads = np.maximum(squares / n_rows - (components @ means) ** 2, 0)
-            basis = Basis.from_decomposition(
-                features, n_rows, components, np.sqrt(squares), spreads, variances.sum()
-            )
-            needed = rank if share is None else basis.explaining(share).rank + 1
-            if np.all(errors[:needed] <= tolerance * squares[:needed]):
-                return basis.head(needed)
+        return basis_of_gram(gram_times, moments, features, rank, tolerance, share)
     finally:
         vectors.unpersist()
+
+
+def basis_of_gram(
+    gram_times: Callable[[np.ndarray], np.ndarray],
+    moments: np.ndarray,
+    features: Sequence[str],
+    rank: int,
+    tolerance: float,
+    share: float | None = None,
+) -> Basis:
+    """The iteration itself, given X'X as a product with blocks and the ``column_moments`` of X."""
+    n_rows, means, variances = int(moments[0, 0]), moments[1], moments[2]
+    for squares, components, errors in _eigenpair_estimates(gram_times, len(features), rank):
+        spreads = np.maximum(squares / n_rows - (components @ means) ** 2, 0)
+        basis = Basis.from_decomposition(
+            features, n_rows, components, np.sqrt(squares), spreads, variances.sum()
+        )
+        needed = rank if share is None else basis.explaining(share).rank + 1
+        if np.all(errors[:needed] <= tolerance * squares[:needed]):
+            return basis.head(needed)
     raise ArithmeticError(f"The decomposition did not settle within {MAX_PASSES} passes")
 
 
+def column_moments(vectors: DataFrame, width: int) -> np.ndarray | None:
+    """Lines of each column's count, mean and variance; None without rows."""
+    return reduce_matrix(vectors, width, _moments, pooled_moments, 24 * (width + 1))
+
+
+def pooled_moments(parts: Sequence[np.ndarray]) -> np.ndarray:
+    """The ``column_moments`` of several sets of rows together."""
+    counts, means, variances = np.stack(parts, axis=1)
+    count = counts.sum(axis=0)
+    mean = (counts * means).sum(axis=0) / count
+    return np.stack([count, mean, (counts * (variances + (means - mean) ** 2)).sum(axis=0) / count])
+
+
 def _eigenpair_estimates(
     multiply: Callable[[np.ndarray], np.ndarray], size: int, count: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -165,17 +190,9 @@ def _eigenpair_estimates(
 
 
 def _moments(rows: np.ndarray) -> np.ndarray:
-    """Each column's count, mean and variance."""
     return np.stack([np.full(rows.shape[1], len(rows)), rows.mean(axis=0), rows.var(axis=0)])
 
 
-def _pooled_moments(parts: list[np.ndarray]) -> np.ndarray:
-    counts, means, variances = np.stack(parts, axis=1)
-    count = counts.sum(axis=0)
-    mean = (counts * means).sum(axis=0) / count
-    return np.stack([count, mean, (counts * (variances + (means - mean) ** 2)).sum(axis=0) / count])
-
-
 def _factor_rows(rows: np.ndarray) -> np.ndarray:
     return np.linalg.qr(np.column_stack([np.ones(len(rows)), rows]), mode="r")
 

@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from seatcast.models import gram, svd
 from seatcast.models.basis import MAX_RANK, VARIANCE_SHARE, Basis
 from seatcast.models.svd import MatrixFactor, fit_basis
 from seatcast.operators.frames import local_frame
@@ -146,8 +147,9 @@ def project_records(landed: DataFrame, basis: Basis, quarantine_dir: str) -> Dat
 class GrowingDecomposition:
     """A stored decomposition that takes one year at a time.
 
-    Each year is kept as its triangular factor, whose size does not grow with its rows. Merging
-    the factors gives exactly the basis of all rows, so no year is ever read twice.
+    Each year is kept in a size that does not grow with its rows: as its triangular factor, or as
+    a table of X'X if that factor is too large for one process. Either kind merges to the basis of
+    all rows, so no year is ever read again.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -161,13 +163,18 @@ class GrowingDecomposition:
             raise ValueError(f"The years stored in {self.folder} have other features")
         if storage.find_manifest(self.spark, folder) is not None:
             return False
-        MatrixFactor.of(matrix.of_year(year), matrix.features).save(self.spark, folder)
+        if len(matrix.features) > svd.MAX_FACTORED_WIDTH:
+            gram.save_gram(matrix.of_year(year), matrix.features, folder)
+        else:
+            MatrixFactor.of(matrix.of_year(year), matrix.features).save(self.spark, folder)
         return True
 
     def basis(self, max_rank: int = MAX_RANK) -> Basis:
         """The components of all the stored years together."""
         if not (folders := self._stored()):
             raise storage.IncompleteOutputError(f"No year has been added to {self.folder}")
+        if max(map(len, folders.values())) > svd.MAX_FACTORED_WIDTH:
+            return gram.basis_of_stored_grams(self.spark, list(folders), max_rank)
         factors = (MatrixFactor.load(self.spark, folder) for folder in folders)
         return reduce(MatrixFactor.merged, factors).basis(max_rank)
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose
 
-from seatcast.models import svd
+from seatcast.models import gram, svd
 from seatcast.models.basis import Basis
 from seatcast.operators import reduction
 from seatcast.operators.matrices import as_vectors
@@ -196,6 +196,22 @@ def test_a_year_is_added_only_once(spark, awkward, tmp_path):
         stored.add(screening.FeatureMatrix(matrix.rows, matrix.features[::-1]), 2020)
 
 
+def test_years_too_wide_for_a_factor_are_added_in_strips(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(gram, "STRIP_BYTES", 4 << 20)
+    monkeypatch.delattr(svd.MatrixFactor, "of")
+    random, width = np.random.default_rng(4), svd.MAX_FACTORED_WIDTH + 1
+    values = (random.random((300, 20)) * 0.7 ** np.arange(20)) @ random.random((20, width))
+    table = pa.table({"year": [2020] * 200 + [2022] * 100, "features": as_vectors(values)})
+    matrix = screening.FeatureMatrix(spark.createDataFrame(table), [f"q{n}" for n in range(width)])
+    stored = GrowingDecomposition(spark, str(tmp_path))
+    assert all(stored.add(matrix, year) for year in (2022, 2020, 2018))
+    basis, expected = stored.basis(8), decompose(values)
+    assert basis.n_rows == 300
+    assert_allclose(basis.singular_values, expected.singular_values[:8], rtol=1e-7)
+    assert_allclose(basis.ratios, expected.ratios[:8], rtol=1e-6)
+    assert_allclose(basis.components, expected.components[:8], atol=1e-7)
+
+
 def test_a_stored_matrix_keeps_its_feature_names(spark, awkward, tmp_path):
     rows = snapshots.aligned_feature_matrix(spark, awkward, str(tmp_path))
     loaded = screening.FeatureMatrix.load(spark, f"{tmp_path}/feature_matrix")
