@@ -18,6 +18,7 @@ from seatcast.sources import storage
 
 VARIANCE_SHARE = 0.975
 MAX_RANK = 64
+MAX_LOADINGS = 5_000_000
 NEGLIGIBLE_SINGULAR_VALUE = 1e-6
 NEGLIGIBLE_SPREAD = 1e-12
 
@@ -60,6 +61,17 @@ class Basis:
         oriented = vectors * np.sign(leading)[:, None]
         return cls(tuple(features), n_rows, oriented, singular_values, ratios).head(rank)
 
+    @classmethod
+    def from_loadings(cls, loadings: DataFrame) -> Basis:
+        """A basis from elsewhere, given as rows of ``component``, ``variable`` and ``loading``."""
+        rows = loadings.select("component", F.lower("variable").alias("variable"), "loading")
+        fetched = collect_bounded(rows, MAX_LOADINGS, "loadings").to_pandas()
+        table = fetched.pivot(index="component", columns="variable", values="loading")
+        if list(table.index) != list(range(1, len(table) + 1)) or table.isna().any(axis=None):
+            raise ValueError("A basis needs components 1, 2, ... that all have the same variables")
+        unknown = np.full(len(table), np.nan)
+        return cls(tuple(table.columns), 0, np.ascontiguousarray(table, float), unknown, unknown)
+
     @property
     def rank(self) -> int:
         return len(self.components)

@@ -39,10 +39,13 @@ def geo_id(prefixes: Mapping[int, str] = GEO_PREFIXES) -> Column:
     return F.concat(prefix, *codes).alias("geo_id")
 
 
-def district_number() -> Column:
-    """The district number within ``geo_id``; null for an area that is no district."""
-    tail = F.substr("geo_id", F.lit(PREFIX_LENGTH + CODE_WIDTH + 1))
-    return F.when(matches(tail, "[0-9]+"), tail.try_cast("bigint")).alias("district")
+def district_number(snapshot: DataFrame) -> Column:
+    """From its own column, or else from ``geo_id``; null for an area that is no district."""
+    if "congressional_district" in snapshot.columns:
+        text = F.col("congressional_district").cast("string")
+    else:
+        text = F.substr("geo_id", F.lit(PREFIX_LENGTH + CODE_WIDTH + 1))
+    return F.when(matches(text, "[0-9]+"), text.try_cast("bigint")).alias("district")
 
 
 def dataset_name() -> Column:

@@ -2,26 +2,33 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import logging
+import math
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatcast.functions.numbers import nan_to_null
+from seatcast.functions.columns import constant_array
+from seatcast.models import shapley
 from seatcast.models.basis import Basis
 from seatcast.models.classifier import Classifier
+from seatcast.models.forest import Forest, fetch_nodes
 from seatcast.models.settings import ForestSettings
-from seatcast.operators.frames import MissingColumnsError
+from seatcast.operators.frames import MissingColumnsError, with_costly_column
 from seatcast.operators.joins import broadcast_if_small
 from seatcast.operators.packing import values_of
 from seatcast.plans import components, preparation, records, training
 from seatcast.plans.districts import TEST_YEAR, TRAIN_YEAR, covered, district_number, in_years
 from seatcast.plans.feature_sets import LABEL, POLL_FEATURES, score_columns
 from seatcast.sources import storage
-from seatcast.sources.snapshots import packed, variables_of
+from seatcast.sources.snapshots import normalized, variables_of
 from seatcast.sources.tables import Tables
 
+logger = logging.getLogger(__name__)
+
 FORECAST_YEAR = 2024
+NEGLIGIBLE_CONTRIBUTION = 1e-10
 ANSWER_COLUMNS = ("probability", "prediction")
 
 
@@ -35,6 +42,8 @@ class ElectionModel:
     @classmethod
     def fit(cls, labelled: DataFrame, basis: Basis, settings: ForestSettings) -> ElectionModel:
         """Fit on all of the basis' scores and the poll features."""
+        if not basis.rank:
+            logger.warning("No survey feature passed the screen; the model learns from polls alone")
         rows = preparation.with_score_columns(labelled, basis.rank)
         keyed = rows.withColumn("row_id", F.xxhash64("geo_id", "candidate", LABEL))
         features = score_columns(basis.rank) + POLL_FEATURES
@@ -50,12 +59,30 @@ class ElectionModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> ElectionModel:
-        """Refuses a basis and a classifier that were not saved together."""
+        """Load what ``save`` wrote, or else the folder's ``saved_basis`` and ``saved_forest``.
+
+        Refuses a basis and a classifier that were not saved together.
+        """
+        if not storage.exists(spark, f"{folder}/basis"):
+            return cls.from_tables(*Tables(spark, folder).read("saved_basis", "saved_forest"))
         basis = Basis.load(spark, f"{folder}/basis")
         if storage.read_manifest(spark, f"{folder}/classifier")["basis"] != basis.fingerprint:
             raise storage.IncompleteOutputError(f"The classifier in {folder} is for another basis")
         return cls(basis, Classifier.load(spark, f"{folder}/classifier"))
 
+    @classmethod
+    def from_tables(cls, loadings: DataFrame, nodes: DataFrame) -> ElectionModel:
+        """A model from elsewhere, whose trees know their features by the ``shown_features``."""
+        basis = Basis.from_loadings(loadings)
+        forest = Forest.from_nodes(fetch_nodes(nodes), shown_features(basis.rank))
+        own_names = score_columns(basis.rank) + POLL_FEATURES
+        return cls(basis, Classifier(replace(forest, features=own_names)))
+
+
+def shown_features(rank: int) -> tuple[str, ...]:
+    """A model's features in order, with each score named after its component: s1, s2, ..."""
+    return (*(f"s{component}" for component in range(1, rank + 1)), *POLL_FEATURES)
+
 
 def backtest(
     inputs: Tables, output_dir: str, settings: ForestSettings = ForestSettings()
@@ -80,7 +107,7 @@ def forecast(
     Features are screened over the training year and that year. Writes the year's snapshot,
     ``model`` and ``forecast``.
     """
-    snapshot = packed(records.ingest(inputs, output_dir, [year])[year])
+    snapshot = normalized(records.ingest(inputs, output_dir, [year])[year])
     prepared = preparation.prepare(inputs, [TRAIN_YEAR], undecided={year: snapshot})
     model = ElectionModel.fit(prepared.rows, prepared.basis, settings)
     model.save(inputs.spark, f"{output_dir}/model")
@@ -91,27 +118,52 @@ def forecast(
 def predict_year(inputs: Tables, model: ElectionModel, snapshot: DataFrame, year: int) -> DataFrame:
     """Predict every covered district of a snapshot, with that year's latest polls.
 
-    A district with a missing or negative value in one of the model's variables keeps its row,
-    with a null ``probability`` and ``prediction``.
+    ``n_bad_cells`` counts the model's variables that are missing, infinite or negative in a
+    district. With any, it keeps its row, with a null ``probability`` and ``prediction``.
     """
-    if lacking := sorted(set(model.basis.features) - set(variables_of(snapshot))):
+    answers = (F.when(_is_sound(), F.col(name)).alias(name) for name in ANSWER_COLUMNS)
+    predicted = model.predict(_model_rows(inputs, model.basis, snapshot, year))
+    return predicted.select("geo_id", "state", *POLL_FEATURES, "n_bad_cells", *answers)
+
+
+def explain_year(inputs: Tables, model: ElectionModel, snapshot: DataFrame, year: int) -> DataFrame:
+    """Per predicted district and feature, how far it moves the log-odds from ``base_margin``."""
+    classifier, rank = model.classifier, model.basis.rank
+    sound = _model_rows(inputs, model.basis, snapshot, year).where(_is_sound())
+    rows = classifier.featurizer.transform(preparation.with_score_columns(sound, rank))
+    moves = shapley.contributions(classifier.forest, F.col("features"))
+    entries = F.inline(F.arrays_zip(constant_array(shown_features(rank)), "features", "moves"))
+    explained = with_costly_column(rows, "moves", moves).select(
+        "geo_id",
+        entries.alias("feature", "feature_value", "contribution"),
+        F.lit(shapley.base_margin(classifier.forest)).alias("base_margin"),
+    )
+    move = F.col("contribution")
+    shown = F.when(F.abs(move) < NEGLIGIBLE_CONTRIBUTION, 0.0).otherwise(move)
+    return explained.withColumn("contribution", shown)
+
+
+def _model_rows(inputs: Tables, basis: Basis, snapshot: DataFrame, year: int) -> DataFrame:
+    """Each covered district's ``scores``, poll features and ``n_bad_cells``."""
+    if lacking := sorted(set(basis.features) - set(variables_of(snapshot))):
         raise MissingColumnsError(f"The {year} snapshot lacks the variables {', '.join(lacking)}")
-    vector = values_of(snapshot, model.basis.features).alias("features")
-    is_sound = F.forall("features", lambda value: nan_to_null(value) >= 0)
-    districts = covered(snapshot).select(F.lit(year).alias("year"), "geo_id", "state", vector)
-    scores = components.project(districts.withColumn("is_sound", is_sound), model.basis)
-    races = _with_race(scores, inputs["state_codes"])
-    polled = preparation.with_polls(races, preparation.poll_shares(inputs, year))
-    answers = (F.when(F.col("is_sound"), F.col(name)).alias(name) for name in ANSWER_COLUMNS)
-    return model.predict(polled).select(
-        "geo_id", F.col("state").cast("int"), *POLL_FEATURES, *answers
+    vector = values_of(snapshot, basis.features).alias("features")
+    districts = covered(snapshot).select(
+        F.lit(year).alias("year"), "geo_id", "state", district_number(snapshot), vector
     )
+    races = _with_postal_code(districts, inputs["state_codes"])
+    good = F.filter("features", lambda value: (value >= 0) & (value < math.inf))
+    checked = races.withColumn("n_bad_cells", len(basis.features) - F.size(good))
+    shares, keys = preparation.poll_shares(inputs, year), races.select(*preparation.RACE)
+    return preparation.with_polls(components.project(checked, basis), shares, counts_from=keys)
+
+
+def _is_sound() -> Column:
+    return F.col("n_bad_cells") == 0
 
 
-def _with_race(districts: DataFrame, state_codes: DataFrame) -> DataFrame:
-    """Add the postal code and district number under which the polls know a survey district."""
+def _with_postal_code(districts: DataFrame, state_codes: DataFrame) -> DataFrame:
     postal_codes = state_codes.groupBy(F.col("state_fips").alias("state")).agg(
         F.min("state_po").alias("state_po")
     )
-    coded = districts.join(broadcast_if_small(postal_codes), "state", "left")
-    return coded.select("*", district_number())
+    return districts.join(broadcast_if_small(postal_codes), "state", "left")
