@@ -5,21 +5,25 @@ from __future__ import annotations
 import argparse
 import dataclasses
 import inspect
+import json
 import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Collection, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from seatcast import queries
 from seatcast.models.search import Grid
 from seatcast.models.settings import ForestSettings
 from seatcast.operators.frames import local_frame
-from seatcast.plans import forecast, preparation, records, staged, training
+from seatcast.plans import forecast, imports, preparation, records, staged, training
+from seatcast.plans.feature_sets import score_columns
 from seatcast.session import get_session
 from seatcast.sources import storage
 from seatcast.sources.arrivals import read_arrivals
+from seatcast.sources.formats import CsvFormat
 from seatcast.sources.snapshots import variables_of
 from seatcast.sources.tables import Tables
 from seatcast.streaming.outcomes import ContestLeaders
@@ -37,7 +41,13 @@ STREAMING_JOBS = {
     "daily-metrics": DailyMetrics,
 }
 # Problems with the input or the options, which are reported in one line without a stack trace.
-USER_ERRORS = (ValueError, FileNotFoundError, FileExistsError, storage.IncompleteOutputError)
+USER_ERRORS = (
+    ValueError,
+    FileNotFoundError,
+    FileExistsError,
+    AnalysisException,
+    storage.IncompleteOutputError,
+)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -46,7 +56,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("seatcast").setLevel(logging.INFO)
     try:
-        inputs = Tables(get_session(dict(args.conf)), args.input)
+        inputs = Tables(get_session(dict(args.conf)), args.input, dict(args.csv))
         args.run(inputs, args).show(args.show, truncate=40)
     except USER_ERRORS as error:
         print(f"seatcast: {error}", file=sys.stderr)
@@ -54,6 +64,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _import(inputs: Tables, args: Namespace) -> DataFrame:
+    """Turn CSV deliveries into typed input tables, setting unreadable values aside."""
+    report = imports.import_tables(inputs, args.output, args.tables)
+    stored = storage.write_table(report, f"{args.output}/import_report")
+    return stored.orderBy(stored.n_unreadable.desc(), "table_name", "column_name")
+
+
 def _ingest(inputs: Tables, args: Namespace) -> DataFrame:
     """Build each year's snapshot from landed survey records, skipping finished years."""
     stored = records.ingest(inputs, args.output, args.years)
@@ -72,17 +89,21 @@ def _compare(inputs: Tables, args: Namespace) -> DataFrame:
         inputs.spark,
         inputs.folder,
         args.output,
-        _grid(args),
-        training.compared_sets(args.components),
+        _grid(args, Grid()),
+        args.components and training.compared_sets(args.components),
         _settings(args),
     )
 
 
 def _staged(inputs: Tables, args: Namespace) -> DataFrame:
     """Preprocess, train and evaluate on the prepared sets, resuming an unfinished run."""
-    grid = None if args.no_tuning else _grid(args)
-    run = staged.StagedRun(inputs.spark, inputs.folder, args.output, grid, _settings(args))
+    grid = None if args.no_tuning else _grid(args, staged.STAGED_GRID)
+    options = grid, _settings(args), args.components and score_columns(args.components)
+    run = staged.StagedRun(inputs.spark, inputs.folder, args.output, *options)
     outcomes = run.run(args.until)
+    if args.until != "preprocess":
+        metrics = run.training_metrics()
+        metrics.select("split", metrics.colRegex("`displayed_.*`")).show()
     if args.until == "evaluate":
         return run.report()
     return local_frame(inputs.spark, outcomes, "stage string, action string, n_rows bigint")
@@ -105,6 +126,13 @@ def _predict(inputs: Tables, args: Namespace) -> DataFrame:
     return storage.write_table(predicted, f"{args.output}/forecast")
 
 
+def _explain(inputs: Tables, args: Namespace) -> DataFrame:
+    """Show how far each score and poll feature moves a saved model's forecast of each district."""
+    model = forecast.ElectionModel.load(inputs.spark, args.model)
+    explained = forecast.explain_year(inputs, model, inputs.snapshot(args.year), args.year)
+    return storage.write_table(explained, f"{args.output}/contributions")
+
+
 def _stream(inputs: Tables, args: Namespace) -> DataFrame:
     """Keep a table current from the Parquet files that land in an input table's folder."""
     job = STREAMING_JOBS[args.job].over(inputs, args.output)
@@ -118,8 +146,12 @@ def _stream(inputs: Tables, args: Namespace) -> DataFrame:
 def _query(inputs: Tables, args: Namespace) -> DataFrame:
     """Run a ready-made report and store its rows as Parquet."""
     query = queries.by_name()[args.name]
-    stores_more = "output_dir" in inspect.signature(query).parameters
-    rows = query(inputs.spark, inputs.folder, *([args.output] if stores_more else []))
+    parameters, options = inspect.signature(query).parameters, {}
+    if "output_dir" in parameters:
+        options["output_dir"] = args.output
+    if "grid" in parameters:
+        options["grid"] = _grid(args, parameters["grid"].default)
+    rows = query(inputs.spark, inputs.folder, **options)
     return storage.write_table(rows, f"{args.output}/{args.name}.parquet")
 
 
@@ -133,26 +165,32 @@ def _parser() -> ArgumentParser:
         command.add_argument("--output", required=True, metavar="DIR", help="the folder to fill")
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
         command.add_argument(
-            "--conf", type=_spark_setting, action="append", metavar="KEY=VALUE", help="for Spark"
+            "--conf", type=_setting, action="append", metavar="KEY=VALUE", help="for Spark"
         )
-        command.set_defaults(run=run, conf=[])
+        command.add_argument(
+            "--csv",
+            type=_csv_format,
+            action="append",
+            metavar="TABLE=JSON",
+            help="""a file's format, such as 'house_polls={"date_format": "yyyy-MM-dd"}'""",
+        )
+        command.set_defaults(run=run, conf=[], csv=[])
         return command
 
+    command = add("import", _import)
+    command.add_argument("--tables", nargs="+", help="default: all that are there as CSV")
+
     command = add("ingest", _ingest)
     command.add_argument("--years", type=int, nargs="+", help="default: all that have records")
 
     add("prepare", _prepare)
 
-    command = add("compare", _compare)
-    command.add_argument(
-        "--components", type=int, default=training.COMPARED_RANK, help="score columns to use"
-    )
-    _add_tuning_options(command, Grid(), ForestSettings())
+    _add_tuning_options(add("compare", _compare), ForestSettings())
 
     command = add("staged", _staged)
     command.add_argument("--until", choices=staged.STAGES, default="evaluate", help="last stage")
     command.add_argument("--no-tuning", action="store_true", help="skip the search")
-    _add_tuning_options(command, staged.STAGED_GRID, staged.STAGED_SETTINGS)
+    _add_tuning_options(command, staged.STAGED_SETTINGS)
 
     _add_forest_options(add("backtest", _backtest), ForestSettings())
 
@@ -160,9 +198,14 @@ def _parser() -> ArgumentParser:
     command.add_argument("--year", type=int, default=forecast.FORECAST_YEAR)
     _add_forest_options(command, ForestSettings())
 
-    command = add("predict", _predict)
-    command.add_argument("--year", type=int, default=forecast.FORECAST_YEAR)
-    command.add_argument("--model", required=True, metavar="DIR", help="from backtest or forecast")
+    for command in (add("predict", _predict), add("explain", _explain)):
+        command.add_argument("--year", type=int, default=forecast.FORECAST_YEAR)
+        command.add_argument(
+            "--model",
+            required=True,
+            metavar="DIR",
+            help="the model of backtest or forecast, or a folder with saved_basis and saved_forest",
+        )
 
     command = add("stream", _stream)
     command.add_argument("job", choices=STREAMING_JOBS)
@@ -170,18 +213,23 @@ def _parser() -> ArgumentParser:
 
     command, reports = add("query", _query), queries.by_name()
     command.add_argument("name", choices=reports, metavar="name", help="one of those below")
+    _add_grid_options(command)
     command.formatter_class = argparse.RawDescriptionHelpFormatter
     command.epilog = "\n".join(f"{name}\n    {query.__doc__}" for name, query in reports.items())
     return parser
 
 
-def _add_tuning_options(command: ArgumentParser, grid: Grid, settings: ForestSettings) -> None:
-    axes = dataclasses.asdict(grid)
+def _add_tuning_options(command: ArgumentParser, settings: ForestSettings) -> None:
+    command.add_argument("--components", type=int, metavar="N", help="scores to use; default: all")
+    _add_grid_options(command)
+    _add_forest_options(command, settings, searched={*dataclasses.asdict(Grid()), "rounds"})
+
+
+def _add_grid_options(command: ArgumentParser) -> None:
     group = command.add_argument_group("grid to search; each axis defaults to its full range")
-    for name, values in axes.items():
-        options = {"type": type(values[0]), "nargs": "+", "default": values, "metavar": "X"}
+    for name, values in dataclasses.asdict(Grid()).items():
+        options = {"type": type(values[0]), "nargs": "+", "metavar": "X"}
         group.add_argument(_flag(name), dest=f"grid_{name}", **options)
-    _add_forest_options(command, settings, searched={*axes, "rounds"})
 
 
 def _add_forest_options(
@@ -194,7 +242,15 @@ def _add_forest_options(
             group.add_argument(_flag(name), help=f"default: {value}", **options)
 
 
-def _spark_setting(text: str) -> tuple[str, str]:
+def _csv_format(text: str) -> tuple[str, CsvFormat]:
+    table, options = _setting(text)
+    try:
+        return table, CsvFormat(**json.loads(options))
+    except (TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(f"{options} is no format: {error}") from error
+
+
+def _setting(text: str) -> tuple[str, str]:
     name, separator, value = text.partition("=")
     if not separator:
         raise argparse.ArgumentTypeError(f"expected KEY=VALUE, not {text}")
@@ -205,9 +261,9 @@ def _flag(name: str) -> str:
     return "--" + name.replace("_", "-")
 
 
-def _grid(args: Namespace) -> Grid:
-    names = (field.name for field in dataclasses.fields(Grid))
-    return Grid(**{name: tuple(getattr(args, f"grid_{name}")) for name in names})
+def _grid(args: Namespace, full: Grid) -> Grid:
+    axes = dataclasses.asdict(full).items()
+    return Grid(**{name: tuple(getattr(args, f"grid_{name}") or values) for name, values in axes})
 
 
 def _settings(args: Namespace) -> ForestSettings:

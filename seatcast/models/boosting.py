@@ -1,49 +1,82 @@
 """Fitting boosted forests on Spark, many at a time.
 
-Rows are binned once and checkpointed. Each tree level is then one pass over them, shared by all
-trees of a boosting round and by all the fits. Fits that differ only in ``max_depth`` and ``gamma``
-form a *family*: they grow one set of trees under the loosest limits, prune it each to its own,
-and part into separate *branches* only when that pruning first makes a difference.
+Rows are binned once per subset and stored in the shared folder, as are each model's log-odds after
+every boosting round. Each tree level is then one pass over them, shared by all trees of the round
+and by as many models as can grow at once. Fits with a single slice of rows need no passes, and
+are spread over the tasks instead.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 import math
-from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass, replace
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from seatcast.functions.columns import constant_array
 from seatcast.models.early_stopping import LossCurve
-from seatcast.models.forest import Forest, loss_curves
-from seatcast.models.growth import Growth
-from seatcast.models.histograms import find_splits
+from seatcast.models.forest import Forest
+from seatcast.models.histograms import Request, find_splits
+from seatcast.models.rounds import Branch, RowsAtHand, Step, boost
 from seatcast.models.settings import ForestSettings
-from seatcast.models.slices import SLICE_SCHEMA, Margins, read_slices
-from seatcast.models.training_set import Subset, TrainingSet
-from seatcast.models.trees import LEAF, Trees, pruned, weakest_gain_above
-from seatcast.operators.frames import TooLargeError
-from seatcast.sources.storage import RollingCheckpoint
+from seatcast.models.slices import SLICE_SCHEMA, Slice, read_slices
+from seatcast.models.training_set import TrainingSet
+from seatcast.models.trees import LEAF, Trees, logistic
+from seatcast.operators.frames import TooLargeError, union_all
+from seatcast.sources.storage import OwnFolders
 
 logger = logging.getLogger(__name__)
 
-# Storing margins costs a pass. Until replaying the newer trees costs a task about as much, in
-# steps of one row down one level, they are replayed instead. Large data stores every time.
-MAX_REPLAYED_STEPS = 6_000_000
-MAX_REPLAYED_ROUNDS = 8
+NODES_AT_ONCE = 1_000_000
+TASKS_PER_CORE = 4
+OUTCOME_SCHEMA = """
+    members array<bigint>, n_rounds bigint, losses array<double>, latest_nodes bigint,
+    rounds array<binary>"""
+
+
+class Source(NamedTuple):
+    """Where some slices are stored."""
+
+    table: str
+    model: int
 
 
 @dataclass(frozen=True, eq=False)
 class Fitted:
-    """Everything that a fit trained, and how its validation loss went."""
+    """How far a fit has come. Fits with the same trees share one."""
 
-    all_rounds: Forest
-    validation_loss: LossCurve
-    binned_rounds: tuple[Trees, ...]
+    branch: Branch
+    source: Source
+    features: tuple[str, ...]
+    cuts: Sequence[np.ndarray]
+
+    @property
+    def validation_loss(self) -> LossCurve:
+        return self.branch.curve
+
+    @property
+    def all_rounds(self) -> Forest:
+        """All trees, with feature values for bin numbers and the base margin in the first ones."""
+        all_cuts, first_cut = np.concatenate(self.cuts), np.cumsum([0, *map(len, self.cuts)])
+        rounds = []
+        for trees in self.branch.rounds:
+            splits, threshold = trees.feature != LEAF, trees.threshold.copy()
+            cut = first_cut[trees.feature[splits]] + threshold[splits].astype(int) - 1
+            threshold[splits] = all_cuts[cut]
+            rounds.append(trees._replace(threshold=threshold))
+        share = _log_odds(self.branch.loosest.base_probability) / rounds[0].n_trees
+        rounds[0] = rounds[0]._replace(value=rounds[0].value + share)
+        return Forest(self.features, dict(enumerate(rounds)))
 
     @property
     def forest(self) -> Forest:
@@ -68,198 +101,165 @@ def fit_forest(
     validation: DataFrame | None = None,
 ) -> Fitted:
     """Train one forest on rows of ``row_id``, ``label`` and ``features``."""
-    data = TrainingSet.of(examples, features, settings.max_bins)
-    return fit_forests(data, [Fit(settings)], validation)[0]
-
-
-def fit_forests(
-    data: TrainingSet, fits: Sequence[Fit], validation: DataFrame | None = None
-) -> list[Fitted]:
-    """Train several forests in shared passes. Each equals what training it alone would give.
-
-    ``validation`` rows decide when each fit stops, and shape no tree.
-    """
-    if any(fit.settings.max_bins != data.max_bins for fit in fits):
-        raise ValueError(f"The training set has {data.max_bins} bins, and every fit must too")
-    return _Training(data, fits, validation).run()
+    data = TrainingSet.of(examples, features, settings.max_bins, validation=validation)
+    return fit_forests(data, [Fit(settings)])[0]
 
 
-def most_nodes(settings: ForestSettings, n_rows: int) -> int:
-    """An upper bound on a forest's size. A row's hessian is at most a quarter."""
-    leaves = min(2**settings.max_depth, n_rows / max(1, 4 * settings.min_child_weight))
-    return settings.rounds * settings.trees_per_round * max(1, 2 * int(leaves) - 1)
+def fit_forests(data: TrainingSet, fits: Sequence[Fit]) -> list[Fitted]:
+    """Train several forests in shared passes. Each equals what training it alone would give."""
+    with closing(Trainer(data, fits[0].settings.base_probability)) as trainer:
+        return trainer.fit(fits)
 
 
-@dataclass(eq=False)
-class _Branch:
-    """Fits of one family whose trees are the same so far."""
+class Trainer:
+    """Holds a training set's binned rows, and the state of the fits that it made last.
 
-    family: int
-    members: list[int]
-    rounds: tuple[Trees, ...]
-    loss: LossCurve
-    line: int = 0
-    stored_rounds: int = 0
+    Without ``keeps_trees`` fits can be scored and continued but give no forest, and may then grow
+    to any size.
+    """
 
-    @property
-    def margins(self) -> Margins:
-        return Margins(self.family, self.line, self.rounds[self.stored_rounds :])
-
-
-class _Training:
-    def __init__(self, data: TrainingSet, fits: Sequence[Fit], validation: DataFrame | None):
-        self.data, self.fits, self.validation = data, fits, validation
-        self.results: dict[int, Fitted] = {}
-        kinds = [Fit(replace(fit.settings, max_depth=1, gamma=0), fit.subset) for fit in fits]
-        self.families = list(dict.fromkeys(kinds))
-        self.n_slices = data.slices_needed(len(self.families), max(Counter(kinds).values()))
-
-        starts = defaultdict(list)
-        for index, (kind, fit) in enumerate(zip(kinds, fits, strict=True)):
-            starts[kind, fit.resume].append(index)
-        self.branches = [
-            _Branch(
-                self.families.index(kind),
-                members,
-                resume.binned_rounds if resume else (),
-                resume.validation_loss if resume else LossCurve((), kind.settings.patience),
-            )
-            for (kind, resume), members in starts.items()
-        ]
-
-    def run(self) -> list[Fitted]:
-        slices = self.data.sliced(
-            [family.subset for family in self.families],
-            [_base_margin(family.settings) for family in self.families],
-            self.n_slices,
-        )
-        with closing(RollingCheckpoint(slices)) as state:
-            self._retire_finished()
-            while self.branches:
-                if self._replay_is_costly():
-                    self._store_margins(state)
-                self._add_round(state.rows)
-                longest = max(len(branch.rounds) for branch in self.branches)
-                logger.info("Boosting round %d grown for %d models", longest, len(self.branches))
-                self._retire_finished()
-        return [self.results[index] for index in range(len(self.fits))]
-
-    def _settings(self, branch: _Branch) -> ForestSettings:
-        return self.families[branch.family].settings
-
-    def _subset(self, branch: _Branch) -> Subset:
-        return self.data.subsets[self.families[branch.family].subset]
-
-    def _add_round(self, slices: DataFrame) -> None:
-        growths = {branch: self._start_growth(branch) for branch in self.branches}
-        while growing := [pair for pair in growths.items() if not pair[1].is_done]:
-            for branch, growth in growing:
-                _require_size((*branch.rounds, growth.trees), growth.settings.max_nodes)
-            requests = [
-                growth.request(branch.margins, self._subset(branch).n_rows)
-                for branch, growth in growing
-            ]
-            answers = find_splits(slices, requests, self.n_slices)
-            for (_, growth), splits in zip(growing, answers, strict=True):
-                growth.apply(splits)
-        self.branches = [
-            part for branch, growth in growths.items() for part in self._prune(branch, growth.trees)
-        ]
-
-    def _start_growth(self, branch: _Branch) -> Growth:
-        members = [self.fits[index].settings for index in branch.members]
-        loosest = replace(
-            members[0],
-            max_depth=max(member.max_depth for member in members),
-            gamma=min(member.gamma for member in members),
-        )
-        return Growth(loosest, len(branch.rounds), len(self.data.features))
-
-    def _prune(self, branch: _Branch, trees: Trees) -> list[_Branch]:
-        """Give each member the new trees within its own limits, keeping equal results together."""
-        weakest = weakest_gain_above(trees)
-        alike = defaultdict(list)
-        for index in branch.members:
-            settings = self.fits[index].settings
-            keep = (trees.depth <= settings.max_depth) & (weakest >= settings.gamma)
-            alike[keep.tobytes()].append(index)
-        return [
-            replace(
-                branch,
-                members=members,
-                rounds=(*branch.rounds, pruned(trees, np.frombuffer(keep, bool))),
+    def __init__(self, data: TrainingSet, base_probability: float, keeps_trees: bool = True):
+        self.data, self.base_probability, self.keeps_trees = data, base_probability, keeps_trees
+        self.spark = data.examples.sparkSession
+        self._tables = OwnFolders(self.spark)
+        self._binned = self._tables.write(data.sliced(_log_odds(base_probability)), "bins")
+        self._sources: dict[int, Source] = {}
+
+    def fit(self, fits: Sequence[Fit]) -> list[Fitted]:
+        """Train or continue some fits. Those of the call before can then be used no more."""
+        branches = self._start(fits)
+        finished = [branch for branch in branches if branch.is_finished]
+        if growing := [branch for branch in branches if not branch.is_finished]:
+            if self.data.n_slices == 1 and all(branch.n_rows for branch in growing):
+                finished += self._boost_in_tasks(growing)
+            else:
+                finished += boost(growing, self, len(self.data.features), NODES_AT_ONCE)
+
+        results = {}
+        for branch in finished:
+            if branch.spare_nodes < 0:
+                raise TooLargeError(
+                    f"A forest outgrew {branch.loosest.max_nodes:,} nodes; "
+                    "lower max_depth, or raise min_child_weight or max_nodes"
+                )
+            cuts = self.data.subsets[fits[branch.key].subset].cuts
+            fitted = Fitted(branch, self._sources[branch.key], self.data.features, cuts)
+            results |= dict.fromkeys(branch.members, fitted)
+        return [results[number] for number in range(len(fits))]
+
+    def held_out_scores(self, models: Collection[Fitted]) -> DataFrame:
+        """Each held-out ``label`` and its best round's ``score``, by branch key as ``model``."""
+        is_at_its_best = {model.branch.key: model.branch.is_at_its_best for model in models}
+
+        def scores(batches):
+            for rows in read_slices(batches):
+                margins = rows.margins if is_at_its_best[rows.model] else rows.best_margins
+                labels = rows.labels[rows.held_out].astype(np.int32)
+                columns = np.full(len(labels), rows.model), labels, logistic(margins[rows.held_out])
+                yield pa.record_batch(list(columns), ["model", "label", "score"])
+
+        slices = self._read({key: key for key in is_at_its_best})
+        return slices.mapInArrow(scores, "model bigint, label int, score double")
+
+    def close(self) -> None:
+        """Remove the stored rows. Forests that were fitted stay usable."""
+        self._tables.keep_only(())
+
+    def find_splits(self, requests: dict[int, Request]) -> dict[int, np.ndarray]:
+        return find_splits(self._read({key: key for key in requests}), requests, self.data.n_slices)
+
+    def take(self, steps: dict[int, Step]) -> dict[int, float]:
+        def advance(batches):
+            for rows in read_slices(batches):
+                rows = steps[rows.model].taken(rows)
+                yield rows.to_batch(loss=rows.validation_loss())
+
+        parents = self._spread({key: step.parent for key, step in steps.items()})
+        stored = self._store(steps, parents.mapInArrow(advance, f"{SLICE_SCHEMA}, loss double"))
+        logger.info("A boosting round was added to %d models", len(steps))
+        if not self.data.n_validation:
+            return {}
+        return dict(stored.groupBy("model").agg(F.sum("loss") / self.data.n_validation).collect())
+
+    def _start(self, fits: Sequence[Fit]) -> list[Branch]:
+        families, shared = defaultdict(dict), (self.data.max_bins, self.base_probability)
+        for number, fit in enumerate(fits):
+            settings = fit.settings
+            if (settings.max_bins, settings.base_probability) != shared:
+                raise ValueError("Fits that share their rows need equal bins and base probability")
+            kind = replace(fit, settings=replace(settings, max_depth=1, gamma=0))
+            families[kind][number] = settings
+
+        branches, self._sources = [], {}
+        for kind, members in families.items():
+            if kind.resume:
+                branch, source = replace(kind.resume.branch, members=members), kind.resume.source
+            else:
+                n_rows = self.data.subsets[kind.subset].n_rows
+                branch = Branch(members, n_rows, () if self.keeps_trees else None)
+                source = Source(self._binned, kind.subset)
+            branches.append(branch)
+            self._sources[branch.key] = source
+        return branches
+
+    def _boost_in_tasks(self, branches: Sequence[Branch]) -> Iterator[Branch]:
+        by_key = {branch.key: branch for branch in branches}
+        origins = {number: branch for branch in branches for number in branch.members}
+        work = partial(_boost_slices, branches=by_key, n_features=len(self.data.features))
+        slices = self._spread({key: key for key in by_key})
+        stored = self._store(origins, slices.mapInArrow(work, f"{SLICE_SCHEMA}, {OUTCOME_SCHEMA}"))
+        for row in stored.drop(*Slice._fields).collect():
+            origin = origins[row.members[0]]
+            members = {number: origin.members[number] for number in row.members}
+            rounds = tuple(map(Trees.from_bytes, row.rounds)) if self.keeps_trees else None
+            progress = row.n_rounds, tuple(row.losses), row.latest_nodes
+            yield Branch(members, origin.n_rows, rounds, *progress)
+
+    def _read(self, parents: dict[int, int]) -> DataFrame:
+        """For each key, the stored slices of its parent with that key as their ``model``."""
+        heirs = defaultdict(lambda: defaultdict(list))
+        for key, parent in parents.items():
+            table, model = self._sources[parent]
+            heirs[table][model].append(key)
+
+        def inherited(table: str) -> DataFrame:
+            stored = self.spark.read.schema(SLICE_SCHEMA).parquet(table)
+            wanted = stored.where(f"model IN ({', '.join(map(str, heirs[table]))})")
+            by_model = F.from_json(F.lit(json.dumps(heirs[table])), "map<string, array<bigint>>")
+            return wanted.withColumn("model", F.explode(by_model[F.col("model").cast("string")]))
+
+        return union_all(map(inherited, heirs))
+
+    def _spread(self, parents: dict[int, int]) -> DataFrame:
+        """As ``_read``, dealt evenly to the cores. Slices are small for the work that they hold."""
+        n_slices, cores = self.data.n_slices, self.spark.sparkContext.defaultParallelism
+        tasks = min(len(parents) * n_slices, TASKS_PER_CORE * max(cores, n_slices))
+        place = F.array_position(constant_array(list(parents), "bigint"), F.col("model"))
+        task = ((place * n_slices + F.col("part")) % tasks).cast("int")
+        return self._read(parents).withColumn("task", task).repartitionById(tasks, "task")
+
+    def _store(self, keys: Collection[int], slices: DataFrame) -> DataFrame:
+        """Make ``slices`` the state of these keys, and remove the tables that nothing needs now."""
+        table = self._tables.write(slices, "margins")
+        self._sources |= {key: Source(table, key) for key in keys}
+        self._tables.keep_only({self._binned, *(source.table for source in self._sources.values())})
+        return self.spark.read.schema(slices.schema).parquet(table)
+
+
+def _boost_slices(batches, branches: dict[int, Branch], n_features: int):
+    """Each slice's branch boosted to its end, as rows of the slice and ``OUTCOME_SCHEMA``."""
+    for start in read_slices(batches):
+        rows = RowsAtHand(start)
+        for branch in boost([branches[start.model]], rows, n_features, nodes_at_once=0):
+            rounds = [trees.to_bytes() for trees in branch.rounds or ()]
+            yield rows.slices.pop(branch.key).to_batch(
+                members=list(branch.members),
+                n_rounds=branch.n_rounds,
+                losses=pa.scalar(branch.losses, pa.list_(pa.float64())),
+                latest_nodes=branch.latest_nodes,
+                rounds=pa.scalar(rounds, pa.list_(pa.binary())),
             )
-            for keep, members in alike.items()
-        ]
-
-    def _retire_finished(self) -> None:
-        """Measure validation loss only when a fit could end, which spares most of the passes."""
-        due = [branch for branch in self.branches if self._could_end(branch)]
-        forests = [self._as_forest(branch) for branch in due]
-        if due and self.validation is not None:
-            for branch, losses in zip(due, loss_curves(forests, self.validation), strict=True):
-                branch.loss = replace(branch.loss, losses=losses)
-        for branch, forest in zip(due, forests, strict=True):
-            if branch.loss.has_stopped or len(branch.rounds) >= self._settings(branch).rounds:
-                fitted = Fitted(forest, branch.loss, branch.rounds)
-                self.results.update(dict.fromkeys(branch.members, fitted))
-                self.branches.remove(branch)
-
-    def _could_end(self, branch: _Branch) -> bool:
-        could_stop = self.validation is not None and len(branch.rounds) > branch.loss.last_allowed
-        return could_stop or len(branch.rounds) >= self._settings(branch).rounds
-
-    def _as_forest(self, branch: _Branch) -> Forest:
-        """Turn bin numbers into feature values, and put the base margin into the first trees."""
-        cuts = self._subset(branch).cuts
-        all_cuts, first_cut = np.concatenate(cuts), np.cumsum([0, *map(len, cuts)])
-        rounds = []
-        for trees in branch.rounds:
-            splits, threshold = trees.feature != LEAF, trees.threshold.copy()
-            cut = first_cut[trees.feature[splits]] + threshold[splits].astype(int) - 1
-            threshold[splits] = all_cuts[cut]
-            rounds.append(trees._replace(threshold=threshold))
-        share = _base_margin(self._settings(branch)) / rounds[0].n_trees
-        rounds[0] = rounds[0]._replace(value=rounds[0].value + share)
-        return Forest(self.data.features, dict(enumerate(rounds)))
-
-    def _replay_is_costly(self) -> bool:
-        steps = Counter()
-        for branch in self.branches:
-            pending = branch.margins.pending
-            if len(pending) >= MAX_REPLAYED_ROUNDS:
-                return True
-            levels = sum(trees.n_trees * int(trees.depth[-1]) for trees in pending)
-            steps[branch.family] += levels * self._subset(branch).n_rows / self.n_slices
-        return max(steps.values()) > MAX_REPLAYED_STEPS
-
-    def _store_margins(self, state: RollingCheckpoint) -> None:
-        by_family = defaultdict(list)
-        for branch in self.branches:
-            by_family[branch.family].append(branch.margins)
-            branch.line = len(by_family[branch.family]) - 1
-            branch.stored_rounds = len(branch.rounds)
-        state.advance(_with_current_margins(state.rows, dict(by_family)))
-
-
-def _require_size(rounds: Sequence[Trees], max_nodes: int) -> None:
-    if sum(trees.n_nodes for trees in rounds) > max_nodes:
-        raise TooLargeError(
-            f"A forest outgrew {max_nodes:,} nodes; "
-            "lower max_depth, or raise min_child_weight or max_nodes"
-        )
-
-
-def _with_current_margins(slices: DataFrame, by_family: dict[int, list[Margins]]) -> DataFrame:
-    """A line of margins per live branch of each family. Finished families lose their slices."""
-
-    def update(batches):
-        for rows in read_slices(batches):
-            if live := by_family.get(rows.family):
-                yield rows._replace(margins=np.stack([rows.current(m) for m in live])).to_batch()
-
-    return slices.mapInArrow(update, SLICE_SCHEMA)
 
 
-def _base_margin(settings: ForestSettings) -> float:
-    return math.log(settings.base_probability / (1 - settings.base_probability))
+def _log_odds(probability: float) -> float:
+    return math.log(probability / (1 - probability))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 from statistics import fmean
 from typing import NamedTuple
@@ -10,11 +10,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatcast.models.boosting import Fit, Fitted, fit_forests, most_nodes
-from seatcast.models.forest import probabilities
+from seatcast.models.boosting import Fit, Fitted, Trainer
 from seatcast.models.settings import ForestSettings
 from seatcast.models.training_set import TrainingSet
-from seatcast.operators.frames import union_all
 from seatcast.operators.roc import exact_auc
 from seatcast.operators.splits import stratified_fold
 
@@ -28,6 +26,9 @@ class Candidate(NamedTuple):
     gamma: float
     learning_rate: float
 
+    def applied_to(self, settings: ForestSettings, rounds: int) -> ForestSettings:
+        return replace(settings, rounds=rounds, **self._asdict())
+
 
 def mean_area(areas: Sequence[float | None]) -> float | None:
     """The mean over the folds that have both classes."""
@@ -38,8 +39,9 @@ def mean_area(areas: Sequence[float | None]) -> float | None:
 class CrossValidation:
     """Scores candidates by the area under the ROC curve of each held-out fold.
 
-    Folds and bins are found once. Every fold has bins of its own, so held-out rows influence
-    nothing. ``validation`` rows, if given, stop each fit early.
+    Rows are binned once per fold, under bins that its held-out rows do not influence. Only the
+    rows' log-odds are kept, not the trees, so no candidate is too large. ``validation`` rows, if
+    given, stop each fit early.
     """
 
     def __init__(
@@ -50,80 +52,46 @@ class CrossValidation:
         validation: DataFrame | None = None,
         n_folds: int = N_FOLDS,
     ):
-        self.settings, self.validation = settings, validation
-        self.folds = range(n_folds)
+        self.settings, self.folds = settings, range(n_folds)
         folded = examples.withColumn("fold", stratified_fold(examples, "row_id", "label", n_folds))
         all_but_one = [F.col("fold") != fold for fold in self.folds]
-        self.data = TrainingSet.of(folded, features, settings.max_bins, [*all_but_one, F.lit(True)])
-        self._resumable: dict[tuple[Candidate, int], Fitted] = {}
-
-    @property
-    def n_rows(self) -> int:
-        return self.data.subsets[-1].n_rows
+        self.data = TrainingSet.of(folded, features, settings.max_bins, all_but_one, validation)
+        self._trainer = Trainer(self.data, settings.base_probability, keeps_trees=False)
+        self._latest: dict[tuple[Candidate, int], Fitted] = {}
 
-    def n_train(self, fold: int) -> int:
-        """The number of rows outside a fold."""
-        return self.data.subsets[fold].n_rows
+    def sizes(self, fold: int) -> tuple[int, int]:
+        """The numbers of rows outside a fold and inside it."""
+        n_train = self.data.subsets[fold].n_rows
+        return n_train, self.data.n_examples - n_train
 
     def areas(
         self, candidates: Sequence[Candidate], rounds: int
     ) -> dict[Candidate, list[float | None]]:
         """Each candidate's area per fold, None where a fold has one class.
 
-        The latest wave's models are kept, so that giving them more rounds only adds the new ones.
+        Candidates of the call before go on from where they were, so only new rounds are grown.
         """
-        areas, fitted = {}, {}
-        for wave in self._waves(candidates, rounds):
-            keys = [(candidate, fold) for candidate in wave for fold in self.folds]
-            fits = [
-                Fit(self._settings(candidate, rounds), fold, self._resumable.get((candidate, fold)))
-                for candidate, fold in keys
-            ]
-            fitted = dict(zip(keys, fit_forests(self.data, fits, self.validation), strict=True))
-            scored = self._held_out_areas(fitted)
-            areas |= {c: [scored[fitted[c, fold]] for fold in self.folds] for c in wave}
-        self._resumable = fitted
-        return areas
-
-    def refit(self, candidate: Candidate, rounds: int) -> Fitted:
-        """Fit a candidate on all the folds."""
-        fit = Fit(self._settings(candidate, rounds), subset=len(self.folds))
-        return fit_forests(self.data, [fit], self.validation)[0]
-
-    def _settings(self, candidate: Candidate, rounds: int) -> ForestSettings:
-        return replace(self.settings, rounds=rounds, **candidate._asdict())
-
-    def _waves(self, candidates: Sequence[Candidate], rounds: int) -> Iterator[list[Candidate]]:
-        """Groups whose models cannot outgrow a broadcast, with tree-sharing candidates together."""
-        wave, nodes = [], 0
-        for candidate in sorted(candidates, key=lambda c: (c.gamma, c.learning_rate, c.max_depth)):
-            settings = self._settings(candidate, rounds)
-            needed = sum(most_nodes(settings, self.n_train(fold)) for fold in self.folds)
-            if wave and nodes + needed > settings.max_nodes:
-                yield wave
-                wave, nodes = [], 0
-            wave.append(candidate)
-            nodes += needed
-        if wave:
-            yield wave
-
-    def _held_out_areas(
-        self, fitted: dict[tuple[Candidate, int], Fitted]
-    ) -> dict[Fitted, float | None]:
-        distinct = [
-            list(dict.fromkeys(model for (_, own), model in fitted.items() if own == fold))
+        fits = {
+            (candidate, fold): Fit(
+                candidate.applied_to(self.settings, rounds),
+                fold,
+                self._resumable(candidate, fold, rounds),
+            )
+            for candidate in candidates
             for fold in self.folds
-        ]
-
-        def scored(fold: int) -> DataFrame:
-            scores = probabilities([model.forest for model in distinct[fold]], F.col("features"))
-            held_out = self.data.examples.where(F.col("fold") == fold)
-            return held_out.select("fold", "label", F.posexplode(scores).alias("model", "score"))
-
-        rows = exact_auc(union_all(map(scored, self.folds)), ["fold", "model"], "score").collect()
-        found = {(row.fold, row.model): row.auc for row in rows}
+        }
+        self._latest = dict(zip(fits, self._trainer.fit(list(fits.values())), strict=True))
+        scores = self._trainer.held_out_scores(set(self._latest.values()))
+        found = dict(exact_auc(scores, ["model"], "score").select("model", "auc").collect())
         return {
-            model: found.get((fold, index))
-            for fold in self.folds
-            for index, model in enumerate(distinct[fold])
+            candidate: [found.get(self._latest[candidate, fold].branch.key) for fold in self.folds]
+            for candidate in candidates
         }
+
+    def close(self) -> None:
+        """Remove the binned rows and the fits' state."""
+        self._trainer.close()
+
+    def _resumable(self, candidate: Candidate, fold: int, rounds: int) -> Fitted | None:
+        fitted = self._latest.get((candidate, fold))
+        return fitted if fitted and fitted.branch.n_rounds <= rounds else None

@@ -13,10 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatcast.models.settings import ForestSettings
-from seatcast.models.trees import LEAF, Trees, add_leaf_values, leaf_level, logistic, stacked
+from seatcast.models.trees import LEAF, Trees, add_leaf_values, leaf_level, stacked, summed_log_loss
 from seatcast.operators.frames import collect_bounded
 from seatcast.operators.matrices import map_vectors
-from seatcast.operators.metrics import LEAST_PROBABILITY
 from seatcast.operators.reduction import reduce_matrix
 
 NODE_SCHEMA = """
@@ -121,9 +120,7 @@ def _losses(rounds: Sequence[Trees], columns: np.ndarray, is_one: np.ndarray) ->
     total = np.zeros(len(is_one))
     for trees in rounds:
         add_leaf_values(trees, columns, total)
-        probability = logistic(total)
-        given_to_label = np.where(is_one, probability, 1 - probability)
-        yield -np.log(np.maximum(given_to_label, LEAST_PROBABILITY)).sum()
+        yield summed_log_loss(total, is_one)
 
 
 def _shared_width(forests: Sequence[Forest]) -> int:

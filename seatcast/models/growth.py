@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
-from seatcast.models.histograms import ROW_GROUPS, STEP, Request, SplitRule
+from seatcast.models.histograms import Request, Sampling, SplitRule
 from seatcast.models.settings import ForestSettings
-from seatcast.models.slices import Margins
 from seatcast.models.trees import leaf_level, stacked
 
 
@@ -22,34 +21,30 @@ class Growth:
         self.settings = settings
         count = settings.trees_per_round
         random = np.random.default_rng([settings.seed, boost_round])
-        self.deal = random.integers(2**64, dtype=np.uint64) | np.uint64(1)
-        # The random offset keeps the mean share exact where it is no whole number of groups.
-        places = random.random((count, ROW_GROUPS)).argsort(axis=1) + random.random((count, 1))
-        self.tree_groups = places < settings.row_fraction * ROW_GROUPS
+        factors = random.integers(2**64, size=count, dtype=np.uint64) | np.uint64(1)
+        self.sampling = Sampling(factors, settings.row_fraction)
         shuffled = random.random((count, n_features)).argsort(axis=1)
         self.tree_features = _leading(shuffled, settings.tree_feature_fraction).astype(np.int32)
 
         self.open_nodes = np.arange(count, dtype=np.int32)
         self.node_seeds = random.integers(2**64, size=count, dtype=np.uint64)
-        self.paths = np.empty((count, 0), STEP)
         self.trees = leaf_level(0, self.open_nodes, 0, np.zeros(count), np.zeros(count))
 
     @property
     def is_done(self) -> bool:
         return not len(self.open_nodes)
 
-    def request(self, margins: Margins, n_rows: int) -> Request:
+    def request(self, n_rows: int) -> Request:
         """Describe the open leaves for the next pass, drawing the features that each may use."""
         settings, tree = self.settings, self.trees.tree[self.open_nodes]
         offered = self.tree_features[tree]
         lots = _scramble(self.node_seeds[:, None] + offered.astype(np.uint64))
         drawn = _leading(lots.argsort(axis=1), settings.node_feature_fraction)
         return Request(
-            margins=margins,
-            paths=self.paths,
+            trees=self.trees,
+            leaves=self.open_nodes,
             features=np.sort(np.take_along_axis(offered, drawn, axis=1)),
-            groups=self.tree_groups[tree],
-            deal=self.deal,
+            sampling=self.sampling,
             n_rows=n_rows,
             rule=SplitRule(
                 settings.max_bins,
@@ -81,12 +76,8 @@ class Growth:
         self.trees = stacked(trees, level)
 
         seeds = _scramble(self.node_seeds[accepted, None] - np.array([1, 2], np.uint64)).ravel()
-        paths = _continued(self.paths[accepted], splits)
-        by_path = np.lexsort(paths.view(np.uint8).T[::-1])
         can_split = (depth < settings.max_depth) & (sums.imag >= 2 * settings.min_child_weight)
-        opened = by_path[can_split[by_path]]
-        self.open_nodes = children[opened]
-        self.node_seeds, self.paths = seeds[opened], paths[opened]
+        self.open_nodes, self.node_seeds = children[can_split], seeds[can_split]
 
     def _leaf_value(self, sums: np.ndarray) -> np.ndarray:
         weight = sums.imag + self.settings.leaf_penalty
@@ -94,14 +85,6 @@ class Growth:
         return newton_step * (self.settings.learning_rate / self.settings.trees_per_round)
 
 
-def _continued(paths: np.ndarray, splits: np.ndarray) -> np.ndarray:
-    """The paths to the left and the right child of each split."""
-    steps = np.empty((len(splits), 2), STEP)
-    steps["feature"], steps["bin"] = splits["feature"][:, None], splits["bin"][:, None]
-    steps["beyond"] = False, True
-    return np.column_stack([paths.repeat(2, axis=0), steps.ravel()])
-
-
 def _leading(matrix: np.ndarray, fraction: float) -> np.ndarray:
     """The given fraction of a matrix's columns, rounded down, and at least one."""
     return matrix[:, : max(1, int(round(fraction * matrix.shape[1], 6)))]

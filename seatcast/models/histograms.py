@@ -1,12 +1,8 @@
-"""One level of tree growth as a Spark job.
+"""One level of tree growth: gradient sums per open leaf, feature and bin, and the best splits.
 
-Tasks sum gradients per open node, feature and bin over their slice of the rows. The sums are
-shuffled by *shard*, a bounded range of nodes, and each shard's last reducer picks its nodes'
-splits. Rows never move.
-
-Trees sample *groups* of rows, into which the rows are dealt at random for every boosting round.
-Many trees of a forest choose the same splits, all the more on large data, so their nodes hold the
-same rows. Those rows are summed once, by group, and each tree adds up the groups that it drew.
+Tasks sum over their slices of the rows and send on only the cells that they filled. The sums are
+shuffled by *shard*, a bounded range of leaves, and each shard's last reducer picks its leaves'
+splits. Rows never move. Whether a tree draws a row follows from a hash of the two.
 
 A gradient and its hessian travel as one complex number, so one scatter adds both. They are
 rounded to a grid on which floating-point sums are exact. Trees therefore do not depend on how the
@@ -15,25 +11,23 @@ rows are partitioned, nor on which tasks were retried.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import groupby
-from operator import attrgetter
+from collections import defaultdict
+from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from seatcast.models.slices import Margins, Slice, read_slices
-from seatcast.models.trees import logistic
+from seatcast.models.slices import Slice, read_slices
+from seatcast.models.trees import LEAF, Trees, logistic
 from seatcast.operators.reduction import reduce_arrays
 
-ROW_GROUPS = 20
-SHARD_BYTES = 1 << 20
-CELL_BYTES = 16
+SHARD_CELLS = 1 << 17
+PAIRS_PER_TILE = 1 << 17
 GAIN_TOLERANCE = 1e-9
 
-# A step down a tree: the rows whose bin is beyond ``bin``, or the others.
-STEP = np.dtype([("feature", "i4"), ("bin", "u1"), ("beyond", "?")])
+FILLED_CELL = np.dtype([("cell", "i4"), ("sum", "c16")])
 # The best split of a node: its feature, the last bin that goes left, and the gradient sums.
 SPLIT = np.dtype(
     [("feature", "i4"), ("bin", "i4"), ("gain", "f8"), ("left", "c16"), ("total", "c16")]
@@ -49,108 +43,153 @@ class SplitRule(NamedTuple):
     relative_ties: bool
 
 
+class Sampling(NamedTuple):
+    """Which rows each tree draws, by multiplicative hashing with an odd number per tree."""
+
+    factors: np.ndarray
+    fraction: float
+
+    def drawn(self, trees: slice, draws: np.ndarray) -> np.ndarray:
+        """A line per tree that marks its rows."""
+        return self.factors[trees, None] * draws <= max(0, int(self.fraction * 2**64) - 1)
+
+
 class Request(NamedTuple):
-    """The leaves of one model's growing trees that are to be split, sorted by path.
+    """The ``leaves`` of one model's newest level that are to be split, in order of their trees.
 
-    ``paths``, ``features`` and ``groups`` have a line per leaf: the steps that lead to it, the
-    features it may use, and which groups of rows its tree drew. ``deal`` decides those groups.
+    ``features`` has a line per leaf with those that it may use.
     """
 
-    margins: Margins
-    paths: np.ndarray
+    trees: Trees
+    leaves: np.ndarray
     features: np.ndarray
-    groups: np.ndarray
-    deal: np.uint64
+    sampling: Sampling
     n_rows: int
     rule: SplitRule
 
 
 class Shard(NamedTuple):
-    """A range of one request's leaves, whose histograms are summed and judged together."""
+    """A range of leaves that are summed and judged together, within one tile of trees."""
 
-    key: int
-    request: int
+    tile: range
     leaves: slice
-    n_bytes: int
-
+    n_cells: int
 
-def find_splits(slices: DataFrame, requests: Sequence[Request], n_slices: int) -> list[np.ndarray]:
-    """The ``SPLIT`` of every requested leaf. Its gain is minus infinity if none is allowed.
 
-    Each family's slices lie in ``n_slices`` consecutive partitions.
-    """
-    shards = _shards(requests)
+def find_splits(
+    slices: DataFrame, requests: dict[int, Request], n_slices: int
+) -> dict[int, np.ndarray]:
+    """By model, the ``SPLIT`` of every requested leaf. Without any, its gain is minus infinity."""
+    shards = [(model, s) for model, request in requests.items() for s in _shards(request, n_slices)]
+    keys_of = defaultdict(list)
+    for key, (model, _) in enumerate(shards):
+        keys_of[model].append(key)
 
-    def partial_sums(batches):
+    def filled_cells(batches):
         for rows in read_slices(batches):
-            for index, own in groupby(shards, key=attrgetter("request")):
-                if requests[index].margins.family == rows.family:
-                    yield from _histograms(requests[index], own, rows)
-
-    def best_splits(key: int, histograms: np.ndarray) -> np.ndarray:
-        request = requests[shards[key].request]
-        return _choose(histograms, request.features[shards[key].leaves], request.rule)
-
-    sizes = [shard.n_bytes for shard in shards]
-    splits = [np.zeros(len(request.paths), SPLIT) for request in requests]
-    for key, best in reduce_arrays(slices, partial_sums, sum, sizes, n_slices, best_splits).items():
-        splits[shards[key].request][shards[key].leaves] = best
+            request = requests[rows.model]
+            walk = Walk(rows, request.n_rows, remembers_all=False)
+            for key in keys_of[rows.model]:
+                yield key, rows.part, _sparse(walk.sums(request, shards[key][1]))
+
+    def best_splits(key: int, cells: np.ndarray) -> np.ndarray:
+        model, shard = shards[key]
+        return _choose(_dense([cells], shard.n_cells), requests[model], shard)
+
+    def most_bytes(request: Request, shard: Shard) -> int:
+        entries = len(shard.tile) * request.features.shape[1] * (request.n_rows // n_slices + 1)
+        return FILLED_CELL.itemsize * min(shard.n_cells, entries)
+
+    sizes = [most_bytes(requests[model], shard) for model, shard in shards]
+    splits = {model: np.zeros(len(request.leaves), SPLIT) for model, request in requests.items()}
+    found = reduce_arrays(slices, filled_cells, _merged, sizes, n_slices, best_splits)
+    for key, best in found.items():
+        model, shard = shards[key]
+        splits[model][shard.leaves] = best
     return splits
 
 
-def row_groups(draws: np.ndarray, deal: np.uint64) -> np.ndarray:
-    """Each row's group, by multiply-shift hashing with the odd number ``deal``."""
-    return ((draws * deal >> 32) * ROW_GROUPS >> 32).astype(np.uint16)
+class Walk:
+    """Follows a slice's drawn rows down the growing trees of one boosting round.
 
+    It keeps where the pairs of row and tree stand, for all tiles of trees or only for the latest.
+    """
 
-def _shards(requests: Sequence[Request]) -> list[Shard]:
-    shards = []
-    for index, request in enumerate(requests):
-        n_leaves, n_features = request.features.shape
-        leaf_bytes = n_features * request.rule.n_bins * CELL_BYTES
-        step = max(1, SHARD_BYTES // leaf_bytes)
-        for start in range(0, n_leaves, step):
-            size = min(step, n_leaves - start)
-            shards.append(Shard(len(shards), index, slice(start, start + size), size * leaf_bytes))
+    def __init__(self, rows: Slice, n_rows: int, remembers_all: bool):
+        own = slice(len(rows.draws))
+        self.draws, self.bins = rows.draws, rows.bins[:, own].ravel()
+        self.gradients = _gradients(rows.margins[own], rows.labels[own], n_rows)
+        self.remembers_all = remembers_all
+        self._reached: dict[range, tuple[int, np.ndarray, np.ndarray]] = {}
+
+    def splits(self, request: Request) -> np.ndarray:
+        """What ``find_splits`` gives, if this slice is the model's only one."""
+        shards = _shards(request, n_slices=1)
+        return np.concatenate([_choose(self.sums(request, own), request, own) for own in shards])
+
+    def sums(self, request: Request, shard: Shard) -> np.ndarray:
+        """A shard's cells, in order of the leaf's n-th feature, then of leaf, then of bin."""
+        row, node = self._pairs(request, shard.tile)
+        leaves, features = request.leaves[shard.leaves], request.features[shard.leaves]
+        place = np.full(leaves[-1] - leaves[0] + 3, -1)
+        place[leaves - leaves[0] + 1] = np.arange(len(leaves))
+        leaf = place.take(node - (leaves[0] - 1), mode="clip")
+        inside = np.flatnonzero(leaf >= 0)
+        row, leaf = row.take(inside), leaf.take(inside)
+
+        weights, first_cell = self.gradients.take(row), leaf * request.rule.n_bins
+        sums = np.zeros((features.shape[1], len(leaves) * request.rule.n_bins), np.complex128)
+        for cells, line_starts in zip(sums, features.T * np.int64(len(self.draws)), strict=True):
+            np.add.at(cells, first_cell + self.bins.take(line_starts.take(leaf) + row), weights)
+        return sums.ravel()
+
+    def _pairs(self, request: Request, tile: range) -> tuple[np.ndarray, np.ndarray]:
+        """The row and node of each of a tile's pairs that reaches the newest level."""
+        if tile not in self._reached:
+            if not self.remembers_all:
+                self._reached.clear()
+            tree, row = np.nonzero(request.sampling.drawn(slice(tile.start, tile.stop), self.draws))
+            self._reached[tile] = 0, row, tree + tile.start
+        (depth, row, node), trees = self._reached[tile], request.trees
+        for _ in range(depth, trees.depth[-1]):
+            feature = trees.feature.take(node)
+            if not (goes_on := feature != LEAF).all():
+                row, node, feature = row[goes_on], node[goes_on], feature[goes_on]
+            values = self.bins.take(feature * np.int64(len(self.draws)) + row)
+            node = trees.right.take(node) - (values < trees.threshold.take(node))
+        self._reached[tile] = trees.depth[-1], row, node
+        return row, node
+
+
+def _shards(request: Request, n_slices: int) -> list[Shard]:
+    per_tile = max(1, PAIRS_PER_TILE * n_slices // max(1, request.n_rows))
+    first_trees = range(0, len(request.sampling.factors) + per_tile, per_tile)
+    bounds = request.trees.tree[request.leaves].searchsorted(first_trees).tolist()
+    leaf_cells = request.features.shape[1] * request.rule.n_bins
+    step, shards = max(1, SHARD_CELLS // leaf_cells), []
+    for tile, (first, last) in zip(pairwise(first_trees), pairwise(bounds), strict=True):
+        for start in range(first, last, step):
+            size = min(step, last - start)
+            shards.append(Shard(range(*tile), slice(start, start + size), size * leaf_cells))
     return shards
 
 
-def _histograms(
-    request: Request, shards: Iterable[Shard], rows: Slice
-) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard's key and sums, indexed by leaf, then by the leaf's n-th feature, then by bin."""
-    n_bins = request.rule.n_bins
-    gradients = _gradients(rows.current(request.margins), rows.labels, request.n_rows)
-    cells = row_groups(rows.draws, request.deal) * n_bins + rows.bins
-    by_group = np.empty((len(cells), ROW_GROUPS * n_bins), np.complex128)
-    as_pairs = by_group.view(np.float64).reshape(len(cells), ROW_GROUPS, 2 * n_bins)
-
-    for shard in shards:
-        features, drawn = request.features[shard.leaves], request.groups[shard.leaves].astype(float)
-        sums = np.empty((*features.shape, n_bins), np.complex128)
-        for alike, members in _rows_at(request.paths[shard.leaves], rows.bins):
-            by_group.fill(0)
-            weights = gradients.take(members)
-            for feature in set(features[alike].ravel().tolist()):
-                np.add.at(by_group[feature], cells[feature].take(members), weights)
-            by_tree = (drawn[alike] @ as_pairs).view(np.complex128)
-            sums[alike] = by_tree[features[alike], np.arange(by_tree.shape[1])[:, None]]
-        yield shard.key, sums
-
-
-def _rows_at(paths: np.ndarray, bins: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-    """Each run of equal paths with the rows at its end. Shared first steps are taken once."""
-    taken, trail, start = [], [np.arange(bins.shape[1])], 0
-    for path, run in groupby(paths.tolist()):
-        while taken != path[: len(taken)]:
-            taken.pop()
-            trail.pop()
-        for feature, last_bin, beyond in path[len(taken) :]:
-            values = bins[feature].take(trail[-1])
-            trail.append(trail[-1].compress(values > last_bin if beyond else values <= last_bin))
-        taken, stop = list(path), start + len(list(run))
-        yield slice(start, stop), trail[-1]
-        start = stop
+def _sparse(sums: np.ndarray) -> np.ndarray:
+    filled = np.flatnonzero(sums.imag > 0)
+    cells = np.empty(len(filled), FILLED_CELL)
+    cells["cell"], cells["sum"] = filled, sums[filled]
+    return cells
+
+
+def _dense(parts: Sequence[np.ndarray], n_cells: int) -> np.ndarray:
+    sums = np.zeros(n_cells, np.complex128)
+    for cells in parts:
+        sums[cells["cell"]] += cells["sum"]
+    return sums
+
+
+def _merged(parts: list[np.ndarray]) -> np.ndarray:
+    return _sparse(_dense(parts, 1 + max(cells["cell"].max(initial=0) for cells in parts)))
 
 
 def _gradients(margins: np.ndarray, labels: np.ndarray, n_rows: int) -> np.ndarray:
@@ -162,28 +201,33 @@ def _gradients(margins: np.ndarray, labels: np.ndarray, n_rows: int) -> np.ndarr
     return (gradient + 1j * hessian) * unit
 
 
-def _choose(histograms: np.ndarray, features: np.ndarray, rule: SplitRule) -> np.ndarray:
+def _choose(sums: np.ndarray, request: Request, shard: Shard) -> np.ndarray:
     """Per leaf, the allowed cut of greatest gain; ties go to the first feature and lowest cut."""
+    features, rule = request.features[shard.leaves], request.rule
 
     def worth(sums: np.ndarray) -> np.ndarray:
         return sums.real**2 / (sums.imag + rule.leaf_penalty)
 
-    leaf = np.arange(len(histograms))
-    left = histograms.cumsum(axis=2).reshape(len(leaf), -1)
-    total = left[:, -1:]
-    right = total - left
-    lighter = np.minimum(left.imag, right.imag)
-    with np.errstate(invalid="ignore"):
-        gains = worth(left) + worth(right) - worth(total)
-    gains[(lighter <= 0) | (lighter < rule.min_child_weight)] = -np.inf
+    leaf = np.arange(len(features))
+    left = sums.reshape(-1, len(leaf), rule.n_bins).cumsum(axis=2)
+    total = left[0, :, -1]
+    lighter = np.minimum(left.imag, total.imag[:, None] - left.imag).ravel()
+    # A cut behind an empty bin is no better than the one before it.
+    cuts = np.flatnonzero((lighter > 0) & (lighter >= rule.min_child_weight) & (sums.imag > 0))
+    below, whole = left.take(cuts), total.take(cuts // rule.n_bins, mode="wrap")
+    gains = np.full(left.shape, -np.inf)
+    gains.put(cuts, worth(below) + worth(whole - below) - worth(whole))
+
+    gains = gains.transpose(1, 0, 2).reshape(len(leaf), -1)
     greatest = gains.max(axis=1, keepdims=True)
     tolerance = GAIN_TOLERANCE * (np.abs(greatest) if rule.relative_ties else 1)
     best = (gains >= greatest - tolerance).argmax(axis=1)
+    nth_feature, last_bin = np.divmod(best, rule.n_bins)
 
     splits = np.empty(len(leaf), SPLIT)
-    splits["feature"] = features[leaf, best // rule.n_bins]
-    splits["bin"] = best % rule.n_bins
+    splits["feature"] = features[leaf, nth_feature]
+    splits["bin"] = last_bin
     splits["gain"] = gains[leaf, best]
-    splits["left"] = left[leaf, best]
-    splits["total"] = total[:, 0]
+    splits["left"] = left[nth_feature, leaf, last_bin]
+    splits["total"] = total
     return splits

@@ -5,23 +5,25 @@ from __future__ import annotations
 import hashlib
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack, closing
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from seatcast.models.boosting import Fitted
+from seatcast.models.boosting import Fitted, fit_forest
 from seatcast.models.cross_validation import Candidate, CrossValidation, mean_area
 from seatcast.models.settings import ForestSettings
-from seatcast.operators.frames import collect_bounded, local_frame, union_tagged
+from seatcast.operators.frames import collect_bounded, fingerprint, local_frame, union_tagged
+from seatcast.operators.splits import at_most
 from seatcast.sources import storage
 
 logger = logging.getLogger(__name__)
 
+SAMPLE_SEED = 7
 TRIAL_SCHEMA = """
     rung int, max_depth int, gamma double, learning_rate double, rounds int, mean_auc double,
     place int, chosen boolean"""
@@ -115,20 +117,8 @@ class HalvingSearch:
     @cached_property
     def trials(self) -> list[Trial]:
         """Run the rungs that are not stored yet, and list all trials by rung and place."""
-        candidates = self.grid.candidates()
-        rungs = self.halving.rungs(len(candidates))
-        history, ranked = [], []
-        for index, rung in enumerate(rungs):
-            entrants = [t.candidate for t in ranked[: rung.n_candidates]] if index else candidates
-            stored = self._load_rung(index, rung)
-            if stored is None:
-                scores = self._scores(entrants, rung.rounds, ranked)
-                stored = _ranked(index, rung.rounds, scores, is_last=index == len(rungs) - 1)
-                self._store_rung(index, stored)
-            ranked = stored
-            logger.info("Rung %d of %d is led by %s", index + 1, len(rungs), ranked[0])
-            history += ranked
-        return history
+        with ExitStack() as opened:
+            return self._run(cache(lambda: opened.enter_context(closing(self._folds()))))
 
     @property
     def winner(self) -> Trial:
@@ -137,30 +127,42 @@ class HalvingSearch:
 
     def refit(self) -> Fitted:
         """Fit the winner on all training rows, with the rounds of the last rung."""
-        return self._cross_validation.refit(self.winner.candidate, self.winner.rounds)
+        settings = self.winner.candidate.applied_to(self.settings, self.winner.rounds)
+        return fit_forest(self.train, self.features, settings, self.validation)
 
     def to_frame(self) -> DataFrame:
         """The stored trials of all rungs."""
         folders = [self._rung_folder(index) for index in range(self.winner.rung + 1)]
         return self.train.sparkSession.read.schema(TRIAL_SCHEMA).parquet(*folders)
 
-    @cached_property
-    def _cross_validation(self) -> CrossValidation:
-        return CrossValidation(self.train, self.features, self.settings, self.validation)
-
-    def _scores(
-        self, entrants: list[Candidate], rounds: int, previous: list[Trial]
-    ) -> dict[Candidate, float | None]:
-        """Training is repeatable, so a rung with no more rounds than the last needs no fit."""
-        if previous and previous[0].rounds == rounds:
-            return {trial.candidate: trial.mean_auc for trial in previous[: len(entrants)]}
-        areas = self._cross_validation.areas(entrants, rounds)
-        return {candidate: mean_area(by_fold) for candidate, by_fold in areas.items()}
+    def _run(self, folds: Callable[[], CrossValidation]) -> list[Trial]:
+        candidates = self.grid.candidates()
+        rungs = self.halving.rungs(len(candidates))
+        history, ranked = [], []
+        for index, rung in enumerate(rungs):
+            entrants = [t.candidate for t in ranked[: rung.n_candidates]] if index else candidates
+            stored = self._load_rung(index, rung)
+            if stored is None:
+                scores = _scores(folds, entrants, rung.rounds, ranked)
+                stored = _ranked(index, rung.rounds, scores, is_last=index == len(rungs) - 1)
+                self._store_rung(index, stored)
+            ranked = stored
+            logger.info("Rung %d of %d is led by %s", index + 1, len(rungs), ranked[0])
+            history += ranked
+        return history
+
+    def _folds(self) -> CrossValidation:
+        settings = self.settings
+        train, validation = (
+            at_most(rows, "row_id", settings.max_search_rows, SAMPLE_SEED)
+            for rows in (self.train, self.validation)
+        )
+        return CrossValidation(train, self.features, settings, validation)
 
     @cached_property
     def _identity(self) -> dict[str, str]:
         rows = union_tagged({"train": self.train, "validation": self.validation}, "part")
-        content = rows.agg(F.bit_xor(F.xxhash64("part", "row_id", "label", "features"))).first()[0]
+        content = fingerprint(rows.select("part", "row_id", "label", "features"))
         described = repr((content, tuple(self.features), self.grid, self.settings, self.halving))
         return {"search": hashlib.sha256(described.encode()).hexdigest()}
 
@@ -180,6 +182,16 @@ class HalvingSearch:
         return sorted((Trial(**row) for row in stored.to_pylist()), key=lambda trial: trial.place)
 
 
+def _scores(
+    folds: Callable[[], CrossValidation], entrants: list[Candidate], rounds: int, last: list[Trial]
+) -> dict[Candidate, float | None]:
+    """Training is repeatable, so a rung with no more rounds than the last needs no fit."""
+    if last and last[0].rounds == rounds:
+        return {trial.candidate: trial.mean_auc for trial in last[: len(entrants)]}
+    areas = folds().areas(entrants, rounds)
+    return {candidate: mean_area(by_fold) for candidate, by_fold in areas.items()}
+
+
 def _ranked(
     rung: int, rounds: int, scores: dict[Candidate, float | None], is_last: bool
 ) -> list[Trial]:

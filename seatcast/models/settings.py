@@ -20,8 +20,10 @@ class ForestSettings:
     boosting rounds in a row without a lower loss on them.
 
     Gains within a billionth of each other tie: of the greatest with ``relative_ties``, otherwise
-    absolutely. A forest is sent whole to every executor, at about 50 bytes a node, so training
-    fails rather than let it outgrow ``max_nodes``.
+    absolutely. A finished forest is sent whole to every executor, at about 50 bytes a node, so its
+    fit fails rather than let it outgrow ``max_nodes``. A search keeps no forests and has no such
+    bound. It compares its candidates on a random ``max_search_rows`` of the training rows if there
+    are more, and refits the winner on all.
     """
 
     rounds: int = 5
@@ -40,10 +42,12 @@ class ForestSettings:
     relative_ties: bool = True
     seed: int = 0
     max_nodes: int = 5_000_000
+    max_search_rows: int = 1_000_000
 
     def __post_init__(self) -> None:
         for name in ("rounds", "learning_rate", "trees_per_round", "max_depth", "patience"):
             self._require(name, getattr(self, name) > 0, "positive")
+        self._require("max_search_rows", self.max_search_rows > 0, "positive")
         for name in ("leaf_penalty", "gamma", "min_child_weight", "seed"):
             self._require(name, getattr(self, name) >= 0, "at least 0")
         for name in ("row_fraction", "tree_feature_fraction", "node_feature_fraction"):

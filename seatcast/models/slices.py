@@ -1,4 +1,4 @@
-"""Training rows packed into bounded slices, one to a Spark row.
+"""A model's rows and their running log-odds, packed into bounded slices, one to a Spark row.
 
 Boosting reads its rows many times. Packed, they cross between the JVM and Python as a few buffers
 instead of being converted one by one in every pass.
@@ -12,53 +12,63 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from seatcast.models.trees import Trees, add_leaf_values
+from seatcast.models.trees import Trees, add_leaf_values, summed_log_loss
 
-SLICE_SCHEMA = "family bigint, draws binary, labels binary, bins binary, margins binary"
-
-
-class Margins(NamedTuple):
-    """A model's log-odds: a line of its family's stored margins plus the trees grown since."""
-
-    family: int
-    line: int
-    pending: tuple[Trees, ...]
+SLICE_SCHEMA = """
+    model bigint, part bigint, n_validation bigint, draws binary, labels binary, bins binary,
+    margins binary, best_margins binary"""
 
 
 class Slice(NamedTuple):
-    """Some rows of one family of fits, each with a 64-bit hash from which it is sampled.
+    """One ``part`` of a model's rows: those it learns from, then validation, then held-out ones.
 
-    ``bins`` has a line per feature and ``margins`` a line per model.
+    The first kind have ``draws``, 64-bit hashes by which they are sampled. ``bins`` has a line per
+    feature. ``best_margins`` are those after the best boosting round before the latest.
     """
 
-    family: int
+    model: int
+    part: int
+    n_validation: int
     draws: np.ndarray
     labels: np.ndarray
     bins: np.ndarray
     margins: np.ndarray
+    best_margins: np.ndarray
+
+    @property
+    def held_out(self) -> slice:
+        return slice(len(self.draws) + self.n_validation, None)
+
+    def with_trees(self, trees: Trees, was_best: bool) -> Slice:
+        """The slice one boosting round later. ``was_best`` tells about the round before."""
+        margins = self.margins.copy()
+        add_leaf_values(trees, self.bins, margins)
+        best_margins = self.margins if was_best else self.best_margins
+        return self._replace(margins=margins, best_margins=best_margins)
 
-    def current(self, margins: Margins) -> np.ndarray:
-        """A model's log-odds for these rows."""
-        values = self.margins[margins.line].copy()
-        for trees in margins.pending:
-            add_leaf_values(trees, self.bins, values)
-        return values
+    def validation_loss(self) -> float:
+        """The log loss summed over the validation rows."""
+        rows = slice(len(self.draws), self.held_out.start)
+        return summed_log_loss(self.margins[rows], self.labels[rows] == 1)
 
-    def to_batch(self) -> pa.RecordBatch:
-        """The slice as one row of ``SLICE_SCHEMA``."""
-        family, *arrays = self
-        return pa.record_batch([[family], *([a.tobytes()] for a in arrays)], names=self._fields)
+    def to_batch(self, **more) -> pa.RecordBatch:
+        """The slice as one row of ``SLICE_SCHEMA``, followed by any further values."""
+        values = (value.tobytes() if isinstance(value, np.ndarray) else value for value in self)
+        return pa.RecordBatch.from_pylist([dict(zip(self._fields, values, strict=True)) | more])
 
 
 def read_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[Slice]:
     """The slices in a partition of ``SLICE_SCHEMA`` rows."""
     for batch in batches:
-        for row in batch.to_pylist():
-            n_rows = len(row["labels"])
+        for index in range(len(batch)):
+            (row,) = batch.slice(index, 1).to_pylist()
             yield Slice(
-                row["family"],
+                row["model"],
+                row["part"],
+                row["n_validation"],
                 np.frombuffer(row["draws"], np.uint64),
                 np.frombuffer(row["labels"], np.uint8),
-                np.frombuffer(row["bins"], np.uint8).reshape(-1, n_rows),
-                np.frombuffer(row["margins"], np.float64).reshape(-1, n_rows),
+                np.frombuffer(row["bins"], np.uint8).reshape(-1, len(row["labels"])),
+                np.frombuffer(row["margins"], np.float64),
+                np.frombuffer(row["best_margins"], np.float64),
             )

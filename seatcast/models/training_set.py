@@ -5,17 +5,24 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property, partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatcast.models.slices import SLICE_SCHEMA, Slice
 from seatcast.operators.matrices import as_matrix
 from seatcast.operators.quantiles import Picked, quantile_cuts
+from seatcast.session import run_concurrently
 
-SLICE_BYTES = 32 << 20
+SLICE_BYTES = 16 << 20
 LEAST_ROWS_PER_SLICE = 10_000
+# A row's draw, label and two margins.
+STATE_BYTES = 25
+# What a subset does with a row.
+LEARNS, VALIDATES, HOLDS_OUT = range(3)
 
 
 @dataclass(frozen=True, eq=False)
@@ -29,12 +36,19 @@ class Subset:
 
 @dataclass(frozen=True, eq=False)
 class TrainingSet:
-    """``examples`` has ``row_id``, a 0/1 ``label`` and a ``features`` array without gaps."""
+    """``examples`` has ``row_id``, a 0/1 ``label`` and a ``features`` array without gaps.
+
+    Each subset holds out the examples that it does not learn from. ``validation`` rows have the
+    same columns; they decide when fits stop, and shape neither bins nor trees.
+    """
 
     examples: DataFrame
     features: tuple[str, ...]
     max_bins: int
     subsets: list[Subset]
+    validation: DataFrame
+    n_examples: int
+    n_validation: int
 
     @classmethod
     def of(
@@ -43,76 +57,81 @@ class TrainingSet:
         features: Sequence[str],
         max_bins: int,
         conditions: Sequence[Column] = (),
+        validation: DataFrame | None = None,
     ) -> TrainingSet:
         """Find exact cuts for all subsets at once. Without conditions, all rows are one subset."""
         if not features:
             raise ValueError("A forest needs at least one feature")
         conditions = list(conditions) or [F.lit(True)]
-        width = len(features)
-        entries = _per_condition(examples, conditions, "subset").select(
-            "subset", F.posexplode("features").alias("position", "value")
-        )
-        value = F.col("value")
-        checked = F.when(value.isNotNull() & ~F.isnan(value), value).otherwise(
-            F.raise_error("Training features must not be null or NaN; fill them first")
-        )
-        series = F.col("subset") * width + F.col("position")
-        cells = entries.select(series.alias("series"), checked.alias("value"))
-        found = quantile_cuts(cells, max_bins)
-
+        validation = examples.limit(0) if validation is None else validation
+        spark, width = examples.sparkSession, len(features)
+        find_cuts = partial(quantile_cuts, _cells(examples, conditions, width), max_bins)
+        found, *sizes = run_concurrently(spark, find_cuts, examples.count, validation.count)
         subsets = []
         for index, condition in enumerate(conditions):
             own = [found.get(index * width + position, Picked(0, [])) for position in range(width)]
             subsets.append(Subset(condition, own[0].count, [np.array(p.values) for p in own]))
-        return cls(examples, tuple(features), max_bins, subsets)
+        return cls(examples, tuple(features), max_bins, subsets, validation, *sizes)
 
-    def slices_needed(self, n_families: int, margins_per_row: int) -> int:
-        """Enough slices per family for each to fit a task, and to keep the cores busy."""
-        n_rows = max(subset.n_rows for subset in self.subsets)
-        row_bytes = len(self.features) + 8 * (margins_per_row + 3)
+    @cached_property
+    def n_slices(self) -> int:
+        """Enough slices for each to fit a task, and to keep the cores busy."""
+        n_rows, row_bytes = self.n_examples + self.n_validation, len(self.features) + STATE_BYTES
         cores = self.examples.sparkSession.sparkContext.defaultParallelism
-        worth_a_task = min(cores // n_families, n_rows // LEAST_ROWS_PER_SLICE)
+        worth_a_task = min(cores // len(self.subsets), n_rows // LEAST_ROWS_PER_SLICE)
         return max(1, worth_a_task, math.ceil(n_rows * row_bytes / SLICE_BYTES))
 
-    def sliced(
-        self, subsets: Sequence[int], base_margins: Sequence[float], n_slices: int
-    ) -> DataFrame:
-        """For each family of fits, its subset's rows as ``n_slices`` partitions of one slice."""
-        cuts = [self.subsets[index].cuts for index in subsets]
-
-        def pack(batches):
-            parts = []
-            for batch in batches:
-                family = batch["family"][0].as_py()
-                bins = _bins(as_matrix(batch["features"], len(cuts[family])), cuts[family])
-                parts.append((batch["draw"].to_numpy().copy(), np.uint8(batch["label"]), bins))
-            if parts:
-                draws, labels, bins = map(np.hstack, zip(*parts, strict=True))
-                margins = np.full(len(labels), base_margins[family])
-                yield Slice(family, draws, labels, bins, margins).to_batch()
-
-        label = F.when(F.col("label").isin(0, 1), F.col("label"))
-        conditions = [self.subsets[index].condition for index in subsets]
-        rows = _per_condition(self.examples, conditions, "family").select(
-            "family",
-            F.xxhash64("row_id").alias("draw"),
-            label.otherwise(F.raise_error("Training labels must be 0 or 1")).alias("label"),
-            "features",
-        )
+    def sliced(self, base_margin: float) -> DataFrame:
+        """All rows under each subset's bins, with the subset's index as their ``model``."""
+        label = F.when(F.col("label").isin(0, 1), F.col("label").cast("int"))
+
+        def per_subset(rows: DataFrame, roles: list[Column]) -> DataFrame:
+            return rows.select(
+                F.posexplode(F.array(*roles)).alias("model", "role"),
+                F.xxhash64("row_id").alias("draw"),
+                label.otherwise(F.raise_error("Training labels must be 0 or 1")).alias("label"),
+                "features",
+            )
+
+        roles = [F.when(subset.condition, LEARNS).otherwise(HOLDS_OUT) for subset in self.subsets]
+        validating = per_subset(self.validation, [F.lit(VALIDATES)] * len(roles))
         # The input partition keeps copies of one row from gathering in one slice.
-        own_slice = F.pmod(F.hash("draw", F.spark_partition_id()), F.lit(n_slices))
-        placed = rows.withColumn("partition", F.col("family") * n_slices + own_slice)
-        shuffled = placed.repartitionById(len(subsets) * n_slices, "partition")
-        return shuffled.mapInArrow(pack, SLICE_SCHEMA)
+        part = F.pmod(F.hash("draw", F.spark_partition_id()), F.lit(self.n_slices))
+        rows = per_subset(self.examples, roles).union(validating).withColumn("part", part)
+        placed = rows.withColumn("partition", F.col("model") * self.n_slices + F.col("part"))
+        shuffled = placed.repartitionById(len(roles) * self.n_slices, "partition")
+        cuts = [subset.cuts for subset in self.subsets]
+        return shuffled.mapInArrow(partial(_pack, cuts=cuts, margin=base_margin), SLICE_SCHEMA)
 
 
-def _bins(matrix: np.ndarray, cuts: Sequence[np.ndarray]) -> np.ndarray:
+def _cells(examples: DataFrame, conditions: Sequence[Column], width: int) -> DataFrame:
+    """A series of values per subset and feature."""
+    met = F.array(*(F.when(condition, index) for index, condition in enumerate(conditions)))
+    members = examples.withColumn("subset", F.explode(met)).where(F.col("subset").isNotNull())
+    value = F.col("value")
+    checked = F.when(value.isNotNull() & ~F.isnan(value), value).otherwise(
+        F.raise_error("Training features must not be null or NaN; fill them first")
+    )
+    return members.select("subset", F.posexplode("features").alias("position", "value")).select(
+        (F.col("subset") * width + F.col("position")).alias("series"), checked.alias("value")
+    )
+
+
+def _pack(batches, cuts: Sequence[Sequence[np.ndarray]], margin: float):
+    pieces = []
+    for batch in batches:
+        model, part = (batch[name][0].as_py() for name in ("model", "part"))
+        columns = (np.array(batch[name]) for name in ("role", "draw", "label"))
+        pieces.append((*columns, _bins(batch["features"], cuts[model])))
+    if pieces:
+        roles, draws, labels, bins = map(np.hstack, zip(*pieces, strict=True))
+        order, margins = roles.argsort(kind="stable"), np.full(len(roles), margin)
+        arrays = draws[roles == LEARNS], np.uint8(labels[order]), bins[:, order], margins, margins
+        yield Slice(model, part, int(np.sum(roles == VALIDATES)), *arrays).to_batch()
+
+
+def _bins(vectors: pa.Array, cuts: Sequence[np.ndarray]) -> np.ndarray:
     """A line per feature, with the number of cuts at or below each row's value."""
+    matrix = as_matrix(vectors, len(cuts))
     lines = [edges.searchsorted(values, "right") for edges, values in zip(cuts, matrix.T)]
     return np.array(lines, np.uint8)
-
-
-def _per_condition(rows: DataFrame, conditions: Sequence[Column], name: str) -> DataFrame:
-    """Each row once for every condition that it meets, with that condition's index."""
-    met = F.array(*(F.when(condition, index) for index, condition in enumerate(conditions)))
-    return rows.withColumn(name, F.explode(met)).where(F.col(name).isNotNull())

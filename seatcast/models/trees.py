@@ -7,7 +7,10 @@ from typing import NamedTuple
 
 import numpy as np
 
+from seatcast.operators.metrics import LEAST_PROBABILITY
+
 LEAF = -1
+NODE = np.dtype("i4, i4, i4, f8, i8, f8, f8, f8")
 TILE_PAIRS = 1 << 16
 TOP_LEVELS = 5
 
@@ -38,6 +41,14 @@ class Trees(NamedTuple):
     def n_trees(self) -> int:
         return int(np.searchsorted(self.depth, 1))
 
+    def to_bytes(self) -> bytes:
+        return np.rec.fromarrays(self, NODE).tobytes()
+
+    @classmethod
+    def from_bytes(cls, packed: bytes) -> Trees:
+        nodes = np.frombuffer(packed, NODE)
+        return cls(*(nodes[name].copy() for name in NODE.names))
+
 
 def leaf_level(
     first_index: int, tree: np.ndarray, depth: int, value: np.ndarray, cover: np.ndarray
@@ -134,3 +145,9 @@ def _top_descent(trees: Trees, n_levels: int) -> Callable[[np.ndarray], np.ndarr
 def logistic(margins: np.ndarray) -> np.ndarray:
     with np.errstate(over="ignore"):
         return 1 / (1 + np.exp(-margins))
+
+
+def summed_log_loss(margins: np.ndarray, is_one: np.ndarray) -> float:
+    probability = logistic(margins)
+    given_to_label = np.where(is_one, probability, 1 - probability)
+    return -float(np.log(np.maximum(given_to_label, LEAST_PROBABILITY)).sum())

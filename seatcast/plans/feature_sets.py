@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatcast.functions.columns import double_array
 from seatcast.models.classifier import Featurizer
-from seatcast.operators.frames import require_columns, union_all, union_tagged
-from seatcast.operators.splits import holdout
+from seatcast.operators.frames import require_columns, union_all
+from seatcast.operators.splits import holdout, with_row_ids
 from seatcast.plans.districts import DATASET_YEARS, TEST_YEAR, TRAIN_YEAR, dataset_name, in_years
 from seatcast.sources import storage
 from seatcast.sources.csv_files import read_csv, write_csv
@@ -104,23 +105,31 @@ def read_sets(spark: SparkSession, folder: str, features: Iterable[str]) -> Data
 
     Each is a CSV folder, or a file with ``.csv`` appended. Headers match in any case, scores may
     be headed by bare numbers, and the label may be spelt 1 and 0 or True and False. Rows without
-    a ``row_id`` are numbered by their place in the files. The text is parsed only once.
+    a ``row_id`` get one from their content. The text is parsed only once.
     """
     features = list(dict.fromkeys(features))
-    texts = {}
+    texts = []
     for dataset, year in DATASET_YEARS.items():
-        location = f"{folder}/{dataset}_set"
-        text = read_csv(spark, location if storage.exists(spark, location) else f"{location}.csv")
-        texts[year] = text.toDF(*(f"c{n}" if n.isdigit() else n.lower() for n in text.columns))
-        require_columns(texts[year], [*features, LABEL], location)
+        text = _read_set(spark, folder, dataset).withColumn("year", F.lit(year))
+        require_columns(text, [*features, LABEL], f"{folder}/{dataset}_set")
+        texts.append(text if "row_id" in text.columns else with_row_ids(text, text.columns))
 
-    has_ids = all("row_id" in text.columns for text in texts.values())
     typed = [
-        *(["CAST(row_id AS BIGINT) AS row_id"] if has_ids else []),
+        "year",
+        "CAST(row_id AS BIGINT) AS row_id",
         *(f"CAST({name} AS DOUBLE) AS {name}" for name in features),
         f"CAST(CAST({LABEL} AS BOOLEAN) AS INT) AS {LABEL}",
     ]
-    rows = union_tagged({year: text.selectExpr(*typed) for year, text in texts.items()}, "year")
-    if not has_ids:
-        rows = rows.withColumn("row_id", F.monotonically_increasing_id())
-    return storage.checkpoint(rows)
+    return storage.checkpoint(union_all(text.selectExpr(*typed) for text in texts))
+
+
+def stored_rank(spark: SparkSession, folder: str) -> int:
+    """How many component scores the sets in a folder have."""
+    header = set(_read_set(spark, folder, "train").columns)
+    return len(list(takewhile(header.__contains__, score_columns(len(header)))))
+
+
+def _read_set(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
+    location = f"{folder}/{dataset}_set"
+    text = read_csv(spark, location if storage.exists(spark, location) else f"{location}.csv")
+    return text.toDF(*(f"c{name}" if name.isdigit() else name.lower() for name in text.columns))

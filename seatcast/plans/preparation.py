@@ -15,6 +15,7 @@ from seatcast.models.basis import Basis
 from seatcast.operators.encoding import one_hot_columns, with_missing_indicators
 from seatcast.operators.frames import union_all, union_tagged
 from seatcast.operators.joins import join_skewed
+from seatcast.operators.splits import with_row_ids
 from seatcast.plans import components, outcomes, polls, screening
 from seatcast.plans.districts import DATASET_YEARS, covered, geo_id, in_years, is_covered
 from seatcast.plans.feature_sets import LABEL, score_columns
@@ -104,13 +105,17 @@ def with_score_columns(rows: DataFrame, rank: int) -> DataFrame:
 def write_training_sets(inputs: Tables, output_dir: str) -> DataFrame:
     """Write ``train_set``, ``test_set`` and ``top_feature_contributions`` as CSV, and the basis.
 
-    Both sets have the same header: the outcome columns, the label, the poll columns, a flag for
-    every other party that won in the training year, and the scores. Returns what they hold.
+    Both sets have the same header: a ``row_id`` made from the winning line, the outcome columns,
+    the label, the poll columns, a flag for every other party that won in the training year, and
+    the scores. Returns what they hold.
     """
     spark, prepared = inputs.spark, prepare(inputs)
     basis = prepared.basis
     parties = [p for p in outcomes.party_vocabulary(prepared.winners) if p != outcomes.LABEL_PARTY]
-    flat = one_hot_columns(with_score_columns(prepared.rows, basis.rank), "party", parties)
+    # Scores and averages are left out of the id, as their last digits depend on the partitioning.
+    line = prepared.rows.drop("scores", *POLL_COLUMNS).columns
+    rows = with_score_columns(with_row_ids(prepared.rows, line), basis.rank)
+    flat = one_hot_columns(rows, "party", parties)
 
     def write(dataset: str) -> DataFrame:
         folder = f"{output_dir}/{dataset}_set"

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import uuid
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +15,11 @@ from seatcast.functions.columns import quoted
 from seatcast.models.classifier import Classifier, Featurizer
 from seatcast.models.search import Grid, evenly_spaced
 from seatcast.models.settings import ForestSettings
-from seatcast.operators.metrics import classification_summary
+from seatcast.operators.frames import fingerprint
+from seatcast.operators.metrics import RATES, classification_summary, displayed_rate
 from seatcast.plans import evaluation, feature_sets, scoring, training
 from seatcast.plans.districts import TEST_YEAR
-from seatcast.plans.feature_sets import LABEL, SPLITS, in_splits
+from seatcast.plans.feature_sets import LABEL, SPLITS, in_splits, score_columns, stored_rank
 from seatcast.sources import storage
 
 logger = logging.getLogger(__name__)
@@ -41,9 +43,11 @@ class StageOutcome(NamedTuple):
 class StagedRun:
     """From ``train_set`` and ``test_set`` in ``input_dir`` to a model and its report.
 
-    Validation rows are drawn from the test year. With ``grid=None`` the forest is fitted with
-    ``settings`` as they are. A stage is finished once its manifest is written, which happens after
-    all of its output. Finished stages are never rewritten, unless the stage before had to be.
+    Validation rows are drawn from the test year. ``features`` defaults to all the sets' scores.
+    With ``grid=None`` the forest is fitted with ``settings`` as they are.
+
+    A stage is finished once its manifest is written, which happens after all of its output. It is
+    redone only if what it was made from has changed: the sets' rows, or the stage before it.
     """
 
     spark: SparkSession
@@ -51,25 +55,30 @@ class StagedRun:
     output_dir: str
     grid: Grid | None = STAGED_GRID
     settings: ForestSettings = STAGED_SETTINGS
-    features: tuple[str, ...] = feature_sets.STAGED
+    features: tuple[str, ...] | None = None
 
     def run(self, until: str = "evaluate") -> list[StageOutcome]:
         """Bring the run up to and including a stage, doing only what is unfinished."""
+        features = self.features or score_columns(stored_rank(self.spark, self.input_dir))
+        rows = feature_sets.read_sets(self.spark, self.input_dir, features)
         steps = {
-            "preprocess": (self._preprocess, (self.input_dir, self.features)),
+            "preprocess": (partial(self._preprocess, rows, features), features),
             "train": (self._train, (self.grid, self.settings)),
             "evaluate": (self._evaluate, ()),
         }
-        outcomes, previous = [], None
+        outcomes, previous = [], fingerprint(rows)
         for stage in list(STAGES)[: list(STAGES).index(until) + 1]:
             work, options = steps[stage]
             manifest = storage.find_manifest(self.spark, self._path(stage))
             is_finished = manifest is not None and manifest["after"] == previous
-            if is_finished and manifest["options"] != repr(options):
+            if manifest is not None and manifest["options"] != repr(options):
                 raise ValueError(
                     f"{self._path(stage)} was made with other options; use a new output folder"
                 )
             if not is_finished:
+                if manifest is not None:
+                    # A stop from here on must not leave new output under the old description.
+                    storage.write_manifest(self.spark, self._path(stage), manifest | {"after": ""})
                 work()
                 manifest = {
                     "id": uuid.uuid4().hex,
@@ -89,7 +98,7 @@ class StagedRun:
 
     def splits(self) -> DataFrame:
         """The stored rows, with their ``split``."""
-        features = "".join(f"{quoted(name)} double, " for name in self.features)
+        features = "".join(f"{quoted(name)} double, " for name in self.featurizer().columns)
         schema = f"row_id bigint, year int, {features}{LABEL} int, split string"
         return self.spark.read.schema(schema).parquet(self._path("preprocess/splits"))
 
@@ -104,17 +113,16 @@ class StagedRun:
         return self.spark.read.parquet(self._path("train/predictions"))
 
     def training_metrics(self) -> DataFrame:
-        """The confusion counts and rates of the train and validation rows."""
+        """The confusion counts and rates of the train and validation rows, also as displayed."""
         return self.spark.read.parquet(self._path("train/metrics"))
 
     def report(self) -> DataFrame:
         """The test metrics, one to a row."""
         return evaluation.read_reports(self.spark, self._path("evaluate/report"))
 
-    def _preprocess(self) -> None:
-        rows = feature_sets.read_sets(self.spark, self.input_dir, self.features)
+    def _preprocess(self, rows: DataFrame, features: tuple[str, ...]) -> None:
         split_rows = feature_sets.with_split(rows, validation_year=TEST_YEAR)
-        featurizer = Featurizer.fit(in_splits(split_rows, "train"), self.features)
+        featurizer = Featurizer.fit(in_splits(split_rows, "train"), features)
         featurizer.save(self.spark, self._path("preprocess/featurizer"))
         storage.write_table(split_rows, self._path("preprocess/splits"), partition_by=["split"])
 
@@ -131,7 +139,9 @@ class StagedRun:
         predicted = self.classifier().predict(in_splits(rows, "train", "validation"))
         shown = ("row_id", "split", F.col(LABEL).alias("label"), "probability", "prediction")
         stored = storage.write_table(predicted.select(*shown), self._path("train/predictions"))
-        storage.write_table(classification_summary(stored, ["split"]), self._path("train/metrics"))
+        displayed = {f"displayed_{name}": displayed_rate(name, percent_places=2) for name in RATES}
+        summary = classification_summary(stored, ["split"]).withColumns(displayed)
+        storage.write_table(summary, self._path("train/metrics"))
 
     def _evaluate(self) -> None:
         test_rows = in_splits(self.splits(), "test")

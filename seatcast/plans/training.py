@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from contextlib import closing
 from itertools import chain
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from seatcast.models.boosting import Fit, fit_forest, fit_forests
 from seatcast.models.classifier import Classifier
-from seatcast.models.cross_validation import Candidate, CrossValidation, mean_area
+from seatcast.models.cross_validation import CrossValidation, mean_area
 from seatcast.models.forest import Forest, loss_curves
 from seatcast.models.search import Grid, HalvingSearch
 from seatcast.models.settings import ForestSettings
@@ -23,21 +24,16 @@ from seatcast.plans.districts import TRAIN_YEAR
 from seatcast.plans.feature_sets import (
     LABEL,
     POLL_FEATURES,
-    SURVEY_ONLY,
     examples,
     in_splits,
     read_sets,
     score_columns,
+    stored_rank,
     with_split,
 )
 from seatcast.session import map_concurrently
 from seatcast.sources import storage
 
-COMPARED_RANK = len(SURVEY_ONLY)
-
-# A corner of the full grid that one machine searches in seconds.
-SMALL_GRID = Grid(max_depth=(2, 3), gamma=(0.0,), learning_rate=(0.25, 0.5))
-
 
 def fit_classifier(
     rows: DataFrame, features: Sequence[str], settings: ForestSettings = ForestSettings()
@@ -67,7 +63,7 @@ def save_winner(tuned: HalvingSearch, folder: str) -> Classifier:
     return classifier
 
 
-def compared_sets(rank: int = COMPARED_RANK) -> dict[str, tuple[str, ...]]:
+def compared_sets(rank: int) -> dict[str, tuple[str, ...]]:
     """The first ``rank`` scores, without the poll features and with them."""
     return {"survey_only": score_columns(rank), "with_polls": score_columns(rank) + POLL_FEATURES}
 
@@ -82,9 +78,10 @@ def compare_feature_sets(
 ) -> DataFrame:
     """Tune and refit a forest per feature set on the same split, and score it on every split.
 
-    Reads ``train_set`` and ``test_set``. Writes each set's search and model, and ``metrics``.
+    Reads ``train_set`` and ``test_set``, and by default compares all their scores without polls
+    and with them. Writes each feature set's search and model, and ``metrics``.
     """
-    feature_sets = feature_sets or compared_sets()
+    feature_sets = feature_sets or compared_sets(stored_rank(spark, input_dir))
     rows = with_split(read_sets(spark, input_dir, chain(*feature_sets.values())), TRAIN_YEAR)
 
     def evaluate(name: str) -> DataFrame:
@@ -106,13 +103,12 @@ def grid_scores(
     settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """Cross-validate every candidate of a grid; one row per candidate and held-out fold."""
-    folds = CrossValidation(examples(rows, features), features, settings)
-    sizes = [(folds.n_train(fold), folds.n_rows - folds.n_train(fold)) for fold in folds.folds]
-    areas: dict[Candidate, list] = folds.areas(grid.candidates(), settings.rounds)
+    with closing(CrossValidation(examples(rows, features), features, settings)) as folds:
+        areas = folds.areas(grid.candidates(), settings.rounds)
     return local_frame(
         rows.sparkSession,
         [
-            (*candidate, fold, *sizes[fold], area, mean_area(by_fold))
+            (*candidate, fold, *folds.sizes(fold), area, mean_area(by_fold))
             for candidate, by_fold in areas.items()
             for fold, area in enumerate(by_fold)
         ],
@@ -127,12 +123,12 @@ def learning_curve(
     """Train with early stopping, save the model up to its best point, and trace both losses."""
     spark, labelled = split_rows.sparkSession, examples(split_rows, features)
     train, validation = in_splits(labelled, "train"), in_splits(labelled, "validation")
-    data = TrainingSet.of(train, features, settings.max_bins)
-    (fitted,) = fit_forests(data, [Fit(settings)], validation)
+    data = TrainingSet.of(train, features, settings.max_bins, validation=validation)
+    (fitted,) = fit_forests(data, [Fit(settings)])
     Classifier(fitted.forest).save(spark, model_dir)
 
     (train_losses,) = loss_curves([fitted.all_rounds], train)
-    curve, sizes = fitted.validation_loss, (data.subsets[0].n_rows, validation.count())
+    curve, sizes = fitted.validation_loss, (data.n_examples, data.n_validation)
     return local_frame(
         spark,
         [

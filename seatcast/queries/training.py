@@ -62,24 +62,26 @@ def cross_validate_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.grid_scores(rows, SURVEY_ONLY, COARSE_GRID).drop("gamma")
 
 
-def halving_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The trials of a successive-halving search over the small grid, rung by rung."""
-    return _search(spark, data_dir, output_dir or scratch_dir(spark, "training")).to_frame()
+def halving_search(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, grid: Grid = Grid()
+) -> DataFrame:
+    """The trials of a successive-halving search, rung by rung."""
+    return _search(spark, data_dir, output_dir or scratch_dir(spark, "training"), grid).to_frame()
 
 
 def refit_best_forest_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, grid: Grid = Grid()
 ) -> DataFrame:
     """Refit the search's winner and export it as a node table that the scoring queries read."""
     folder = output_dir or scratch_dir(spark, "training")
-    classifier = training.save_winner(_search(spark, data_dir, folder), f"{folder}/model")
+    classifier = training.save_winner(_search(spark, data_dir, folder, grid), f"{folder}/model")
     nodes = classifier.to_node_table(spark, model="survey_only")
     return write_table(nodes, Tables(spark, folder).location("forest_nodes"))
 
 
-def _search(spark: SparkSession, data_dir: str, folder: str) -> HalvingSearch:
+def _search(spark: SparkSession, data_dir: str, folder: str, grid: Grid) -> HalvingSearch:
     rows = with_split(_prepared(spark, data_dir, TRAIN_YEAR), TRAIN_YEAR)
-    return training.search(rows, SURVEY_ONLY, f"{folder}/search", training.SMALL_GRID)
+    return training.search(rows, SURVEY_ONLY, f"{folder}/search", grid)
 
 
 def _prepared(spark: SparkSession, data_dir: str, *years: int) -> DataFrame:

@@ -1,14 +1,16 @@
-"""Whole jobs, from one folder to another. Those that tune search the small grid."""
+"""Whole jobs, from one folder to another."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seatcast.models.search import Grid
 from seatcast.operators.metrics import COUNTS, row_count
 from seatcast.plans import forecast, preparation, training
-from seatcast.plans.feature_sets import export_sets
-from seatcast.plans.staged import StagedRun
-from seatcast.sources.storage import scratch_dir
+from seatcast.plans.feature_sets import STAGED, SURVEY_ONLY, export_sets
+from seatcast.plans.forecast import FORECAST_YEAR, ElectionModel
+from seatcast.plans.staged import STAGED_GRID, StagedRun
+from seatcast.sources.storage import scratch_dir, write_table
 from seatcast.sources.tables import Tables
 
 
@@ -31,38 +33,57 @@ def forecast_next_cycle(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Forecast the undecided cycle from its landed survey records and current polls."""
-    return forecast.forecast(Tables(spark, data_dir), output_dir or scratch_dir(spark, "forecast"))
+    folder = output_dir or scratch_dir(spark, "forecast")
+    return forecast.forecast(Tables(spark, data_dir), folder).drop("n_bad_cells")
 
 
-def compare_feature_sets(
+def predict_with_saved_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Forecast the undecided cycle from its snapshot with the saved model, fitting nothing."""
+    inputs, model = Tables(spark, data_dir), ElectionModel.load(spark, data_dir)
+    predicted = forecast.predict_year(inputs, model, inputs.snapshot(FORECAST_YEAR), FORECAST_YEAR)
+    return write_table(predicted, f"{output_dir or scratch_dir(spark, 'forecast')}/forecast")
+
+
+def explain_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each survey score and poll feature moves each district's forecast."""
+    inputs, model = Tables(spark, data_dir), ElectionModel.load(spark, data_dir)
+    return forecast.explain_year(inputs, model, inputs.snapshot(FORECAST_YEAR), FORECAST_YEAR)
+
+
+def compare_feature_sets(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, grid: Grid = Grid()
 ) -> DataFrame:
     """Tune a forest without polls and one with them, and score both on all three splits."""
     folder = output_dir or scratch_dir(spark, "comparison")
     sets_dir = _exported_sets(spark, data_dir, folder)
-    return training.compare_feature_sets(spark, sets_dir, folder, training.SMALL_GRID)
+    feature_sets = training.compared_sets(len(SURVEY_ONLY))
+    return training.compare_feature_sets(spark, sets_dir, folder, grid, feature_sets)
 
 
-def staged_train(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def staged_train(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, grid: Grid = STAGED_GRID
+) -> DataFrame:
     """Run the stages up to training; give the saved model's train and validation predictions."""
-    run = _staged_run(spark, data_dir, output_dir)
+    run = _staged_run(spark, data_dir, output_dir, grid)
     run.run(until="train")
     return run.training_predictions()
 
 
 def staged_train_evaluate(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, grid: Grid = STAGED_GRID
 ) -> DataFrame:
     """Run all three stages, from the prepared sets to a saved model and its test report."""
-    run = _staged_run(spark, data_dir, output_dir)
+    run = _staged_run(spark, data_dir, output_dir, grid)
     run.run()
     n_test = row_count().alias("n_test")
     return run.report().select("metric", "value", "standard_deviation", n_test, *COUNTS)
 
 
-def _staged_run(spark: SparkSession, data_dir: str, output_dir: str | None) -> StagedRun:
-    folder = output_dir or scratch_dir(spark, "staged")
-    return StagedRun(spark, _exported_sets(spark, data_dir, folder), folder, training.SMALL_GRID)
+def _staged_run(spark: SparkSession, data_dir: str, folder: str | None, grid: Grid) -> StagedRun:
+    folder = folder or scratch_dir(spark, "staged")
+    return StagedRun(spark, _exported_sets(spark, data_dir, folder), folder, grid, features=STAGED)
 
 
 def _exported_sets(spark: SparkSession, data_dir: str, folder: str) -> str:

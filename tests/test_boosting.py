@@ -11,13 +11,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from seatcast.models import boosting, histograms, training_set
-from seatcast.models.boosting import Fit, fit_forest, fit_forests
+from seatcast.models import histograms, training_set
+from seatcast.models.boosting import Fit, Trainer, fit_forest, fit_forests
 from seatcast.models.classifier import Classifier
 from seatcast.models.early_stopping import LossCurve
 from seatcast.models.growth import Growth
 from seatcast.models.settings import UNSAMPLED, ForestSettings
-from seatcast.models.slices import Margins, read_slices
+from seatcast.models.slices import read_slices
 from seatcast.models.training_set import TrainingSet
 from seatcast.operators import reduction
 from seatcast.operators.frames import MissingColumnsError, TooLargeError
@@ -121,10 +121,10 @@ class TestAgainstBruteForce:
 
         for boost_round, trees in nodes.groupby("boost_round"):
             rows = brute_force.with_gradients(rows, margin)
-            drawn = Growth(settings, boost_round, len(WITH_POLLS)).request(Margins(0, 0, ()), 0)
-            group = histograms.row_groups(rows["draw"].to_numpy().view(np.uint64), drawn.deal)
+            drawn = Growth(settings, boost_round, len(WITH_POLLS)).request(len(rows))
+            samples = drawn.sampling.drawn(slice(None), rows["draw"].to_numpy().view(np.uint64))
             for number, tree in trees.groupby("tree"):
-                rows["sampled"] = drawn.groups[number][group]
+                rows["sampled"] = samples[number]
                 offered = [WITH_POLLS[at] for at in drawn.features[number]]
                 assert rows["sampled"].mean() == pytest.approx(0.8, abs=0.07)
                 assert len(offered) == 11
@@ -141,17 +141,38 @@ class TestDistribution:
     def test_trees_are_the_same_however_the_work_is_divided(self, data, monkeypatch):
         (whole,) = fit_forests(data, [Fit(SMALL)])
         monkeypatch.setattr(training_set, "SLICE_BYTES", 5_000)
-        monkeypatch.setattr(histograms, "SHARD_BYTES", 32_000)
+        monkeypatch.setattr(histograms, "SHARD_CELLS", 2_000)
+        monkeypatch.setattr(histograms, "PAIRS_PER_TILE", 500)
         monkeypatch.setattr(reduction, "MAX_FAN_IN", 3)
         monkeypatch.setattr(reduction, "MAX_FETCHED_BYTES", 0)
-        monkeypatch.setattr(boosting, "MAX_REPLAYED_STEPS", 0)
-        assert data.slices_needed(1, 1) > 3
+        assert data.n_slices == 1 and replace(data).n_slices > 3
         assert_same_forest(whole, fit_forest(data.examples.repartition(5), WITH_POLLS, SMALL))
 
-    def test_copies_of_one_row_are_spread_over_the_slices(self, spark):
+    @pytest.mark.parametrize("fraction", [0.02, 0.8])
+    def test_every_tree_draws_its_own_share_of_the_rows(self, fraction):
+        draws = np.random.default_rng(0).integers(2**64, size=100_000, dtype=np.uint64)
+        sampling = Growth(ForestSettings(row_fraction=fraction), 0, n_features=1).sampling
+        drawn = sampling.drawn(slice(None), draws)
+        assert drawn.mean(axis=1) == pytest.approx(fraction, abs=0.005)
+        assert (drawn[1:] & drawn[:-1]).mean(axis=1) == pytest.approx(fraction**2, abs=0.006)
+
+    def test_a_slice_sends_only_the_cells_that_it_filled(self, four_rows, monkeypatch):
+        sent = []
+
+        def recording(slices, summarize, *how):
+            sent.extend(len(cells) for *_, cells in summarize(slices.toArrow().to_batches()))
+            return reduction.reduce_arrays(slices, summarize, *how)
+
+        monkeypatch.setattr(histograms, "reduce_arrays", recording)
+        monkeypatch.setattr(training_set, "SLICE_BYTES", 60)
+        fit_classifier(four_rows, ["x"], STUMP)
+        assert sum(sent) == 4
+
+    def test_copies_of_one_row_are_spread_over_the_slices(self, spark, monkeypatch):
+        monkeypatch.setattr(training_set, "SLICE_BYTES", 800 * 26)
         same = ("7 AS row_id", "1 AS label", "array(1d) AS features")
         copies = TrainingSet.of(spark.range(0, 3200, 1, 32).selectExpr(*same), ["x"], 48)
-        slices = read_slices(copies.sliced([0], [0.0], n_slices=4).toArrow().to_batches())
+        slices = read_slices(copies.sliced(0.0).toArrow().to_batches())
         sizes = [len(rows.labels) for rows in slices]
         assert sum(sizes) == 3200
         assert max(sizes) <= 1600
@@ -163,8 +184,9 @@ class TestDistribution:
             assert_same_forest(shared, fit_forests(data, [fit])[0])
 
     def test_a_continued_fit_equals_one_from_the_start(self, data):
-        (short,) = fit_forests(data, [Fit(replace(SMALL, rounds=1))])
-        assert_same_forest(*fit_forests(data, [Fit(SMALL, resume=short), Fit(SMALL)]))
+        trainer = Trainer(data, SMALL.base_probability)
+        (short,) = trainer.fit([Fit(replace(SMALL, rounds=1))])
+        assert_same_forest(*trainer.fit([Fit(SMALL), Fit(SMALL, resume=short)]))
 
     def test_a_forest_too_large_to_send_out_is_refused(self, data):
         with pytest.raises(TooLargeError, match="max_depth"):

@@ -8,7 +8,7 @@ from seatcast import queries
 from seatcast.cli import main
 from seatcast.sources import storage
 from seatcast.sources.tables import Tables
-from tests.support import tuples
+from tests.support import sample_dir, tuples
 
 SMALL_FOREST = ("--trees-per-round", 2, "--min-child-weight", 0.5, "--max-depth", 1)
 ONE_CANDIDATE = (*SMALL_FOREST, "--gamma", 0, "--learning-rate", 0.5)
@@ -25,8 +25,13 @@ def run(spark, tmp_path):
     return command
 
 
-def test_prepared_sets_feed_the_training_commands(spark, run, sample, tmp_path, capsys):
-    assert run("prepare", sample) == 0
+def test_prepared_sets_feed_the_training_commands(spark, run, tmp_path, capsys):
+    assert run("prepare", sample_dir("sf0.001")) == 0
+    rank = storage.read_manifest(spark, f"{tmp_path}/prepare/basis")["rank"]
+    assert run("compare", tmp_path / "prepare", *ONE_CANDIDATE) == 0
+    saved = storage.read_manifest(spark, f"{tmp_path}/compare/survey_only/model")
+    assert saved["features"] == [f"c{index}" for index in range(rank)]
+
     assert run("compare", tmp_path / "prepare", "--components", 4, *ONE_CANDIDATE) == 0
     saved = storage.read_manifest(spark, f"{tmp_path}/compare/with_polls/model")
     assert saved["features"] == ["c0", "c1", "c2", "c3", "rep", "rep_indicator"]
@@ -47,6 +52,14 @@ def test_a_saved_model_repeats_its_forecast_from_an_ingested_year(spark, run, aw
     assert run("predict", tmp_path / "ingest", "--model", tmp_path / "forecast/model") == 0
     first, again = (spark.read.parquet(f"{tmp_path}/{n}/forecast") for n in ("forecast", "predict"))
     assert tuples(first) == tuples(again) != []
+    assert run("explain", tmp_path / "ingest", "--model", tmp_path / "forecast/model") == 0
+
+
+def test_a_delivery_is_imported_with_its_own_headers(spark, run, tmp_path):
+    (tmp_path / "wanted_tables.csv").write_text("Code\nQ1\n")
+    assert run("import", tmp_path) == 1
+    assert run("import", tmp_path, "--csv", 'wanted_tables={"headers": {"Code": "table_id"}}') == 0
+    assert tuples(Tables(spark, f"{tmp_path}/import")["wanted_tables"]) == [("Q1",)]
 
 
 def test_a_stream_takes_the_files_that_came_since_its_last_run(spark, run, tmp_path, capsys):

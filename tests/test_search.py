@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from inspect import signature
 
 import pytest
 from pyspark.sql import functions as F
 
+from seatcast.models import boosting, training_set
+from seatcast.models.boosting import fit_forest
 from seatcast.models.classifier import Classifier
 from seatcast.models.cross_validation import Candidate, CrossValidation
 from seatcast.models.search import Grid, Halving
 from seatcast.models.settings import ForestSettings
-from seatcast.plans.feature_sets import SURVEY_ONLY, with_split
+from seatcast.models.training_set import TrainingSet
+from seatcast.plans.feature_sets import SURVEY_ONLY, examples, with_split
 from seatcast.plans.staged import STAGED_GRID
 from seatcast.plans.training import fit_classifier, search
-from seatcast.queries import features, training
+from seatcast.queries import by_name, features, training
 from seatcast.sources import storage
 from seatcast.sources.tables import Tables
-from tests.support import file_times, pairwise_auc
+from tests.support import SMALL_GRID, file_times, pairwise_auc
 
 QUICK = ForestSettings(trees_per_round=2, min_child_weight=1)
 NINE = Grid(max_depth=(1,), gamma=(0, 1, 500), learning_rate=(0.1, 0.5, 1))
@@ -60,6 +64,57 @@ def test_a_fold_scores_like_a_fit_that_never_saw_it(spark, sample):
     assert reported.auc == pytest.approx(pairwise_auc(held["party_rep"], held["probability"]))
 
 
+def test_queries_search_the_full_grids_unless_told_otherwise():
+    grids = (signature(query).parameters.get("grid") for query in by_name().values())
+    sizes = [len(grid.default.candidates()) for grid in grids if grid]
+    assert sorted(sizes) == [1500, 1500, 1650, 1650, 1650]
+
+
+def test_deep_candidates_that_are_continued_score_like_forests_of_their_own(spark, sample):
+    rows = examples(Tables(spark, sample)["model_inputs"], SURVEY_ONLY)
+    train, validation = rows.where("year = 2020"), rows.where("year = 2022")
+    settings = replace(QUICK, patience=2)
+    candidates = Grid(max_depth=(3, 25), gamma=(0, 0.5, 1), learning_rate=(1,)).candidates()
+    folds = CrossValidation(train, SURVEY_ONLY, replace(settings, max_nodes=1), validation)
+    folds.areas(candidates, rounds=2)
+    areas = folds.areas(candidates[2:], rounds=12)
+
+    others, held = (folds.data.examples.where(side) for side in ("fold != 1", "fold = 1"))
+    for candidate in candidates[2:]:
+        alone = fit_forest(others, SURVEY_ONLY, candidate.applied_to(settings, 12), validation)
+        scored = held.select("label", alone.forest.probability(F.col("features"))).collect()
+        assert len(alone.forest.rounds) < len(alone.all_rounds.rounds)
+        assert areas[candidate][1] == pytest.approx(pairwise_auc(*zip(*scored, strict=True)))
+
+
+def test_passes_over_many_slices_score_like_single_tasks(spark, awkward, monkeypatch):
+    rows = examples(Tables(spark, awkward)["model_inputs"], SURVEY_ONLY)
+    train, validation = rows.where("year = 2020"), rows.where("year = 2022")
+    candidates = Grid(max_depth=(1, 2), gamma=(0, 500), learning_rate=(1,)).candidates()
+
+    def areas() -> dict:
+        folds = CrossValidation(train, SURVEY_ONLY, replace(QUICK, patience=1), validation)
+        folds.areas(candidates, rounds=1)
+        return folds.areas(candidates, rounds=3)
+
+    in_tasks = areas()
+    monkeypatch.setattr(training_set, "SLICE_BYTES", 21 * rows.count())
+    monkeypatch.setattr(boosting, "NODES_AT_ONCE", 40)
+    assert areas() == in_tasks
+
+
+def test_a_search_bins_a_bounded_sample_once_and_refits_on_all_rows(quick_search, monkeypatch):
+    binned, sliced = [], TrainingSet.sliced
+
+    def recording(self, base_margin):
+        binned.append((self.n_examples, len(self.subsets)))
+        return sliced(self, base_margin)
+
+    monkeypatch.setattr(TrainingSet, "sliced", recording)
+    replace(quick_search, settings=replace(QUICK, max_search_rows=30)).refit()
+    assert binned == [(30, 3), (quick_search.train.count(), 1)]
+
+
 def test_the_best_third_advances_and_ties_go_to_the_simplest(quick_search):
     by_rung = [[trial for trial in quick_search.trials if trial.rung == n] for n in range(3)]
     assert [(len(rung), rung[0].rounds) for rung in by_rung] == [(9, 1), (3, 1), (1, 3)]
@@ -92,12 +147,12 @@ def test_a_stopped_search_resumes_from_its_last_finished_rung(quick_search, tmp_
 
 
 def test_the_winner_is_exported_as_a_node_table_that_scores_alike(spark, sample, tmp_path):
-    trials = training.halving_search(spark, sample, str(tmp_path)).toPandas()
+    trials = training.halving_search(spark, sample, str(tmp_path), SMALL_GRID).toPandas()
     (winner,) = trials[trials["chosen"]].itertuples()
     assert (winner.rung, winner.rounds, winner.place) == (1, 15, 1)
     assert winner.mean_auc >= 0.82
 
-    nodes = training.refit_best_forest_export(spark, sample, str(tmp_path))
+    nodes = training.refit_best_forest_export(spark, sample, str(tmp_path), SMALL_GRID)
     rows, stored = Tables(spark, sample).read("model_inputs", "forest_nodes")
     assert nodes.dtypes[: len(stored.dtypes)] == stored.dtypes
     recorded = storage.read_manifest(spark, f"{tmp_path}/model")["parameters"]

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from seatcast.models.classifier import Classifier
 from seatcast.models.settings import ForestSettings
-from seatcast.operators.frames import MissingColumnsError
+from seatcast.operators import splits
+from seatcast.operators.frames import MissingColumnsError, union_all
 from seatcast.plans import feature_sets, forecast, records
 from seatcast.plans.staged import StagedRun
 from seatcast.queries import features, outcomes_sql, polls, polls_sql, survey, workflows
@@ -22,6 +23,7 @@ from seatcast.sources import storage
 from seatcast.sources.tables import Tables
 from tests.brute_force import STATES, decompose, feature_matrices
 from tests.support import (
+    SMALL_GRID,
     assert_same_rows,
     copy_tables,
     duckdb_over,
@@ -93,13 +95,36 @@ class TestPreparation:
         handed_on = feature_sets.read_sets(spark, str(tmp_path), ["c0", "rep"])
         assert handed_on.select("row_id").distinct().count() == prepared.num_rows
 
-    def test_without_features_the_polls_alone_are_left(self, spark, awkward, tmp_path):
+    def test_without_features_the_polls_alone_are_left(self, spark, awkward, tmp_path, caplog):
         only_nulls = read_arrow(awkward, "snapshot_2022").select(["geo_id", "state", "q3_001e"])
         folder = copy_tables(awkward, tmp_path / "bare", snapshot_2022=only_nulls)
         test_set = workflows.prepare_training_sets(spark, folder).where("dataset = 'test'")
         assert tuples(test_set.select("scores").distinct()) == [([],)]
         predicted = forecast.backtest(Tables(spark, folder), str(tmp_path), QUICK)
         assert tuples(predicted, "geo_id") == tuples(test_set, "geo_id")
+        assert "learns from polls alone" in caplog.text
+
+    def test_row_ids_do_not_depend_on_the_order_of_the_input(self, spark, awkward, tmp_path):
+        backwards = read_arrow(awkward, "house_outcomes")[::-1]
+        folders = awkward, copy_tables(awkward, tmp_path / "in", house_outcomes=backwards)
+        found = []
+        for number, folder in enumerate(folders):
+            workflows.prepare_training_sets(spark, folder, f"{tmp_path}/{number}")
+            found.append(tuples(feature_sets.read_sets(spark, f"{tmp_path}/{number}", [])))
+        assert found[0] == found[1] != []
+
+    def test_sets_without_ids_split_alike_in_any_files(self, spark, awkward, tmp_path, monkeypatch):
+        monkeypatch.setattr(splits, "COPIES_PER_BLOCK", 2)
+        once = Tables(spark, awkward)["model_inputs"].select("year", "c0", "c1", "party_rep")
+        rows, results = feature_sets.in_years(union_all([once] * 3), 2020, 2022), []
+        layouts = rows.coalesce(1), rows.repartition(3), rows.orderBy(F.desc("c0"))
+        for number, layout in enumerate(layouts):
+            feature_sets.export_sets(layout, f"{tmp_path}/{number}")
+            run = StagedRun(spark, f"{tmp_path}/{number}", f"{tmp_path}/run{number}", None, QUICK)
+            run.run(until="train")
+            results.append((tuples(run.splits()), tuples(run.training_metrics())))
+        assert results[0] == results[1] == results[2]
+        assert run.splits().select("row_id").distinct().count() == rows.count()
 
     def test_a_missing_column_fails_before_anything_is_written(self, spark, awkward, tmp_path):
         lacking = read_arrow(awkward, "house_polls").drop_columns("pct")
@@ -173,7 +198,7 @@ class TestForecasts:
 class TestTuning:
     def test_polls_improve_on_the_survey_alone(self, spark, sample):
         n_earlier, n_later = year_sizes(sample)
-        report = workflows.compare_feature_sets(spark, sample).toPandas()
+        report = workflows.compare_feature_sets(spark, sample, grid=SMALL_GRID).toPandas()
         report = report.set_index(["feature_set", "split"])
         n_held = math.ceil(n_earlier / 10)
         for name, least in (("survey_only", 0.72), ("with_polls", 0.8)):
@@ -184,13 +209,13 @@ class TestTuning:
 
     def test_the_staged_run_saves_a_model_and_its_report(self, spark, sample, tmp_path):
         n_earlier, n_later = year_sizes(sample)
-        predicted = workflows.staged_train(spark, sample, str(tmp_path)).toPandas()
+        predicted = workflows.staged_train(spark, sample, str(tmp_path), SMALL_GRID).toPandas()
         train, held = (rows for _, rows in predicted.groupby("split"))
         assert (len(train), len(held)) == (n_earlier, math.ceil(n_later / 10))
         assert pairwise_auc(train["label"], train["probability"]) >= 0.85
         assert pairwise_auc(held["label"], held["probability"]) >= 0.7
 
-        report = workflows.staged_train_evaluate(spark, sample, str(tmp_path))
+        report = workflows.staged_train_evaluate(spark, sample, str(tmp_path), SMALL_GRID)
         values = dict(tuples(report, "metric", "value"))
         assert report.first().n_test == n_later - len(held)
         assert min(values["accuracy"], values["auc"]) >= 0.72
@@ -227,6 +252,19 @@ class TestRestarts:
         assert tuples(run.report()) == tuples(unbroken.report())
         assert tuples(run.training_metrics()) == tuples(unbroken.training_metrics())
 
+    def test_stages_are_redone_only_if_the_rows_changed(self, spark, awkward, run):
+        rows = Tables(spark, awkward)["model_inputs"]
+        run.run()
+        feature_sets.export_sets(rows.repartition(3), run.input_dir)
+        assert [stage.action for stage in run.run()] == ["reused"] * 3
+        (before,) = run.training_metrics().where("split = 'train'").collect()
+        assert before.displayed_accuracy == f"{before.accuracy:.2%}"
+
+        feature_sets.export_sets(rows.withColumn("party_rep", 1 - rows.party_rep), run.input_dir)
+        assert [stage.action for stage in run.run()] == ["ran"] * 3
+        (after,) = run.training_metrics().where("split = 'train'").collect()
+        assert (after.tp, after.tn) == (before.tn, before.tp)
+
     def test_a_stage_made_with_other_options_is_not_reused(self, run):
         run.run(until="preprocess")
         with pytest.raises(ValueError, match="other options"):
