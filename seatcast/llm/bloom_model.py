@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatcast.llm.bloom import BloomFilter, build_slice, fetch_slices
-from seatcast.llm.ngram_join import text_key, with_weight_sums
+from seatcast.llm.ngram_join import keyed_texts, weight_sums, with_results
 from seatcast.llm.ngrams import START, Ngrams
 from seatcast.llm.shards import (
     TEXT_BYTES_PER_SHARD,
@@ -31,7 +31,6 @@ from seatcast.llm.shards import (
     settle,
     shard_count,
     unpack,
-    unused_name,
 )
 from seatcast.llm.words import small_batches, text_bytes, text_function, text_or_empty
 from seatcast.operators.frames import require_columns
@@ -97,47 +96,54 @@ class BloomLanguageModel:
     def score(
         self,
         documents: DataFrame,
+        *,
+        baseline: bool = False,
         smoothing: Smoothing = DEFAULT_SMOOTHING,
         max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
     ) -> DataFrame:
-        """Add ``score``, the log10 probability of the whole text."""
-        require_columns(documents, ["doc_id", "text"], "documents")
+        """Add ``score``, the log10 probability of the whole text.
+
+        With ``baseline``, also add what exact counts of single tokens give: ``base_score`` under
+        add-one smoothing, ``n_tokens``, and the ``n_known`` of them that were seen in training.
+        """
         outcomes = self.rounded_tokens + self.vocabulary + 1
         scorer = partial(_scores, order=self.order, outcomes=outcomes, smoothing=smoothing)
-        if self.filter_bytes > max_broadcast_bytes:
-            return self._score_in_blocks(documents, scorer)
-        whole = fetch_slices(self.slices, self.n_slices)
-        shared = documents.sparkSession.sparkContext.broadcast(whole)
-
-        def score(texts: pa.Array) -> pa.Array:
-            return pa.array(scorer(texts, partial(_levels, BloomFilter(*shared.value))))
+        texts = keyed_texts(documents)
+        if self.filter_bytes <= max_broadcast_bytes:
+            scores = self._score_in_place(texts, scorer)
+        else:
+            scores = self._score_in_blocks(texts, scorer)
+        if baseline:
+            scores = scores.join(self._baseline(texts), "text_key")
+        return with_results(documents, scores)
+
+    def _baseline(self, texts: DataFrame) -> DataFrame:
+        words = self.slices.select(F.inline("words"))
+        weights = words.withColumn("weight", F.log10(F.col("count") + 1))
+        log_outcomes = math.log10(self.tokens + self.vocabulary + 1)
+        return weight_sums(texts, weights, order=1, lower=True).select(
+            "text_key",
+            "n_tokens",
+            F.col("matches").alias("n_known"),
+            (F.col("weight") - F.col("n_tokens") * log_outcomes).alias("base_score"),
+        )
 
-        return documents.withColumn("score", text_function(score, "double")(text_or_empty()))
+    def _score_in_place(self, texts: DataFrame, scorer: Callable) -> DataFrame:
+        """Every worker gets the whole filter, for no longer than it takes."""
+        shared = texts.sparkSession.sparkContext.broadcast(fetch_slices(self.slices, self.n_slices))
 
-    def score_words_exactly(self, documents: DataFrame) -> DataFrame:
-        """Add the baseline that ``score`` may be held against, from exact counts of single tokens.
+        def score(batch: pa.Array) -> pa.Array:
+            return pa.array(scorer(batch, partial(_levels, BloomFilter(*shared.value))))
 
-        ``base_score`` is the log10 probability under add-one smoothing, and ``n_known`` of the
-        text's ``n_tokens`` were seen in training.
-        """
-        require_columns(documents, ["doc_id", "text"], "documents")
-        words = self.slices.select(F.inline("words"))
-        weights = words.withColumn("weight", F.log10(F.col("count") + 1))
-        name = unused_name(documents, "sums")
-        sums, log_outcomes = F.col(name), math.log10(self.tokens + self.vocabulary + 1)
-        added = {
-            "n_tokens": sums.n_tokens,
-            "n_known": sums.matches,
-            "base_score": sums.weight - sums.n_tokens * log_outcomes,
-        }
-        summed = with_weight_sums(documents, weights, name, order=1, lower=True)
-        return summed.withColumns(added).drop(name)
+        scored = texts.select("text_key", text_function(score, "double")("text").alias("score"))
+        scores = settle(scored.dropDuplicates(["text_key"]))
+        shared.destroy()
+        return scores
 
-    def _score_in_blocks(self, documents: DataFrame, scorer: Callable) -> DataFrame:
+    def _score_in_blocks(self, texts: DataFrame, scorer: Callable) -> DataFrame:
         """Each block of texts asks the slices for its distinct n-grams, and gets their levels."""
         order, n_slices = self.order, self.n_slices
-        blocks = shard_count(documents.sparkSession, order * text_bytes(documents))
-        texts = documents.select(text_key().alias("text_key"), text_or_empty().alias("text"))
+        blocks = shard_count(texts.sparkSession, order * text_bytes(texts))
         texts = settle(texts.distinct().withColumn("shard", F.pmod("text_key", blocks).cast("int")))
 
         def ask(block: pa.Table) -> pa.Table:
@@ -156,9 +162,7 @@ class BloomLanguageModel:
         met = probes.unionByName(self.slices.select("shard", "bits"), allowMissingColumns=True)
         answers = by_shard(met, n_slices, F.isnull("bits")).applyInArrow(_answer, LEVELS)
         scored = by_shard(texts, blocks).cogroup(by_shard(answers, blocks))
-        key = unused_name(documents, "text_key")
-        scores = settle(scored.applyInArrow(finish, SCORES)).toDF(key, "score")
-        return documents.drop("score").withColumn(key, text_key()).join(scores, key).drop(key)
+        return settle(scored.applyInArrow(finish, SCORES))
 
 
 def _count(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Iterator[pa.RecordBatch]:

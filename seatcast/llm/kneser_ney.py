@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatcast.llm.ngram_join import MAX_HOT_NGRAMS, with_weight_sums
+from seatcast.llm.ngram_join import MAX_HOT_NGRAMS, keyed_texts, weight_sums, with_results
 from seatcast.llm.ngrams import Ngrams
-from seatcast.llm.shards import settle, unused_name
+from seatcast.llm.shards import settle
 from seatcast.llm.words import small_batches, text_or_empty
 from seatcast.operators.frames import require_columns, union_all
 
@@ -75,14 +75,11 @@ class KneserNeyModel:
 
     def score(self, documents: DataFrame, max_hot: int = MAX_HOT_NGRAMS) -> DataFrame:
         """Add or replace ``n_tokens``, which counts the end too, and the text's ``perplexity``."""
-        require_columns(documents, ["doc_id", "text"], "documents")
-        name = unused_name(documents, "sums")
-        summed = with_weight_sums(
-            documents, self.weights, name, order=self.order, lower=False, max_hot=max_hot
-        )
-        sums = F.col(name)
-        perplexity = F.pow(10.0, -self.log_unknown - sums.weight / sums.n_tokens)
-        return summed.withColumns({"n_tokens": sums.n_tokens, "perplexity": perplexity}).drop(name)
+        texts = keyed_texts(documents)
+        sums = weight_sums(texts, self.weights, order=self.order, lower=False, max_hot=max_hot)
+        surprise = -self.log_unknown - F.col("weight") / F.col("n_tokens")
+        perplexity = F.pow(10.0, surprise).alias("perplexity")
+        return with_results(documents, sums.select("text_key", "n_tokens", perplexity))
 
 
 def _adjusted_counts(documents: DataFrame, order: int) -> list[DataFrame]:

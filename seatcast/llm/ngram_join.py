@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from seatcast.llm.bloom import BITS_PER_KEY, BloomFilter, build_slice, fetch_slices
 from seatcast.llm.ngrams import Ngrams
-from seatcast.llm.shards import by_shard, pack, settle, shard_count, unpack
+from seatcast.llm.shards import by_shard, pack, settle, shard_count, unpack, unused_name
 from seatcast.llm.words import small_batches, text_bytes, text_or_empty
+from seatcast.operators.frames import require_columns
 
 MAX_HOT_NGRAMS = 1_000_000
 MAX_SCREEN_BYTES = 32 << 20
@@ -36,28 +37,29 @@ REQUESTS = """shard int, text_key array<long>, ngram array<long>,
 SUBTOTALS = "text_key long, weight double, matches long, n_tokens long, copies long"
 
 
-def text_key() -> Column:
-    """Names a row by its id and text, so that ids may be null or repeat."""
-    return F.xxhash64("doc_id", text_or_empty())
+def keyed_texts(documents: DataFrame) -> DataFrame:
+    """Each row's ``text`` under a ``text_key`` that allows for null and repeated ids."""
+    require_columns(documents, ["doc_id", "text"], "documents")
+    return documents.select(_text_key().alias("text_key"), text_or_empty().alias("text"))
+
 
+def with_results(documents: DataFrame, results: DataFrame) -> DataFrame:
+    """Add or replace the columns of a frame that has one row per ``text_key``."""
+    key = unused_name(documents, "text_key")
+    keyed = documents.drop(*results.drop("text_key").columns).withColumn(key, _text_key())
+    return keyed.join(results.withColumnRenamed("text_key", key), key).drop(key)
 
-def with_weight_sums(
-    documents: DataFrame,
-    weights: DataFrame,
-    name: str,
-    *,
-    order: int,
-    lower: bool,
-    max_hot: int = MAX_HOT_NGRAMS,
+
+def weight_sums(
+    texts: DataFrame, weights: DataFrame, *, order: int, lower: bool, max_hot: int = MAX_HOT_NGRAMS
 ) -> DataFrame:
-    """Add a struct of each text's ``n_tokens``, its ``matches`` and their summed ``weight``.
+    """Per key of ``keyed_texts``, its ``n_tokens``, its ``matches`` and their summed ``weight``.
 
     ``weights`` has one row per ``ngram``, with its ``weight`` and a ``count`` that tells how common
-    it is. It is read several times. ``name`` must be new to ``documents``.
+    it is. It is read several times.
     """
-    spark = documents.sparkSession
+    spark, size = texts.sparkSession, text_bytes(texts)
     hot_from, n_rare = _split_by_count(weights, max_hot)
-    size = text_bytes(documents)
     salts = max(1, size // (TEXT_BYTES_PER_COPIED_WEIGHT * max(n_rare, WEIGHTS_PER_SHARD)))
     shards = math.ceil(max(shard_count(spark, size) / salts, n_rare / WEIGHTS_PER_SHARD))
     hot = weights.where(F.col("count") >= hot_from).select("ngram", "weight").toArrow()
@@ -70,8 +72,6 @@ def with_weight_sums(
         grouped = by_shard(rare.drop("weight"), shards)
         screen = fetch_slices(grouped.applyInArrow(_screen_slice, "shard int, bits binary"), shards)
     shortcuts = spark.sparkContext.broadcast((*(field.to_numpy() for field in hot), screen))
-
-    texts = documents.select(text_key().alias("text_key"), text_or_empty().alias("text"))
     request = partial(_requests, order=order, lower=lower, shortcuts=shortcuts, shards=shards)
 
     def salted(rows: DataFrame, salt: Column) -> GroupedData:
@@ -84,15 +84,18 @@ def with_weight_sums(
         .applyInArrow(_answer, SUBTOTALS)
     )
     # Repeated rows share a key, and have each added their sums to it.
-    sums = F.struct(
+    sums = subtotals.groupBy("text_key").agg(
         (F.sum("weight") / F.sum("copies")).alias("weight"),
         F.expr("sum(matches) div sum(copies)").alias("matches"),
         F.max("n_tokens").alias("n_tokens"),
     )
-    totals = settle(subtotals.groupBy("text_key").agg(sums.alias(name)))
-    shortcuts.unpersist()
-    keyed = documents.withColumn(name, text_key())
-    return keyed.join(totals, keyed[name] == totals.text_key).drop(keyed[name], totals.text_key)
+    totals = settle(sums)
+    shortcuts.destroy()
+    return totals
+
+
+def _text_key() -> Column:
+    return F.xxhash64("doc_id", text_or_empty())
 
 
 def _split_by_count(weights: DataFrame, max_hot: int) -> tuple[int, int]:

@@ -77,7 +77,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
     model = BloomLanguageModel.fit(documents.where(~F.col("held_out")))
     train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
-    return model.score_words_exactly(model.score(documents)).select(
+    return model.score(documents, baseline=True).select(
         "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score"
     )
 

@@ -21,7 +21,11 @@ from seatcast.sources.storage import checkpoint
 TEXT_BYTES_PER_SHARD = 8 << 20
 BYTES_PER_INSTALMENT = 32 << 20
 MAX_PARTITIONS = 200_000
-FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Spark's own batches of up to 64 MB would be held several times over, in the JVM and in Python.
+FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "6000000",
+}
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -69,7 +73,7 @@ def instalments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 def settle(rows: DataFrame) -> DataFrame:
     """Checkpoint rows in the shared folder, and let Spark free the shuffles that made them."""
-    with temporary_settings(rows.sparkSession, FREE_SHUFFLE_FILES):
+    with temporary_settings(rows.sparkSession, FRUGAL_SETTINGS):
         return checkpoint(rows.select("*"))
 
 

@@ -154,7 +154,7 @@ class TestBloomModel:
         model, unseen = BloomLanguageModel.fit(texts(chained_texts(0, 3_000))), chained_texts(1, 50)
         backwards = [" ".join(text.split()[::-1]) for text in unseen]
         forward, backward = (
-            model.score_words_exactly(model.score(texts(own))).toPandas().sum(numeric_only=True)
+            model.score(texts(own), baseline=True).toPandas().sum(numeric_only=True)
             for own in (unseen, backwards)
         )
         assert forward["base_score"] == pytest.approx(backward["base_score"])
@@ -177,11 +177,11 @@ class TestBloomModel:
             (len(own), sum(map(bool, own)), sum(math.log10((n + 1) / outcomes) for n in own))
             for own in ([counts[token] for token in tokens(row[1])] for row in rows)
         ]
-        found = tuples(model.score_words_exactly(odd), "n_tokens", "n_known", "base_score")
+        found = tuples(model.score(odd, baseline=True), "n_tokens", "n_known", "base_score")
         assert is_close(found, sorted(expected))
 
     def test_a_model_of_nothing_finds_everything_certain(self, texts, no_documents):
         model = BloomLanguageModel.fit(no_documents)
-        scored = model.score_words_exactly(model.score(texts(["a b", None])))
+        scored = model.score(texts(["a b", None]), baseline=True)
         assert tuples(scored, "n_tokens", "base_score", "score") == [(1, 0, 0), (3, 0, 0)]
-        assert not model.score_words_exactly(model.score(no_documents)).collect()
+        assert not model.score(no_documents, baseline=True).collect()
