@@ -9,7 +9,7 @@ a context, and a text is scored by joining its n-grams with the table in any ord
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 
 from seatcast.llm.ngram_join import MAX_HOT_NGRAMS, keyed_texts, weight_sums, with_results
 from seatcast.llm.ngrams import Ngrams
-from seatcast.llm.shards import settle
+from seatcast.llm.shards import settle, settled_meanwhile
 from seatcast.llm.words import small_batches, text_or_empty
 from seatcast.operators.frames import require_columns, union_all
 
 ORDER = 3
+TERM = ("ngram", "weight", "occurrences")
 # For counts of 1, 2 and more, where a corpus is too small to estimate its own.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
@@ -46,32 +47,12 @@ class KneserNeyModel:
         if order < 1:
             raise ValueError("The order must be at least 1")
         require_columns(documents, ["text"], "documents")
-        unigrams, *longer = _adjusted_counts(documents, order)
-
-        discount = _discount(unigrams)
-        total, freed, distinct = unigrams.agg(F.sum("count"), F.sum(discount), F.count("*")).first()
-        unknown = freed / total / (distinct + 1) if distinct else 1.0
-        level = _interpolate(unigrams, discount, F.lit(total), F.lit(unknown))
-        terms = [level.select("ngram", "weight", "occurrences")]
-        for counts in longer:
-            discount = _discount(counts)
-            contexts = counts.groupBy("context").agg(
-                F.sum("count").alias("total"),
-                (F.sum(discount) / F.sum("count")).alias("backoff"),
-                F.sum("occurrences").alias("uses"),
+        with settled_meanwhile(documents.sparkSession) as store:
+            terms, unknown = _estimate(_adjusted_counts(documents, order, store), store)
+            weights = terms.groupBy("ngram").agg(
+                F.sum("weight").alias("weight"), F.max("occurrences").alias("count")
             )
-            # With neither side partitioned already, Spark can split a common word's partition.
-            contexts = settle(contexts)
-            shorter = level.select("ngram", "probability").toDF("suffix", "shorter")
-            joined = counts.join(contexts, "context").join(shorter, "suffix")
-            inherited = F.col("backoff") * F.col("shorter")
-            level = settle(_interpolate(joined, discount, F.col("total"), inherited))
-            backoffs = contexts.select("context", F.log10("backoff"), "uses")
-            terms += [level.select(*terms[0].columns), backoffs.toDF(*terms[0].columns)]
-
-        summed = union_all(terms).groupBy("ngram")
-        weights = summed.agg(F.sum("weight").alias("weight"), F.max("occurrences").alias("count"))
-        return cls(settle(weights), order, math.log10(unknown))
+            return cls(settle(weights), order, math.log10(unknown))
 
     def score(self, documents: DataFrame, max_hot: int = MAX_HOT_NGRAMS) -> DataFrame:
         """Add or replace ``n_tokens``, which counts the end too, and the text's ``perplexity``."""
@@ -82,7 +63,33 @@ class KneserNeyModel:
         return with_results(documents, sums.select("text_key", "n_tokens", perplexity))
 
 
-def _adjusted_counts(documents: DataFrame, order: int) -> list[DataFrame]:
+def _estimate(tables: list[DataFrame], store: Callable) -> tuple[DataFrame, float]:
+    """The log gains and back-off weights by ``ngram``, and the probability of an unknown word."""
+    unigrams, *longer = tables
+    discount = _discount(unigrams)
+    total, freed, distinct = unigrams.agg(F.sum("count"), F.sum(discount), F.count("*")).first()
+    unknown = freed / total / (distinct + 1) if distinct else 1.0
+    level = _interpolate(unigrams, discount, F.lit(total), F.lit(unknown))
+    terms = [level.select(*TERM)]
+    for counts in longer:
+        discount = _discount(counts)
+        contexts = counts.groupBy("context").agg(
+            F.sum("count").alias("total"),
+            (F.sum(discount) / F.sum("count")).alias("backoff"),
+            F.sum("occurrences").alias("uses"),
+        )
+        # With neither side partitioned already, Spark can split a common word's partition.
+        contexts = store(contexts)
+        shorter = level.select("ngram", "probability").toDF("suffix", "shorter")
+        joined = counts.join(contexts, "context").join(shorter, "suffix")
+        inherited = F.col("backoff") * F.col("shorter")
+        level = store(_interpolate(joined, discount, F.col("total"), inherited))
+        backoffs = contexts.select("context", F.log10("backoff"), "uses")
+        terms += [level.select(*TERM), backoffs.toDF(*TERM)]
+    return union_all(terms), unknown
+
+
+def _adjusted_counts(documents: DataFrame, order: int, store: Callable) -> list[DataFrame]:
     """A table per length, from 1. Below the longest, ``count`` is that of preceding words."""
     keys = [f"{part}_{n}" for n in range(1, order + 1) for part in ("context", "ngram")][1:]
     rows = documents.select(text_or_empty().alias("text")).mapInArrow(
@@ -91,7 +98,7 @@ def _adjusted_counts(documents: DataFrame, order: int) -> list[DataFrame]:
     rows, tables = rows.withColumn("occurrences", F.lit(1)), []
     for n in range(order, 0, -1):
         totals = F.count("*").alias("count"), F.sum("occurrences").alias("occurrences")
-        rows = settle(rows.groupBy(*keys[: 2 * n - 1]).agg(*totals))
+        rows = store(rows.groupBy(*keys[: 2 * n - 1]).agg(*totals))
         parts = {f"ngram_{n}": "ngram", f"context_{n}": "context", f"ngram_{n - 1}": "suffix"}
         tables.insert(0, rows.withColumnsRenamed(parts))
     return tables

@@ -7,7 +7,8 @@ input, so that what one task has to hold does not.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 
 from seatcast.llm.arrays import as_lists, offsets_of
 from seatcast.session import temporary_settings
-from seatcast.sources.storage import checkpoint
+from seatcast.sources.storage import OwnFolders, checkpoint
 
 TEXT_BYTES_PER_SHARD = 8 << 20
 BYTES_PER_INSTALMENT = 32 << 20
@@ -77,6 +78,21 @@ def settle(rows: DataFrame) -> DataFrame:
         return checkpoint(rows.select("*"))
 
 
+@contextmanager
+def settled_meanwhile(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like ``settle``, whose tables are removed at the end of the block."""
+    own = OwnFolders(spark)
+
+    def store(rows: DataFrame) -> DataFrame:
+        with temporary_settings(spark, FRUGAL_SETTINGS):
+            return spark.read.schema(rows.schema).parquet(own.write(rows, "working"))
+
+    try:
+        yield store
+    finally:
+        own.keep_only(())
+
+
 def unused_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {name.lower() for name in rows.columns}
