@@ -1,100 +1,100 @@
 """DuckDB SQL for the queries, or for those of their columns that SQL can state."""
 
 _WORDS = r"""
-with split as (
-    select *, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') as words from documents
+WITH split AS (
+    SELECT *, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
 )"""
 
 REPEATED_PASSAGE_REMOVAL = f"""{_WORDS},
-words as (
-    select doc_id, unnest(words) as word, generate_subscripts(words, 1) as place from split
+words AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
 ),
-windows as (
-    select doc_id, place, string_agg(word, ' ') over ahead as passage from words
-    window ahead as (partition by doc_id order by place rows between current row and 12 following)
-    qualify count(*) over ahead = 13
+windows AS (
+    SELECT doc_id, place, string_agg(word, ' ') OVER ahead AS passage FROM words
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)
+    QUALIFY count(*) OVER ahead = 13
 ),
-removed as (
-    select distinct doc_id, unnest(range(place, place + 13)) as place, true as gone
-    from (from windows qualify doc_id > min(doc_id) over (partition by passage))
+removed AS (
+    SELECT DISTINCT doc_id, unnest(range(place, place + 13)) AS place, TRUE AS gone
+    FROM (FROM windows QUALIFY doc_id > min(doc_id) OVER (PARTITION BY passage))
 )
-select doc_id, count(word) as n_words, count(gone) as n_removed,
-    sha256(coalesce(string_agg(word, ' ' order by place) filter (gone is null), '')) as kept_sha256
-from documents left join words using (doc_id) left join removed using (doc_id, place)
-group by doc_id"""
+SELECT doc_id, count(word) AS n_words, count(gone) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (gone IS NULL), '')) AS kept_sha256
+FROM documents LEFT JOIN words USING (doc_id) LEFT JOIN removed USING (doc_id, place)
+GROUP BY doc_id"""
 
 QUALITY_MEASURES = rf"""{_WORDS},
-words as (
-    select doc_id, unnest(words) as word, generate_subscripts(words, 1) as place from split
+words AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
 ),
-windows as (
-    select doc_id, place, string_agg(word, ' ') over ahead as passage from words
-    window ahead as (partition by doc_id order by place rows between current row and 7 following)
-    qualify count(*) over ahead = 8
+windows AS (
+    SELECT doc_id, place, string_agg(word, ' ') OVER ahead AS passage FROM words
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING)
+    QUALIFY count(*) OVER ahead = 8
 ),
-repeats as (
-    select doc_id, count(distinct place + step) as repeated
-    from (from windows qualify count(*) over (partition by doc_id, passage) > 1), range(8) s(step)
-    group by doc_id
+repeats AS (
+    SELECT doc_id, count(DISTINCT place + step) AS repeated
+    FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, passage) > 1), range(8) s(step)
+    GROUP BY doc_id
 ),
-lined as (
-    select *, list_filter(
+lined AS (
+    SELECT *, list_filter(
         string_split(coalesce(text, ''), chr(10)), lambda l: regexp_matches(l, '[^\x20\x09-\x0D]')
-    ) as lines
-    from split
+    ) AS lines
+    FROM split
 )
-select doc_id, len(words) as n_words,
-    coalesce(length(array_to_string(words, '')), 0) as word_chars,
-    len(regexp_extract_all(coalesce(text, ''), '[#*$%&|<>]')) as n_symbols,
-    len(lines) - len(list_distinct(lines)) as n_dup_lines,
-    coalesce(repeated, 0) as n_repeat_words,
-    n_words < 20 or 100 * n_repeat_words > 30 * n_words as base_failed
-from lined left join repeats using (doc_id)"""
+SELECT doc_id, len(words) AS n_words,
+    coalesce(length(array_to_string(words, '')), 0) AS word_chars,
+    len(regexp_extract_all(coalesce(text, ''), '[#*$%&|<>]')) AS n_symbols,
+    len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+    coalesce(repeated, 0) AS n_repeat_words,
+    n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed
+FROM lined LEFT JOIN repeats USING (doc_id)"""
 
 UNIGRAM_SCORES = r"""
-with tokens as (
-    select doc_id, held_out, unnest(list_append(regexp_extract_all(
+WITH tokens AS (
+    SELECT doc_id, held_out, unnest(list_append(regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x20\x09-\x0D]+'
-    ), ' ')) as token
-    from (select *, crc32(doc_id::varchar) % 7 = 2 as held_out from documents)
+    ), ' ')) AS token
+    FROM (SELECT *, crc32(doc_id::VARCHAR) % 7 = 2 AS held_out FROM documents)
 ),
-counts as (select token, count(*) as seen from tokens where not held_out group by token),
-totals as (select coalesce(sum(seen), 0)::bigint as train_tokens, count(*) as kinds from counts)
-select doc_id, held_out, count(*) as n_tokens, count(seen) as n_known, train_tokens,
-    sum(log10((coalesce(seen, 0) + 1) / (train_tokens + kinds + 1))) as base_score
-from tokens left join counts using (token), totals
-group by all"""
+counts AS (SELECT token, count(*) AS seen FROM tokens WHERE NOT held_out GROUP BY token),
+totals AS (SELECT coalesce(sum(seen), 0)::BIGINT AS train_tokens, count(*) AS kinds FROM counts)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(seen) AS n_known, train_tokens,
+    sum(log10((coalesce(seen, 0) + 1) / (train_tokens + kinds + 1))) AS base_score
+FROM tokens LEFT JOIN counts USING (token), totals
+GROUP BY ALL"""
 
 EXACT_NEIGHBOURS = """
-with usable as (
-    select vec_id, embedding::double[] as vector from embeddings
-    where len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
-        and len(list_filter(embedding, lambda x: x != 0)) > 0
+WITH usable AS (
+    SELECT vec_id, embedding::DOUBLE[] AS vector FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+        AND len(list_filter(embedding, lambda x: x != 0)) > 0
 ),
-scored as (
-    select q.vec_id as query_id, c.vec_id, list_cosine_similarity(q.vector, c.vector) as score
-    from usable q join usable c on q.vec_id != c.vec_id
-    where q.vec_id % 50 = 0
+scored AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_cosine_similarity(q.vector, c.vector) AS score
+    FROM usable q JOIN usable c ON q.vec_id != c.vec_id
+    WHERE q.vec_id % 50 = 0
 )
-select query_id,
-    (row_number() over (partition by query_id order by score desc, vec_id))::int as rank,
+SELECT query_id,
+    (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
     vec_id, score
-from scored qualify rank <= 5"""
+FROM scored QUALIFY rank <= 5"""
 
 URL_RULE_MATCHES = """
-with parts as (
-    select page_id,
+WITH parts AS (
+    SELECT page_id,
         translate(
             regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
             'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
-        ) as host,
-        regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) as path
-    from pages
+        ) AS host,
+        regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
 ),
-rules(site, start) as (
-    values ('net', '/'), ('example.net', '/en/'), ('example.com', '/de/'), ('org', '/fr/')
+rules(site, start) AS (
+    VALUES ('net', '/'), ('example.net', '/en/'), ('example.com', '/de/'), ('org', '/fr/')
 )
-select page_id, host, path, arg_max(site || start, length(site || start)) as rule
-from parts left join rules on ends_with('.' || host, '.' || site) and starts_with(path, start)
-group by all"""
+SELECT page_id, host, path, arg_max(site || start, length(site || start)) AS rule
+FROM parts LEFT JOIN rules ON ends_with('.' || host, '.' || site) AND starts_with(path, start)
+GROUP BY ALL"""

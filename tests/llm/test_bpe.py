@@ -51,6 +51,7 @@ def test_null_and_unknown_ids_decode_to_nothing(frame, no_documents):
     rows = frame("ids array<int>", [(None,), ([],), ([64, None, -1, 99_999, 65],), ([127],)])
     assert tuples(rows.select(codec.decode(F.col("ids")))) == [("",), ("",), ("ab",), ("\ufffd",)]
     assert not no_documents.select(codec.encode(F.col("text"))).collect()
+    assert tuples(rows.select(codec.round_trip(F.lit(None)))) == [(([], ""),)] * 4
 
 
 @pytest.mark.parametrize("seed", range(20))
