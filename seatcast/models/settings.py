@@ -22,8 +22,8 @@ class ForestSettings:
     Gains within a billionth of each other tie: of the greatest with ``relative_ties``, otherwise
     absolutely. A finished forest is sent whole to every executor, at about 50 bytes a node, so its
     fit fails rather than let it outgrow ``max_nodes``. A search keeps no forests and has no such
-    bound. It compares its candidates on a random ``max_search_rows`` of the training rows if there
-    are more, and refits the winner on all.
+    bound. It compares its candidates on at most ``max_search_rows`` random training rows and as
+    many validation rows, and refits the winner on all.
     """
 
     rounds: int = 5
