@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
@@ -13,7 +14,7 @@ from seatcast.operators.frames import collect_bounded
 from seatcast.sources import storage
 
 VERSION, PART = "_version", "_part"
-USUAL_BUCKETS = 8
+ROOM_TO_GROW = 4
 MAX_PARTS = 1_000_000
 
 
@@ -21,11 +22,12 @@ class State(NamedTuple):
     """The table after one batch, as its manifest has it.
 
     ``parts`` lists the versions that hold rows of each part, and ``batches`` the first and last
-    number of each run of batches that were applied.
+    number of each run of batches that were applied. The table has at most ``most_rows``.
     """
 
     version: int
     buckets: int
+    most_rows: int
     parts: dict[str, list[int]]
     batches: list[list[int]]
     schema: dict | None = None
@@ -43,7 +45,8 @@ class KeyedTable:
     """One row per non-null key, kept by a single writer.
 
     Rows lie in parts, by an optional ``period`` (a key column of numbers or dates) and by a hash
-    bucket of the key. A new table gets a bucket per shuffle partition, if the session sets those.
+    bucket of the key. Whenever its buckets may have outgrown ``rows_per_bucket``, the table is
+    rewritten with room to grow fourfold.
 
     A batch reads only the parts that it touches. It writes its changed rows as a new version, which
     counts once its manifest is complete, so a stop in the middle leaves the previous state
@@ -58,10 +61,11 @@ class KeyedTable:
         keys: Sequence[str],
         period: str | None = None,
         compact_every: int = 8,
+        rows_per_bucket: int = 1_000_000,
     ):
         self.spark, self.folder = spark, folder
         self.keys, self.period = list(keys), period
-        self.compact_every = compact_every
+        self.compact_every, self.rows_per_bucket = compact_every, rows_per_bucket
         self._own = storage.OwnFolders(spark)
 
     def applied_batches(self) -> list[int]:
@@ -94,8 +98,8 @@ class KeyedTable:
             return False
         rows = summaries.persist()
         try:
-            parts = rows.select(self._part(state)).distinct()
-            touched = collect_bounded(parts, MAX_PARTS, "parts of a table")[PART].to_pylist()
+            sizes = rows.groupBy(self._part(state.buckets)).count()
+            touched = dict(zip(*collect_bounded(sizes, MAX_PARTS, "parts").to_pydict().values()))
             if combine and state.parts.keys() & touched:
                 stored = self._scan(state, touched).join(rows, self.keys, "left_semi")
                 rows = combine(rows.unionByName(self._newest(stored).drop(VERSION)))
@@ -104,20 +108,31 @@ class KeyedTable:
             summaries.unpersist()
         return True
 
-    def _commit(self, before: State, changes: DataFrame, touched: list[str], batch: int) -> None:
-        version = before.version + 1
-        rows = changes.withColumn(VERSION, F.lit(version))
-        layers = {part: before.parts.get(part, []) for part in touched}
-        if full := [part for part in touched if len(layers[part]) >= self.compact_every]:
-            rows = self._newest(rows.unionByName(self._scan(before, full)))
-            layers |= {part: [] for part in full}
-        placed = rows.select("*", self._part(before)).hint("rebalance", PART)
-        storage.write_table(placed, self._own.claim(self._folder(version)), partition_by=[PART])
-
-        parts = before.parts | {part: [*versions, version] for part, versions in layers.items()}
+    def _commit(self, before: State, rows: DataFrame, touched: dict[str, int], batch: int) -> None:
+        version, buckets = before.version + 1, before.buckets
+        most_rows = before.most_rows + sum(touched.values())
+        is_outgrown = most_rows > buckets * self.rows_per_bucket
+        parts = {
+            part: versions
+            for part, versions in before.parts.items()
+            if not is_outgrown and (part not in touched or len(versions) < self.compact_every)
+        }
+        rows = rows.withColumn(VERSION, F.lit(version))
+        if rewritten := before.parts.keys() - parts:
+            rows = self._newest(rows.unionByName(self._scan(before, rewritten)))
+        if is_outgrown:
+            most_rows = rows.count()
+            buckets = math.ceil(ROOM_TO_GROW * most_rows / self.rows_per_bucket)
+
+        folder = self._own.claim(self._folder(version))
+        placed = rows.select("*", self._part(buckets)).hint("rebalance", PART)
+        storage.replacing_writer(placed, folder).partitionBy(PART).parquet(folder)
+        for written in storage.glob(self.spark, f"{folder}/{PART}=*"):
+            part = written.rpartition("=")[2]
+            parts[part] = [*parts.get(part, ()), version]
         schema = before.schema or rows.schema.jsonValue()
-        after = State(version, before.buckets, parts, before.batches_with(batch), schema)
-        storage.write_manifest(self.spark, self._folder(version), after._asdict())
+        after = State(version, buckets, most_rows, parts, before.batches_with(batch), schema)
+        storage.write_manifest(self.spark, folder, after._asdict())
         needed = {before.version, version}.union(*before.parts.values(), *parts.values())
         self._own.keep_only(set(map(self._folder, needed)))
 
@@ -125,15 +140,14 @@ class KeyedTable:
         for folder in reversed(storage.glob(self.spark, f"{self.folder}/v[0-9]*")):
             if manifest := storage.find_manifest(self.spark, folder):
                 return State(**manifest)
-        buckets = self.spark.conf.get("spark.sql.shuffle.partitions", None) or USUAL_BUCKETS
-        return State(version=-1, buckets=int(buckets), parts={}, batches=[])
+        return State(version=-1, buckets=1, most_rows=0, parts={}, batches=[])
 
     def _folder(self, version: int) -> str:
         return f"{self.folder}/v{version:010d}"
 
-    def _part(self, state: State) -> Column:
+    def _part(self, buckets: int) -> Column:
         # Hashed as text, a key keeps its bucket whichever integer type a batch gives it.
-        bucket = F.pmod(F.xxhash64(F.concat_ws("/", *self.keys)), state.buckets)
+        bucket = F.pmod(F.xxhash64(F.concat_ws("/", *self.keys)), buckets)
         return F.concat_ws("-", F.lit("p"), *filter(None, [self.period]), bucket).alias(PART)
 
     def _scan(self, state: State, parts: Iterable[str]) -> DataFrame:

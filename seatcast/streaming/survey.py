@@ -19,6 +19,9 @@ from seatcast.sources.snapshots import variables_of
 from seatcast.sources.tables import snapshot_name
 from seatcast.streaming.job import StreamingJob
 
+# A record can hold thousands of values.
+RECORDS_PER_BUCKET = 10_000
+
 
 class NewestRecords(StreamingJob):
     """The newest usable record per district and year, with its numbers as a map."""
@@ -27,7 +30,8 @@ class NewestRecords(StreamingJob):
 
     @cached_property
     def table(self) -> KeyedTable:
-        return KeyedTable(self.spark, self.table_dir, records.DISTRICT_YEAR, period="year")
+        layout = {"period": "year", "rows_per_bucket": RECORDS_PER_BUCKET}
+        return KeyedTable(self.spark, self.table_dir, records.DISTRICT_YEAR, **layout)
 
     @cached_property
     def quarantine_dir(self) -> str:

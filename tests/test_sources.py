@@ -132,9 +132,10 @@ class TestKeyedTable:
         assert len(list(Path(table.folder).iterdir())) == 2
 
     def test_a_batch_reads_only_the_parts_that_it_touches(self, spark, frame, tmp_path):
-        table = KeyedTable(spark, str(tmp_path), ["year", "key"], period="year")
+        table = KeyedTable(spark, str(tmp_path), ["year", "key"], "year", rows_per_bucket=100)
         rows = frame("year int, key int, n int", product([2020, 2022], range(100), [1]))
-        table.upsert(rows, 0)
+        for year in (2020, 2022):
+            table.upsert(rows.where(rows.year == year), batch=year)
         read = []
 
         def combine(both):
