@@ -27,7 +27,7 @@ from seatcast.functions.columns import constant_array
 from seatcast.models.early_stopping import LossCurve
 from seatcast.models.forest import Forest
 from seatcast.models.histograms import Request, find_splits
-from seatcast.models.rounds import Branch, RowsAtHand, Step, boost
+from seatcast.models.rounds import Branch, RowsAtHand, Step, add_round, boost
 from seatcast.models.settings import ForestSettings
 from seatcast.models.slices import SLICE_SCHEMA, Slice, read_slices
 from seatcast.models.training_set import TrainingSet
@@ -39,6 +39,7 @@ logger = logging.getLogger(__name__)
 
 NODES_AT_ONCE = 1_000_000
 TASKS_PER_CORE = 4
+FITS_PER_TASK = 4
 OUTCOME_SCHEMA = """
     members array<bigint>, n_rounds bigint, losses array<double>, latest_nodes bigint,
     rounds array<binary>"""
@@ -128,15 +129,15 @@ class Trainer:
     def fit(self, fits: Sequence[Fit]) -> list[Fitted]:
         """Train or continue some fits. Those of the call before can then be used no more."""
         branches = self._start(fits)
-        finished = [branch for branch in branches if branch.is_finished]
-        if growing := [branch for branch in branches if not branch.is_finished]:
+        while growing := [branch for branch in branches if not branch.is_finished]:
+            branches = [branch for branch in branches if branch.is_finished]
             if self.data.n_slices == 1 and all(branch.n_rows for branch in growing):
-                finished += self._boost_in_tasks(growing)
+                branches += self._boost_in_tasks(growing)
             else:
-                finished += boost(growing, self, len(self.data.features), NODES_AT_ONCE)
+                branches += boost(growing, self, len(self.data.features), NODES_AT_ONCE)
 
         results = {}
-        for branch in finished:
+        for branch in branches:
             if branch.spare_nodes < 0:
                 raise TooLargeError(
                     f"A forest outgrew {branch.loosest.max_nodes:,} nodes; "
@@ -247,10 +248,15 @@ class Trainer:
 
 
 def _boost_slices(batches, branches: dict[int, Branch], n_features: int):
-    """Each slice's branch boosted to its end, as rows of the slice and ``OUTCOME_SCHEMA``."""
+    """Each slice's branch boosted to its end, as rows of the slice and ``OUTCOME_SCHEMA``.
+
+    A large family only gets its first round, after which its branches are dealt out anew.
+    """
     for start in read_slices(batches):
-        rows = RowsAtHand(start)
-        for branch in boost([branches[start.model]], rows, n_features, nodes_at_once=0):
+        rows, first = RowsAtHand(start), branches[start.model]
+        is_crowded = not first.n_rounds and len(first.members) > FITS_PER_TASK
+        advance = add_round if is_crowded else partial(boost, nodes_at_once=0)
+        for branch in advance([first], rows, n_features):
             rounds = [trees.to_bytes() for trees in branch.rounds or ()]
             yield rows.slices.pop(branch.key).to_batch(
                 members=list(branch.members),

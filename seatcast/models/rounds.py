@@ -131,14 +131,15 @@ def boost(
         while waiting and (not group or nodes + waiting[-1].expected_nodes <= nodes_at_once):
             nodes += waiting[-1].expected_nodes
             group.append(waiting.pop())
-        for branch in _add_round(group, rows, n_features):
+        for branch in add_round(group, rows, n_features):
             if branch.is_finished:
                 yield branch
             else:
                 waiting.append(branch)
 
 
-def _add_round(group: Sequence[Branch], rows: Rows, n_features: int) -> list[Branch]:
+def add_round(group: Sequence[Branch], rows: Rows, n_features: int) -> list[Branch]:
+    """The branches that one more boosting round makes of a group."""
     growths = {own.key: Growth(own.loosest, own.n_rounds, n_features) for own in group}
     while requests := {
         own.key: growths[own.key].request(own.n_rows)

@@ -17,8 +17,8 @@ from seatcast.operators.matrices import as_matrix
 from seatcast.operators.quantiles import Picked, quantile_cuts
 from seatcast.session import run_concurrently
 
-SLICE_BYTES = 16 << 20
-LEAST_ROWS_PER_SLICE = 10_000
+SLICE_BYTES = 4 << 20
+MAX_THINNING = 4
 # A row's draw, label and two margins.
 STATE_BYTES = 25
 # What a subset does with a row.
@@ -75,11 +75,12 @@ class TrainingSet:
 
     @cached_property
     def n_slices(self) -> int:
-        """Enough slices for each to fit a task, and to keep the cores busy."""
+        """Enough slices for each to fit a task. If that takes passes, enough for all cores too."""
         n_rows, row_bytes = self.n_examples + self.n_validation, len(self.features) + STATE_BYTES
         cores = self.examples.sparkSession.sparkContext.defaultParallelism
-        worth_a_task = min(cores // len(self.subsets), n_rows // LEAST_ROWS_PER_SLICE)
-        return max(1, worth_a_task, math.ceil(n_rows * row_bytes / SLICE_BYTES))
+        needed = math.ceil(n_rows * row_bytes / SLICE_BYTES)
+        worth_a_task = min(cores // len(self.subsets), MAX_THINNING * needed)
+        return max(needed, worth_a_task) if needed > 1 else 1
 
     def sliced(self, base_margin: float) -> DataFrame:
         """All rows under each subset's bins, with the subset's index as their ``model``."""
