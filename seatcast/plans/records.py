@@ -150,7 +150,8 @@ def _values_or_payload(identified: DataFrame, variables: Sequence[str]) -> DataF
     """All that is still needed of each payload, so that none has to be read twice."""
     values = F.when(_is_usable(), payloads.numbers_at(F.col("payload"), variables))
     payload = F.when(~_is_usable(), F.col("payload"))
-    return identified.withColumns({"values": values, "payload": payload})
+    # In one projection, the lambdas inside ``values`` would see the emptied payload.
+    return identified.withColumn("values", values).withColumn("payload", payload)
 
 
 def _is_usable() -> Column:
