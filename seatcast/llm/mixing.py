@@ -92,7 +92,7 @@ def mix(documents: DataFrame, weighting: Weighting, *, seed: int = 0, **limits:
     draw, copies = unused_name(documents, "draw"), unused_name(documents, "copies")
     plan = plan_mix(documents, weighting, seed=seed, **limits)
     taken = settle(plan.where("copies > 0").select("draw", "copies").distinct().toDF(draw, copies))
-    joined = documents.withColumn(draw, _draw(seed)).join(broadcast_if_small(taken), draw)
+    joined = documents.withColumn(draw, _draw(seed)).join(taken, draw)
     return joined.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(draw, copies)
 
 
