@@ -1,7 +1,8 @@
 """From raw documents to a tokenized training mix, in five stages.
 
 A stage takes a session, the documents that the stage before it kept, and the input folder. All but
-the last return rows with the columns that they were given, and keep ``n_chars`` true.
+the last return rows with the columns that they were given, and keep ``n_chars`` true. Unless the
+session sets the size of Arrow batches, the stages set a small one.
 """
 
 from __future__ import annotations
@@ -13,12 +14,14 @@ from seatcast.llm.jaccard_join import drop_near_duplicates
 from seatcast.llm.mixing import cyclic_weights, mix
 from seatcast.llm.quality_rules import apply_quality_rules
 from seatcast.llm.queries import SOURCE_WEIGHTS, tokenize_with_digests
+from seatcast.llm.shards import prefer_small_batches
 from seatcast.llm.substring_dedup import remove_repeated_passages
 from seatcast.sources.storage import scratch_dir, write_table
 
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove bad lines, and the documents that the quality rules reject, such as null ones."""
+    prefer_small_batches(spark)
     kept = apply_quality_rules(_set_aside(docs)).where("kept")
     return _restore(kept.withColumn("text", F.col("clean_text")))
 
@@ -30,6 +33,7 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the passages that an earlier document has. A document that loses all its words goes."""
+    prefer_small_batches(spark)
     cut = remove_repeated_passages(_set_aside(docs))
     return _restore(cut.where("n_removed = 0 or n_removed < n_words"))
 
@@ -41,6 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its token ids, with digests of them and of their decoding."""
+    prefer_small_batches(spark)
     return tokenize_with_digests(docs)
 
 

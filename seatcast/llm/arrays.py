@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 
+Part = TypeVar("Part", pa.Array, pa.RecordBatch)
+
 # The golden-ratio increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
@@ -55,5 +58,18 @@ def portions(weights: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
+def bundles(parts: Iterable[Part], size: int) -> Iterator[list[Part]]:
+    """Consecutive Arrow arrays or batches, gathered until they reach ``size`` bytes."""
+    held, total = [], 0
+    for part in parts:
+        held.append(part)
+        total += part.nbytes
+        if total >= size:
+            yield held
+            held, total = [], 0
+    if held:
+        yield held
+
+
 def as_lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

@@ -20,13 +20,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from seatcast.llm.arrays import as_lists, offsets_of, portions
+from seatcast.llm.arrays import as_lists, bundles, offsets_of, portions
 from seatcast.llm.bpe_trie import TrieEncoder
 from seatcast.llm.words import as_strings, text_portions, utf8_bytes
 from seatcast.operators.frames import TooLargeError
 
 MAX_DEFINITION_CHARS = 64 << 20
-TEXT_BYTES_PER_TRIE = 16 << 20
+TEXT_BYTES_PER_TRIE = 15_000_000
 IDS_PER_DECODING = 1 << 19
 # The bytes that stand for themselves in a byte-level vocabulary. The others count on from 256.
 VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
@@ -93,9 +93,9 @@ class BytePairCodec:
         encoder = self._encoder
 
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for batch in batches:
-                for rows in text_portions(batch, TEXT_BYTES_PER_TRIE):
-                    yield from map(finish, encoder.encode(batch[rows]))
+            small = (batch[rows] for batch in batches for rows in text_portions(batch))
+            for texts in bundles(small, TEXT_BYTES_PER_TRIE):
+                yield from map(finish, encoder.encode(texts))
 
         return F.arrow_udf(encode, returns)(F.coalesce(text.cast("string"), F.lit("")))
 
@@ -112,9 +112,9 @@ class _Encoder:
         if [word for piece in pieces for word in self._words(piece)] != list(self._split(PROBE)):
             raise ValueError("The vocabulary splits text in a way that is not supported")
 
-    def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
-        """The texts' ids in small portions, all of which share the work on their words."""
-        pieces, offsets = zip(*(_cut(texts[rows]) for rows in text_portions(texts)), strict=True)
+    def encode(self, texts: list[pa.Array]) -> Iterator[pa.ListArray]:
+        """The ids for each array of texts. All of them share the work on their words."""
+        pieces, offsets = zip(*map(_cut, texts), strict=True)
         numbered = pa.chunked_array(pieces).dictionary_encode().combine_chunks()
         ids, start = self._encode_pieces(numbered.dictionary), 0
         for own in offsets:

@@ -15,17 +15,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 
-from seatcast.llm.arrays import as_lists, offsets_of
+from seatcast.llm.arrays import as_lists, bundles, offsets_of
 from seatcast.session import temporary_settings
 from seatcast.sources.storage import OwnFolders, checkpoint
 
 TEXT_BYTES_PER_SHARD = 8 << 20
 BYTES_PER_INSTALMENT = 32 << 20
 MAX_PARTITIONS = 200_000
+BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Spark's own batches of up to 64 MB would be held several times over, in the JVM and in Python.
 FRUGAL_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "6000000",
+    BATCH_SIZE: "4000000",
 }
 
 
@@ -61,15 +62,13 @@ def by_shard(rows: DataFrame, shards: int, *order: Column) -> GroupedData:
 
 def instalments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     """A shard's rows in bounded parts. There are several if a key comes from very many tasks."""
-    held, size = [], 0
-    for batch in batches:
-        held.append(batch)
-        size += batch.nbytes
-        if size >= BYTES_PER_INSTALMENT:
-            yield pa.Table.from_batches(held)
-            held, size = [], 0
-    if held:
-        yield pa.Table.from_batches(held)
+    return map(pa.Table.from_batches, bundles(batches, BYTES_PER_INSTALMENT))
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have lazy results use small Arrow batches too, unless the session has chosen a size."""
+    if spark.conf.get(BATCH_SIZE, None) is None:
+        spark.conf.set(BATCH_SIZE, FRUGAL_SETTINGS[BATCH_SIZE])
 
 
 def settle(rows: DataFrame) -> DataFrame:

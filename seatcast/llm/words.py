@@ -36,9 +36,9 @@ def text_bytes(documents: DataFrame) -> int:
     return documents.agg(F.sum(F.octet_length(text_or_empty()))).first()[0] or 0
 
 
-def text_portions(texts: pa.Array, size: int | None = None) -> Iterator[slice]:
-    """Runs of whole, non-null texts of about ``size`` bytes, by default those of one step."""
-    return portions(pc.binary_length(texts).to_numpy(), size or TEXT_BYTES_PER_STEP)
+def text_portions(texts: pa.Array) -> Iterator[slice]:
+    """Runs of whole, non-null texts that are small enough for one step."""
+    return portions(pc.binary_length(texts).to_numpy(), TEXT_BYTES_PER_STEP)
 
 
 def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
