@@ -43,6 +43,10 @@ def tokenize_with_digests(documents: DataFrame, vocabulary: str | None = None) -
     """
     file = vocabulary or Path(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
     codec = BytePairCodec.from_file(file)
+    # Encoding costs far more than reading, so an input of few partitions is worth dealing out.
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    if documents.rdd.getNumPartitions() < cores:
+        documents = documents.repartition(cores)
     encoded = with_costly_column(documents, "token_ids", codec.round_trip(F.col("text")))
     ids, decoded = F.col("token_ids.ids"), F.col("token_ids.decoded")
     return encoded.drop("text").withColumns(
