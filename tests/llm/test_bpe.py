@@ -29,7 +29,7 @@ def definition(name: str) -> str:
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_ids_and_decoded_texts_equal_the_librarys(texts, name):
+def test_ids_and_decoded_texts_equal_the_librarys(texts, name, in_small_steps):
     choose = random.Random(0)
     given = ["".join(choose.choices(FRAGMENTS, k=choose.randint(1, 30))) for _ in range(2_000)]
     given += [row[1] for row in odd_documents()]
