@@ -3,10 +3,15 @@
 A stage takes a session, the documents that the stage before it kept, and the input folder. All but
 the last return rows with the columns that they were given, and keep ``n_chars`` true. Unless the
 session sets the size of Arrow batches, the stages set a small one.
+
+    python corpus_pipeline.py --input data --output out/corpus [--resume]
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +21,10 @@ from seatcast.llm.quality_rules import apply_quality_rules
 from seatcast.llm.queries import SOURCE_WEIGHTS, tokenize_with_digests
 from seatcast.llm.shards import prefer_small_batches
 from seatcast.llm.substring_dedup import remove_repeated_passages
-from seatcast.sources.storage import scratch_dir, write_table
+from seatcast.llm.words import text_or_empty, word_count
+from seatcast.operators.frames import fingerprint, union_all
+from seatcast.session import get_session
+from seatcast.sources.storage import find_manifest, scratch_dir, write_manifest, write_table
 
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,15 +66,61 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run all stages on ``documents``. Each one's result is stored as Parquet and read again."""
-    output_dir = output_dir or scratch_dir(spark, "corpus")
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, *, resume: bool = False
+) -> DataFrame:
+    """Run all stages on ``documents``. Each one's result is stored as Parquet and read again.
+
+    With ``resume``, a run goes on from the first stage that ``output_dir`` does not hold finished.
+    Stages that were made from other documents do not count, even if those had the same path.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    # No later run can find a scratch folder, so it need not say what it was made from.
+    origin = {"documents": fingerprint(docs)} if output_dir else {}
+    output_dir = output_dir or scratch_dir(spark, "corpus")
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{output_dir}/{name}")
+        folder = f"{output_dir}/{name}"
+        resume = resume and find_manifest(spark, folder) == origin
+        if resume:
+            docs = spark.read.parquet(folder)
+        else:
+            docs = write_table(stage(spark, docs, sf_dir), folder)
+            write_manifest(spark, folder, origin)
     return docs
 
 
+def stage_yields(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """What each ``source`` had at the start of a finished run, and after each stage.
+
+    Gives its ``n_rows``, copies included, and its ``size``, whose ``unit`` is words or tokens.
+    """
+    folders = {"input": f"{sf_dir}/documents.parquet"}
+    folders |= {name: f"{output_dir}/{name}" for name, _ in STAGES}
+
+    def totals(step: int, name: str) -> DataFrame:
+        docs = spark.read.parquet(folders[name])
+        unit = "words" if "text" in docs.columns else "tokens"
+        size = word_count(text_or_empty()) if unit == "words" else F.col("n_tokens")
+        sums = docs.groupBy("source").agg(F.count("*").alias("n_rows"), F.sum(size).alias("size"))
+        return sums.select(
+            F.lit(step).alias("step"), F.lit(name).alias("stage"), "*", F.lit(unit).alias("unit")
+        )
+
+    return union_all(totals(step, name) for step, name in enumerate(folders))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the stages, and store their ``yields`` beside them."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into a tokenized mix.")
+    parser.add_argument("--input", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="gets a folder per stage, and yields")
+    parser.add_argument("--resume", action="store_true", help="keep the stages that are finished")
+    options = parser.parse_args(arguments)
+    spark = get_session()
+    run(spark, options.input, options.output, resume=options.resume)
+    write_table(stage_yields(spark, options.input, options.output), f"{options.output}/yields")
+
+
 def _set_aside(docs: DataFrame) -> DataFrame:
     """Put a copy of each row where the columns that an operator adds cannot replace any of it."""
     row = F.struct("*").withField("text", F.lit(""))
@@ -79,3 +133,7 @@ def _restore(edited: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+if __name__ == "__main__":
+    main()

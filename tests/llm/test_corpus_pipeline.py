@@ -6,7 +6,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.corpora import DOCUMENTS, prose
-from tests.support import tuples
+from tests.support import file_times, tuples
 
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark, frame, tmp_path):
@@ -36,6 +36,45 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, frame, tmp_path):
     assert tuples(mixed, "doc_id") == tuples(result, "doc_id") == [(1,), (5,), (5,), (6,)]
     assert result.where("n_tokens = size(token_ids) and n_tokens > 100").count() == 4
 
+    finished = file_times(tmp_path / "out")
+    corpus_pipeline.main(["--input", str(tmp_path), "--output", f"{tmp_path}/out", "--resume"])
+    assert finished.items() <= file_times(tmp_path / "out").items()
+    yields = spark.read.parquet(f"{tmp_path}/out/yields").where("source = 'c'")
+    assert tuples(yields, "step", "n_rows", "size", "unit") == [
+        *((step, 2, 420, "words") for step in (0, 1, 2)),
+        *((step, 1, 300, "words") for step in (3, 4)),
+        (5, 1, result.where("doc_id = 6").first().n_tokens, "tokens"),
+    ]
+
+
+def test_a_stopped_run_resumes_unless_its_documents_changed(spark, texts, tmp_path, monkeypatch):
+    started, broken = [], {"second"}
+
+    def stage(name: str):
+        def pass_on(spark, docs, sf_dir):
+            started.append(name)
+            if name in broken:
+                raise InterruptedError(name)
+            return docs
+
+        return name, pass_on
+
+    def run(resume: bool) -> tuple[list, list]:
+        started.clear()
+        result = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out", resume=resume)
+        return started, tuples(result, "text")
+
+    names = ["first", "second", "third"]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(stage, names)))
+    texts(["old"]).write.parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(InterruptedError):
+        run(resume=True)
+    broken.clear()
+    assert run(resume=True) == (names[1:], [("old",)])
+    assert run(resume=False) == (names, [("old",)])
+    texts(["new"]).write.parquet(f"{tmp_path}/documents.parquet", mode="overwrite")
+    assert run(resume=True) == (names, [("new",)])
+
 
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
 def test_a_stage_takes_odd_rows_or_none(spark, stage, odd, no_documents):
