@@ -67,7 +67,7 @@ class Fitted:
 
     @property
     def all_rounds(self) -> Forest:
-        """All trees, with feature values for bin numbers and the base margin in the first ones."""
+        """The trees held, with feature values for bin numbers and the base margin in round 0."""
         all_cuts, first_cut = np.concatenate(self.cuts), np.cumsum([0, *map(len, self.cuts)])
         rounds = []
         for trees in self.branch.rounds:
@@ -75,9 +75,11 @@ class Fitted:
             cut = first_cut[trees.feature[splits]] + threshold[splits].astype(int) - 1
             threshold[splits] = all_cuts[cut]
             rounds.append(trees._replace(threshold=threshold))
-        share = _log_odds(self.branch.loosest.base_probability) / rounds[0].n_trees
-        rounds[0] = rounds[0]._replace(value=rounds[0].value + share)
-        return Forest(self.features, dict(enumerate(rounds)))
+        first = self.branch.n_rounds - len(rounds)
+        if first == 0:
+            share = _log_odds(self.branch.loosest.base_probability) / rounds[0].n_trees
+            rounds[0] = rounds[0]._replace(value=rounds[0].value + share)
+        return Forest(self.features, dict(enumerate(rounds, first)))
 
     @property
     def forest(self) -> Forest:
@@ -85,6 +87,10 @@ class Fitted:
         curve = self.validation_loss
         return self.all_rounds.head(curve.best + 1) if curve.losses else self.all_rounds
 
+    def without_trees(self) -> Fitted:
+        """The same state to continue from, for a caller that has stored the trees so far."""
+        return replace(self, branch=replace(self.branch, rounds=()))
+
 
 @dataclass(frozen=True)
 class Fit:
@@ -109,14 +115,18 @@ def fit_forest(
 def fit_forests(data: TrainingSet, fits: Sequence[Fit]) -> list[Fitted]:
     """Train several forests in shared passes. Each equals what training it alone would give."""
     with closing(Trainer(data, fits[0].settings.base_probability)) as trainer:
-        return trainer.fit(fits)
+        results = trainer.fit(fits)
+    for fitted in results:
+        if fitted.branch.is_overfull:
+            raise _outgrown("A forest", fitted.branch)
+    return results
 
 
 class Trainer:
     """Holds a training set's binned rows, and the state of the fits that it made last.
 
     Without ``keeps_trees`` fits can be scored and continued but give no forest, and may then grow
-    to any size.
+    to any size. With it, a fit pauses after the round in which its trees outgrow ``max_nodes``.
     """
 
     def __init__(self, data: TrainingSet, base_probability: float, keeps_trees: bool = True):
@@ -138,11 +148,8 @@ class Trainer:
 
         results = {}
         for branch in branches:
-            if branch.spare_nodes < 0:
-                raise TooLargeError(
-                    f"A forest outgrew {branch.loosest.max_nodes:,} nodes; "
-                    "lower max_depth, or raise min_child_weight or max_nodes"
-                )
+            if branch.latest_nodes > branch.max_nodes:
+                raise _outgrown("One boosting round", branch)
             cuts = self.data.subsets[fits[branch.key].subset].cuts
             fitted = Fitted(branch, self._sources[branch.key], self.data.features, cuts)
             results |= dict.fromkeys(branch.members, fitted)
@@ -267,5 +274,12 @@ def _boost_slices(batches, branches: dict[int, Branch], n_features: int):
             )
 
 
+def _outgrown(subject: str, branch: Branch) -> TooLargeError:
+    return TooLargeError(
+        f"{subject} outgrew {branch.max_nodes:,} nodes; "
+        "lower max_depth, or raise min_child_weight or max_nodes"
+    )
+
+
 def _log_odds(probability: float) -> float:
     return math.log(probability / (1 - probability))

@@ -11,6 +11,7 @@ from pyspark.sql.types import BooleanType, NumericType
 
 from seatcast.functions.columns import double_array
 from seatcast.models.forest import NODE_SCHEMA, Forest, features_read, fetch_nodes
+from seatcast.models.stored_forest import StoredForest
 from seatcast.operators.frames import require_columns
 from seatcast.operators.metrics import prediction
 from seatcast.sources import storage
@@ -48,7 +49,7 @@ class Featurizer:
 class Classifier:
     """A forest together with the featurizer that feeds it."""
 
-    forest: Forest
+    forest: Forest | StoredForest
 
     @classmethod
     def from_node_table(
@@ -62,7 +63,7 @@ class Classifier:
 
     def to_node_table(self, spark: SparkSession, model: str) -> DataFrame:
         """The trees as the rows of one model of a node table."""
-        nodes = self.forest.to_frame(spark).coalesce(1)
+        nodes = self.forest.to_frame(spark)
         node_id = F.monotonically_increasing_id().alias("node_id")
         return nodes.select(node_id, F.lit(model).alias("model"), "*")
 
@@ -72,23 +73,25 @@ class Classifier:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``probability`` and ``prediction`` to a table or a stream, without a shuffle."""
-        vectors = self.featurizer.transform(rows)
-        scored = vectors.withColumn("probability", self.forest.probability(F.col("features")))
+        scored = self.forest.with_probability(self.featurizer.transform(rows))
         return scored.withColumn("prediction", prediction()).drop("features")
 
     def save(self, spark: SparkSession, folder: str, **notes) -> None:
         """Store the trees, then a manifest with the feature order and any ``notes``."""
-        storage.write_table(self.forest.to_frame(spark).coalesce(1), folder)
+        storage.write_table(self.forest.to_frame(spark), folder)
         described = {"features": self.forest.features, "n_nodes": self.forest.n_nodes}
+        if isinstance(self.forest, StoredForest):
+            described["max_nodes"] = self.forest.max_nodes
         storage.write_manifest(spark, folder, notes | described)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Classifier:
         """Load a bundle from its own files. Refuses one that lacks its manifest or any node."""
         manifest = storage.read_manifest(spark, folder)
-        nodes = fetch_nodes(spark.read.schema(NODE_SCHEMA).parquet(folder), manifest["n_nodes"])
-        if len(nodes) != manifest["n_nodes"]:
-            raise storage.IncompleteOutputError(
-                f"{folder} holds {len(nodes)} of its {manifest['n_nodes']} nodes"
-            )
-        return cls(Forest.from_nodes(nodes, manifest["features"]))
+        features, n_nodes = tuple(manifest["features"]), manifest["n_nodes"]
+        nodes = spark.read.schema(NODE_SCHEMA).parquet(folder)
+        if (found := nodes.count()) != n_nodes:
+            raise storage.IncompleteOutputError(f"{folder} holds {found} of its {n_nodes} nodes")
+        if "max_nodes" in manifest:
+            return cls(StoredForest(features, storage.checkpoint(nodes), manifest["max_nodes"]))
+        return cls(Forest.from_nodes(fetch_nodes(nodes, n_nodes), features))

@@ -49,10 +49,14 @@ class Forest:
         """Each vector's probability of label 1."""
         return probabilities([self], vectors)[0]
 
+    def with_probability(self, rows: DataFrame) -> DataFrame:
+        """Add ``probability`` to rows with ``features``."""
+        return rows.withColumn("probability", self.probability(F.col("features")))
+
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per node. A tree's root is node 0; a leaf has no feature and children -1."""
         parts = (_node_rows(n, trees, self.features) for n, trees in self.rounds.items())
-        return spark.createDataFrame(pa.concat_tables(parts), NODE_SCHEMA)
+        return spark.createDataFrame(pa.concat_tables(parts), NODE_SCHEMA).coalesce(1)
 
     @classmethod
     def from_nodes(cls, nodes: pd.DataFrame, features: Sequence[str]) -> Forest:

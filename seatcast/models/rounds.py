@@ -27,7 +27,7 @@ from seatcast.models.trees import Trees, pruned, weakest_gain_above
 class Branch:
     """Numbered fits on the same ``n_rows`` whose trees are the same so far.
 
-    ``rounds`` holds those trees, or is None if nobody wants them.
+    ``rounds`` holds the latest of those trees, or is None if nobody wants them.
     """
 
     members: dict[int, ForestSettings]
@@ -55,17 +55,19 @@ class Branch:
     def is_at_its_best(self) -> bool:
         return self.curve.best >= len(self.losses) - 1
 
+    @property
+    def max_nodes(self) -> float:
+        return np.inf if self.rounds is None else self.loosest.max_nodes
+
     @cached_property
-    def spare_nodes(self) -> float:
-        """How many more nodes may be kept."""
-        if self.rounds is None:
-            return np.inf
-        return self.loosest.max_nodes - sum(trees.n_nodes for trees in self.rounds)
+    def is_overfull(self) -> bool:
+        """Whether it has to hand over its trees before it can go on."""
+        return sum(trees.n_nodes for trees in self.rounds or ()) > self.max_nodes
 
     @property
     def is_finished(self) -> bool:
         is_complete = self.n_rounds >= self.loosest.rounds
-        return is_complete or self.curve.has_stopped or self.spare_nodes < 0
+        return is_complete or self.curve.has_stopped or self.is_overfull
 
     @property
     def expected_nodes(self) -> int:
@@ -144,7 +146,7 @@ def add_round(group: Sequence[Branch], rows: Rows, n_features: int) -> list[Bran
     while requests := {
         own.key: growths[own.key].request(own.n_rows)
         for own in group
-        if not growths[own.key].is_done and growths[own.key].trees.n_nodes <= own.spare_nodes
+        if not growths[own.key].is_done and growths[own.key].trees.n_nodes <= own.max_nodes
     }:
         for key, splits in rows.find_splits(requests).items():
             growths[key].apply(splits)

@@ -14,9 +14,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from seatcast.models.boosting import Fitted, fit_forest
 from seatcast.models.cross_validation import Candidate, CrossValidation, mean_area
+from seatcast.models.forest import Forest
 from seatcast.models.settings import ForestSettings
+from seatcast.models.stored_forest import StoredForest, fit_in_parts
 from seatcast.operators.frames import collect_bounded, fingerprint, local_frame, union_tagged
 from seatcast.operators.splits import at_most
 from seatcast.sources import storage
@@ -125,10 +126,17 @@ class HalvingSearch:
         """The best trial of the last rung."""
         return next(trial for trial in self.trials if trial.chosen)
 
-    def refit(self) -> Fitted:
-        """Fit the winner on all training rows, with the rounds of the last rung."""
+    def refit(self) -> Forest | StoredForest:
+        """Fit the winner on the training rows, with the rounds of the last rung.
+
+        It learns from all of them, or from at most ``max_deep_fit_rows`` if it is a deep one.
+        """
         settings = self.winner.candidate.applied_to(self.settings, self.winner.rounds)
-        return fit_forest(self.train, self.features, settings, self.validation)
+        train = self.train
+        if settings.is_deep:
+            logger.info("The deep winner learns from at most %d rows", settings.max_deep_fit_rows)
+            train = at_most(train, "row_id", settings.max_deep_fit_rows, SAMPLE_SEED)
+        return fit_in_parts(train, self.features, settings, self.validation)
 
     def to_frame(self) -> DataFrame:
         """The stored trials of all rungs."""

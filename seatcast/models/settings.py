@@ -20,10 +20,13 @@ class ForestSettings:
     boosting rounds in a row without a lower loss on them.
 
     Gains within a billionth of each other tie: of the greatest with ``relative_ties``, otherwise
-    absolutely. A finished forest is sent whole to every executor, at about 50 bytes a node, so its
-    fit fails rather than let it outgrow ``max_nodes``. A search keeps no forests and has no such
-    bound. It compares its candidates on at most ``max_search_rows`` random training rows and as
-    many validation rows, and refits the winner on all.
+    absolutely. Executors are sent at most ``max_nodes`` tree nodes at a time, of about 50 bytes
+    each. A plain fit fails rather than outgrow that; a search's winner is then kept in storage.
+
+    A search compares its candidates on at most ``max_search_rows`` random training rows and as
+    many validation rows. It refits the winner on all, or on at most ``max_deep_fit_rows`` if its
+    depth would let a single boosting round outgrow ``max_nodes``. By default that is from depth 15,
+    and the rows are then too few for it to happen.
     """
 
     rounds: int = 5
@@ -43,11 +46,13 @@ class ForestSettings:
     seed: int = 0
     max_nodes: int = 5_000_000
     max_search_rows: int = 1_000_000
+    max_deep_fit_rows: int = 625_000
 
     def __post_init__(self) -> None:
         for name in ("rounds", "learning_rate", "trees_per_round", "max_depth", "patience"):
             self._require(name, getattr(self, name) > 0, "positive")
-        self._require("max_search_rows", self.max_search_rows > 0, "positive")
+        for name in ("max_search_rows", "max_deep_fit_rows"):
+            self._require(name, getattr(self, name) > 0, "positive")
         for name in ("leaf_penalty", "gamma", "min_child_weight", "seed"):
             self._require(name, getattr(self, name) >= 0, "at least 0")
         for name in ("row_fraction", "tree_feature_fraction", "node_feature_fraction"):
@@ -55,6 +60,11 @@ class ForestSettings:
         self._require("max_bins", 2 <= self.max_bins <= MAX_BINS, f"from 2 to {MAX_BINS}")
         self._require("base_probability", 0 < self.base_probability < 1, "between 0 and 1")
 
+    @property
+    def is_deep(self) -> bool:
+        """Whether, given enough rows, one boosting round can outgrow ``max_nodes``."""
+        return self.trees_per_round * (2 ** (self.max_depth + 1) - 1) > self.max_nodes
+
     def _require(self, name: str, holds: bool, expected: str) -> None:
         if not holds:
             raise ValueError(f"{name} must be {expected}, not {getattr(self, name)}")

@@ -57,7 +57,7 @@ def search(
 
 def save_winner(tuned: HalvingSearch, folder: str) -> Classifier:
     """Refit a search's winner and save it, with its parameters in the manifest."""
-    classifier = Classifier(tuned.refit().forest)
+    classifier = Classifier(tuned.refit())
     parameters = tuned.winner.candidate._asdict() | {"rounds": tuned.winner.rounds}
     classifier.save(tuned.train.sparkSession, folder, parameters=parameters)
     return classifier

@@ -21,7 +21,7 @@ from seatcast.plans.training import fit_classifier, search
 from seatcast.queries import by_name, features, training
 from seatcast.sources import storage
 from seatcast.sources.tables import Tables
-from tests.support import SMALL_GRID, file_times, pairwise_auc
+from tests.support import SMALL_GRID, file_times, pairwise_auc, tuples
 
 QUICK = ForestSettings(trees_per_round=2, min_child_weight=1)
 NINE = Grid(max_depth=(1,), gamma=(0, 1, 500), learning_rate=(0.1, 0.5, 1))
@@ -115,6 +115,20 @@ def test_a_search_bins_a_bounded_sample_once_and_refits_on_all_rows(quick_search
     assert binned == [(30, 3), (quick_search.train.count(), 1)]
 
 
+def test_a_winner_too_large_to_hold_learns_from_its_bound_of_rows(quick_search):
+    tight = replace(QUICK, max_nodes=5, max_deep_fit_rows=20, row_fraction=1)
+    single_leaves = Grid(max_depth=(25,), gamma=(500,), learning_rate=(0.1,))
+    forest = replace(
+        quick_search,
+        validation=quick_search.validation.limit(0),
+        grid=single_leaves,
+        settings=tight,
+        halving=Halving(min_rounds=4),
+    ).refit()
+    assert forest.n_nodes == 8
+    assert tuples(forest.nodes.where("boost_round = 0"), "cover") == [(20 / 4,)] * 2
+
+
 def test_the_best_third_advances_and_ties_go_to_the_simplest(quick_search):
     by_rung = [[trial for trial in quick_search.trials if trial.rung == n] for n in range(3)]
     assert [(len(rung), rung[0].rounds) for rung in by_rung] == [(9, 1), (3, 1), (1, 3)]
