@@ -17,10 +17,11 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatcast.llm.bloom import BloomFilter, build_slice, fetch_slices
+from seatcast.llm.model_store import load_model, save_model
 from seatcast.llm.ngram_join import keyed_texts, weight_sums, with_results
 from seatcast.llm.ngrams import START, Ngrams
 from seatcast.llm.shards import (
@@ -93,6 +94,15 @@ class BloomLanguageModel:
         )
         return cls(slices, shards, order, *(total or 0 for total in totals.first()))
 
+    def save(self, folder: str) -> None:
+        values = dict(vars(self))
+        save_model(folder, BloomLanguageModel, [values.pop("slices")], **values)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> BloomLanguageModel:
+        (slices,), values = load_model(spark, folder, BloomLanguageModel)
+        return cls(slices, **values)
+
     def score(
         self,
         documents: DataFrame,

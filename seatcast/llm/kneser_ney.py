@@ -14,9 +14,10 @@ from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seatcast.llm.model_store import load_model, save_model
 from seatcast.llm.ngram_join import MAX_HOT_NGRAMS, keyed_texts, weight_sums, with_results
 from seatcast.llm.ngrams import Ngrams
 from seatcast.llm.shards import settle, settled_meanwhile
@@ -54,6 +55,15 @@ class KneserNeyModel:
             )
             return cls(settle(weights), order, math.log10(unknown))
 
+    def save(self, folder: str) -> None:
+        values = dict(vars(self))
+        save_model(folder, KneserNeyModel, [values.pop("weights")], **values)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> KneserNeyModel:
+        (weights,), values = load_model(spark, folder, KneserNeyModel)
+        return cls(weights, **values)
+
     def score(self, documents: DataFrame, max_hot: int = MAX_HOT_NGRAMS) -> DataFrame:
         """Add or replace ``n_tokens``, which counts the end too, and the text's ``perplexity``."""
         texts = keyed_texts(documents)

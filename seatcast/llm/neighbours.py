@@ -12,11 +12,12 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seatcast.llm.arrays import as_lists, offsets_of, ranges
 from seatcast.llm.hnsw import Graph
+from seatcast.llm.model_store import load_model, save_model
 from seatcast.llm.shards import MAX_PARTITIONS, settle, unpack
 from seatcast.operators.frames import require_columns
 
@@ -33,7 +34,7 @@ MATCHES = "query_id long, vec_id long, score double"
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``shards`` has a row of flat arrays per graph, and can be stored like any table.
+    """``shards`` has a row of flat arrays per graph.
 
     Inputs have ``vec_id`` and ``embedding``; other columns are ignored. A row takes no part if its
     id is null, or its vector is null, zero or has a null or non-finite component. Only vectors of
@@ -63,6 +64,14 @@ class VectorIndex:
         shards = groups.applyInArrow(lambda own: _build_shard(own, degree, beam), SHARDS)
         return cls(settle(shards), n_shards, degree)
 
+    def save(self, folder: str) -> None:
+        save_model(folder, VectorIndex, [self.shards], n_shards=self.n_shards, degree=self.degree)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> VectorIndex:
+        (shards,), values = load_model(spark, folder, VectorIndex)
+        return cls(shards, **values)
+
     def search(self, queries: DataFrame, k: int, beam: int | None = SEARCH_BEAM) -> DataFrame:
         """The ``k`` nearest other ids per query: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 

@@ -9,11 +9,12 @@ counts that are summed before they are shuffled, so a large host is never gather
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seatcast.llm.model_store import load_model, save_model
 from seatcast.llm.shards import settle
 from seatcast.llm.urls import ALLOW, BLOCK, host_of, matching_rule, path_of
 from seatcast.operators.frames import require_columns
@@ -85,6 +86,16 @@ class TemplateTree:
         templates = templates.select(*NODE, purity(F.col("host_purity")).alias("template_purity"))
         return cls(levels, broadcast_if_small(settle(templates)), hosts, overall, settings)
 
+    def save(self, folder: str) -> None:
+        tables, settings = [*self.levels, self.templates, self.hosts], asdict(self.settings)
+        save_model(folder, TemplateTree, tables, purity=self.overall_purity, settings=settings)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> TemplateTree:
+        tables, values = load_model(spark, folder, TemplateTree)
+        *levels, templates, hosts = map(broadcast_if_small, tables)
+        return cls(levels, templates, hosts, values["purity"], TreeSettings(**values["settings"]))
+
     def judge(self, pages: DataFrame, rules: Mapping[str, str] | None = None) -> DataFrame:
         """Allow or block every ``url``, by the longest of ``rules`` that fits or else by purity.
 
