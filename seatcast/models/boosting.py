@@ -16,7 +16,6 @@ from collections.abc import Collection, Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass, replace
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatcast.functions.columns import constant_array
+from seatcast.models.blocks import MARGIN_COLUMNS, BlockStore, Source, read_blocks
 from seatcast.models.early_stopping import LossCurve
 from seatcast.models.forest import Forest
 from seatcast.models.histograms import Request, find_splits
@@ -40,18 +40,12 @@ logger = logging.getLogger(__name__)
 NODES_AT_ONCE = 1_000_000
 TASKS_PER_CORE = 4
 FITS_PER_TASK = 4
+STEP_SCHEMA = "model bigint, part bigint, margins binary, best_margins binary, loss double"
 OUTCOME_SCHEMA = """
     members array<bigint>, n_rounds bigint, losses array<double>, latest_nodes bigint,
     rounds array<binary>"""
 
 
-class Source(NamedTuple):
-    """Where some slices are stored."""
-
-    table: str
-    model: int
-
-
 @dataclass(frozen=True, eq=False)
 class Fitted:
     """How far a fit has come. Fits with the same trees share one."""
@@ -133,7 +127,10 @@ class Trainer:
         self.data, self.base_probability, self.keeps_trees = data, base_probability, keeps_trees
         self.spark = data.examples.sparkSession
         self._tables = OwnFolders(self.spark)
-        self._binned = self._tables.write(data.sliced(_log_odds(base_probability)), "bins")
+        sliced = data.sliced(_log_odds(base_probability))
+        needs_passes = data.n_slices > 1 or not all(subset.n_rows for subset in data.subsets)
+        self._blocks = BlockStore(self._tables, sliced, data.n_slices) if needs_passes else None
+        self._binned = self._blocks.binned if needs_passes else self._tables.write(sliced, "bins")
         self._sources: dict[int, Source] = {}
 
     def fit(self, fits: Sequence[Fit]) -> list[Fitted]:
@@ -141,7 +138,7 @@ class Trainer:
         branches = self._start(fits)
         while growing := [branch for branch in branches if not branch.is_finished]:
             branches = [branch for branch in branches if branch.is_finished]
-            if self.data.n_slices == 1 and all(branch.n_rows for branch in growing):
+            if self._blocks is None:
                 branches += self._boost_in_tasks(growing)
             else:
                 branches += boost(growing, self, len(self.data.features), NODES_AT_ONCE)
@@ -158,32 +155,39 @@ class Trainer:
     def held_out_scores(self, models: Collection[Fitted]) -> DataFrame:
         """Each held-out ``label`` and its best round's ``score``, by branch key as ``model``."""
         is_at_its_best = {model.branch.key: model.branch.is_at_its_best for model in models}
+        keys = {key: key for key in is_at_its_best}
+        if self._blocks is None:
+            stored, unpack = self._read(keys), read_slices
+        else:
+            stored, unpack = self._read_blocks(keys), _own_slices
 
         def scores(batches):
-            for rows in read_slices(batches):
-                margins = rows.margins if is_at_its_best[rows.model] else rows.best_margins
+            for rows in unpack(batches):
+                latest = rows.margins[rows.held_out]
+                margins = latest if is_at_its_best[rows.model] else rows.best_margins
                 labels = rows.labels[rows.held_out].astype(np.int32)
-                columns = np.full(len(labels), rows.model), labels, logistic(margins[rows.held_out])
+                columns = np.full(len(labels), rows.model), labels, logistic(margins)
                 yield pa.record_batch(list(columns), ["model", "label", "score"])
 
-        slices = self._read({key: key for key in is_at_its_best})
-        return slices.mapInArrow(scores, "model bigint, label int, score double")
+        return stored.mapInArrow(scores, "model bigint, label int, score double")
 
     def close(self) -> None:
         """Remove the stored rows. Forests that were fitted stay usable."""
         self._tables.keep_only(())
 
     def find_splits(self, requests: dict[int, Request]) -> dict[int, np.ndarray]:
-        return find_splits(self._read({key: key for key in requests}), requests, self.data.n_slices)
+        blocks = self._read_blocks({key: key for key in requests})
+        return find_splits(blocks, requests, self.data.n_slices, self._blocks.n_blocks)
 
     def take(self, steps: dict[int, Step]) -> dict[int, float]:
         def advance(batches):
-            for rows in read_slices(batches):
+            for rows in _own_slices(batches):
                 rows = steps[rows.model].taken(rows)
-                yield rows.to_batch(loss=rows.validation_loss())
+                yield rows.to_batch(loss=rows.validation_loss()).select([*MARGIN_COLUMNS, "loss"])
 
-        parents = self._spread({key: step.parent for key, step in steps.items()})
-        stored = self._store(steps, parents.mapInArrow(advance, f"{SLICE_SCHEMA}, loss double"))
+        parents = {key: step.parent for key, step in steps.items()}
+        margins = self._read_blocks(parents).mapInArrow(advance, STEP_SCHEMA)
+        stored = self._store(parents, margins)
         logger.info("A boosting round was added to %d models", len(steps))
         if not self.data.n_validation:
             return {}
@@ -205,7 +209,7 @@ class Trainer:
             else:
                 n_rows = self.data.subsets[kind.subset].n_rows
                 branch = Branch(members, n_rows, () if self.keeps_trees else None)
-                source = Source(self._binned, kind.subset)
+                source = Source(self._binned, kind.subset, kind.subset)
             branches.append(branch)
             self._sources[branch.key] = source
         return branches
@@ -215,7 +219,8 @@ class Trainer:
         origins = {number: branch for branch in branches for number in branch.members}
         work = partial(_boost_slices, branches=by_key, n_features=len(self.data.features))
         slices = self._spread({key: key for key in by_key})
-        stored = self._store(origins, slices.mapInArrow(work, f"{SLICE_SCHEMA}, {OUTCOME_SCHEMA}"))
+        parents = {number: origin.key for number, origin in origins.items()}
+        stored = self._store(parents, slices.mapInArrow(work, f"{SLICE_SCHEMA}, {OUTCOME_SCHEMA}"))
         for row in stored.drop(*Slice._fields).collect():
             origin = origins[row.members[0]]
             members = {number: origin.members[number] for number in row.members}
@@ -227,7 +232,7 @@ class Trainer:
         """For each key, the stored slices of its parent with that key as their ``model``."""
         heirs = defaultdict(lambda: defaultdict(list))
         for key, parent in parents.items():
-            table, model = self._sources[parent]
+            table, model, _ = self._sources[parent]
             heirs[table][model].append(key)
 
         def inherited(table: str) -> DataFrame:
@@ -238,22 +243,34 @@ class Trainer:
 
         return union_all(map(inherited, heirs))
 
+    def _read_blocks(self, parents: dict[int, int]) -> DataFrame:
+        """As ``_read``, for rows that are boosted in passes."""
+        return self._blocks.read({key: self._sources[parent] for key, parent in parents.items()})
+
     def _spread(self, parents: dict[int, int]) -> DataFrame:
         """As ``_read``, dealt evenly to the cores. Slices are small for the work that they hold."""
-        n_slices, cores = self.data.n_slices, self.spark.sparkContext.defaultParallelism
-        tasks = min(len(parents) * n_slices, TASKS_PER_CORE * max(cores, n_slices))
+        tasks = min(len(parents), TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism)
         place = F.array_position(constant_array(list(parents), "bigint"), F.col("model"))
-        task = ((place * n_slices + F.col("part")) % tasks).cast("int")
+        task = (place % tasks).cast("int")
         return self._read(parents).withColumn("task", task).repartitionById(tasks, "task")
 
-    def _store(self, keys: Collection[int], slices: DataFrame) -> DataFrame:
+    def _store(self, parents: dict[int, int], slices: DataFrame) -> DataFrame:
         """Make ``slices`` the state of these keys, and remove the tables that nothing needs now."""
-        table = self._tables.write(slices, "margins")
-        self._sources |= {key: Source(table, key) for key in keys}
+        table = (self._blocks or self._tables).write(slices, "margins")
+        self._sources |= {
+            key: Source(table, key, self._sources[parent].subset) for key, parent in parents.items()
+        }
         self._tables.keep_only({self._binned, *(source.table for source in self._sources.values())})
         return self.spark.read.schema(slices.schema).parquet(table)
 
 
+def _own_slices(batches) -> Iterator[Slice]:
+    """The slices of a partition's blocks that fall to its lane."""
+    for place, block in enumerate(read_blocks(batches)):
+        numbered = enumerate(block.slices, place * len(block.slices))
+        yield from (rows for number, rows in numbered if block.owns(number))
+
+
 def _boost_slices(batches, branches: dict[int, Branch], n_features: int):
     """Each slice's branch boosted to its end, as rows of the slice and ``OUTCOME_SCHEMA``.
 

@@ -1,8 +1,9 @@
 """One level of tree growth: gradient sums per open leaf, feature and bin, and the best splits.
 
-Tasks sum over their slices of the rows and send on only the cells that they filled. The sums are
+Tasks sum over their block of the rows and send on only the cells that they filled. The sums are
 shuffled by *shard*, a bounded range of leaves, and each shard's last reducer picks its leaves'
-splits. Rows never move. Whether a tree draws a row follows from a hash of the two.
+splits, which are all that leaves the executors. Rows never move. Whether a tree draws a row follows
+from a hash of the two.
 
 A gradient and its hessian travel as one complex number, so one scatter adds both. They are
 rounded to a grid on which floating-point sums are exact. Trees therefore do not depend on how the
@@ -13,13 +14,16 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
 from itertools import pairwise
+from operator import iadd
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from seatcast.models.slices import Slice, read_slices
+from seatcast.models.blocks import read_blocks
+from seatcast.models.slices import Slice
 from seatcast.models.trees import LEAF, Trees, logistic
 from seatcast.operators.reduction import reduce_arrays
 
@@ -77,7 +81,7 @@ class Shard(NamedTuple):
 
 
 def find_splits(
-    slices: DataFrame, requests: dict[int, Request], n_slices: int
+    blocks: DataFrame, requests: dict[int, Request], n_slices: int, n_blocks: int
 ) -> dict[int, np.ndarray]:
     """By model, the ``SPLIT`` of every requested leaf. Without any, its gain is minus infinity."""
     shards = [(model, s) for model, request in requests.items() for s in _shards(request, n_slices)]
@@ -86,23 +90,26 @@ def find_splits(
         keys_of[model].append(key)
 
     def filled_cells(batches):
-        for rows in read_slices(batches):
-            request = requests[rows.model]
-            walk = Walk(rows, request.n_rows, remembers_all=False)
-            for key in keys_of[rows.model]:
-                yield key, rows.part, _sparse(walk.sums(request, shards[key][1]))
+        for block in read_blocks(batches):
+            request, keys = requests[block.model], keys_of[block.model]
+            walks = [Walk(rows, request.n_rows, remembers_all=False) for rows in block.slices]
+            for key in keys:
+                _, shard = shards[key]
+                if block.owns(keys[0] + shard.tile.start // len(shard.tile)):
+                    sums = reduce(iadd, (walk.sums(request, shard) for walk in walks))
+                    yield key, block.number, _sparse(sums)
 
     def best_splits(key: int, cells: np.ndarray) -> np.ndarray:
         model, shard = shards[key]
         return _choose(_dense([cells], shard.n_cells), requests[model], shard)
 
     def most_bytes(request: Request, shard: Shard) -> int:
-        entries = len(shard.tile) * request.features.shape[1] * (request.n_rows // n_slices + 1)
+        entries = len(shard.tile) * request.features.shape[1] * (request.n_rows // n_blocks + 1)
         return FILLED_CELL.itemsize * min(shard.n_cells, entries)
 
     sizes = [most_bytes(requests[model], shard) for model, shard in shards]
     splits = {model: np.zeros(len(request.leaves), SPLIT) for model, request in requests.items()}
-    found = reduce_arrays(slices, filled_cells, _merged, sizes, n_slices, best_splits)
+    found = reduce_arrays(blocks, filled_cells, _merged, sizes, n_blocks, best_splits, True)
     for key, best in found.items():
         model, shard = shards[key]
         splits[model][shard.leaves] = best

@@ -23,7 +23,7 @@ class Slice(NamedTuple):
     """One ``part`` of a model's rows: those it learns from, then validation, then held-out ones.
 
     The first kind have ``draws``, 64-bit hashes by which they are sampled. ``bins`` has a line per
-    feature. ``best_margins`` are those after the best boosting round before the latest.
+    feature. ``best_margins`` are the held-out rows' after the best round before the latest.
     """
 
     model: int
@@ -35,6 +35,20 @@ class Slice(NamedTuple):
     margins: np.ndarray
     best_margins: np.ndarray
 
+    @classmethod
+    def from_row(cls, row: dict) -> Slice:
+        """The slice in one row of ``SLICE_SCHEMA``."""
+        return cls(
+            row["model"],
+            row["part"],
+            row["n_validation"],
+            np.frombuffer(row["draws"], np.uint64),
+            np.frombuffer(row["labels"], np.uint8),
+            np.frombuffer(row["bins"], np.uint8).reshape(-1, len(row["labels"])),
+            np.frombuffer(row["margins"], np.float64),
+            np.frombuffer(row["best_margins"], np.float64),
+        )
+
     @property
     def held_out(self) -> slice:
         return slice(len(self.draws) + self.n_validation, None)
@@ -43,7 +57,7 @@ class Slice(NamedTuple):
         """The slice one boosting round later. ``was_best`` tells about the round before."""
         margins = self.margins.copy()
         add_leaf_values(trees, self.bins, margins)
-        best_margins = self.margins if was_best else self.best_margins
+        best_margins = self.margins[self.held_out] if was_best else self.best_margins
         return self._replace(margins=margins, best_margins=best_margins)
 
     def validation_loss(self) -> float:
@@ -62,13 +76,4 @@ def read_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[Slice]:
     for batch in batches:
         for index in range(len(batch)):
             (row,) = batch.slice(index, 1).to_pylist()
-            yield Slice(
-                row["model"],
-                row["part"],
-                row["n_validation"],
-                np.frombuffer(row["draws"], np.uint64),
-                np.frombuffer(row["labels"], np.uint8),
-                np.frombuffer(row["bins"], np.uint8).reshape(-1, len(row["labels"])),
-                np.frombuffer(row["margins"], np.float64),
-                np.frombuffer(row["best_margins"], np.float64),
-            )
+            yield Slice.from_row(row)

@@ -18,7 +18,6 @@ from seatcast.operators.quantiles import Picked, quantile_cuts
 from seatcast.session import run_concurrently
 
 SLICE_BYTES = 4 << 20
-MAX_THINNING = 4
 # A row's draw, label and two margins.
 STATE_BYTES = 25
 # What a subset does with a row.
@@ -75,12 +74,9 @@ class TrainingSet:
 
     @cached_property
     def n_slices(self) -> int:
-        """Enough slices for each to fit a task. If that takes passes, enough for all cores too."""
+        """Enough slices for each to fit a task."""
         n_rows, row_bytes = self.n_examples + self.n_validation, len(self.features) + STATE_BYTES
-        cores = self.examples.sparkSession.sparkContext.defaultParallelism
-        needed = math.ceil(n_rows * row_bytes / SLICE_BYTES)
-        worth_a_task = min(cores // len(self.subsets), MAX_THINNING * needed)
-        return max(needed, worth_a_task) if needed > 1 else 1
+        return max(1, math.ceil(n_rows * row_bytes / SLICE_BYTES))
 
     def sliced(self, base_margin: float) -> DataFrame:
         """All rows under each subset's bins, with the subset's index as their ``model``."""
@@ -127,7 +123,8 @@ def _pack(batches, cuts: Sequence[Sequence[np.ndarray]], margin: float):
     if pieces:
         roles, draws, labels, bins = map(np.hstack, zip(*pieces, strict=True))
         order, margins = roles.argsort(kind="stable"), np.full(len(roles), margin)
-        arrays = draws[roles == LEARNS], np.uint8(labels[order]), bins[:, order], margins, margins
+        best = margins[roles == HOLDS_OUT]
+        arrays = draws[roles == LEARNS], np.uint8(labels[order]), bins[:, order], margins, best
         yield Slice(model, part, int(np.sum(roles == VALIDATES)), *arrays).to_batch()
 
 

@@ -30,6 +30,7 @@ def reduce_arrays(
     summary_bytes: Sequence[int],
     n_parts: int,
     finish: Callable[[int, np.ndarray], np.ndarray] = lambda key, total: total,
+    finish_in_tasks: bool = False,
 ) -> dict[int, np.ndarray]:
     """Per key, ``finish`` of the merged summaries of all partitions.
 
@@ -37,7 +38,8 @@ def reduce_arrays(
     its own number among that key's ``n_parts``. They are merged in that order, so reruns agree,
     and in levels, so that no task receives more than ``MAX_MERGED_BYTES`` however many parts there
     are. Levels end as soon as all that is left fits ``MAX_FETCHED_BYTES``. Whoever makes the last
-    merge applies ``finish``.
+    merge applies ``finish``. With ``finish_in_tasks`` that is always a task, which suits loops:
+    only the finished arrays are then fetched, however many parts there are.
     """
     fan_in = min(MAX_FAN_IN, max(2, MAX_MERGED_BYTES // max(summary_bytes)))
 
@@ -57,7 +59,8 @@ def reduce_arrays(
         return grouped.groupBy("key", "group").applyInArrow(merge_group, SUMMARY_SCHEMA)
 
     summaries, remaining = rows.mapInArrow(first_level, SUMMARY_SCHEMA), n_parts
-    while remaining > 1 and remaining * sum(summary_bytes) > MAX_FETCHED_BYTES:
+    fetched_bytes = 0 if finish_in_tasks else MAX_FETCHED_BYTES
+    while remaining > 1 and remaining * sum(summary_bytes) > fetched_bytes:
         remaining = math.ceil(remaining / fan_in)
         summaries = next_level(summaries, remaining)
     return {

@@ -51,10 +51,10 @@ class OwnFolders:
             self._made.add(folder)
         return folder
 
-    def write(self, rows: DataFrame, label: str) -> str:
+    def write(self, rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> str:
         """Store rows of any size as Parquet in a new scratch folder, and give its name."""
         folder = self.claim(scratch_dir(self.spark, label))
-        rows.write.options(**LARGE_ROWS).parquet(folder)
+        rows.write.options(**LARGE_ROWS).partitionBy(*partition_by).parquet(folder)
         return folder
 
     def keep_only(self, needed: Collection[str]) -> None:
