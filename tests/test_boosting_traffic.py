@@ -72,3 +72,10 @@ def test_many_blocks_and_lanes_give_the_trees_of_one_task(rows, fetched, monkeyp
     whole = fit_forest(train, WITH_POLLS, settings, validation)
     np.testing.assert_equal(divided.all_rounds.rounds, whole.all_rounds.rounds)
     assert divided.validation_loss.losses == pytest.approx(whole.validation_loss.losses, rel=1e-12)
+
+
+def test_more_rows_fetch_no_more_bytes(rows, fetched):
+    training.fit_classifier(rows.where("year = 2020"), WITH_POLLS, replace(BRIEF, rounds=1))
+    for_half = sum(fetched)
+    training.fit_classifier(rows, WITH_POLLS, replace(BRIEF, rounds=1))
+    assert 0 < sum(fetched) - for_half <= for_half
