@@ -79,3 +79,10 @@ def test_more_rows_fetch_no_more_bytes(rows, fetched):
     for_half = sum(fetched)
     training.fit_classifier(rows, WITH_POLLS, replace(BRIEF, rounds=1))
     assert 0 < sum(fetched) - for_half <= for_half
+
+
+def test_importance_needs_only_the_splits(spark, rows, fetched):
+    forest = training.fit_classifier(rows, WITH_POLLS, BRIEF).forest
+    leading = training.feature_importance(spark, forest).orderBy(F.desc("gain")).take(3)
+    assert {row.feature for row in leading} == {"c0", "c1", "rep"}
+    assert max(fetched) < SPLIT_BYTES
