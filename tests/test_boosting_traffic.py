@@ -12,13 +12,16 @@ from pyspark.sql.classic.dataframe import DataFrame as ClassicFrame
 
 from seatcast.models import training_set
 from seatcast.models.boosting import fit_forest
+from seatcast.models.search import Grid
 from seatcast.models.settings import ForestSettings
 from seatcast.operators import reduction
 from seatcast.plans import training
 from seatcast.plans.feature_sets import LABEL, SURVEY_ONLY, WITH_POLLS, examples, with_split
+from seatcast.sources.storage import OwnFolders
 
 N_ROWS = 4_000
 BRIEF = ForestSettings(rounds=2, trees_per_round=4, max_depth=2)
+ONE_STUMP = Grid(max_depth=(1,), gamma=(0,), learning_rate=(0.5,))
 # Room for the splits of one level of ``BRIEF``, but not for the histogram of a single leaf.
 SPLIT_BYTES = 2_000
 
@@ -86,3 +89,17 @@ def test_importance_needs_only_the_splits(spark, rows, fetched):
     leading = training.feature_importance(spark, forest).orderBy(F.desc("gain")).take(3)
     assert {row.feature for row in leading} == {"c0", "c1", "rep"}
     assert max(fetched) < SPLIT_BYTES
+
+
+def test_a_search_stores_its_bins_once(rows, in_passes, tmp_path, monkeypatch):
+    columns, write = [], OwnFolders.write
+
+    def recording(self, table, *args, **options):
+        columns.append(set(table.columns))
+        return write(self, table, *args, **options)
+
+    monkeypatch.setattr(OwnFolders, "write", recording)
+    tuned = training.search(with_split(rows, 2020), SURVEY_ONLY, str(tmp_path), ONE_STUMP, BRIEF)
+    assert tuned.winner.rounds == len(columns) - 1
+    assert "bins" in columns[0]
+    assert not {"bins", "draws", "labels"} & set.union(*columns[1:])
