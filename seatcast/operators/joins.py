@@ -29,6 +29,7 @@ def join_skewed(
     *,
     counts_from: DataFrame | None = None,
     rows_per_salt: int = ROWS_PER_SALT,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """Join many rows to one row per key, inner or left, spreading hot keys over several tasks.
 
@@ -39,13 +40,19 @@ def join_skewed(
     balance alone, never the result.
 
     ``counts_from`` names a cheaper frame with the same keys to sample instead of ``rows``.
+    Turn off ``may_broadcast`` if a side holds arrays. Spark sizes each as one element, and would
+    broadcast a table many times its threshold.
     """
+
+    def joined(many: DataFrame, one: DataFrame, on: list[str]) -> DataFrame:
+        return many.join(one if may_broadcast else one.hint("merge"), on, how)
+
     if how not in ("inner", "left"):
         raise ValueError(f"A salted join is inner or left, not {how}")
     fingerprint = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     hottest = _hottest(rows if counts_from is None else counts_from, fingerprint, rows_per_salt)
     if not hottest:
-        return rows.join(per_key, list(keys), how)
+        return joined(rows, per_key, list(keys))
     hot_keys = F.broadcast(local_frame(rows.sparkSession, hottest, "_key bigint, _salts bigint"))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
@@ -55,7 +62,7 @@ def join_skewed(
     salts = F.coalesce("_salts", F.lit(1))
     spread = salted(rows, F.spark_partition_id() % salts)
     copies = salted(per_key, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return joined(spread, copies, [*keys, "_salt"]).drop("_salt")
 
 
 def _hottest(rows: DataFrame, key: Column, rows_per_salt: int) -> list[Row]:

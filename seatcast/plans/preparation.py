@@ -66,7 +66,9 @@ def label_districts(winners: DataFrame, districts: DataFrame) -> DataFrame:
 
     ``districts`` has one row per ``year`` and ``geo_id``.
     """
-    return join_skewed(winners.where(outcomes.has_votes()), districts, ["year", "geo_id"])
+    voted = winners.where(outcomes.has_votes())
+    is_flat = not any(kind.startswith("array") for _, kind in districts.dtypes)
+    return join_skewed(voted, districts, ["year", "geo_id"], may_broadcast=is_flat)
 
 
 def district_table(inputs: Tables, years: Sequence[int] = DECIDED_YEARS) -> DataFrame:

@@ -17,7 +17,9 @@ from seatcast.models.settings import ForestSettings
 from seatcast.operators import reduction
 from seatcast.plans import training
 from seatcast.plans.feature_sets import LABEL, SURVEY_ONLY, WITH_POLLS, examples, with_split
+from seatcast.plans.preparation import label_districts
 from seatcast.sources.storage import OwnFolders
+from tests.support import plan_text
 
 N_ROWS = 4_000
 BRIEF = ForestSettings(rounds=2, trees_per_round=4, max_depth=2)
@@ -103,3 +105,13 @@ def test_a_search_stores_its_bins_once(rows, in_passes, tmp_path, monkeypatch):
     assert tuned.winner.rounds == len(columns) - 1
     assert "bins" in columns[0]
     assert not {"bins", "draws", "labels"} & set.union(*columns[1:])
+
+
+@pytest.mark.parametrize("n_copies", [1, 300_000])
+def test_district_scores_are_not_broadcast_to_the_winners(spark, n_copies):
+    won = ("2020 AS year", "string(least(id + 7, 7)) AS geo_id", "9 AS totalvotes")
+    scored = ("2020 AS year", "string(id) AS geo_id", "array_repeat(id * 1d, 64) AS scores")
+    winners = spark.range(n_copies).selectExpr(*won)
+    labelled = label_districts(winners, spark.range(100).selectExpr(*scored))
+    assert "SortMergeJoin" in plan_text(labelled)
+    assert labelled.where("scores[63] = 7").count() == n_copies
