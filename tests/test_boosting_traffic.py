@@ -16,8 +16,16 @@ from seatcast.models.search import Grid
 from seatcast.models.settings import ForestSettings
 from seatcast.operators import reduction
 from seatcast.plans import training
-from seatcast.plans.feature_sets import LABEL, SURVEY_ONLY, WITH_POLLS, examples, with_split
+from seatcast.plans.feature_sets import (
+    LABEL,
+    SURVEY_ONLY,
+    WITH_POLLS,
+    examples,
+    export_sets,
+    with_split,
+)
 from seatcast.plans.preparation import label_districts
+from seatcast.plans.staged import StagedRun
 from seatcast.sources.storage import OwnFolders
 from tests.support import plan_text
 
@@ -115,3 +123,11 @@ def test_district_scores_are_not_broadcast_to_the_winners(spark, n_copies):
     labelled = label_districts(winners, spark.range(100).selectExpr(*scored))
     assert "SortMergeJoin" in plan_text(labelled)
     assert labelled.where("scores[63] = 7").count() == n_copies
+
+
+def test_a_resumed_run_fetches_only_splits(spark, rows, fetched, tmp_path):
+    export_sets(rows, f"{tmp_path}/sets")
+    run = StagedRun(spark, f"{tmp_path}/sets", str(tmp_path), grid=None, settings=BRIEF)
+    run.run(until="preprocess")
+    assert [done.action for done in run.run(until="train")] == ["reused", "ran"]
+    assert max(fetched) < SPLIT_BYTES
