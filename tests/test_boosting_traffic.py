@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame as ClassicFrame
 
 from seatcast.models import training_set
+from seatcast.models.basis import Basis
 from seatcast.models.boosting import fit_forest
 from seatcast.models.search import Grid
 from seatcast.models.settings import ForestSettings
@@ -24,6 +25,7 @@ from seatcast.plans.feature_sets import (
     export_sets,
     with_split,
 )
+from seatcast.plans.forecast import ElectionModel
 from seatcast.plans.preparation import label_districts
 from seatcast.plans.staged import StagedRun
 from seatcast.sources.storage import OwnFolders
@@ -131,3 +133,10 @@ def test_a_resumed_run_fetches_only_splits(spark, rows, fetched, tmp_path):
     run.run(until="preprocess")
     assert [done.action for done in run.run(until="train")] == ["reused", "ran"]
     assert max(fetched) < SPLIT_BYTES
+
+
+def test_an_election_model_fetches_only_splits(rows, fetched):
+    named = rows.withColumns({"geo_id": F.col("row_id").cast("string"), "candidate": F.lit("A")})
+    model = ElectionModel.fit(named, Basis.empty(()), BRIEF)
+    assert model.classifier.forest.n_trees == BRIEF.rounds * BRIEF.trees_per_round
+    assert max(fetched) < SPLIT_BYTES
