@@ -29,7 +29,7 @@ from seatcast.plans.forecast import ElectionModel
 from seatcast.plans.preparation import label_districts
 from seatcast.plans.staged import StagedRun
 from seatcast.sources.storage import OwnFolders
-from tests.support import plan_text
+from tests.support import plan_text, tuples
 
 N_ROWS = 4_000
 BRIEF = ForestSettings(rounds=2, trees_per_round=4, max_depth=2)
@@ -140,3 +140,19 @@ def test_an_election_model_fetches_only_splits(rows, fetched):
     model = ElectionModel.fit(named, Basis.empty(()), BRIEF)
     assert model.classifier.forest.n_trees == BRIEF.rounds * BRIEF.trees_per_round
     assert max(fetched) < SPLIT_BYTES
+
+
+def test_cross_validation_shuffles_its_rows_only_to_bin_them(rows, in_passes, monkeypatch):
+    shuffles, write = [], OwnFolders.write
+
+    def recording(self, table, *args, **options):
+        shuffles.append("Exchange" in plan_text(table))
+        return write(self, table, *args, **options)
+
+    monkeypatch.setattr(OwnFolders, "write", recording)
+    grid = Grid(max_depth=(1, 2), gamma=(0,), learning_rate=(0.1, 0.5, 1))
+    areas = tuples(training.grid_scores(rows, SURVEY_ONLY, grid, BRIEF))
+    assert shuffles == [True] + [False] * BRIEF.rounds
+
+    monkeypatch.setattr(training_set, "SLICE_BYTES", 100 * N_ROWS)
+    assert tuples(training.grid_scores(rows, SURVEY_ONLY, grid, BRIEF)) == areas
