@@ -156,3 +156,12 @@ def test_cross_validation_shuffles_its_rows_only_to_bin_them(rows, in_passes, mo
 
     monkeypatch.setattr(training_set, "SLICE_BYTES", 100 * N_ROWS)
     assert tuples(training.grid_scores(rows, SURVEY_ONLY, grid, BRIEF)) == areas
+
+
+def test_comparing_feature_sets_fetches_only_splits(spark, rows, fetched, tmp_path):
+    export_sets(rows, f"{tmp_path}/sets")
+    compared = training.compare_feature_sets(
+        spark, f"{tmp_path}/sets", str(tmp_path), ONE_STUMP, settings=BRIEF
+    )
+    assert compared.count() == 6
+    assert max(fetched) < SPLIT_BYTES
