@@ -165,3 +165,10 @@ def test_comparing_feature_sets_fetches_only_splits(spark, rows, fetched, tmp_pa
     )
     assert compared.count() == 6
     assert max(fetched) < SPLIT_BYTES
+
+
+def test_refitting_a_winner_fetches_only_splits(spark, rows, fetched, tmp_path):
+    tuned = training.search(with_split(rows, 2020), SURVEY_ONLY, str(tmp_path), ONE_STUMP, BRIEF)
+    nodes = training.save_winner(tuned, f"{tmp_path}/model").to_node_table(spark, "best")
+    assert nodes.where("boost_round = 0").count() == 3 * BRIEF.trees_per_round
+    assert max(fetched) < SPLIT_BYTES
