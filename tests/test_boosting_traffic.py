@@ -172,3 +172,11 @@ def test_refitting_a_winner_fetches_only_splits(spark, rows, fetched, tmp_path):
     nodes = training.save_winner(tuned, f"{tmp_path}/model").to_node_table(spark, "best")
     assert nodes.where("boost_round = 0").count() == 3 * BRIEF.trees_per_round
     assert max(fetched) < SPLIT_BYTES
+
+
+def test_the_training_stage_fetches_only_splits(spark, rows, fetched, tmp_path):
+    export_sets(rows, f"{tmp_path}/sets")
+    run = StagedRun(spark, f"{tmp_path}/sets", str(tmp_path), ONE_STUMP, BRIEF)
+    run.run(until="train")
+    assert run.training_predictions().count() == 2_200
+    assert max(fetched) < SPLIT_BYTES
