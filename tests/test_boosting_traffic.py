@@ -180,3 +180,12 @@ def test_the_training_stage_fetches_only_splits(spark, rows, fetched, tmp_path):
     run.run(until="train")
     assert run.training_predictions().count() == 2_200
     assert max(fetched) < SPLIT_BYTES
+
+
+def test_a_whole_staged_run_fetches_only_splits(spark, rows, fetched, tmp_path, monkeypatch):
+    monkeypatch.setattr(training_set, "SLICE_BYTES", 10_000)
+    export_sets(rows, f"{tmp_path}/sets")
+    run = StagedRun(spark, f"{tmp_path}/sets", str(tmp_path), ONE_STUMP, BRIEF)
+    run.run()
+    assert run.report().where("metric = 'accuracy'").first().value > 0.72
+    assert max(fetched) < SPLIT_BYTES
