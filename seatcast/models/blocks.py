@@ -3,6 +3,9 @@
 Both are filed by *block*, a bounded run of slices, so a task can read a block's bins and log-odds
 together without a shuffle. Where blocks are fewer than cores, several tasks, its *lanes*, read the
 same block and divide the work on it. More cores therefore send no more sums.
+
+Each block is a scan of its own, and every task returns the metrics of all scans in its stage. They
+are therefore read in *waves* of a few, or the tasks' results would grow with the blocks squared.
 """
 
 from __future__ import annotations
@@ -10,7 +13,7 @@ from __future__ import annotations
 import json
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -23,6 +26,7 @@ from seatcast.sources import storage
 
 SLICES_PER_BLOCK = 8
 MODELS_PER_TASK = 4
+MAX_SCANS_PER_WAVE = 32
 # The time that reading a block takes, as a share of the work on it.
 READ_COST = 0.03
 MARGIN_COLUMNS = ("model", "part", "margins", "best_margins")
@@ -56,18 +60,22 @@ class BlockStore:
     def __init__(self, tables: storage.OwnFolders, sliced: DataFrame, n_slices: int):
         self.spark, self._tables = tables.spark, tables
         self.n_blocks = math.ceil(n_slices / SLICES_PER_BLOCK)
-        self.binned = self.write(sliced, "bins")
+        self.binned = self.write([sliced], "bins")
         filled = storage.glob(self.spark, _folder(self.binned, 0, "*"))
         self._filled = [int(folder.rpartition("=")[2]) for folder in filled]
         self._no_rows = _without_partitions(self.spark, f"{SLICE_SCHEMA}, task string")
 
-    def write(self, slices: DataFrame, label: str) -> str:
+    def write(self, waves: Sequence[DataFrame], label: str) -> str:
         """Store whole slices, or their ``MARGIN_COLUMNS``, and give the table's folder."""
         place = {"owner": F.col("model"), "block": F.col("part") % self.n_blocks}
-        return self._tables.write(slices.withColumns(place), label, partition_by=list(place))
-
-    def read(self, sources: Mapping[int, Source]) -> DataFrame:
-        """For ``read_blocks``, each source's slices with its key as their ``model``."""
+        first, *later = (slices.withColumns(place) for slices in waves)
+        table = self._tables.write(first, label, partition_by=list(place))
+        for slices in later:
+            self._tables.append(slices, table, partition_by=list(place))
+        return table
+
+    def read(self, sources: Mapping[int, Source]) -> list[DataFrame]:
+        """Waves for ``read_blocks``: each source's slices with its key as their ``model``."""
         by_subset = defaultdict(list)
         for key, source in sources.items():
             by_subset[source.table, source.subset].append((key, source.model))
@@ -77,7 +85,13 @@ class BlockStore:
             for first in range(0, len(heirs), MODELS_PER_TASK)
             for block in self._filled
         ]
-        n_lanes = _n_lanes(len(tasks), self.spark.sparkContext.defaultParallelism)
+        cores = self.spark.sparkContext.defaultParallelism
+        size = min(cores, MAX_SCANS_PER_WAVE)
+        firsts = range(0, max(1, len(tasks)), size)
+        return [self._wave(tasks[first : first + size], cores) for first in firsts]
+
+    def _wave(self, tasks: Sequence[DataFrame], cores: int) -> DataFrame:
+        n_lanes = _n_lanes(len(tasks), cores)
         lanes = self.spark.range(0, n_lanes, 1, n_lanes).select(
             F.col("id").alias("lane"), F.lit(n_lanes).alias("n_lanes")
         )

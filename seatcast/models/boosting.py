@@ -159,7 +159,7 @@ class Trainer:
         if self._blocks is None:
             stored, unpack = self._read(keys), read_slices
         else:
-            stored, unpack = self._read_blocks(keys), _own_slices
+            stored, unpack = union_all(self._read_blocks(keys)), _own_slices
 
         def scores(batches):
             for rows in unpack(batches):
@@ -176,8 +176,8 @@ class Trainer:
         self._tables.keep_only(())
 
     def find_splits(self, requests: dict[int, Request]) -> dict[int, np.ndarray]:
-        blocks = self._read_blocks({key: key for key in requests})
-        return find_splits(blocks, requests, self.data.n_slices, self._blocks.n_blocks)
+        waves = self._read_blocks({key: key for key in requests})
+        return find_splits(waves, requests, self.data.n_slices, self._blocks.n_blocks)
 
     def take(self, steps: dict[int, Step]) -> dict[int, float]:
         def advance(batches):
@@ -186,8 +186,8 @@ class Trainer:
                 yield rows.to_batch(loss=rows.validation_loss()).select([*MARGIN_COLUMNS, "loss"])
 
         parents = {key: step.parent for key, step in steps.items()}
-        margins = self._read_blocks(parents).mapInArrow(advance, STEP_SCHEMA)
-        stored = self._store(parents, margins)
+        margins = [wave.mapInArrow(advance, STEP_SCHEMA) for wave in self._read_blocks(parents)]
+        stored = self._adopt(parents, self._blocks.write(margins, "margins"), STEP_SCHEMA)
         logger.info("A boosting round was added to %d models", len(steps))
         if not self.data.n_validation:
             return {}
@@ -220,8 +220,9 @@ class Trainer:
         work = partial(_boost_slices, branches=by_key, n_features=len(self.data.features))
         slices = self._spread({key: key for key in by_key})
         parents = {number: origin.key for number, origin in origins.items()}
-        stored = self._store(parents, slices.mapInArrow(work, f"{SLICE_SCHEMA}, {OUTCOME_SCHEMA}"))
-        for row in stored.drop(*Slice._fields).collect():
+        schema = f"{SLICE_SCHEMA}, {OUTCOME_SCHEMA}"
+        table = self._tables.write(slices.mapInArrow(work, schema), "margins")
+        for row in self._adopt(parents, table, schema).drop(*Slice._fields).collect():
             origin = origins[row.members[0]]
             members = {number: origin.members[number] for number in row.members}
             rounds = tuple(map(Trees.from_bytes, row.rounds)) if self.keeps_trees else None
@@ -243,8 +244,8 @@ class Trainer:
 
         return union_all(map(inherited, heirs))
 
-    def _read_blocks(self, parents: dict[int, int]) -> DataFrame:
-        """As ``_read``, for rows that are boosted in passes."""
+    def _read_blocks(self, parents: dict[int, int]) -> list[DataFrame]:
+        """As ``_read``, in waves, for rows that are boosted in passes."""
         return self._blocks.read({key: self._sources[parent] for key, parent in parents.items()})
 
     def _spread(self, parents: dict[int, int]) -> DataFrame:
@@ -254,14 +255,13 @@ class Trainer:
         task = (place % tasks).cast("int")
         return self._read(parents).withColumn("task", task).repartitionById(tasks, "task")
 
-    def _store(self, parents: dict[int, int], slices: DataFrame) -> DataFrame:
-        """Make ``slices`` the state of these keys, and remove the tables that nothing needs now."""
-        table = (self._blocks or self._tables).write(slices, "margins")
+    def _adopt(self, parents: dict[int, int], table: str, schema: str) -> DataFrame:
+        """Make ``table`` the state of these keys, and remove the tables that nothing needs now."""
         self._sources |= {
             key: Source(table, key, self._sources[parent].subset) for key, parent in parents.items()
         }
         self._tables.keep_only({self._binned, *(source.table for source in self._sources.values())})
-        return self.spark.read.schema(slices.schema).parquet(table)
+        return self.spark.read.schema(schema).parquet(table)
 
 
 def _own_slices(batches) -> Iterator[Slice]:

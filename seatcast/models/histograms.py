@@ -81,7 +81,7 @@ class Shard(NamedTuple):
 
 
 def find_splits(
-    blocks: DataFrame, requests: dict[int, Request], n_slices: int, n_blocks: int
+    waves: Sequence[DataFrame], requests: dict[int, Request], n_slices: int, n_blocks: int
 ) -> dict[int, np.ndarray]:
     """By model, the ``SPLIT`` of every requested leaf. Without any, its gain is minus infinity."""
     shards = [(model, s) for model, request in requests.items() for s in _shards(request, n_slices)]
@@ -109,7 +109,8 @@ def find_splits(
 
     sizes = [most_bytes(requests[model], shard) for model, shard in shards]
     splits = {model: np.zeros(len(request.leaves), SPLIT) for model, request in requests.items()}
-    found = reduce_arrays(blocks, filled_cells, _merged, sizes, n_blocks, best_splits, True)
+    first, *later = waves
+    found = reduce_arrays(first, filled_cells, _merged, sizes, n_blocks, best_splits, True, later)
     for key, best in found.items():
         model, shard = shards[key]
         splits[model][shard.leaves] = best

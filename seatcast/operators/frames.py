@@ -46,6 +46,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def union_staged(frames: Sequence[DataFrame], *keys: str) -> DataFrame:
+    """Stack frames but run each as a stage of its own. Several are shuffled by ``keys`` for it."""
+    if len(frames) == 1:
+        return frames[0]
+    cores = frames[0].sparkSession.sparkContext.defaultParallelism
+    return union_all(rows.repartition(cores, *keys) for rows in frames)
+
+
 def union_tagged(frames: Mapping[object, DataFrame], tag: str) -> DataFrame:
     """Stack frames, with each one's key in a new first column named ``tag``."""
     return union_all(rows.select(F.lit(key).alias(tag), "*") for key, rows in frames.items())

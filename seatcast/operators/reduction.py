@@ -13,6 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seatcast.operators.frames import union_staged
 from seatcast.operators.matrices import as_matrix
 
 MAX_MERGED_BYTES = 128 << 20
@@ -31,6 +32,7 @@ def reduce_arrays(
     n_parts: int,
     finish: Callable[[int, np.ndarray], np.ndarray] = lambda key, total: total,
     finish_in_tasks: bool = False,
+    more_rows: Sequence[DataFrame] = (),
 ) -> dict[int, np.ndarray]:
     """Per key, ``finish`` of the merged summaries of all partitions.
 
@@ -39,7 +41,8 @@ def reduce_arrays(
     and in levels, so that no task receives more than ``MAX_MERGED_BYTES`` however many parts there
     are. Levels end as soon as all that is left fits ``MAX_FETCHED_BYTES``. Whoever makes the last
     merge applies ``finish``. With ``finish_in_tasks`` that is always a task, which suits loops:
-    only the finished arrays are then fetched, however many parts there are.
+    only the finished arrays are then fetched, however many parts there are. The frames of ``more_rows``
+    count as part of ``rows``, but are summarized in a stage each.
     """
     fan_in = min(MAX_FAN_IN, max(2, MAX_MERGED_BYTES // max(summary_bytes)))
 
@@ -50,22 +53,25 @@ def reduce_arrays(
         for key, part, summary in summarize(batches):
             yield from passed_on(key, part, summary, n_parts).to_batches()
 
-    def next_level(summaries: DataFrame, remaining: int) -> DataFrame:
+    def next_level(summaries: Sequence[DataFrame], remaining: int) -> DataFrame:
         def merge_group(group, members):
             key, part = (field.as_py() for field in group)
             return passed_on(key, part, merge(_unpacked(members)[key]), remaining)
 
-        grouped = summaries.withColumn("group", F.floor(F.col("part") / fan_in))
+        numbered = [own.withColumn("group", F.floor(F.col("part") / fan_in)) for own in summaries]
+        grouped = union_staged(numbered, "key", "group")
         return grouped.groupBy("key", "group").applyInArrow(merge_group, SUMMARY_SCHEMA)
 
-    summaries, remaining = rows.mapInArrow(first_level, SUMMARY_SCHEMA), n_parts
+    frames = rows, *more_rows
+    summaries, remaining = [own.mapInArrow(first_level, SUMMARY_SCHEMA) for own in frames], n_parts
     fetched_bytes = 0 if finish_in_tasks else MAX_FETCHED_BYTES
     while remaining > 1 and remaining * sum(summary_bytes) > fetched_bytes:
         remaining = math.ceil(remaining / fan_in)
-        summaries = next_level(summaries, remaining)
+        summaries = [next_level(summaries, remaining)]
+    fetched = pa.concat_tables(own.toArrow() for own in summaries)
     return {
         key: finish(key, merge(parts)) if remaining > 1 or len(parts) > 1 else parts[0]
-        for key, parts in _unpacked(summaries.toArrow()).items()
+        for key, parts in _unpacked(fetched).items()
     }
 
 

@@ -57,6 +57,10 @@ class OwnFolders:
         rows.write.options(**LARGE_ROWS).partitionBy(*partition_by).parquet(folder)
         return folder
 
+    def append(self, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+        """Add rows to a table that ``write`` has stored."""
+        rows.write.mode("append").options(**LARGE_ROWS).partitionBy(*partition_by).parquet(folder)
+
     def keep_only(self, needed: Collection[str]) -> None:
         """Remove all the others."""
         for folder in self._made.difference(needed):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame as ClassicFrame
 
-from seatcast.models import training_set
+from seatcast.models import blocks, training_set
 from seatcast.models.basis import Basis
 from seatcast.models.boosting import fit_forest
 from seatcast.models.search import Grid
@@ -28,6 +29,7 @@ from seatcast.plans.feature_sets import (
 from seatcast.plans.forecast import ElectionModel
 from seatcast.plans.preparation import label_districts
 from seatcast.plans.staged import StagedRun
+from seatcast.session import temporary_settings
 from seatcast.sources.storage import OwnFolders
 from tests.support import plan_text, tuples
 
@@ -67,6 +69,25 @@ def fetched(in_passes, monkeypatch) -> list[int]:
     return sizes
 
 
+@pytest.fixture
+def in_waves(in_passes, monkeypatch) -> None:
+    monkeypatch.setattr(blocks, "SLICES_PER_BLOCK", 1)
+    monkeypatch.setattr(blocks, "MAX_SCANS_PER_WAVE", 3, raising=False)
+
+
+def scans_per_stage(rows: DataFrame) -> int:
+    """The most file scans that share a stage of the frame's plan."""
+    scans, exchanges = Counter(), []
+    for number, line in enumerate(plan_text(rows).partition("\n\n")[0].splitlines()):
+        node = line.lstrip(" :+-")
+        indent = len(line) - len(node)
+        exchanges = [above for above in exchanges if above[0] < indent]
+        if node.startswith("Exchange"):
+            exchanges.append((indent, number))
+        scans[tuple(exchanges)] += "Scan parquet" in node
+    return max(scans.values())
+
+
 def test_early_stopping_fetches_splits_and_no_histograms(rows, fetched, tmp_path):
     trace = training.learning_curve(with_split(rows, 2020), SURVEY_ONLY, BRIEF, str(tmp_path))
     assert trace.count() == BRIEF.rounds
@@ -189,3 +210,25 @@ def test_a_whole_staged_run_fetches_only_splits(spark, rows, fetched, tmp_path,
     run.run()
     assert run.report().where("metric = 'accuracy'").first().value > 0.72
     assert max(fetched) < SPLIT_BYTES
+
+
+@pytest.mark.parametrize("aligned_unions", ["true", "false"])
+def test_many_blocks_are_read_a_few_to_a_stage(spark, rows, in_waves, aligned_unions, monkeypatch):
+    scans, to_arrow, write = [], ClassicFrame.toArrow, ClassicFrame.write.fget
+
+    def recorded(self):
+        scans.append(scans_per_stage(self))
+        return self
+
+    monkeypatch.setattr(ClassicFrame, "toArrow", lambda self: to_arrow(recorded(self)))
+    monkeypatch.setattr(ClassicFrame, "write", property(lambda self: write(recorded(self))))
+    labelled = examples(rows, WITH_POLLS)
+    train, validation = labelled.where("year = 2020"), labelled.where("year = 2022")
+    with temporary_settings(spark, {"spark.sql.unionOutputPartitioning": aligned_unions}):
+        divided = fit_forest(train, WITH_POLLS, BRIEF, validation)
+    assert 0 < max(scans) <= 3
+
+    monkeypatch.setattr(training_set, "SLICE_BYTES", 100 * N_ROWS)
+    whole = fit_forest(train, WITH_POLLS, BRIEF, validation)
+    np.testing.assert_equal(divided.all_rounds.rounds, whole.all_rounds.rounds)
+    assert divided.validation_loss.losses == pytest.approx(whole.validation_loss.losses, rel=1e-12)
