@@ -28,7 +28,7 @@ SLICES_PER_BLOCK = 8
 MODELS_PER_TASK = 4
 MAX_SCANS_PER_WAVE = 32
 # The time that reading a block takes, as a share of the work on it.
-READ_COST = 0.03
+READ_COST = 0.12
 MARGIN_COLUMNS = ("model", "part", "margins", "best_margins")
 
 

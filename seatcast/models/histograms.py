@@ -12,8 +12,9 @@ rows are partitioned, nor on which tasks were retried.
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import pairwise
 from operator import iadd
@@ -29,6 +30,10 @@ from seatcast.operators.reduction import reduce_arrays
 
 SHARD_CELLS = 1 << 17
 PAIRS_PER_TILE = 1 << 17
+# Trees share a histogram only while it fits the processor's cache and has the rows to fill it.
+MAX_JOINT_CELLS = 1 << 15
+MAX_JOINT_TREES = 8
+MIN_JOINT_ROWS = 1 << 14
 GAIN_TOLERANCE = 1e-9
 
 FILLED_CELL = np.dtype([("cell", "i4"), ("sum", "c16")])
@@ -78,6 +83,7 @@ class Shard(NamedTuple):
     tile: range
     leaves: slice
     n_cells: int
+    is_joint: bool
 
 
 def find_splits(
@@ -137,6 +143,8 @@ class Walk:
 
     def sums(self, request: Request, shard: Shard) -> np.ndarray:
         """A shard's cells, in order of the leaf's n-th feature, then of leaf, then of bin."""
+        if shard.is_joint:
+            return self._joint_sums(request, shard)
         row, node = self._pairs(request, shard.tile)
         leaves, features = request.leaves[shard.leaves], request.features[shard.leaves]
         place = np.full(leaves[-1] - leaves[0] + 3, -1)
@@ -151,6 +159,50 @@ class Walk:
             np.add.at(cells, first_cell + self.bins.take(line_starts.take(leaf) + row), weights)
         return sums.ravel()
 
+    def _joint_sums(self, request: Request, shard: Shard) -> np.ndarray:
+        """As ``sums``, adding a row once per feature for all of the shard's trees together."""
+        features, n_bins = request.features[shard.leaves], request.rule.n_bins
+        combination, includes = self._combinations(request, request.leaves[shard.leaves])
+        first_cell = combination.astype(np.intp) * n_bins
+        joint = np.empty((includes.shape[1], n_bins), np.complex128)
+        sums = np.empty((*features.T.shape, n_bins), np.complex128)
+        for feature in np.unique(features):
+            joint.fill(0)
+            np.add.at(joint.ravel(), first_cell + self._line(feature), self.gradients)
+            leaf, nth = np.nonzero(features == feature)
+            sums[nth, leaf] = (includes[leaf] @ joint.view(np.float64)).view(np.complex128)
+        return sums.ravel()
+
+    def _combinations(self, request: Request, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's combination of leaves, and a line per leaf that marks those it is part of.
+
+        A combination is a number with one digit per tree, 0 for a row in none of its ``leaves``.
+        """
+        trees, n_leaves = np.unique(request.trees.tree[leaves], return_counts=True)
+        digits = np.indices(n_leaves + 1).reshape(len(trees), -1)
+        combination, includes = np.zeros(len(self.draws), np.uint16), []
+        for tree, count, digit in zip(trees, n_leaves, digits, strict=True):
+            (drawn,) = request.sampling.drawn(slice(tree, tree + 1), self.draws)
+            inside = dict(self._descend(request.trees, tree, drawn))
+            combination *= np.uint16(count + 1)
+            for number, leaf in enumerate(leaves[request.trees.tree[leaves] == tree], start=1):
+                combination += inside[leaf].view(np.uint8) * np.uint8(number)
+                includes.append(digit == number)
+        return combination, np.array(includes, np.float64)
+
+    def _descend(self, trees: Trees, node: int, inside: np.ndarray) -> Iterator[tuple]:
+        """Each leaf under a node, with a mask of those rows ``inside`` the node that reach it."""
+        if trees.feature[node] == LEAF:
+            yield node, inside
+        else:
+            left = inside & (self._line(trees.feature[node]) < int(trees.threshold[node]))
+            yield from self._descend(trees, trees.right[node] - 1, left)
+            yield from self._descend(trees, trees.right[node], inside ^ left)
+
+    def _line(self, feature: int) -> np.ndarray:
+        start = int(feature) * len(self.draws)
+        return self.bins[start : start + len(self.draws)]
+
     def _pairs(self, request: Request, tile: range) -> tuple[np.ndarray, np.ndarray]:
         """The row and node of each of a tile's pairs that reaches the newest level."""
         if tile not in self._reached:
@@ -170,7 +222,9 @@ class Walk:
 
 
 def _shards(request: Request, n_slices: int) -> list[Shard]:
-    per_tile = max(1, PAIRS_PER_TILE * n_slices // max(1, request.n_rows))
+    n_joint = _n_joint_trees(request, request.n_rows // n_slices)
+    is_joint = n_joint > 1
+    per_tile = n_joint if is_joint else max(1, PAIRS_PER_TILE * n_slices // max(1, request.n_rows))
     first_trees = range(0, len(request.sampling.factors) + per_tile, per_tile)
     bounds = request.trees.tree[request.leaves].searchsorted(first_trees).tolist()
     leaf_cells = request.features.shape[1] * request.rule.n_bins
@@ -178,10 +232,19 @@ def _shards(request: Request, n_slices: int) -> list[Shard]:
     for tile, (first, last) in zip(pairwise(first_trees), pairwise(bounds), strict=True):
         for start in range(first, last, step):
             size = min(step, last - start)
-            shards.append(Shard(range(*tile), slice(start, start + size), size * leaf_cells))
+            leaves = slice(start, start + size)
+            shards.append(Shard(range(*tile), leaves, size * leaf_cells, is_joint))
     return shards
 
 
+def _n_joint_trees(request: Request, slice_rows: int) -> int:
+    """How many trees can share one histogram over all combinations of their newest leaves."""
+    if slice_rows < MIN_JOINT_ROWS:
+        return 0
+    combinations = min(MAX_JOINT_CELLS, slice_rows / 2) / request.rule.n_bins
+    return min(MAX_JOINT_TREES, int(math.log(combinations, 2 ** int(request.trees.depth[-1]) + 1)))
+
+
 def _sparse(sums: np.ndarray) -> np.ndarray:
     filled = np.flatnonzero(sums.imag > 0)
     cells = np.empty(len(filled), FILLED_CELL)

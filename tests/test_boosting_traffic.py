@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame as ClassicFrame
 
-from seatcast.models import blocks, training_set
+from seatcast.models import blocks, histograms, training_set
 from seatcast.models.basis import Basis
 from seatcast.models.boosting import fit_forest
 from seatcast.models.search import Grid
@@ -232,3 +232,16 @@ def test_many_blocks_are_read_a_few_to_a_stage(spark, rows, in_waves, aligned_un
     whole = fit_forest(train, WITH_POLLS, BRIEF, validation)
     np.testing.assert_equal(divided.all_rounds.rounds, whole.all_rounds.rounds)
     assert divided.validation_loss.losses == pytest.approx(whole.validation_loss.losses, rel=1e-12)
+
+
+def test_trees_summed_together_are_equal_and_fetch_fewer_bytes(rows, fetched, monkeypatch):
+    labelled = examples(rows, WITH_POLLS)
+    settings = replace(BRIEF, trees_per_round=11, max_depth=4, max_bins=4, min_child_weight=30)
+    monkeypatch.setattr(histograms, "PAIRS_PER_TILE", 1)
+    alone = fit_forest(labelled, WITH_POLLS, settings)
+    for_single_trees = sum(fetched)
+
+    monkeypatch.setattr(histograms, "MIN_JOINT_ROWS", 1, raising=False)
+    together = fit_forest(labelled, WITH_POLLS, settings)
+    np.testing.assert_equal(together.all_rounds.rounds, alone.all_rounds.rounds)
+    assert sum(fetched) - for_single_trees < 0.8 * for_single_trees
