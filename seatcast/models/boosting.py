@@ -32,7 +32,7 @@ from seatcast.models.settings import ForestSettings
 from seatcast.models.slices import SLICE_SCHEMA, Slice, read_slices
 from seatcast.models.training_set import TrainingSet
 from seatcast.models.trees import LEAF, Trees, logistic
-from seatcast.operators.frames import TooLargeError, union_all
+from seatcast.operators.frames import TooLargeError, union_all, union_staged
 from seatcast.sources.storage import OwnFolders
 
 logger = logging.getLogger(__name__)
@@ -41,6 +41,7 @@ NODES_AT_ONCE = 1_000_000
 TASKS_PER_CORE = 4
 FITS_PER_TASK = 4
 STEP_SCHEMA = "model bigint, part bigint, margins binary, best_margins binary, loss double"
+SCORE_SCHEMA = "model bigint, part bigint, label array<int>, score array<double>"
 OUTCOME_SCHEMA = """
     members array<bigint>, n_rounds bigint, losses array<double>, latest_nodes bigint,
     rounds array<binary>"""
@@ -157,19 +158,21 @@ class Trainer:
         is_at_its_best = {model.branch.key: model.branch.is_at_its_best for model in models}
         keys = {key: key for key in is_at_its_best}
         if self._blocks is None:
-            stored, unpack = self._read(keys), read_slices
+            waves, unpack = [self._read(keys)], read_slices
         else:
-            stored, unpack = union_all(self._read_blocks(keys)), _own_slices
+            waves, unpack = self._read_blocks(keys), _own_slices
 
         def scores(batches):
             for rows in unpack(batches):
                 latest = rows.margins[rows.held_out]
                 margins = latest if is_at_its_best[rows.model] else rows.best_margins
                 labels = rows.labels[rows.held_out].astype(np.int32)
-                columns = np.full(len(labels), rows.model), labels, logistic(margins)
-                yield pa.record_batch(list(columns), ["model", "label", "score"])
+                columns = [[rows.model], [rows.part], [labels], [logistic(margins)]]
+                yield pa.record_batch(columns, ["model", "part", "label", "score"])
 
-        return stored.mapInArrow(scores, "model bigint, label int, score double")
+        packed = [wave.mapInArrow(scores, SCORE_SCHEMA) for wave in waves]
+        pairs = F.inline(F.arrays_zip("label", "score"))
+        return union_staged(packed, "model", "part").select("model", pairs)
 
     def close(self) -> None:
         """Remove the stored rows. Forests that were fitted stay usable."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from contextlib import closing
 from dataclasses import replace
 
 import numpy as np
@@ -13,9 +14,10 @@ from pyspark.sql.classic.dataframe import DataFrame as ClassicFrame
 
 from seatcast.models import blocks, histograms, training_set
 from seatcast.models.basis import Basis
-from seatcast.models.boosting import fit_forest
+from seatcast.models.boosting import Fit, Trainer, fit_forest
 from seatcast.models.search import Grid
 from seatcast.models.settings import ForestSettings
+from seatcast.models.training_set import TrainingSet
 from seatcast.operators import reduction
 from seatcast.plans import training
 from seatcast.plans.feature_sets import (
@@ -245,3 +247,21 @@ def test_trees_summed_together_are_equal_and_fetch_fewer_bytes(rows, fetched, mo
     together = fit_forest(labelled, WITH_POLLS, settings)
     np.testing.assert_equal(together.all_rounds.rounds, alone.all_rounds.rounds)
     assert sum(fetched) - for_single_trees < 0.8 * for_single_trees
+
+
+def test_held_out_rows_are_scored_a_few_blocks_to_a_stage(rows, in_waves):
+    labelled, settings = examples(rows, WITH_POLLS), replace(BRIEF, rounds=1, max_depth=1)
+    subsets = [F.col("year") == 2020, F.col("row_id") > 0]
+    data = TrainingSet.of(labelled, WITH_POLLS, settings.max_bins, subsets)
+    with closing(Trainer(data, settings.base_probability)) as trainer:
+        models = trainer.fit([Fit(settings, subset=0), Fit(settings, subset=1)])
+        scores = trainer.held_out_scores(models)
+        assert 0 < scans_per_stage(scores) <= 3
+        found = sorted(scores.select("model", "label", "score").collect())
+
+    expected = [
+        (key, row.label, row.probability)
+        for key, (model, learns) in enumerate(zip(models, subsets, strict=True))
+        for row in model.forest.with_probability(labelled.where(~learns)).collect()
+    ]
+    np.testing.assert_allclose(found, sorted(expected), rtol=1e-12)
