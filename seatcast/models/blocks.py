@@ -29,15 +29,24 @@ MODELS_PER_TASK = 4
 MAX_SCANS_PER_WAVE = 32
 # The time that reading a block takes, as a share of the work on it.
 READ_COST = 0.12
-MARGIN_COLUMNS = ("model", "part", "margins", "best_margins")
+MARGIN_COLUMNS = ("model", "part", "margins")
 
 
 class Source(NamedTuple):
-    """Where the log-odds of a model on some ``subset`` of the rows are stored."""
+    """Where the log-odds of a model on some ``subset`` of the rows are stored.
+
+    In passes, those of its ``best`` round before the latest stay where they were written.
+    """
 
     table: str
     model: int
     subset: int
+    best: Source | None = None
+
+    def after_round(self, table: str, model: int, was_best: bool) -> Source:
+        """The source one boosting round later. ``was_best`` tells about this one."""
+        best = self._replace(best=None) if was_best else self.best
+        return Source(table, model, self.subset, best)
 
 
 class Block(NamedTuple):
@@ -90,6 +99,11 @@ class BlockStore:
         firsts = range(0, max(1, len(tasks)), size)
         return [self._wave(tasks[first : first + size], cores) for first in firsts]
 
+    def discard(self, table: str, model: int) -> None:
+        """Remove one model's log-odds from a table. The bins stay."""
+        if table != self.binned:
+            self._tables.remove_partition(table, f"owner={model}")
+
     def _wave(self, tasks: Sequence[DataFrame], cores: int) -> DataFrame:
         n_lanes = _n_lanes(len(tasks), cores)
         lanes = self.spark.range(0, n_lanes, 1, n_lanes).select(

@@ -40,7 +40,7 @@ logger = logging.getLogger(__name__)
 NODES_AT_ONCE = 1_000_000
 TASKS_PER_CORE = 4
 FITS_PER_TASK = 4
-STEP_SCHEMA = "model bigint, part bigint, margins binary, best_margins binary, loss double"
+STEP_SCHEMA = "model bigint, part bigint, margins binary, loss double"
 SCORE_SCHEMA = "model bigint, part bigint, label array<int>, score array<double>"
 OUTCOME_SCHEMA = """
     members array<bigint>, n_rounds bigint, losses array<double>, latest_nodes bigint,
@@ -155,17 +155,18 @@ class Trainer:
 
     def held_out_scores(self, models: Collection[Fitted]) -> DataFrame:
         """Each held-out ``label`` and its best round's ``score``, by branch key as ``model``."""
-        is_at_its_best = {model.branch.key: model.branch.is_at_its_best for model in models}
-        keys = {key: key for key in is_at_its_best}
+        sources = {model.branch.key: model.source for model in models}
+        past_best = {model.branch.key for model in models if not model.branch.is_at_its_best}
         if self._blocks is None:
-            waves, unpack = [self._read(keys)], read_slices
+            waves, unpack = [self._read({key: key for key in sources})], read_slices
         else:
-            waves, unpack = self._read_blocks(keys), _own_slices
+            sources |= {key: sources[key].best for key in past_best}
+            waves, unpack, past_best = self._blocks.read(sources), _own_slices, set()
 
         def scores(batches):
             for rows in unpack(batches):
                 latest = rows.margins[rows.held_out]
-                margins = latest if is_at_its_best[rows.model] else rows.best_margins
+                margins = rows.best_margins if rows.model in past_best else latest
                 labels = rows.labels[rows.held_out].astype(np.int32)
                 columns = [[rows.model], [rows.part], [labels], [logistic(margins)]]
                 yield pa.record_batch(columns, ["model", "part", "label", "score"])
@@ -190,10 +191,18 @@ class Trainer:
 
         parents = {key: step.parent for key, step in steps.items()}
         margins = [wave.mapInArrow(advance, STEP_SCHEMA) for wave in self._read_blocks(parents)]
-        stored = self._adopt(parents, self._blocks.write(margins, "margins"), STEP_SCHEMA)
+        table, needed_before = self._blocks.write(margins, "margins"), self._needed()
+        sources = {
+            key: self._sources[step.parent].after_round(table, key, step.parent_was_best)
+            for key, step in steps.items()
+        }
+        self._adopt(sources)
+        for place in needed_before - self._needed():
+            self._blocks.discard(*place)
         logger.info("A boosting round was added to %d models", len(steps))
         if not self.data.n_validation:
             return {}
+        stored = self.spark.read.schema(STEP_SCHEMA).parquet(table)
         return dict(stored.groupBy("model").agg(F.sum("loss") / self.data.n_validation).collect())
 
     def _start(self, fits: Sequence[Fit]) -> list[Branch]:
@@ -222,10 +231,11 @@ class Trainer:
         origins = {number: branch for branch in branches for number in branch.members}
         work = partial(_boost_slices, branches=by_key, n_features=len(self.data.features))
         slices = self._spread({key: key for key in by_key})
-        parents = {number: origin.key for number, origin in origins.items()}
         schema = f"{SLICE_SCHEMA}, {OUTCOME_SCHEMA}"
         table = self._tables.write(slices.mapInArrow(work, schema), "margins")
-        for row in self._adopt(parents, table, schema).drop(*Slice._fields).collect():
+        subsets = {number: self._sources[origin.key].subset for number, origin in origins.items()}
+        self._adopt({number: Source(table, number, subset) for number, subset in subsets.items()})
+        for row in self.spark.read.schema(schema).parquet(table).drop(*Slice._fields).collect():
             origin = origins[row.members[0]]
             members = {number: origin.members[number] for number in row.members}
             rounds = tuple(map(Trees.from_bytes, row.rounds)) if self.keeps_trees else None
@@ -236,7 +246,7 @@ class Trainer:
         """For each key, the stored slices of its parent with that key as their ``model``."""
         heirs = defaultdict(lambda: defaultdict(list))
         for key, parent in parents.items():
-            table, model, _ = self._sources[parent]
+            table, model, *_ = self._sources[parent]
             heirs[table][model].append(key)
 
         def inherited(table: str) -> DataFrame:
@@ -258,13 +268,15 @@ class Trainer:
         task = (place % tasks).cast("int")
         return self._read(parents).withColumn("task", task).repartitionById(tasks, "task")
 
-    def _adopt(self, parents: dict[int, int], table: str, schema: str) -> DataFrame:
-        """Make ``table`` the state of these keys, and remove the tables that nothing needs now."""
-        self._sources |= {
-            key: Source(table, key, self._sources[parent].subset) for key, parent in parents.items()
-        }
-        self._tables.keep_only({self._binned, *(source.table for source in self._sources.values())})
-        return self.spark.read.schema(schema).parquet(table)
+    def _adopt(self, sources: dict[int, Source]) -> None:
+        """Make these the state of their keys, and remove the tables that nothing needs now."""
+        self._sources |= sources
+        self._tables.keep_only({self._binned, *(table for table, _ in self._needed())})
+
+    def _needed(self) -> set[tuple[str, int]]:
+        """The table and model of every fit's latest and best log-odds."""
+        pairs = ((source, source.best) for source in self._sources.values())
+        return {(own.table, own.model) for pair in pairs for own in pair if own}
 
 
 def _own_slices(batches) -> Iterator[Slice]:

@@ -160,9 +160,9 @@ class HalvingSearch:
         return history
 
     def _folds(self) -> CrossValidation:
-        settings = self.settings
+        settings, limit = self.settings, self.settings.max_search_rows
         train, validation = (
-            at_most(rows, "row_id", settings.max_search_rows, SAMPLE_SEED)
+            rows if limit is None else at_most(rows, "row_id", limit, SAMPLE_SEED)
             for rows in (self.train, self.validation)
         )
         return CrossValidation(train, self.features, settings, validation)

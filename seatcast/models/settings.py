@@ -23,10 +23,10 @@ class ForestSettings:
     absolutely. Executors are sent at most ``max_nodes`` tree nodes at a time, of about 50 bytes
     each. A plain fit fails rather than outgrow that; a search's winner is then kept in storage.
 
-    A search compares its candidates on at most ``max_search_rows`` random training rows and as
-    many validation rows. It refits the winner on all, or on at most ``max_deep_fit_rows`` if its
-    depth would let a single boosting round outgrow ``max_nodes``. By default that is from depth 15,
-    and the rows are then too few for it to happen.
+    A search compares its candidates on all rows, unless ``max_search_rows`` asks for at most that
+    many random training rows and as many validation rows. It refits the winner on all, or on at
+    most ``max_deep_fit_rows`` if its depth would let a single boosting round outgrow ``max_nodes``.
+    By default that is from depth 15, and the rows are then too few for it to happen.
     """
 
     rounds: int = 5
@@ -45,14 +45,15 @@ class ForestSettings:
     relative_ties: bool = True
     seed: int = 0
     max_nodes: int = 5_000_000
-    max_search_rows: int = 1_000_000
+    max_search_rows: int | None = None
     max_deep_fit_rows: int = 625_000
 
     def __post_init__(self) -> None:
         for name in ("rounds", "learning_rate", "trees_per_round", "max_depth", "patience"):
             self._require(name, getattr(self, name) > 0, "positive")
-        for name in ("max_search_rows", "max_deep_fit_rows"):
-            self._require(name, getattr(self, name) > 0, "positive")
+        if self.max_search_rows is not None:
+            self._require("max_search_rows", self.max_search_rows > 0, "positive")
+        self._require("max_deep_fit_rows", self.max_deep_fit_rows > 0, "positive")
         for name in ("leaf_penalty", "gamma", "min_child_weight", "seed"):
             self._require(name, getattr(self, name) >= 0, "at least 0")
         for name in ("row_fraction", "tree_feature_fraction", "node_feature_fraction"):

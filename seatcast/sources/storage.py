@@ -61,6 +61,12 @@ class OwnFolders:
         """Add rows to a table that ``write`` has stored."""
         rows.write.mode("append").options(**LARGE_ROWS).partitionBy(*partition_by).parquet(folder)
 
+    def remove_partition(self, folder: str, partition: str) -> None:
+        """Remove a part of a table, if that is one of these folders."""
+        if folder in self._made:
+            system, path = _locate(self.spark, f"{folder}/{partition}")
+            system.delete(path, True)
+
     def keep_only(self, needed: Collection[str]) -> None:
         """Remove all the others."""
         for folder in self._made.difference(needed):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from contextlib import closing
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -15,7 +16,8 @@ from pyspark.sql.classic.dataframe import DataFrame as ClassicFrame
 from seatcast.models import blocks, histograms, training_set
 from seatcast.models.basis import Basis
 from seatcast.models.boosting import Fit, Trainer, fit_forest
-from seatcast.models.search import Grid
+from seatcast.models.cross_validation import Candidate, CrossValidation
+from seatcast.models.search import Grid, HalvingSearch
 from seatcast.models.settings import ForestSettings
 from seatcast.models.training_set import TrainingSet
 from seatcast.operators import reduction
@@ -265,3 +267,47 @@ def test_held_out_rows_are_scored_a_few_blocks_to_a_stage(rows, in_waves):
         for row in model.forest.with_probability(labelled.where(~learns)).collect()
     ]
     np.testing.assert_allclose(found, sorted(expected), rtol=1e-12)
+
+
+def test_best_rounds_are_scored_without_being_copied(rows, in_passes, monkeypatch):
+    labelled = examples(rows, WITH_POLLS)
+    train = labelled.where("year = 2020")
+    contrary = labelled.where("year = 2022").withColumn("label", 1 - F.col("label"))
+    stump, tables, write = [Candidate(1, 0, 0.5)], {}, OwnFolders.write
+
+    def recording(self, table, *args, **options):
+        folder = write(self, table, *args, **options)
+        tables[Path(folder)] = table.columns
+        return folder
+
+    monkeypatch.setattr(OwnFolders, "write", recording)
+    with closing(CrossValidation(train, WITH_POLLS, BRIEF, contrary)) as folds:
+        assert folds.areas(stump, rounds=1) == folds.areas(stump, rounds=3)
+        _, *rounds = tables
+        assert not any("best_margins" in tables[folder] for folder in rounds)
+        assert [folder.exists() for folder in rounds] == [True, False, True]
+    assert not any(folder.exists() for folder in tables)
+
+
+def test_partitions_are_removed_only_from_own_tables(spark, rows, tmp_path):
+    tables, foreign = OwnFolders(spark), str(tmp_path / "foreign")
+    rows.write.partitionBy("year").parquet(foreign)
+    own = tables.write(rows, "rows", partition_by=["year"])
+    for folder, left in ((own, N_ROWS // 2), (foreign, N_ROWS)):
+        tables.remove_partition(folder, "year=2020")
+        assert spark.read.parquet(folder).count() == left
+
+
+def test_a_search_compares_its_candidates_on_all_rows(spark, tmp_path, monkeypatch):
+    binned, sliced = [], TrainingSet.sliced
+
+    def recording(self, base_margin):
+        binned.append(self.n_examples)
+        return sliced(self, base_margin)
+
+    monkeypatch.setattr(TrainingSet, "sliced", recording)
+    columns = "id AS row_id", "int(id % 2) AS label", "array(id % 2 * 1d) AS features"
+    train = spark.range(1_000_001).selectExpr(*columns)
+    tuned = HalvingSearch(train, train.limit(0), ["c0"], str(tmp_path), ONE_STUMP, BRIEF)
+    assert replace(tuned, halving=replace(tuned.halving, min_rounds=1)).winner.mean_auc == 1
+    assert binned == [1_000_001]
