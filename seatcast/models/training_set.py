@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -79,24 +80,26 @@ class TrainingSet:
         return max(1, math.ceil(n_rows * row_bytes / SLICE_BYTES))
 
     def sliced(self, base_margin: float) -> DataFrame:
-        """All rows under each subset's bins, with the subset's index as their ``model``."""
+        """All rows under each subset's bins, with the subset's index as their ``model``.
+
+        A row is shuffled once, however many subsets there are.
+        """
         label = F.when(F.col("label").isin(0, 1), F.col("label").cast("int"))
 
-        def per_subset(rows: DataFrame, roles: list[Column]) -> DataFrame:
+        def with_roles(rows: DataFrame, roles: list[Column]) -> DataFrame:
             return rows.select(
-                F.posexplode(F.array(*roles)).alias("model", "role"),
+                F.array(*roles).cast("array<tinyint>").alias("roles"),
                 F.xxhash64("row_id").alias("draw"),
                 label.otherwise(F.raise_error("Training labels must be 0 or 1")).alias("label"),
                 "features",
             )
 
         roles = [F.when(subset.condition, LEARNS).otherwise(HOLDS_OUT) for subset in self.subsets]
-        validating = per_subset(self.validation, [F.lit(VALIDATES)] * len(roles))
+        validating = with_roles(self.validation, [F.lit(VALIDATES)] * len(roles))
         # The input partition keeps copies of one row from gathering in one slice.
         part = F.pmod(F.hash("draw", F.spark_partition_id()), F.lit(self.n_slices))
-        rows = per_subset(self.examples, roles).union(validating).withColumn("part", part)
-        placed = rows.withColumn("partition", F.col("model") * self.n_slices + F.col("part"))
-        shuffled = placed.repartitionById(len(roles) * self.n_slices, "partition")
+        rows = with_roles(self.examples, roles).union(validating).withColumn("part", part)
+        shuffled = rows.repartitionById(self.n_slices, "part")
         cuts = [subset.cuts for subset in self.subsets]
         return shuffled.mapInArrow(partial(_pack, cuts=cuts, margin=base_margin), SLICE_SCHEMA)
 
@@ -115,12 +118,14 @@ def _cells(examples: DataFrame, conditions: Sequence[Column], width: int) -> Dat
 
 
 def _pack(batches, cuts: Sequence[Sequence[np.ndarray]], margin: float):
-    pieces = []
+    by_subset = defaultdict(list)
     for batch in batches:
-        model, part = (batch[name][0].as_py() for name in ("model", "part"))
-        columns = (np.array(batch[name]) for name in ("role", "draw", "label"))
-        pieces.append((*columns, _bins(batch["features"], cuts[model])))
-    if pieces:
+        part = batch["part"][0].as_py()
+        all_roles = np.array(batch["roles"].flatten()).reshape(-1, len(cuts))
+        draws, labels = (np.array(batch[name]) for name in ("draw", "label"))
+        for model, roles in enumerate(all_roles.T):
+            by_subset[model].append((roles, draws, labels, _bins(batch["features"], cuts[model])))
+    for model, pieces in by_subset.items():
         roles, draws, labels, bins = map(np.hstack, zip(*pieces, strict=True))
         order, margins = roles.argsort(kind="stable"), np.full(len(roles), margin)
         best = margins[roles == HOLDS_OUT]

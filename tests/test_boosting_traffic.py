@@ -311,3 +311,19 @@ def test_a_search_compares_its_candidates_on_all_rows(spark, tmp_path, monkeypat
     tuned = HalvingSearch(train, train.limit(0), ["c0"], str(tmp_path), ONE_STUMP, BRIEF)
     assert replace(tuned, halving=replace(tuned.halving, min_rounds=1)).winner.mean_auc == 1
     assert binned == [1_000_001]
+
+
+def test_all_folds_share_one_shuffle_of_the_rows(rows, in_passes, monkeypatch):
+    shuffled, deal = [], ClassicFrame.repartitionById
+
+    def recording(self, *args):
+        shuffled.append(self.count())
+        return deal(self, *args)
+
+    monkeypatch.setattr(ClassicFrame, "repartitionById", recording)
+    all_but_one = [F.col("row_id") % 4 != fold for fold in range(4)]
+    data = TrainingSet.of(examples(rows, WITH_POLLS), WITH_POLLS, BRIEF.max_bins, all_but_one)
+    sizes = F.expr("sum(length(labels))"), F.expr("sum(length(draws)) div 8")
+    by_fold = data.sliced(base_margin=0.0).groupBy("model").agg(*sizes)
+    assert tuples(by_fold) == [(fold, N_ROWS, N_ROWS * 3 // 4) for fold in range(4)]
+    assert shuffled == [N_ROWS]
