import_raw_files: parse each delivery once and read it back once

Symptom: Every text was converted up to three times (quarantine, choice of int or double, typed table), and each stored table was scanned twice for its report.
Evidence: the profiler on the large input (0.08 GB): 12,770,207 rows read, 68 stages, 21 exchanges, 96.7 CPU s, 0.49 GB of disk; over half of the JVM time went to passes over the checkpointed texts.
Fix: Checkpoint the converted values instead of the texts, skip the quarantine pass of a clean delivery, and count rows in the scan that totals them.
Effect: at 1 GB of input CPU 2060 -> 1494 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.37 -> 5.37 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 8362 -> 5574 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 32.27 -> 32.26 GB, longest task 29 -> 34 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1992 -> 1337 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.34 -> 5.34 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -57,10 +57,15 @@ def is_bad_cell() -> Column:
 
 
 def per_variable(table: DataFrame, variables: Sequence[str], measured: DataFrame) -> DataFrame:
-    """Name the ``position`` rows of ``measured``, adding absent variables and the row count."""
-    listed = table.agg(F.count("*").alias("n_rows")).select(
-        F.posexplode(constant_array(variables)).alias("position", "variable"), "n_rows"
-    )
+    """Name the ``position`` rows of ``measured``, adding absent variables and the row count.
+
+    The table is not read if ``measured`` has counted ``n_rows`` itself.
+    """
+    names = F.posexplode(constant_array(variables)).alias("position", "variable")
+    if "n_rows" in measured.columns:
+        listed = table.sparkSession.range(1, numPartitions=1).select(names)
+    else:
+        listed = table.agg(F.count("*").alias("n_rows")).select(names, "n_rows")
     return listed.join(measured, "position", "left")
 
 

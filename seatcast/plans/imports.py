@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StringType
 
@@ -20,6 +20,8 @@ from seatcast.sources.tables import MAX_PLANNED_COLUMNS, Tables, column_types
 
 # How values that are no numbers count towards their column's total.
 MEASURES = {"string": F.length, "date": F.unix_date, "timestamp": F.unix_seconds}
+# The blank keeps working columns apart from delivered ones, whose names have none.
+UNREADABLE, FRACTIONAL = "unreadable texts", "fractional flags"
 
 
 def import_tables(inputs: Tables, output_dir: str, names: Sequence[str] | None = None) -> DataFrame:
@@ -36,27 +38,24 @@ def import_tables(inputs: Tables, output_dir: str, names: Sequence[str] | None =
 
 
 def _import_table(inputs: Tables, store: Tables, name: str) -> DataFrame:
-    texts, csv = storage.checkpoint(inputs.texts(name)), inputs.csv_format(name)
+    texts, csv = inputs.texts(name), inputs.csv_format(name)
     if (variables := packed_variables(texts)) is None:
         texts, variables = texts.withColumn(VALUES, F.array().cast("array<string>")), []
     declared = column_types(name)
     kinds = {column: declared.get(column, StringType()) for column in texts.drop(VALUES).columns}
     columns = [*kinds, *variables]
 
-    def if_unreadable(text: Column, kind: DataType) -> Column:
-        return F.when(csv.is_unreadable(text, kind), text)
-
-    problems = F.concat(
-        F.array(*(if_unreadable(F.col(quoted(column)), kind) for column, kind in kinds.items())),
-        F.transform(VALUES, lambda text: if_unreadable(text, DoubleType())),
-    )
-    unreadable = texts.select(F.posexplode(problems).alias("position", "text")).dropna()
+    seen, n_flawed = Observation(), F.count(UNREADABLE).alias("n_flawed")
+    parsed = storage.checkpoint(_parsed(texts, csv, kinds, variables).observe(seen, n_flawed))
+    # A clean delivery gets its empty quarantine without another pass.
+    problems = parsed if seen.get["n_flawed"] else parsed.limit(0)
+    unreadable = problems.select(F.posexplode(UNREADABLE).alias("position", "text")).dropna()
     column_name = wide.variable_name(columns).alias("column_name")
     quarantined = storage.write_table(
         unreadable.select(F.lit(name).alias("table_name"), column_name, "text"),
         f"{store.folder}/quarantine/{name}",
     )
-    stored = storage.write_table(_typed(texts, csv, kinds, variables), store.location(name))
+    stored = storage.write_table(_typed(parsed, variables), store.location(name))
 
     totals = _totals(stored, list(kinds), variables).withColumnRenamed("variable", "column_name")
     n_unreadable = F.coalesce("count", F.lit(0))
@@ -69,18 +68,51 @@ def _import_table(inputs: Tables, store: Tables, name: str) -> DataFrame:
     )
 
 
-def _typed(
+def _parsed(
     texts: DataFrame, csv: CsvFormat, kinds: dict[str, DataType], variables: Sequence[str]
 ) -> DataFrame:
+    """The typed rows, with all that later steps need to know of their texts.
+
+    ``UNREADABLE`` holds the texts that do not fit, by position, and is null in a row without any.
+    ``FRACTIONAL`` tells for each variable whether it holds a number that is not written as an int.
+    """
+
+    def delivered(name: str) -> Column:
+        return F.col(quoted(f"{name} text"))
+
+    def if_unreadable(text: Column, value: Column, kind: DataType) -> Column:
+        return F.when(value.isNull() & csv.is_unreadable(text, kind), text)
+
+    values = F.transform(delivered(VALUES), lambda text: csv.parsed(text, DoubleType()))
+    both = texts.toDF(*(f"{name} text" for name in texts.columns)).select(
+        "*",
+        *(csv.parsed(delivered(name), kind).alias(name) for name, kind in kinds.items()),
+        packed_column(values, variables),
+    )
+    in_plain = (if_unreadable(delivered(name), F.col(quoted(name)), kinds[name]) for name in kinds)
+    in_variables = F.zip_with(
+        delivered(VALUES), VALUES, lambda text, value: if_unreadable(text, value, DoubleType())
+    )
+    return both.withColumn(UNREADABLE, F.concat(F.array(*in_plain), in_variables)).select(
+        *map(quoted, kinds),
+        VALUES,
+        F.when(F.exists(UNREADABLE, F.isnotnull), F.col(UNREADABLE)).alias(UNREADABLE),
+        F.zip_with(delivered(VALUES), VALUES, _is_fractional).alias(FRACTIONAL),
+    )
+
+
+def _is_fractional(text: Column, value: Column) -> Column:
+    # Text with a point never casts to an int, and each cast that fails costs an exception.
+    return value.isNotNull() & (text.contains(".") | text.try_cast("int").isNull())
+
+
+def _typed(parsed: DataFrame, variables: Sequence[str]) -> DataFrame:
     """Variables stay packed if they are too many to plan. Otherwise whole ones become integers."""
-    plain = (csv.parsed(F.col(quoted(name)), kind).alias(name) for name, kind in kinds.items())
-    values = F.transform(VALUES, lambda text: csv.parsed(text, DoubleType()))
-    typed = texts.select(*plain, packed_column(values, variables))
+    typed = parsed.drop(UNREADABLE, FRACTIONAL)
     if len(variables) > MAX_PLANNED_COLUMNS:
         return typed
-    text = F.col("text")
-    cells = texts.select(F.posexplode(VALUES).alias("position", "text"))
-    broken = cells.where(text.try_cast("int").isNull() & csv.parsed(text, DoubleType()).isNotNull())
+    cells = parsed.select(F.posexplode(FRACTIONAL).alias("position", "is_fractional"))
+    broken = cells.where("is_fractional")
     fractional = broken.select("position").distinct().collect() if variables else []
     return unpacked(typed, whole=set(variables) - {variables[row.position] for row in fractional})
 
@@ -91,6 +123,8 @@ def _totals(stored: DataFrame, plain: Sequence[str], variables: Sequence[str]) -
     values = F.concat(F.array(*measures), values_of(stored, variables))
     cells = stored.select(F.posexplode_outer(values).alias("position", "value"))
     measured = cells.groupBy("position").agg(
-        F.count("value").alias("n_values"), F.sum("value").alias("total")
+        F.count("*").alias("n_rows"),
+        F.count("value").alias("n_values"),
+        F.sum("value").alias("total"),
     )
     return wide.per_variable(stored, [*plain, *variables], measured).fillna(0)

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 
 import pytest
 
-from seatcast.plans import polls, preparation
+from seatcast.plans import imports, polls, preparation
 from seatcast.plans.imports import import_tables
 from seatcast.queries import outcomes_sql, polls_sql
+from seatcast.sources import storage
 from seatcast.sources.formats import CsvFormat
 from seatcast.sources.tables import Tables
-from tests.support import assert_same_rows, copy_tables, duckdb_over, tuples
+from tests.support import assert_same_rows, copy_tables, duckdb_over, plan_text, tuples
 
 ISO_POLLS = {"house_polls": CsvFormat(date_format="yyyy-MM-dd", timestamp_format="M/d/yy H:mm")}
 SIX_COLUMNS = f"cycle, state, seat_number, {polls_sql.DAY} AS end_date, party, pct"
@@ -47,6 +49,56 @@ def test_every_value_is_stored_missing_or_quarantined(spark, tmp_path):
     assert snapshot.dtypes[1:] == [("state", "bigint"), ("q1", "double"), ("q2", "int")]
 
 
+def test_a_delivery_is_parsed_once_and_its_stored_table_read_once(spark, tmp_path, monkeypatch):
+    (tmp_path / "snapshot_2020.csv").write_text("geo_id,state,q1,q2\na,6,1,2.5\nb,6,None,3\n")
+    plans, write_table = [], storage.write_table
+
+    def recording(rows, folder):
+        plans.append(plan_text(rows))
+        return write_table(rows, folder)
+
+    monkeypatch.setattr(storage, "write_table", recording)
+    report = import_tables(Tables(spark, str(tmp_path)), f"{tmp_path}/typed")
+    quarantine, typed = plans
+    assert "Scan ExistingRDD" not in quarantine
+    assert "Scan ExistingRDD" in typed and "try_cast" not in typed
+    assert len(re.findall(r"\(\d+\) Scan parquet", plan_text(report.select("n_rows")))) == 1
+    assert spark.read.parquet(f"{tmp_path}/typed/quarantine/*").columns == [
+        "table_name",
+        "column_name",
+        "text",
+    ]
+
+
+@pytest.mark.parametrize("stays_packed", [False, True])
+def test_repeated_empty_and_odd_rows_are_all_imported(spark, tmp_path, monkeypatch, stays_packed):
+    if stays_packed:
+        monkeypatch.setattr(imports, "MAX_PLANNED_COLUMNS", 4)
+    header = "geo_id,state,q1,q2,q3,q4,q5\n"
+    odd = "a,x,1e3,3000000000, +7,n.a.,nan\n"
+    (tmp_path / "snapshot_2020.csv").write_text(f"{header}{odd}{odd},,,,,,\n")
+    (tmp_path / "snapshot_2022.csv").write_text(header)
+    (tmp_path / "wanted_tables.csv").write_text("table_id,Table_ID text,a.b\nB01,,xyz\n")
+    report = import_tables(Tables(spark, str(tmp_path)), f"{tmp_path}/typed")
+    assert [row[1:] for row in tuples(report.where("column_name != 'q5'"))] == [
+        ("geo_id", 3, 1, 0, 2),
+        ("q1", 3, 1, 0, 2e3),
+        ("q2", 3, 1, 0, 6e9),
+        ("q3", 3, 1, 0, 14),
+        ("q4", 3, 1, 2, 0),
+        ("state", 3, 1, 2, 0),
+        *((name, 0, 0, 0, 0) for name in ("geo_id", "q1", "q2", "q3", "q4", "state")),
+        ("a.b", 1, 0, 0, 3),
+        ("table_id", 1, 0, 0, 3),
+        ("table_id_text", 1, 1, 0, 0),
+    ]
+    quarantined = tuples(spark.read.parquet(f"{tmp_path}/typed/quarantine/*"), "text")
+    assert quarantined == [("n.a.",), ("n.a.",), ("x",), ("x",)]
+    stored = spark.read.parquet(f"{tmp_path}/typed/snapshot_2020.parquet")
+    kinds = ["array<double>"] if stays_packed else ["double", "double", "int", "int", "double"]
+    assert [kind for _, kind in stored.dtypes[2:]] == kinds
+
+
 def test_imported_polls_of_six_columns_feed_the_preparation(spark, sample, tmp_path):
     folder, database = copy_tables(sample, tmp_path / "typed"), duckdb_over(sample)
     (tmp_path / "typed/house_polls.parquet").unlink()
