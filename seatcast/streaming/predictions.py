stream_daily_metrics: update the prediction state once per batch

Symptom: Every batch after the first ran its RocksDB stage twice, because the merge missed the cached counts of a batch that was still partitioned by prediction id.
Evidence: the profiler on the large input (808,000 rows, 4 batches): 7 state stages, 21.3 CPU s (JVM 20.4, GC 0.5, no Python workers), 25 MB of shuffle read, 85 MB peak task memory.
Fix: Hand the sink only the four columns that it counts, so that the merge finds the cached counts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1128 -> 772 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 2505 -> 1336 s, shuffle 0.89 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 1078 -> 801 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -66,7 +66,10 @@ class DailyMetrics(StreamingJob):
             .groupBy("prediction_id", "model_id", day, "label", "probability")
             .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         )
-        return on_changed_groups(predictions.where("is_new"), self._absorb)
+        # A batch that keeps its ids is known to be partitioned by them. Spark then misses the
+        # cached counts when the merge uses them again, and updates the state a second time.
+        fresh = predictions.where("is_new").select(*MODEL_DAY, "label", "probability")
+        return on_changed_groups(fresh, self._absorb)
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import os
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -88,3 +90,41 @@ def test_a_job_leaves_the_session_as_it_found_it(spark, awkward, tmp_path):
     DailyMetrics.backfill(Tables(spark, awkward), str(tmp_path))
     assert spark.conf.getAll == before
     assert not spark.streams.active
+
+
+class TestDailyMetrics:
+    SCHEMA = """
+        prediction_id bigint, model_id bigint, label int, probability double, scored_at timestamp"""
+    NOON = datetime(2024, 10, 1, 12, tzinfo=UTC)
+
+    @pytest.fixture
+    def job(self, spark, tmp_path):
+        return DailyMetrics(spark, str(tmp_path))
+
+    @pytest.fixture
+    def feed(self, spark, frame, job, tmp_path):
+        """Runs the job on one more batch, and gives what that batch did to the state."""
+        inbox = str(tmp_path / "inbox")
+
+        def run(rows: list[tuple]):
+            frame(self.SCHEMA, rows).coalesce(1).write.mode("append").parquet(inbox)
+            query = job.start(read_arrivals(spark, inbox, self.SCHEMA), availableNow=True)
+            query.awaitTermination()
+            return query.lastProgress.stateOperators[0]
+
+        return run
+
+    def test_a_batch_that_revises_a_stored_day_updates_the_state_once(self, feed):
+        feed([(0, 1, 1, 0.9, self.NOON)])
+        state = feed([(number, 1, 1, 0.9, self.NOON) for number in range(1, 51)])
+        assert state.numRowsUpdated == 50
+
+    def test_copies_count_once_among_null_and_unscorable_rows(self, job, feed):
+        rows = [(1, 1, 1, 0.9, self.NOON), (None, 1, 0, 0.5, self.NOON)]
+        feed([*rows, *rows, (2, None, 1, 0.1, None)])
+        feed([(3, 1, None, 0.9, self.NOON), (4, 1, 1, math.nan, self.NOON)])
+        feed([*rows, (1, 1, 0, 0.9, self.NOON)])
+        assert tuples(job.result()) == [
+            (None, None, 0, 0, 1, 0, 0.0),
+            (1, date(2024, 10, 1), 1, 1, 0, 1, 2 / 3),
+        ]
