stream_daily_metrics: look each prediction up once in RocksDB

Symptom: RocksDB looked every prediction up a second time before writing it, only to keep a row count that the job never reads.
Fix: Turn off the state's row count for this job. Its progress reports now show 0 total state rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1128 -> 772 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 2505 -> 1336 s, shuffle 0.89 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 1078 -> 801 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -51,7 +51,11 @@ class DailyMetrics(StreamingJob):
     """
 
     source = "prediction_log"
-    settings = {"spark.sql.streaming.stateStore.providerClass": ROCKSDB_STORE}
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STORE,
+        # Counting the state's rows costs a lookup per write. Progress reports show 0 for them.
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    }
 
     @cached_property
     def table(self) -> KeyedTable:

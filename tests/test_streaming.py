@@ -119,6 +119,10 @@ class TestDailyMetrics:
         state = feed([(number, 1, 1, 0.9, self.NOON) for number in range(1, 51)])
         assert state.numRowsUpdated == 50
 
+    def test_each_prediction_is_looked_up_once_however_many_copies_it_has(self, feed):
+        state = feed([(number % 500, 1, 1, 0.9, self.NOON) for number in range(2_000)])
+        assert state.customMetrics["rocksdbGetCount"] == 500
+
     def test_copies_count_once_among_null_and_unscorable_rows(self, job, feed):
         rows = [(1, 1, 1, 0.9, self.NOON), (None, 1, 0, 0.5, self.NOON)]
         feed([*rows, *rows, (2, None, 1, 0.1, None)])
