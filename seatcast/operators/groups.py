@@ -16,11 +16,15 @@ def summarize_top(
     order: str,
     at_top: Mapping[str, Column],
     overall: Mapping[str, Column] | None = None,
+    combine_levels: bool = True,
 ) -> DataFrame:
     """One row per group: its greatest ``order`` and aggregates of the rows that share it.
 
     ``overall`` holds additive aggregates to total over the whole group instead. Rows with a null
     ``order`` are ignored. Both steps combine before they shuffle, so hot groups cost no more.
+
+    ``combine_levels`` may be turned off if ``order`` has few values, such as days. The first step
+    scatters those over the tasks, so with many tasks combining them again only takes memory.
     """
     overall = overall or {}
     levels = (
@@ -28,6 +32,8 @@ def summarize_top(
         .groupBy(*keys, order)
         .agg(*(measure.alias(name) for name, measure in {**at_top, **overall}.items()))
     )
+    if not combine_levels:
+        levels = levels.repartition(*keys)
     return levels.groupBy(*keys).agg(
         F.max(order).alias(order),
         *(F.max_by(name, order).alias(name) for name in at_top),

@@ -18,7 +18,7 @@ from seatcast.models.settings import ForestSettings
 from seatcast.operators.frames import MissingColumnsError, with_costly_column
 from seatcast.operators.joins import broadcast_if_small
 from seatcast.operators.packing import values_of
-from seatcast.plans import components, preparation, records, training
+from seatcast.plans import components, polls, preparation, records, training
 from seatcast.plans.districts import TEST_YEAR, TRAIN_YEAR, covered, district_number, in_years
 from seatcast.plans.feature_sets import LABEL, POLL_FEATURES, score_columns
 from seatcast.sources import storage
@@ -49,6 +49,13 @@ class ElectionModel:
         features = score_columns(basis.rank) + POLL_FEATURES
         return cls(basis, training.fit_classifier(keyed, features, settings))
 
+    @property
+    def parties(self) -> list[str]:
+        """The parties whose polls the classifier reads or a forecast shows."""
+        features = (*self.classifier.forest.features, *POLL_FEATURES)
+        shares = {name.removesuffix("_indicator") for name in features}
+        return [party for party in polls.MAJOR_PARTIES if party.lower() in shares]
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """Predict rows that have ``scores`` on this basis and the poll features."""
         return self.classifier.predict(preparation.with_score_columns(rows, self.basis.rank))
@@ -122,14 +129,14 @@ def predict_year(inputs: Tables, model: ElectionModel, snapshot: DataFrame, year
     district. With any, it keeps its row, with a null ``probability`` and ``prediction``.
     """
     answers = (F.when(_is_sound(), F.col(name)).alias(name) for name in ANSWER_COLUMNS)
-    predicted = model.predict(_model_rows(inputs, model.basis, snapshot, year))
+    predicted = model.predict(_model_rows(inputs, model, snapshot, year))
     return predicted.select("geo_id", "state", *POLL_FEATURES, "n_bad_cells", *answers)
 
 
 def explain_year(inputs: Tables, model: ElectionModel, snapshot: DataFrame, year: int) -> DataFrame:
     """Per predicted district and feature, how far it moves the log-odds from ``base_margin``."""
     classifier, rank = model.classifier, model.basis.rank
-    sound = _model_rows(inputs, model.basis, snapshot, year).where(_is_sound())
+    sound = _model_rows(inputs, model, snapshot, year).where(_is_sound())
     rows = classifier.featurizer.transform(preparation.with_score_columns(sound, rank))
     moves = shapley.contributions(classifier.forest, F.col("features"))
     entries = F.inline(F.arrays_zip(constant_array(shown_features(rank)), "features", "moves"))
@@ -143,8 +150,9 @@ def explain_year(inputs: Tables, model: ElectionModel, snapshot: DataFrame, year
     return explained.withColumn("contribution", shown)
 
 
-def _model_rows(inputs: Tables, basis: Basis, snapshot: DataFrame, year: int) -> DataFrame:
+def _model_rows(inputs: Tables, model: ElectionModel, snapshot: DataFrame, year: int) -> DataFrame:
     """Each covered district's ``scores``, poll features and ``n_bad_cells``."""
+    basis = model.basis
     if lacking := sorted(set(basis.features) - set(variables_of(snapshot))):
         raise MissingColumnsError(f"The {year} snapshot lacks the variables {', '.join(lacking)}")
     vector = values_of(snapshot, basis.features).alias("features")
@@ -154,7 +162,8 @@ def _model_rows(inputs: Tables, basis: Basis, snapshot: DataFrame, year: int) ->
     races = _with_postal_code(districts, inputs["state_codes"])
     good = F.filter("features", lambda value: (value >= 0) & (value < math.inf))
     checked = races.withColumn("n_bad_cells", len(basis.features) - F.size(good))
-    shares, keys = preparation.poll_shares(inputs, year), races.select(*preparation.RACE)
+    shares = preparation.poll_shares(inputs, year, parties=model.parties)
+    keys = races.select(*preparation.RACE)
     return preparation.with_polls(components.project(checked, basis), shares, counts_from=keys)
 
 

@@ -43,19 +43,24 @@ def dated_answers(polls: DataFrame, state_codes: DataFrame) -> DataFrame:
     return _with_days(major_party_answers(polls, state_codes))
 
 
-def latest_totals(answers: DataFrame, keys: Sequence[str] = RACE_PARTY) -> DataFrame:
+def latest_totals(
+    answers: DataFrame, keys: Sequence[str] = RACE_PARTY, combine_days: bool = True
+) -> DataFrame:
     """Each group's latest date with that date's count and sums, which merge across deliveries."""
     return summarize_top(
         answers,
         keys,
         "end_date",
         {"n_answers": F.count("*"), "pct_sum": F.sum("pct"), "pct_count": F.count("pct")},
+        combine_levels=combine_days,
     )
 
 
-def latest_averages(answers: DataFrame, keys: Sequence[str] = RACE_PARTY) -> DataFrame:
+def latest_averages(
+    answers: DataFrame, keys: Sequence[str] = RACE_PARTY, combine_days: bool = True
+) -> DataFrame:
     """The unweighted mean of each group's answers on its latest date."""
-    return _with_mean(latest_totals(answers, keys))
+    return _with_mean(latest_totals(answers, keys, combine_days))
 
 
 def latest_answers(polls: DataFrame, state_codes: DataFrame) -> DataFrame:
@@ -66,11 +71,16 @@ def latest_answers(polls: DataFrame, state_codes: DataFrame) -> DataFrame:
     return top_rows(shown, RACE_PARTY, "end_date", counts_from=undated.select(*RACE_PARTY))
 
 
-def party_shares(answers: DataFrame) -> DataFrame:
+def party_shares(answers: DataFrame, parties: Sequence[str] = MAJOR_PARTIES) -> DataFrame:
     """One row per race, with each party's latest average in a column of its own."""
+    if len(parties) == 1:
+        # One party's averages are one row per race already.
+        own = answers.where(F.col("party") == parties[0])
+        averages = latest_averages(own, RACE, combine_days=False)
+        return averages.select(*RACE, F.col("pct").alias(parties[0].lower()))
     shares = (
-        F.max(F.when(F.col("party") == party, F.col("pct"))).alias(column)
-        for party, column in zip(MAJOR_PARTIES, SHARE_COLUMNS, strict=True)
+        F.max(F.when(F.col("party") == party, F.col("pct"))).alias(party.lower())
+        for party in parties
     )
     return latest_averages(answers).groupBy(*RACE).agg(*shares)
 

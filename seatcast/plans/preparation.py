@@ -39,10 +39,12 @@ class Prepared:
     winners: DataFrame
 
 
-def poll_shares(inputs: Tables, *years: int) -> DataFrame:
-    """Both parties' latest averages per race of the given election years."""
+def poll_shares(
+    inputs: Tables, *years: int, parties: Sequence[str] = polls.MAJOR_PARTIES
+) -> DataFrame:
+    """The parties' latest averages per race of the given election years."""
     cycles = inputs["house_polls"].where(F.col("cycle").isin(*years))
-    shares = polls.party_shares(polls.dated_answers(cycles, inputs["state_codes"]))
+    shares = polls.party_shares(polls.dated_answers(cycles, inputs["state_codes"]), parties)
     return shares.withColumnRenamed("cycle", "year")
 
 
@@ -51,7 +53,7 @@ def with_polls(
 ) -> DataFrame:
     """Add each race's poll averages, as 0 with an indicator of 1 where there is none."""
     polled = join_skewed(rows, shares, RACE, "left", counts_from=counts_from)
-    return with_missing_indicators(polled, polls.SHARE_COLUMNS)
+    return with_missing_indicators(polled, [c for c in polls.SHARE_COLUMNS if c in shares.columns])
 
 
 def polled_winners(inputs: Tables, years: Sequence[int]) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from itertools import permutations
 
 import numpy as np
@@ -10,14 +11,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from seatcast.models import shapley
+from seatcast.models.basis import Basis
+from seatcast.models.classifier import Classifier
 from seatcast.models.settings import ForestSettings
 from seatcast.operators.frames import MissingColumnsError
 from seatcast.plans.forecast import ElectionModel, predict_year
 from seatcast.plans.training import fit_classifier
 from seatcast.queries import polls_sql, workflows
-from seatcast.sources.tables import Tables
+from seatcast.sources.tables import SCHEMAS, Tables
 from tests.brute_force import STATES, leaves_reached
-from tests.support import duckdb_over, read_pandas, tuples
+from tests.support import duckdb_over, plan_text, read_pandas, tuples
 
 
 def test_the_forecast_walks_the_saved_trees_and_its_explanation_adds_up(spark, sample):
@@ -99,3 +102,60 @@ def test_a_model_needs_its_own_variables_and_scores_and_no_others(spark, frame,
         predict_year(inputs, model, snapshot.drop("q1"), 2024)
     with pytest.raises(ValueError, match="unknown features: s2"):
         ElectionModel.from_tables(loadings, nodes.replace("s1", "s2"))
+
+
+class TestPollsOfAForecast:
+    @pytest.fixture
+    def predict(self, spark, frame, tmp_path):
+        """Forecasts five districts with one split, at 45. The polls are made up for the tests."""
+        answers = [
+            *[(2024, "Alabama", 1, "10/2/24", "REP", 40.0)] * 2,
+            (2024, "Alabama", 1, "10/2/24", "REP", 70.0),
+            (2024, "Alabama", 1, "9/30/24", "REP", 10.0),
+            (2024, "Alabama", 1, "10/9/24", "DEM", 30.0),
+            (2022, "Alabama", 1, "10/9/24", "REP", 10.0),
+            (2024, "Alabama", 2, "10/2/24", "DEM", 60.0),
+            (2024, "Alabama", 3, "10/1/24", "REP", 60.0),
+            (2024, "Alabama", 3, "10/2/24", "REP", math.nan),
+            (None, "Alabama", 4, "10/2/24", "REP", 60.0),
+            (2024, None, 4, "10/2/24", "REP", 60.0),
+            (2024, "Alabama", None, "10/2/24", "REP", 60.0),
+            (2024, "Alabama", 4, None, "REP", 60.0),
+            (2024, "Alabama", 4, "10/2/24", None, 60.0),
+        ]
+        schema = "cycle int, state string, seat_number bigint, end_date string, party string"
+        inputs = Tables(spark, str(tmp_path))
+        frame(f"{schema}, pct double", answers).write.parquet(inputs.location("house_polls"))
+        frame(
+            "geo_id string, state bigint, congressional_district string, q1 double",
+            [(seat, 1, seat, 1.0) for seat in ("01", "02", "03", "04", "ZZ")],
+        ).write.parquet(inputs.location("snapshot_2024"))
+        loadings = frame(SCHEMAS["saved_basis"], [(1, "q1", 1.0)])
+
+        def splitting_on(feature: str):
+            nodes = [
+                ("stump", 0, 0, 0, feature, 45.0, 1, 2, 0.0),
+                ("stump", 0, 0, 1, "", 0.0, -1, -1, -1.0),
+                ("stump", 0, 0, 2, "", 0.0, -1, -1, 1.0),
+            ]
+            classifier = Classifier.from_node_table(frame(SCHEMAS["forest_nodes"], nodes), "stump")
+            model = ElectionModel(Basis.from_loadings(loadings), classifier)
+            return predict_year(inputs, model, inputs.snapshot(2024), 2024)
+
+        return splitting_on
+
+    def test_only_the_party_that_the_model_reads_is_shuffled(self, predict, as_on_a_cluster):
+        plan = plan_text(predict("rep"))
+        assert "EqualTo(party,REP)" in plan
+        shuffles = re.findall(r"hashpartitioning\((.*district.*?), \d+\)", plan)
+        # By day, which spreads a hot race, then by race, and both sides of the join.
+        assert len(shuffles) == 4 and sum("end_date" in keys for keys in shuffles) == 1
+
+    def test_repeated_answers_count_and_null_keys_match_nothing(self, predict):
+        assert tuples(predict("rep"), "geo_id", "rep", "rep_indicator", "prediction") == [
+            ("01", 50, 0, 1),
+            *((seat, 0, 1, 0) for seat in ("02", "03", "04", "ZZ")),
+        ]
+
+    def test_a_model_that_reads_the_other_party_gets_its_polls(self, predict):
+        assert tuples(predict("dem").where("prediction = 1"), "geo_id") == [("02",)]
